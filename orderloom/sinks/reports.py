@@ -1,0 +1,21 @@
+"""Side outputs of a job: small tables stored next to each other, one folder per name."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from orderloom import files
+from orderloom.concurrency import for_each_table
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Make `rows` the content of the Parquet table at `path`, and return them as stored."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Store all reports at once, each under its name, and return them as stored."""
+    return for_each_table(reports, lambda name, rows: store(rows, files.join(folder, name)))
