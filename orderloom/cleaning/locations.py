@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import round_half_up
 from orderloom.functions.text import has_text, title_case
 from orderloom.operators.joins import lookup
+from orderloom.scratch import materialize
 
 ZIP_PREFIX = "geolocation_zip_code_prefix"
 LAT = "geolocation_lat"
@@ -59,7 +60,8 @@ def with_location(rows: DataFrame, locations: DataFrame, zip_column: str) -> Dat
 
 def locate_customers(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Exactly one row per customer, with the location of their zip prefix."""
-    return with_location(customers, zip_locations(geolocation), "customer_zip_code_prefix")
+    locations = materialize(zip_locations(geolocation))
+    return with_location(customers, locations, "customer_zip_code_prefix")
 
 
 def _centroids(geolocation: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,6 +15,12 @@ HANDED_OVER = "order_delivered_carrier_date"
 DELIVERED = "order_delivered_customer_date"
 ESTIMATED = "order_estimated_delivery_date"
 TIME_COLUMNS = (PURCHASED, APPROVED, HANDED_OVER, DELIVERED, ESTIMATED)
+# The steps that an order goes through, and the times at which each begins and ends.
+STEPS = {
+    "approval": (PURCHASED, APPROVED),
+    "handover": (APPROVED, HANDED_OVER),
+    "transit": (HANDED_OVER, DELIVERED),
+}
 
 REQUIRED_COLUMNS = ("order_id", "customer_id", "order_status")
 MONTH_COLUMNS = ("purchase_year", "purchase_month")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import from_cents, money_sum, round_half_up, to_cents
 from orderloom.functions.text import normalize_label
+from orderloom.operators.joins import lookup
 
 # Payments and items of an order may differ by this amount and still match.
 MATCH_TOLERANCE = 1.0
@@ -50,6 +51,11 @@ def paid_totals(payments: DataFrame) -> DataFrame:
     return payments.groupBy("order_id").agg(money_sum("payment_value").alias("total_paid"))
 
 
+def with_total_paid(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add each order's `total_paid` from the cleaned payments; null if it has none."""
+    return lookup(orders, paid_totals(payments), "order_id")
+
+
 def payment_difference() -> Column:
     """How much `total_paid` exceeds `order_total`; null if either is."""
     return round_half_up(F.col("total_paid") - F.col("order_total"))

@@ -10,6 +10,7 @@ from orderloom.functions.distance import great_circle_km
 from orderloom.functions.text import fold_name
 from orderloom.operators.joins import lookup
 from orderloom.operators.quantiles import exact_medians
+from orderloom.scratch import materialize
 
 # About a kilometre, which divides the country's box into some 4,000 bins each way.
 _MEDIAN_BIN_DEGREES = 0.01
@@ -41,7 +42,7 @@ def standard_city_names(geolocation: DataFrame) -> DataFrame:
 
 def prefixes_with_outliers(points: DataFrame, max_km: float = 100.0) -> DataFrame:
     """The prefixes that have usable points more than `max_km` from their exact median point."""
-    medians = exact_medians(points, "zip_prefix", ["lat", "lng"], _MEDIAN_BIN_DEGREES)
+    medians = materialize(exact_medians(points, "zip_prefix", ["lat", "lng"], _MEDIAN_BIN_DEGREES))
     return (
         lookup(points, medians, "zip_prefix", how="inner")
         .withColumn("km", great_circle_km("median_lat", "median_lng", "lat", "lng"))

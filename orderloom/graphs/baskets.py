@@ -11,13 +11,29 @@ from orderloom.scratch import materialize
 
 
 def basket_contents(items: DataFrame) -> DataFrame:
-    """The distinct pairs of `order_id` and `product_id`, stored for repeated use."""
-    known = items.where(F.isnotnull("order_id") & F.isnotnull("product_id"))
-    return materialize(known.select("order_id", "product_id").distinct())
+    """Each distinct `order_id` and `product_id`, with the order's `size` in products; stored."""
+    contents = items.select("order_id", "product_id").dropna().distinct()
+    sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
+    return materialize(lookup(contents, sizes, "order_id", how="inner"))
 
 
 def bought_together(items: DataFrame, min_orders: int = 2) -> DataFrame:
-    """The pairs of products that share at least `min_orders` orders, with confidence and lift.
+    """The pairs of products that share at least `min_orders` orders, with confidence and lift."""
+    contents = basket_contents(items)
+    # An order of n products has n rows, so orders can be counted without shuffling their ids.
+    all_orders = contents.groupBy("size").count().select(F.sum(F.col("count") / F.col("size")))
+    confidence_ab = F.col("orders_both") / F.col("orders_a")
+    return repeated_pairs(contents, min_orders).withColumns(
+        {
+            "confidence_ab": confidence_ab,
+            "confidence_ba": F.col("orders_both") / F.col("orders_b"),
+            "lift": confidence_ab * all_orders.scalar() / F.col("orders_b"),
+        }
+    )
+
+
+def repeated_pairs(contents: DataFrame, min_orders: int = 2) -> DataFrame:
+    """`product_a` < `product_b` that share `min_orders` orders, and the orders of both and each.
 
     Orders of every size count, yet a huge one is not paired up. Two products that share two
     orders share one that is the largest of neither, so every product sits out its own largest
@@ -26,16 +42,18 @@ def bought_together(items: DataFrame, min_orders: int = 2) -> DataFrame:
     """
     if min_orders < 2:
         raise ValueError("min_orders must be at least 2")
-    contents = basket_contents(items)
-    sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
-    sized = lookup(contents, sizes, "order_id", how="inner")
+    shared = contents.where(F.col("size") > 1)
     products = (
-        sized.groupBy("product_id")
-        .agg(F.count("*").alias("orders"), F.max(F.struct("size", "order_id")).alias("largest"))
-        .where(F.col("orders") >= min_orders)
+        contents.groupBy("product_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(F.col("size") > 1).alias("shared_orders"),
+            F.max(F.struct("size", "order_id")).alias("largest"),
+        )
+        .where(F.col("shared_orders") >= min_orders)
     )
     pairable = materialize(
-        lookup(sized.where(F.col("size") > 1), products, "product_id", how="inner")
+        lookup(shared, products, "product_id", how="inner")
         .where(F.col("order_id") != F.col("largest.order_id"))
         .select("order_id", F.struct("product_id", "orders", "largest").alias("product"))
     )
@@ -48,23 +66,13 @@ def bought_together(items: DataFrame, min_orders: int = 2) -> DataFrame:
     }
     restored = lookup(
         candidates.withColumns(possibly_hidden),
-        contents.withColumn("hidden", F.lit(1)),
+        shared.withColumn("hidden", F.lit(1)),
         *possibly_hidden,
     )
-    pairs = restored.select(
+    return restored.select(
         F.col("a.product_id").alias("product_a"),
         F.col("b.product_id").alias("product_b"),
         (F.col("count") + F.zeroifnull("hidden")).alias("orders_both"),
         F.col("a.orders").alias("orders_a"),
         F.col("b.orders").alias("orders_b"),
     ).where(F.col("orders_both") >= min_orders)
-
-    all_orders = sizes.select(F.count("*")).scalar()
-    confidence_ab = F.col("orders_both") / F.col("orders_a")
-    return pairs.withColumns(
-        {
-            "confidence_ab": confidence_ab,
-            "confidence_ba": F.col("orders_both") / F.col("orders_b"),
-            "lift": confidence_ab * all_orders / F.col("orders_b"),
-        }
-    )

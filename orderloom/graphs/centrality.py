@@ -1,99 +1,90 @@
-"""PageRank on the network in which products are neighbours if an order holds both."""
+"""PageRank on the network in which products are neighbours if an order holds both.
+
+That network is never built, because an order of n products would add n * n links to it. Scores
+travel through relays instead. Each order is a relay that adds up what its products give and hands
+the total to all of them. That way a product also hears itself, and hears a neighbour once per
+shared order, so each product has one more relay of its own, which takes the surplus back.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.graphs.baskets import basket_contents
+from orderloom.graphs.baskets import basket_contents, repeated_pairs
 from orderloom.operators.joins import lookup
-from orderloom.operators.pairs import both_directions, pair_members
 from orderloom.scratch import materialize
 
-BULK_ORDER_PRODUCTS = 500
-_MASK_BITS = 63
+# Scores are stored this often, which keeps plans short and bounds what a lost executor costs.
+_ITERATIONS_PER_SAVE = 2
 
 
-class CopurchaseNetwork:
-    """Sums values over each product's neighbours without pairing up the products of bulk orders.
+class _Relays(NamedTuple):
+    """Rows of `node`, `relay` and `weight` into the relays, and of `node` and `relay` out."""
 
-    Each of the largest bulk orders gets a bit, and a product's `mask` tells which of them hold it.
-    Products whose masks overlap are neighbours, so their sums come from one total per distinct
-    mask. Only the neighbours that this misses are kept as links. Every neighbour counts once.
-    """
-
-    def __init__(self, items: DataFrame, bulk_size: int = BULK_ORDER_PRODUCTS) -> None:
-        contents = basket_contents(items)
-        largest = contents.groupBy("order_id").count().where(F.col("count") > bulk_size)
-        bulk = [row.order_id for row in largest.orderBy(F.desc("count")).take(_MASK_BITS)]
-        position = F.array_position(F.lit(bulk).cast("array<string>"), F.col("order_id"))
-        contents = contents.withColumn("position", position.cast("int"))
-
-        mask = F.bit_or(F.expr("IF(position > 0, shiftleft(1L, position - 1), 0L)"))
-        self.products = materialize(
-            contents.groupBy("product_id")
-            .agg(mask.alias("mask"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        self._links = self._link_products(contents.where(F.col("position") == 0))
-        self._mask_links = self._link_masks(len(bulk)) if bulk else None
+    inbound: DataFrame
+    outbound: DataFrame
 
     def sum_over_neighbours(self, values: DataFrame) -> DataFrame:
-        """From `node`, `mask` and `value`, the `total` of each node that has neighbours."""
-        received = lookup(self._links, values, "node", how="inner").select("neighbour", "value")
-        if self._mask_links is None:
-            return _totals(received, "node")
-        per_mask = values.groupBy(F.col("mask").alias("node")).agg(F.sum("value").alias("value"))
-        overlapping = _totals(lookup(self._mask_links, per_mask, "node", how="inner"), "mask")
-        from_bulk_orders = lookup(values, overlapping, "mask", how="inner").select(
-            "node", F.col("total") - F.col("value")
-        )
-        # This reads `values` three times, so the plan would triple with every iteration.
-        return materialize(_totals(received.union(from_bulk_orders), "node"))
-
-    def _link_products(self, contents: DataFrame) -> DataFrame:
-        members = lookup(contents, self.products, "product_id", how="inner").select(
-            "order_id", F.struct("node", "mask").alias("product")
-        )
-        pairs = (
-            pair_members(members, "order_id", "product")
-            .where(F.col("a.mask").bitwiseAND(F.col("b.mask")) == 0)
-            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-        )
-        return materialize(both_directions(pairs.distinct()))
-
-    def _link_masks(self, bits: int) -> DataFrame:
-        masks = self.products.where(F.col("mask") != 0).select("mask").distinct()
-        members = masks.withColumn("bit", F.explode(F.lit(list(range(bits))))).where(
-            F.bit_get("mask", "bit") == 1
+        """From each `node`'s `value`, the `total` of the values of its distinct neighbours."""
+        relayed = (
+            lookup(self.inbound, values, "node", how="inner")
+            .groupBy("relay")
+            .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
         )
-        overlaps = both_directions(pair_members(members, "bit", "mask").distinct())
-        return materialize(overlaps.union(masks.select("mask", "mask")))
+        received = lookup(self.outbound, relayed, "relay", how="inner")
+        return received.groupBy("node").agg(F.sum("value").alias("total"))
 
 
-def copurchase_rank(
-    items: DataFrame,
-    iterations: int = 10,
-    damping: float = 0.85,
-    bulk_size: int = BULK_ORDER_PRODUCTS,
-) -> DataFrame:
+def copurchase_rank(items: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """The number of `neighbours` and the PageRank `score` of each product that has any.
 
-    Scores start out equal and always sum to 1. `bulk_size` changes the cost, never the result.
+    Scores start out equal and always sum to 1.
     """
-    network = CopurchaseNetwork(items, bulk_size)
-    degrees = network.sum_over_neighbours(network.products.withColumn("value", F.lit(1)))
-    nodes = materialize(network.products.join(degrees.toDF("node", "neighbours"), "node"))
+    contents = basket_contents(items)
+    products = _numbered(contents, "product_id", "node")
+    relays = _relays(contents, products)
+    degrees = relays.sum_over_neighbours(products.withColumn("value", F.lit(1)))
+    nodes = materialize(products.join(degrees.toDF("node", "neighbours"), "node"))
     equal_share = 1.0 / max(nodes.count(), 1)
 
     ranked = nodes.withColumn("score", F.lit(equal_share))
-    for _ in range(iterations):
-        given = ranked.select("node", "mask", (F.col("score") / F.col("neighbours")).alias("value"))
-        ranked = nodes.join(network.sum_over_neighbours(given), "node").withColumn(
+    for done in range(iterations):
+        given = ranked.select("node", (F.col("score") / F.col("neighbours")).alias("value"))
+        if done and done % _ITERATIONS_PER_SAVE == 0:
+            given = materialize(given)
+        ranked = nodes.join(relays.sum_over_neighbours(given), "node").withColumn(
             "score", (1 - damping) * equal_share + damping * F.col("total")
         )
     return ranked.select("product_id", "neighbours", "score")
 
 
-def _totals(received: DataFrame, name: str) -> DataFrame:
-    return received.groupBy(F.col("neighbour").alias(name)).agg(F.sum("value").alias("total"))
+def _numbered(contents: DataFrame, key: str, name: str) -> DataFrame:
+    """A number for each id in an order of several products. Numbers shuffle faster than text."""
+    ids = contents.where(F.col("size") > 1).select(key).distinct()
+    return materialize(ids.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _relays(contents: DataFrame, products: DataFrame) -> _Relays:
+    orders = _numbered(contents, "order_id", "relay")
+    members = lookup(contents.where(F.col("size") > 1), products, "product_id")
+    members = materialize(lookup(members, orders, "order_id").select("node", "relay"))
+    pairs = repeated_pairs(contents)
+    for end in ("a", "b"):
+        pairs = lookup(pairs, products.toDF(f"product_{end}", end), f"product_{end}")
+    pairs = materialize(pairs.select("a", "b", F.col("orders_both") - 1))
+
+    surplus = (
+        members.groupBy("node", F.col("node").alias("listener"))
+        .count()
+        .union(pairs)
+        .union(pairs.select("b", "a", pairs[2]))
+    )
+    # Orders are numbered from zero, so the negative numbers are free for the products' relays.
+    inbound = members.withColumn("weight", F.lit(1)).union(
+        surplus.select("node", -1 - F.col("listener"), -F.col("count"))
+    )
+    outbound = members.union(products.select("node", -1 - F.col("node")))
+    return _Relays(materialize(inbound), outbound)

@@ -8,27 +8,25 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.cleaning.orders import APPROVED, DELIVERED, HANDED_OVER, PURCHASED
-from orderloom.cleaning.payments import payment_rollup
+from orderloom.cleaning.orders import STEPS
 from orderloom.cleaning.products import LOCAL_CATEGORY
 from orderloom.functions.money import money_sum
 from orderloom.operators.joins import lookup
 from orderloom.scratch import materialize
 
-ANOMALY_THRESHOLD = 7.0
+ANOMALY_THRESHOLD = 6.0
 # A product needs this many priced sales before its own median price is trusted.
 MIN_SALES = 3
-# All signals are logarithms, so a difference of about 15% is never more than one deviation.
-_MIN_DEVIATION = 0.15
 # The middle 90% of a normal distribution span this many standard deviations.
 _DEVIATIONS_IN_MIDDLE = 3.29
-_STEPS = {
-    "approval_time": (PURCHASED, APPROVED),
-    "handover_time": (PURCHASED, HANDED_OVER),
-    "transit_time": (HANDED_OVER, DELIVERED),
-}
+_STEP_SIGNALS = {f"{step}_time": ends for step, ends in STEPS.items()}
 _LINE_SIGNALS = ("price_for_product", "price_for_category", "freight_for_weight")
-SIGNALS = (*_LINE_SIGNALS, "paid_for_total", "units", "payments", *_STEPS)
+# The signals, all logarithms, and the least difference that counts as one deviation. Amounts
+# that are a tenth off are notable; counts and durations vary far more on sound orders.
+SIGNALS = {
+    **dict.fromkeys([*_LINE_SIGNALS, "paid_for_total"], 0.1),
+    **dict.fromkeys(["units", "payments", *_STEP_SIGNALS], 0.5),
+}
 
 
 def anomaly_scores(
@@ -58,12 +56,15 @@ def anomaly_scores(
 
 
 def _deviation(name: str, low: float = 0.0, median: float = 0.0, high: float = 0.0) -> Column:
-    spread = max((high - low) / _DEVIATIONS_IN_MIDDLE, _MIN_DEVIATION)
+    spread = max((high - low) / _DEVIATIONS_IN_MIDDLE, SIGNALS[name])
     return F.zeroifnull((F.col(name) - median) / spread)
 
 
 def _line_signals(lines: DataFrame, raw_products: DataFrame) -> DataFrame:
-    """How far each line's price and freight are from what is usual for its kind of product."""
+    """How far each line's price and freight are from what is usual for its kind of product.
+
+    Free shipping is an offer rather than an error, and gives no signal.
+    """
     kinds = raw_products.select(
         "product_id", LOCAL_CATEGORY, F.floor(F.log2("product_weight_g")).alias("weight_band")
     )
@@ -73,7 +74,7 @@ def _line_signals(lines: DataFrame, raw_products: DataFrame) -> DataFrame:
             *kinds.columns,
             "item_total",
             F.log("price").alias("log_price"),
-            F.log1p("freight_value").alias("log_freight"),
+            F.log("freight_value").alias("log_freight"),
         )
     )
     comparisons = [
@@ -95,15 +96,15 @@ def _order_signals(orders: DataFrame, lines: DataFrame, payments: DataFrame) ->
         return F.asinh((F.col(end) - F.col(start)).cast("long") / 86_400)
 
     timing = orders.groupBy("order_id").agg(
-        *[_extreme(log_days(*ends)).alias(name) for name, ends in _STEPS.items()]
+        *[_extreme(log_days(*ends)).alias(name) for name, ends in _STEP_SIGNALS.items()]
     )
     contents = lines.groupBy("order_id").agg(
         money_sum("item_total").alias("order_total"),
         F.log(F.count("*")).alias("units"),
         *[_extreme(F.col(name)).alias(name) for name in _LINE_SIGNALS],
     )
-    paid = payment_rollup(payments).select(
-        "order_id", "total_paid", F.log("payment_count").alias("payments")
+    paid = payments.groupBy("order_id").agg(
+        money_sum("payment_value").alias("total_paid"), F.log(F.count("*")).alias("payments")
     )
     overpayment = F.log1p("total_paid") - F.log1p("order_total")
     return (

@@ -119,7 +119,7 @@ def _describe(deliveries: DataFrame, tables: Tables) -> DataFrame:
         )
     )
     shipments = deliveries.join(parcels, "order_id", "left")
-    locations = zip_locations(tables["geolocation"])
+    locations = materialize(zip_locations(tables["geolocation"]))
     for role, name in (("customer", "shop_customers"), ("seller", "sellers")):
         shipments = lookup(shipments, located_party(tables[name], locations, role), f"{role}_id")
 

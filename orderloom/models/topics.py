@@ -1,11 +1,18 @@
-"""Discovering the recurring complaints in negative review comments."""
+"""Discovering the recurring complaints in negative review comments.
+
+Comments are too short for latent Dirichlet allocation, which also scans them many times. Here one
+pass counts how often the complaint words occur together, and spectral clustering of that matrix,
+whose size the vocabulary bounds, finds both the topics and how many there are.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.reviews import MESSAGE
@@ -14,49 +21,63 @@ from orderloom.operators.joins import lookup
 from orderloom.reports.reviews import word_counts
 from orderloom.scratch import materialize
 
-VOCABULARY_SIZE = 2_000
+VOCABULARY_SIZE = 500
 TERMS_PER_TOPIC = 8
 # A complaint word is in this many negative comments at least, and takes up this many times the
 # share of their words that it has in other comments. This needs no stop list for the language.
 MIN_COMMENTS = 3
 MIN_OVERUSE = 3.0
+# A word belongs to a topic if that has this share of its weight. Other words are general anger.
+_MIN_TOPIC_SHARE = 0.7
+# Chance gives eigenvalues of both signs; a topic's must exceed the most negative by this factor.
+_ABOVE_NOISE = 1.5
 
 
 def complaint_topics(
-    scored_reviews: DataFrame, orders: DataFrame, topics: int = 6, iterations: int = 15
+    scored_reviews: DataFrame, orders: DataFrame, max_topics: int = 12
 ) -> DataFrame:
     """One row per complaint topic: its terms, its comments and how many of them came late.
 
-    Topics are learned by latent Dirichlet allocation from the words alone, and each negative
-    comment goes to its main topic; topic 0 holds those without any complaint word. `late_share`
-    is among the comments whose order is known. A `late_lift` above 1 marks a complaint that goes
-    with late deliveries more often than complaints do in general.
+    Topics are learned from the words alone. A negative comment goes to the topic of which it has
+    the most words; topic 0 holds those that name no particular complaint. `late_share` is among
+    the comments whose order is known. A `late_lift` above 1 marks a complaint that goes with late
+    deliveries more often than complaints do in general.
     """
-    vocabulary = _complaint_words(scored_reviews)
-    lateness = orders.groupBy("order_id").agg(F.bool_or("is_late").alias("is_late"))
     negative = scored_reviews.where((F.col("sentiment") == "negative") & F.col("has_comment"))
-    known_words = F.filter(F.array_distinct(words(F.col(MESSAGE))), lambda w: w.isin(vocabulary))
-    complaints = lookup(
-        negative.select("order_id", "review_score", known_words.alias("words")), lateness, "order_id"
+    complaints = negative.select("order_id", "review_score", words(F.col(MESSAGE)).alias("words"))
+    vocabulary = _complaint_words(scored_reviews)
+    groups = _group_words(_cooccurrence(complaints, vocabulary), max_topics)
+    topics = [[vocabulary[index] for index in group] for group in groups]
+
+    hits = F.array(F.lit(0), *[F.size(F.array_intersect("words", F.lit(t))) for t in topics])
+    assigned = complaints.withColumn("hits", hits).withColumn(
+        "topic_no", F.array_position("hits", F.array_max("hits")).cast("int") - 1
     )
+    terms = F.get(F.lit(["", *(" ".join(t[:TERMS_PER_TOPIC]) for t in topics)]), "topic_no")
+    lateness = orders.groupBy("order_id").agg(F.bool_or("is_late").alias("is_late"))
     per_topic = (
-        _assign_topics(materialize(complaints), vocabulary, topics, iterations)
-        .groupBy("topic_no", "terms")
+        lookup(assigned, lateness, "order_id")
+        .groupBy("topic_no")
         .agg(
+            terms.alias("terms"),
             F.count("*").alias("reviews"),
             F.avg("review_score").alias("avg_score"),
             F.count("is_late").alias("matched_reviews"),
             F.count_if("is_late").alias("late_reviews"),
         )
     )
-    overall = per_topic.select(F.try_divide(F.sum("late_reviews"), F.sum("matched_reviews")))
+    all_topics = Window.partitionBy()
+    overall = F.try_divide(
+        F.sum("late_reviews").over(all_topics), F.sum("matched_reviews").over(all_topics)
+    )
     late_share = F.try_divide("late_reviews", "matched_reviews")
     return per_topic.withColumns(
-        {"late_share": late_share, "late_lift": F.try_divide(late_share, overall.scalar())}
+        {"late_share": late_share, "late_lift": F.try_divide(late_share, overall)}
     )
 
 
 def _complaint_words(scored_reviews: DataFrame) -> list[str]:
+    """The vocabulary, commonest first."""
     is_negative = F.col("sentiment") == "negative"
     usage = materialize(
         word_counts(scored_reviews)
@@ -72,23 +93,45 @@ def _complaint_words(scored_reviews: DataFrame) -> list[str]:
     return [row.word for row in chosen.orderBy(F.desc("negative"), "word").take(VOCABULARY_SIZE)]
 
 
-def _assign_topics(
-    complaints: DataFrame, vocabulary: list[str], topics: int, iterations: int
-) -> DataFrame:
-    """Add the `topic_no` of each complaint and that topic's `terms`."""
-    topic_no, terms = F.lit(0), [""]
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        complaints, has_words = counter.transform(complaints), F.size("words") > 0
-        # Every iteration sees all complaints, so each may replace nearly all of the last estimate.
-        lda = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=0)
-        model = lda.setLearningDecay(0.01).fit(complaints.where(has_words))
-        for topic in model.describeTopics(TERMS_PER_TOPIC).collect():
-            terms.append(" ".join(vocabulary[index] for index in topic.termIndices))
-        weights = vector_to_array("topicDistribution")
-        complaints = model.transform(complaints).withColumn("weights", weights)
-        main_topic = F.array_position("weights", F.array_max("weights")).cast("int")
-        topic_no = F.when(has_words, main_topic).otherwise(0)
-    return complaints.withColumn("topic_no", topic_no).withColumn(
-        "terms", F.get(F.lit(terms), "topic_no")
-    )
+def _cooccurrence(complaints: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How often two different words share a comment. A long comment counts less for each pair."""
+    size = len(vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            found = pc.index_in(batch["words"].flatten(), pa.array(vocabulary, pa.string()))
+            comment = pc.list_parent_indices(batch["words"]).filter(found.is_valid())
+            holds = np.zeros((batch.num_rows, size), np.float32)
+            holds[comment.to_numpy(), found.drop_null().to_numpy()] = 1
+            total += holds.T @ (holds / np.maximum(holds.sum(axis=1, keepdims=True) - 1, 1))
+        a, b = np.nonzero(np.triu(total, 1))
+        yield pa.record_batch({"a": a, "b": b, "weight": total[a, b]})
+
+    per_task = complaints.select("words").mapInArrow(count, "a long, b long, weight double")
+    a, b, weight = map(np.asarray, per_task.groupBy("a", "b").sum("weight").toArrow().columns)
+    together = np.zeros((size, size))
+    together[a, b] = together[b, a] = weight
+    return together
+
+
+def _group_words(together: np.ndarray, max_topics: int) -> list[list[int]]:
+    """The positions of each topic's words; the topic with the commonest word comes first."""
+    if not together.any():
+        return []
+    # Padding the words' totals keeps rare words from forming topics of their own.
+    totals = together.sum(axis=1)
+    scale = 1 / np.sqrt(totals + totals.mean() / 2)
+    values, vectors = np.linalg.eigh(together * np.outer(scale, scale))
+    count = np.clip((values > _ABOVE_NOISE * -values[0]).sum(), 1, max_topics)
+    embedded = vectors[:, -count:]
+
+    # Each topic is anchored at the word that the earlier anchors explain least.
+    anchors, unexplained = [], embedded
+    for _ in range(count):
+        anchors.append(np.linalg.norm(unexplained, axis=1).argmax())
+        anchor = unexplained[anchors[-1]]
+        unexplained = unexplained - np.outer(unexplained @ anchor, anchor) / (anchor @ anchor)
+    weights = (embedded @ np.linalg.inv(embedded[anchors])).clip(0)
+    belongs = weights > _MIN_TOPIC_SHARE * weights.sum(axis=1, keepdims=True) + 1e-9
+    return sorted(np.flatnonzero(members).tolist() for members in belongs.T)

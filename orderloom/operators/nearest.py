@@ -34,8 +34,10 @@ def nearest_sites(points: DataFrame, key: str, sites: DataFrame, radius_km: floa
         )
     )
     # The work per point far exceeds its size, so keep Spark from merging the points into few tasks.
+    # They are stored first, as Spark skips the repartitioning of rows just grouped by that key.
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates = points.repartition(tasks, key).withColumns(
+    spread = materialize(points).repartition(tasks, key)
+    candidates = spread.withColumns(
         {"part": _cell(_GRIDS[0]), "crosses_radius": F.lit(True), "weight_within": F.lit(0)}
     )
     grids = _grids_needed(places)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
 from orderloom.operators.running import running_totals
+from orderloom.scratch import materialize
 
 
 def exact_medians(rows: DataFrame, key: str, columns: Sequence[str], bin_width: float) -> DataFrame:
@@ -20,7 +21,7 @@ def exact_medians(rows: DataFrame, key: str, columns: Sequence[str], bin_width:
     """
     values = _long_form(rows, [key], columns).withColumn("bin", F.floor(F.col("value") / bin_width))
     series = Window.partitionBy(key, "measure")
-    middle_bins = (
+    middle_bins = materialize(
         values.groupBy(key, "measure", "bin")
         .count()
         .withColumns(
@@ -61,6 +62,27 @@ def quantile_cuts(rows: DataFrame, columns: Sequence[str], parts: int) -> dict[s
     return {name: found.get(index, []) for index, name in enumerate(columns)}
 
 
+def histogram_quantiles(
+    histogram: DataFrame, keys: Sequence[str], value: str, **percents: int
+) -> DataFrame:
+    """Add, for each of `percents`, the smallest `value` that so many of a group do not exceed.
+
+    `histogram` has one row per `keys` and `value`, with its `count`. A group goes to one task, so
+    this suits values from a bounded range, such as whole days.
+    """
+    group = Window.partitionBy(*keys)
+    cumulative = histogram.withColumns(
+        {"_reached": F.sum("count").over(group.orderBy(value)), "_all": F.sum("count").over(group)}
+    )
+    quantiles = {
+        name: F.min(F.when(100 * F.col("_reached") >= percent * F.col("_all"), F.col(value)))
+        for name, percent in percents.items()
+    }
+    return cumulative.select(
+        *histogram.columns, *[found.over(group).alias(name) for name, found in quantiles.items()]
+    )
+
+
 def _long_form(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per non-null value, with the position of its column as `measure`."""
     values = F.array(*[F.col(name).cast("double") for name in columns])

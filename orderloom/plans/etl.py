@@ -16,7 +16,7 @@ from orderloom.quality.accounting import stage_row_counts
 from orderloom.quality.profile import row_counts
 from orderloom.reports import orders as order_reports
 from orderloom.sinks.partitioned import PartitionedTable
-from orderloom.sinks.reports import store_reports
+from orderloom.sinks.tables import store_tables
 from orderloom.sources.landing import DEFAULT_LAYOUT, InputLayout, LandingFolder
 from orderloom.sources.tables import Tables
 
@@ -26,10 +26,10 @@ log = logging.getLogger(__name__)
 
 
 class EtlResult(NamedTuple):
-    """The stored master, and the stored side outputs by the name of their folder."""
+    """The stored master, and the stored row counts and reports by the name of their folder."""
 
     master: DataFrame
-    side_outputs: dict[str, DataFrame]
+    reports: dict[str, DataFrame]
 
 
 def run_etl(
@@ -61,9 +61,11 @@ def store_master(
     log.info("Stored the master table at %s", path)
 
     master = table.read()
-    side_outputs = {
+    dimensions = {
         "clean_products": clean_products(tables["products"], tables["category_translation"]),
         "geo_centroid": geo_centroid(tables["geolocation"]),
+    }
+    reports = {
         "input_row_counts": row_counts(tables),
         "stage_row_counts": stage_row_counts(tables),
         "report_status_scores": order_reports.status_scores(master),
@@ -71,4 +73,13 @@ def store_master(
         "report_top_states": order_reports.top_states(master),
         "report_late_rate": order_reports.late_rate(master),
     }
-    return EtlResult(master, store_reports(side_outputs, output_dir))
+    stored = store_tables(dimensions | reports, output_dir)
+    return EtlResult(master, {name: stored[name] for name in reports})
+
+
+def import_inputs(
+    spark: SparkSession, input_dir: str, data_dir: str, layout: InputLayout = DEFAULT_LAYOUT
+) -> None:
+    """Store the nine CSV inputs, uncleaned, as the Parquet exports that the queries read."""
+    inputs = LandingFolder(spark, input_dir, layout).read()
+    store_tables({f"{name}.parquet": rows for name, rows in inputs.items()}, data_dir)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.quality import profile
-from orderloom.sinks.reports import store_reports
+from orderloom.sinks.tables import store_tables
 from orderloom.sources.landing import DEFAULT_LAYOUT, InputLayout, LandingFolder
 from orderloom.sources.tables import Tables
 
@@ -29,4 +29,4 @@ def run_exploration(
 def explore(tables: Tables, reports_dir: str) -> Exploration:
     """Profile inputs that are already loaded."""
     reports = Exploration(profile.missing_values(tables), profile.distributions(tables))
-    return Exploration(**store_reports(reports._asdict(), reports_dir))
+    return Exploration(**store_tables(reports._asdict(), reports_dir))

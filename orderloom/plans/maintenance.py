@@ -4,12 +4,25 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.cleaning.orders import MONTH_COLUMNS
-from orderloom.scratch import materialize
+from orderloom import files
+from orderloom.cleaning.master import MASTER_SCHEMA, enrich_orders, narrowed_to
+from orderloom.cleaning.orders import MONTH_COLUMNS, PURCHASED, clean_orders
+from orderloom.errors import MissingInputError
+from orderloom.scratch import ScratchFolder, materialize
 from orderloom.sinks.partitioned import PartitionedTable
+from orderloom.sources.tables import Tables
+
+
+def open_by_month(spark: SparkSession, path: str) -> PartitionedTable:
+    """A stored table with every column that any of its files has, so a rewrite loses none."""
+    if not files.exists(spark, path):
+        raise MissingInputError(f"There is no table at {path}")
+    stored = spark.read.parquet(path, mergeSchema=True)
+    typed = stored.withColumns({name: F.col(name).cast("int") for name in MONTH_COLUMNS})
+    return PartitionedTable(spark, path, typed.schema, MONTH_COLUMNS)
 
 
 def backfill_months(table: PartitionedTable, rows: DataFrame, first: date, last: date) -> None:
@@ -25,6 +38,16 @@ def backfill_months(table: PartitionedTable, rows: DataFrame, first: date, last:
     table.replace_partitions(rows, months)
 
 
+def rebuild_master_months(master_path: str, tables: Tables, first: date, last: date) -> None:
+    """Rebuild a range of months of the stored master, enriching only the orders of that range."""
+    orders = clean_orders(tables["shop_orders"])
+    table = PartitionedTable(orders.sparkSession, master_path, MASTER_SCHEMA, MONTH_COLUMNS)
+    in_range = F.trunc(F.col(PURCHASED).cast("date"), "month").between(first.replace(day=1), last)
+    with ScratchFolder(table.spark, "backfill") as scratch:
+        chosen = scratch.save(orders.where(in_range))
+        backfill_months(table, enrich_orders(chosen, narrowed_to(chosen, tables)), first, last)
+
+
 def compact_months(table: PartitionedTable, max_files: int) -> DataFrame:
     """Compact an order table to at most `max_files` per month, and report on each month."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom import files
 from orderloom.cleaning.master import MASTER_SCHEMA
-from orderloom.cleaning.orders import MONTH_COLUMNS, PURCHASED
+from orderloom.cleaning.orders import MONTH_COLUMNS, PURCHASED, VERSION_COLUMNS
 from orderloom.errors import MissingInputError
 from orderloom.functions.parsing import time_literal
 from orderloom.sinks.metrics import RunMetrics, recorded
@@ -58,7 +58,10 @@ def run_publish(
 
 
 def read_stored_master(spark: SparkSession, path: str) -> DataFrame:
-    """The stored master with all its columns; fails with advice if the ETL job has not made it."""
+    """The stored master; fails with advice if the ETL job has not made it.
+
+    It has all stored columns but the versions that merges keep, which only some files hold.
+    """
     missing = MissingInputError(f"There is no master table at {path}. Run the ETL job first.")
     if not files.exists(spark, path):
         raise missing
@@ -71,7 +74,8 @@ def read_stored_master(spark: SparkSession, path: str) -> DataFrame:
         if not files.exists(spark, files.join(path, "_SUCCESS")):
             raise missing from error
         return literal_table(spark, [], MASTER_SCHEMA)
-    return master.withColumns({name: F.col(name).cast("int") for name in MONTH_COLUMNS})
+    months = {name: F.col(name).cast("int") for name in MONTH_COLUMNS}
+    return master.drop(*VERSION_COLUMNS).withColumns(months)
 
 
 def purchased_after(moment: datetime) -> Column:

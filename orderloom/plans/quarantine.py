@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.orders import rejected_orders
 from orderloom.scratch import materialize
-from orderloom.sinks.reports import store, store_reports
+from orderloom.sinks.tables import store, store_tables
 from orderloom.sources.item_lines import BROKEN_VERDICTS, ITEM_COLUMNS, parse_item_lines
 
 
@@ -29,5 +29,5 @@ def load_item_lines(lines: DataFrame, output_dir: str) -> DataFrame:
         "items": good.select("line_id", *ITEM_COLUMNS),
         "quarantine": broken.select("line_id", "file_name", "line_text", "verdict"),
     }
-    store_reports(outputs, output_dir)
+    store_tables(outputs, output_dir)
     return parsed.select("line_id", "verdict", *ITEM_COLUMNS)

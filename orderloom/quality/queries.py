@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.cleaning import queries as cleaned
-from orderloom.quality import accounting, consistency, keys, profile, runs
+from orderloom.quality import accounting, completeness, consistency, keys, profile, runs
 from orderloom.sources.tables import ParquetInputs, read_table
 
 
@@ -74,6 +74,16 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's orders against the usual number for its weekday, marking surges and drops."""
+    return completeness.daily_volume(cleaned.clean_orders(spark, data_dir))
+
+
+def enrichment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase month, the orders without items, payments, review, buyer or location."""
+    return completeness.enrichment_gaps(cleaned.master_table(spark, data_dir))
+
+
 def metrics_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each recorded attempt of the batch job passes, going by its JSON metrics."""
     return runs.gate_verdicts(read_table(spark, data_dir, "job_runs"))

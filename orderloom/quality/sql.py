@@ -218,3 +218,34 @@ SELECT run_date, count(*) OVER (PARTITION BY run_date) AS attempts, verdict = 'p
     total_records, duration_seconds, output_path
 FROM ({_JUDGED_RUNS})
 QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY attempt DESC, run_id DESC) = 1"""
+
+DAILY_VOLUME = f"""
+WITH purchases AS (
+    SELECT order_purchase_timestamp::DATE AS purchase_date, order_id FROM ({CLEAN_ORDERS})
+), days AS (
+    SELECT purchase_date, count(order_id) AS orders
+    FROM (
+        SELECT unnest(generate_series(min(purchase_date), max(purchase_date), INTERVAL 1 DAY))::DATE
+            AS purchase_date
+        FROM purchases
+    ) LEFT JOIN purchases USING (purchase_date) GROUP BY purchase_date
+)
+SELECT *,
+    CASE WHEN usual_orders IS NULL THEN NULL
+        WHEN abs(sqrt(orders) - sqrt(usual_orders)) < 2 THEN 'usual'
+        WHEN 2 * orders >= 3 * usual_orders THEN 'surge'
+        WHEN 3 * orders <= 2 * usual_orders THEN 'drop' ELSE 'usual' END AS finding
+FROM (
+    SELECT *, (
+        SELECT CASE WHEN count(*) = 5 THEN median(earlier.orders)::BIGINT END FROM days earlier
+        WHERE days.purchase_date - earlier.purchase_date IN (7, 14, 21, 28, 35)
+    ) AS usual_orders
+    FROM days
+)"""
+
+ENRICHMENT_GAPS = f"""
+SELECT purchase_year, purchase_month, count(*) AS orders,
+    orders - count(product_ids) AS without_items, orders - count(payment_types) AS without_payments,
+    orders - count(has_comment) AS without_review,
+    orders - count(customer_unique_id) AS without_buyer, orders - count(geo_lng) AS without_location
+FROM ({MASTER_TABLE}) GROUP BY purchase_year, purchase_month"""

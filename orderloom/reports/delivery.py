@@ -6,13 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.locations import with_location
-from orderloom.cleaning.orders import DELIVERED, ESTIMATED, PURCHASED, is_delivered
+from orderloom.cleaning.orders import (
+    DELIVERED,
+    ESTIMATED,
+    MONTH_COLUMNS,
+    PURCHASED,
+    STEPS,
+    is_delivered,
+)
 from orderloom.functions.distance import great_circle_km
 from orderloom.functions.money import money_sum
 from orderloom.operators.calendar import fill_missing_days, up_to_day
 from orderloom.operators.joins import lookup
+from orderloom.operators.quantiles import histogram_quantiles
+from orderloom.scratch import materialize
 
 ABANDONED_STATUSES = ["canceled", "unavailable"]
+SECONDS_PER_HOUR = 3_600
 
 
 def delivery_times(master: DataFrame) -> DataFrame:
@@ -24,22 +34,46 @@ def delivery_times(master: DataFrame) -> DataFrame:
     histogram = (
         master.where(F.isnotnull("delivery_days"))
         .groupBy("customer_state", "delivery_days")
-        .agg(F.count("*").alias("n"), F.count_if("is_late").alias("late"))
+        .agg(F.count("*").alias("count"), F.count_if("is_late").alias("late"))
     )
-    state = Window.partitionBy("customer_state")
-    cumulative = histogram.withColumns(
-        {"reached": F.sum("n").over(state.orderBy("delivery_days")), "all": F.sum("n").over(state)}
+    return (
+        histogram_quantiles(histogram, ["customer_state"], "delivery_days", median=50, p90=90)
+        .groupBy("customer_state")
+        .agg(
+            F.sum("count").alias("orders"),
+            (F.sum(F.col("delivery_days") * F.col("count")) / F.sum("count")).alias("avg_days"),
+            F.min("median").alias("median_days"),
+            F.min("p90").alias("p90_days"),
+            (F.sum("late") / F.sum("count")).alias("late_share"),
+        )
     )
 
-    def days_covering(pct: int) -> Column:
-        return F.min(F.when(100 * F.col("reached") >= pct * F.col("all"), F.col("delivery_days")))
 
-    return cumulative.groupBy("customer_state").agg(
-        F.sum("n").alias("orders"),
-        (F.sum(F.col("delivery_days") * F.col("n")) / F.sum("n")).alias("avg_days"),
-        days_covering(50).alias("median_days"),
-        days_covering(90).alias("p90_days"),
-        (F.sum("late") / F.sum("n")).alias("late_share"),
+def step_durations(orders: DataFrame) -> DataFrame:
+    """Per purchase month, the exact median and 90th percentile of each step, in whole hours.
+
+    This tells whether a slow month was down to approval, to the sellers or to the carriers. A
+    step counts if both of its times are known and in sequence.
+    """
+    steps = [
+        F.struct(F.lit(step).alias("step"), (F.col(end) - F.col(start)).cast("long").alias("secs"))
+        for step, (start, end) in STEPS.items()
+    ]
+    keys = [*MONTH_COLUMNS, "step"]
+    histogram = (
+        orders.select(*MONTH_COLUMNS, F.inline(F.array(*steps)))
+        .where(F.col("secs") >= 0)
+        .groupBy(*keys, F.floor(F.col("secs") / SECONDS_PER_HOUR).alias("hours"))
+        .count()
+    )
+    return (
+        histogram_quantiles(histogram, keys, "hours", median=50, p90=90)
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("orders"),
+            F.min("median").alias("median_hours"),
+            F.min("p90").alias("p90_hours"),
+        )
     )
 
 
@@ -104,6 +138,7 @@ def freight_lanes(
     Items count if both their seller and their order's customer are known. An order id with
     several customers goes to the first.
     """
+    locations = materialize(locations)
     origins = located_party(sellers, locations, "seller")
     buyers = orders.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
     destinations = lookup(

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.cleaning.orders import MONTH_COLUMNS, is_delivered
-from orderloom.functions.money import round_half_up
+from orderloom.cleaning.orders import MONTH_COLUMNS, PURCHASED, is_delivered
+from orderloom.functions.money import money_sum, round_half_up
 from orderloom.operators.ranking import top_per_group
 
 
@@ -54,3 +54,16 @@ def monthly_summary(master: DataFrame) -> DataFrame:
     return master.groupBy(*MONTH_COLUMNS, "order_status").agg(
         F.count("*").alias("orders"), F.count_if("is_late").alias("late_orders")
     )
+
+
+def month_totals(orders: DataFrame, *keys: str, **amounts: str) -> DataFrame:
+    """What a stored table holds per purchase month and `keys`, to check a load by.
+
+    Each month gets its `records`, its `first_purchase`, and the total of each column in `amounts`
+    under the name given, as in `revenue="order_total"`.
+    """
+    return orders.groupBy(*MONTH_COLUMNS, *keys).agg(
+        F.count("*").alias("records"),
+        F.min(PURCHASED).alias("first_purchase"),
+        *[money_sum(column).alias(name) for name, column in amounts.items()],
+    )

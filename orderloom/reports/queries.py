@@ -14,7 +14,7 @@ from orderloom.cleaning.reviews import score_reviews
 from orderloom.operators.joins import find_hot_keys, lookup, lookup_many
 from orderloom.reports import buyers, changes, delivery, orders, reviews, sales, sellers
 from orderloom.scratch import session_path
-from orderloom.sinks.reports import store
+from orderloom.sinks.tables import store
 from orderloom.sources.tables import read_table
 
 
@@ -123,6 +123,11 @@ def delivery_time_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.delivery_times(customer_orders(spark, data_dir))
 
 
+def order_step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that approval, handover and transit took in each purchase month."""
+    return delivery.step_durations(cleaned.clean_orders(spark, data_dir))
+
+
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the orders waiting for delivery and those already past their estimate."""
     return delivery.open_backlog(cleaned.clean_orders(spark, data_dir))

@@ -139,6 +139,21 @@ SELECT customer_state, count(*) AS orders, avg(delivery_days) AS avg_days,
     avg(is_late::INT) AS late_share
 FROM ({MASTER_TABLE}) WHERE delivery_days IS NOT NULL GROUP BY customer_state"""
 
+ORDER_STEP_DURATIONS = f"""
+WITH steps AS (
+    SELECT purchase_year, purchase_month, unnest(['approval', 'handover', 'transit']) AS step,
+        unnest([
+            date_diff('second', order_purchase_timestamp, order_approved_at),
+            date_diff('second', order_approved_at, order_delivered_carrier_date),
+            date_diff('second', order_delivered_carrier_date, order_delivered_customer_date)
+        ]) AS seconds
+    FROM ({CLEAN_ORDERS})
+)
+SELECT purchase_year, purchase_month, step, count(*) AS orders,
+    list_sort(list(seconds))[(count(*) + 1) // 2] // 3600 AS median_hours,
+    list_sort(list(seconds))[(9 * count(*) + 9) // 10] // 3600 AS p90_hours
+FROM steps WHERE seconds >= 0 GROUP BY purchase_year, purchase_month, step"""
+
 OPEN_ORDER_BACKLOG = f"""
 WITH spans AS (
     SELECT order_purchase_timestamp::DATE AS opens, order_estimated_delivery_date::DATE AS due,

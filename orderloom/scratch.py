@@ -73,5 +73,9 @@ def session_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, for a result that is read several times or must not be recomputed."""
+    """Compute `rows` once, for a result that is read several times or must not be recomputed.
+
+    Stored rows also have a known size. If that is small, Spark broadcasts them in a join before
+    it starts to shuffle the other side; if not, it joins them like any other table.
+    """
     return session_folder(rows.sparkSession, "rows").save(rows)

@@ -1,4 +1,4 @@
-"""Side outputs of a job: small tables stored next to each other, one folder per name."""
+"""Unpartitioned outputs of a job, such as its reports: one Parquet folder each."""
 
 from __future__ import annotations
 
@@ -16,6 +16,6 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Store all reports at once, each under its name, and return them as stored."""
-    return for_each_table(reports, lambda name, rows: store(rows, files.join(folder, name)))
+def store_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Store all tables at once, each under its name, and return them as stored."""
+    return for_each_table(tables, lambda name, rows: store(rows, files.join(folder, name)))

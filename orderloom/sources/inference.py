@@ -46,12 +46,16 @@ def _kinds_per_column(table_name: str, rows: DataFrame) -> DataFrame:
 
 
 def _kind_of(text: Column) -> Column:
+    """The bit of one value. Plain searches come first, so that most values meet one pattern."""
+    number_kind = (
+        F.when(text.contains(".") | ~matches(text, INTEGER_PATTERN), _DOUBLE)
+        .when(text.startswith("0") & (text != "0"), _ZERO_PADDED)
+        .otherwise(_INTEGER)
+    )
     return (
         F.when(text.isNull() | (text == ""), 0)
-        .when(matches(text, r"0\d++"), _ZERO_PADDED)
-        .when(matches(text, INTEGER_PATTERN), _INTEGER)
-        .when(matches(text, f" *+(?:{NUMBER_PATTERN}|NaN|[+-]?Infinity) *+"), _DOUBLE)
-        .when(parse_time(text).isNotNull(), _TIME)
+        .when(text.contains(":"), F.when(parse_time(text).isNull(), _OTHER).otherwise(_TIME))
+        .when(matches(text, f" *+(?:{NUMBER_PATTERN}|NaN|[+-]?Infinity) *+"), number_kind)
         .otherwise(_OTHER)
     )
 

@@ -10,16 +10,24 @@ from orderloom.cleaning.locations import COORDINATE_DIGITS, usable_points
 from orderloom.cleaning.orders import PURCHASED, clean_orders
 from orderloom.cleaning.payments import clean_payments, payment_match
 from orderloom.functions.money import money_sum, round_half_up
-from orderloom.streaming.runner import keep_current
+from orderloom.operators.joins import lookup
+from orderloom.sinks.totals import TotalsTable
+from orderloom.sources.schemas import DATE, LONG, TEXT, schema_of
+from orderloom.streaming.copies import merge_copies
+from orderloom.streaming.runner import keep_current, run_available, table_path
+
+STATE_DAYS_SCHEMA = schema_of(
+    purchase_date=DATE, customer_state=TEXT, orders=LONG, late_orders=LONG
+)
 
 
 def count_status_windows(
     raw_updates: DataFrame, job_dir: str, length: str = "24 hours", slide: str = "6 hours"
 ) -> DataFrame:
     """Count the messages of each status in sliding windows. A repeated message counts once."""
+    messages = clean_orders(raw_updates).select("update_id", "exported_at", "order_status")
     counts = (
-        clean_orders(raw_updates)
-        .select("update_id", "exported_at", "order_status")
+        merge_copies(messages, "copies")
         .dropDuplicates(["update_id"])
         .groupBy(F.window("exported_at", length, slide), "order_status")
         .count()
@@ -30,14 +38,26 @@ def count_status_windows(
 
 
 def count_state_days(raw_orders: DataFrame, customers: DataFrame, job_dir: str) -> DataFrame:
-    """Count orders and late orders per purchase date and state of the stored `customers`."""
-    counts = (
-        clean_orders(raw_orders)
-        .join(customers, "customer_id", "left")
-        .groupBy(F.col(PURCHASED).cast("date").alias("purchase_date"), "customer_state")
-        .agg(F.count("*").alias("orders"), F.count_if("is_late").alias("late_orders"))
+    """Count orders and late orders per purchase date and state of the stored `customers`.
+
+    Spark does not split a skewed join in a stateful query, so each batch is counted per customer
+    and joined as an ordinary job. The stored counts, one per day and state, are the only state.
+    """
+    spark, keys = raw_orders.sparkSession, ["purchase_date", "customer_state"]
+    table = TotalsTable(spark, table_path(job_dir), STATE_DAYS_SCHEMA, keys)
+    orders = clean_orders(raw_orders).select(
+        "customer_id", F.col(PURCHASED).cast("date").alias("purchase_date"), "is_late"
     )
-    return keep_current(counts, ["purchase_date", "customer_state"], job_dir)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("customer_id", "purchase_date").agg(
+            F.count("*").alias("orders"), F.count_if("is_late").alias("late_orders")
+        )
+        located = lookup(counts, customers, "customer_id")
+        table.add_batch(located.select(STATE_DAYS_SCHEMA.names), batch_id)
+
+    run_available(spark, orders.writeStream.foreachBatch(add), job_dir)
+    return table.read()
 
 
 def track_zip_centroids(geolocation: DataFrame, job_dir: str) -> DataFrame:

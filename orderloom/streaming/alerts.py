@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.orders import PURCHASED, clean_orders
 from orderloom.cleaning.reviews import score_reviews
+from orderloom.streaming.copies import merge_copies, repeat_rows
 from orderloom.streaming.runner import run_available, table_path
 
 REVIEWED = "review_creation_date"
@@ -38,10 +39,13 @@ def alert_on_bad_reviews(
         .select("order_id", "review_id", "review_score", REVIEWED, periods)
     )
     deadline = F.col(PURCHASED) + F.make_dt_interval(F.lit(within_days))
-    alerts = (
-        orders.join(complaints, ["order_id", "period"])
+    matches = (
+        merge_copies(orders, "order_copies")
+        .join(merge_copies(complaints, "review_copies"), ["order_id", "period"])
         .where(F.col(REVIEWED).between(F.col(PURCHASED), deadline))
-        .select("order_id", "review_id", "review_score", PURCHASED, REVIEWED, "is_late")
+    )
+    alerts = repeat_rows(matches, F.col("order_copies") * F.col("review_copies")).select(
+        "order_id", "review_id", "review_score", PURCHASED, REVIEWED, "is_late"
     )
     spark, path = alerts.sparkSession, table_path(job_dir)
     run_available(spark, alerts.writeStream.format("parquet").option("path", path), job_dir)

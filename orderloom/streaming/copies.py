@@ -1,0 +1,40 @@
+"""Shrinking of repeated rows ahead of a stateful operator.
+
+A streaming join or deduplication has no partial aggregation, so a row that is delivered over and
+over would otherwise send all of its copies to the one task that holds its key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+_COPIES_PER_STEP = 10_000
+
+
+def merge_copies(rows: DataFrame, count_column: str) -> DataFrame:
+    """Merge the identical rows of each Arrow batch into one, with their number. No shuffle."""
+    columns = rows.columns
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(columns, use_threads=False)
+            counted = groups.aggregate([([], "count_all")])
+            yield from counted.rename_columns([*columns, count_column]).to_batches()
+
+    return rows.mapInArrow(merge, StructType([*rows.schema, StructField(count_column, LongType())]))
+
+
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row `times` times, which must be at least once. Two steps keep the arrays small."""
+    remaining = F.sequence(times, F.lit(1), F.lit(-_COPIES_PER_STEP))
+    in_step = F.sequence(F.lit(1), F.least("_remaining", F.lit(_COPIES_PER_STEP)))
+    return (
+        rows.withColumn("_remaining", F.explode(remaining))
+        .withColumn("_copy", F.explode(in_step))
+        .select(rows.columns)
+    )
