@@ -3,8 +3,8 @@
 from orderloom.functions.sql import money, money_sum, number, rounded_mean, time
 
 IS_COMPLETE = "order_id IS NOT NULL AND customer_id IS NOT NULL AND order_status IS NOT NULL"
-# Parquet statistics leave out NaN, so DuckDB may skip a range test that a NaN would fail.
-INSIDE_COUNTRY = """NOT isnan(geolocation_lat + geolocation_lng)
+# Parquet statistics leave out NaN, so DuckDB may skip any numeric test that a NaN would fail.
+INSIDE_COUNTRY = """(geolocation_lat + geolocation_lng)::VARCHAR NOT LIKE '%nan'
     AND geolocation_lat BETWEEN -33.75 AND 5.27 AND geolocation_lng BETWEEN -73.99 AND -34.79"""
 
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal half such as 1.005 is stored a hair too low in binary. This fraction of the last kept
-# digit is far above that error and far below any real difference.
-_TIE_MARGIN = 1e-7
+# A decimal half such as 1.005 is stored a hair too low in binary, so values are pushed outwards by
+# a few of their last bits: at least and at most these fractions of the last digit that is kept.
+_LAST_BITS = 2.0**-51
+_LEAST_PUSH, _MOST_PUSH = 1e-7, 0.01
 
 
 def round_half_up(value: Column, digits: int = 2) -> Column:
@@ -37,5 +38,6 @@ def money_sum(column: str) -> Column:
 
 
 def _nearest_whole(value: Column) -> Column:
+    push = F.least(F.abs(value) * _LAST_BITS + _LEAST_PUSH, F.lit(_MOST_PUSH))
     # Adding zero turns a negative zero into a plain one.
-    return F.rint(value + F.signum(value) * _TIE_MARGIN) + 0.0
+    return F.rint(value + F.signum(value) * push) + 0.0

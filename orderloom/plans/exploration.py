@@ -22,7 +22,11 @@ class Exploration(NamedTuple):
 def run_exploration(
     spark: SparkSession, input_dir: str, reports_dir: str, layout: InputLayout = DEFAULT_LAYOUT
 ) -> Exploration:
-    """Profile the nine CSV inputs in `input_dir` and store the reports in `reports_dir`."""
+    """Profile the nine CSV inputs in `input_dir` and store the reports in `reports_dir`.
+
+    Values are read as the ETL job reads them, so one that does not fit its column's declared type
+    counts as missing.
+    """
     return explore(LandingFolder(spark, input_dir, layout).read(), reports_dir)
 
 

@@ -17,8 +17,7 @@ from orderloom.functions.sql import number, time
 from orderloom.sources.schemas import INPUT_SCHEMAS
 
 
-def missing_values(table: str, columns: list[str]) -> str:
-    """The size of a table and the missing values of each of its columns."""
+def _missing_values(table: str, columns: list[str]) -> str:
     return " UNION ALL ".join(
         f"""
 SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
@@ -35,9 +34,13 @@ INPUT_ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in INPUT_SCHEMAS
 )
 
+INPUT_NULL_PROFILE = " UNION ALL ".join(
+    _missing_values(table, schema.names) for table, schema in INPUT_SCHEMAS.items()
+)
+
 MASTER_NULL_PROFILE = f"""
 WITH master_table AS MATERIALIZED ({MASTER_TABLE})
-{missing_values("master_table", MASTER_SCHEMA.names)}"""
+{_missing_values("master_table", MASTER_SCHEMA.names)}"""
 
 SOURCE_DISTRIBUTIONS = " UNION ALL ".join(
     f"""

@@ -11,7 +11,11 @@ READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    multiline: bool = True,
+    line_ending: str | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them. Empty and unreadable fields become null.
 
@@ -20,8 +24,12 @@ def read_csv(
 
     Spark cannot split a file whose fields may hold line breaks, so a large input should come as
     many files. For a single huge file that is known to hold none, pass `multiline=False`.
+
+    Each file's line ending is detected, and inside a field it then reads as a line feed. To keep
+    the carriage returns in the fields of Windows files, name their `line_ending`.
     """
-    return spark.read.options(**READ_OPTIONS).csv(path, schema=schema, multiLine=multiline)
+    reader = spark.read.options(**READ_OPTIONS)
+    return reader.csv(path, schema=schema, multiLine=multiline, lineSep=line_ending)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

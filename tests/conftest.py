@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 from pyspark.sql import SparkSession
 
-from orderloom.sources.schemas import SCHEMAS
+from orderloom.sources.schemas import INPUT_SCHEMAS, SCHEMAS
 from tests.awkward_tables import awkward_tables
 from tests.support import settings, write_raw
 
@@ -80,3 +82,32 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each kind of exports in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(params=["sample", "large"])
+def realistic_dir(request: pytest.FixtureRequest) -> str:
+    """Both sizes of realistic exports in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+class Landed(NamedTuple):
+    """The same rows as CSV inputs and as Parquet exports."""
+
+    csv_dir: str
+    data_dir: str
+
+
+@pytest.fixture(scope="session")
+def landed(tmp_path_factory: pytest.TempPathFactory) -> Landed:
+    """Edge cases in CSV files that Spark did not write. Empty text has become null."""
+    csv_dir, data_dir = tmp_path_factory.mktemp("csv"), tmp_path_factory.mktemp("parquet")
+    for name, drawn in awkward_tables(seed=2).items():
+        records = [{key: value for key, value in row.items() if value != ""} for row in drawn]
+        write_raw(data_dir / f"{name}.parquet", name, records)
+        if name in INPUT_SCHEMAS:
+            with open(csv_dir / f"{name}.csv", "w", encoding="utf-8", newline="") as file:
+                writer = csv.DictWriter(file, SCHEMAS[name].names)
+                writer.writeheader()
+                for row in records:
+                    writer.writerow({k: "NaN" if str(v) == "nan" else v for k, v in row.items()})
+    return Landed(str(csv_dir), str(data_dir))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,6 +53,12 @@ def order(order_id: str | None, purchased: str | None = None, **columns: Any) ->
     }
 
 
+def update(day: int, order_id: str, purchased: str | None = None, **columns: Any) -> dict[str, Any]:
+    """A raw order as exported on a day of January 2025, which is also its message number."""
+    message = {"update_id": day, "exported_at": datetime(2025, 1, day)}
+    return {**message, **order(order_id, purchased, **columns)}
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order."""
     return in_order(map(tuple, rows.select(*columns or ["*"]).collect()))
@@ -79,6 +88,12 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return _tuples(run_sql(data_dir, sql))
 
 
+def each_query(*cases: tuple[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test once for each `query`, with the SQL of its `expected` result."""
+    names = [query.__name__ for query, _ in cases]
+    return pytest.mark.parametrize(("query", "expected"), cases, ids=names)
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Check that a result has the columns, types and rows, repeats included, of the SQL."""
     expected = run_sql(data_dir, sql)
@@ -94,6 +109,17 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
+def least_mean_distance(points: np.ndarray) -> float:
+    """The least mean distance to points in the complex plane, by search on ever finer grids."""
+    center, reach = points.mean(), np.abs(points - points.mean()).max()
+    steps = np.linspace(-1, 1, 21)
+    for _ in range(30):
+        grid = (center + reach * (steps[:, None] + 1j * steps)).ravel()
+        costs = np.abs(grid[:, None] - points).mean(axis=1)
+        center, reach = grid[costs.argmin()], reach / 2
+    return costs.min()
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution settled on."""
     result.collect()
@@ -122,6 +148,18 @@ def settings(spark: SparkSession, changed: Mapping[str, Any]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_at(owner: object, function_name: str) -> Iterator[None]:
+    """Stop the job in the block as it calls a function; fail if it never does."""
+
+    def stop(*_arguments: object) -> None:
+        raise InterruptedError(function_name)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, function_name, stop)
+        yield
+
+
 def _arrow(name: str, records: Iterable[Record]) -> pa.Table:
     assert all(set(record) <= set(SCHEMAS[name].names) for record in records)
     return pa.Table.from_pylist(list(records), to_arrow_schema(SCHEMAS[name]))
