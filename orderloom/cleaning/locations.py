@@ -52,10 +52,23 @@ def zip_locations(geolocation: DataFrame) -> DataFrame:
     return located.withColumnRenamed(ZIP_PREFIX, "zip_prefix")
 
 
+def zip_coordinates(geolocation: DataFrame) -> DataFrame:
+    """`points` and mean location for each `zip_prefix`. Without cities, it also suits a stream."""
+    return (
+        usable_points(geolocation)
+        .groupBy("zip_prefix")
+        .agg(
+            F.count("*").alias("points"),
+            round_half_up(F.avg("lat"), COORDINATE_DIGITS).alias("geo_lat"),
+            round_half_up(F.avg("lng"), COORDINATE_DIGITS).alias("geo_lng"),
+        )
+    )
+
+
 def with_location(rows: DataFrame, locations: DataFrame, zip_column: str) -> DataFrame:
-    """Add `geo_lat`, `geo_lng` and `geo_city` from `zip_locations`; null for unknown prefixes."""
+    """Add the columns of `zip_locations` or `zip_coordinates`; null for unknown prefixes."""
     located = lookup(rows, locations.withColumnRenamed("zip_prefix", zip_column), zip_column)
-    return located.select(*rows.columns, "geo_lat", "geo_lng", "geo_city")
+    return located.select(*rows.columns, *locations.drop("zip_prefix").columns)
 
 
 def locate_customers(customers: DataFrame, geolocation: DataFrame) -> DataFrame:

@@ -38,8 +38,7 @@ def _centroids(keys: str) -> str:
     return f"""
 SELECT * REPLACE (
     array_to_string(
-        list_transform(string_split(trim(geo_city, ' '), ' '), lambda w: upper(w[1]) || lower(w[2:])),
-        ' '
+        [upper(word[1]) || lower(word[2:]) FOR word IN string_split(trim(geo_city, ' '), ' ')], ' '
     ) AS geo_city
 )
 FROM (

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom import files
 from orderloom.catalog import QUERIES, STREAM_JOBS
 from orderloom.errors import MetricsGateError, MissingInputError
-from orderloom.plans.daily import run_daily
+from orderloom.plans.daily import read_run_history, run_daily
 from orderloom.plans.etl import import_inputs, run_etl
 from orderloom.plans.exploration import run_exploration
 from orderloom.plans.maintenance import compact_months, open_by_month, rebuild_master_months
 from orderloom.plans.publish import run_publish
 from orderloom.plans.reconcile import reconcile_output
 from orderloom.plans.updates import merge_into_master
-from orderloom.quality.runs import require_passed_file
+from orderloom.quality.runs import daily_summaries, require_passed_file
 from orderloom.sinks.tables import store
 from orderloom.sources.landing import InputLayout, LandingFolder
 from orderloom.sources.schemas import INPUT_SCHEMAS
@@ -27,7 +27,6 @@ from orderloom.sources.tables import ParquetInputs, read_table
 from orderloom.streaming.runner import read_arrivals
 
 PREVIEW_ROWS = 20
-# More rows than any of the jobs' reports has.
 REPORT_ROWS = 1_000
 
 log = logging.getLogger("orderloom")
@@ -92,6 +91,7 @@ def build_parser() -> ArgumentParser:
     add("etl", _etl, "input_dir output_dir", csv, limit)
     add("publish", _publish, "master output checkpoint metrics", limit).add_argument("--run-id")
     add("check-metrics", _check_metrics, "metrics").add_argument("--run-id")
+    add("history", _history, "base_dir")
     reconcile = add("reconcile", _reconcile, "master output checkpoint")
     reconcile.add_argument("--repair", action="store_true", help="rewrite the months that differ")
     add("import", _import, "input_dir data_dir", csv)
@@ -169,6 +169,12 @@ def _check_metrics(spark: SparkSession, args: Namespace) -> None:
     log.info("Passed: %s", require_passed_file(spark, args.metrics, args.run_id))
 
 
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Show the outcome, records and duration of the daily runs, latest first."""
+    summaries = daily_summaries(read_run_history(spark, args.base_dir))
+    _show(summaries.drop("attempts").orderBy("run_date", ascending=False))
+
+
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
     """Find the months in which the published output differs from the master."""
     months = reconcile_output(spark, args.master, args.output, args.checkpoint, args.repair)

@@ -17,11 +17,7 @@ def join(folder: str, *names: str) -> str:
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds `path`, and the path in Hadoop's form."""
     location = _hadoop_class(spark, "Path")(str(path))
-    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if file_system.getUri().getScheme() == "file":
-        # Without checksum side files, a person can correct a local state file in an editor.
-        file_system = file_system.getRawFileSystem()
-    return file_system, location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -43,7 +39,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
+    stream = _without_checksums(file_system).open(location)
     try:
         return bytes(stream.readAllBytes()).decode(errors="replace")
     finally:
@@ -60,7 +56,7 @@ def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Store a small JSON file so that readers see either the old or the new content, whole."""
     file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.tmp")
-    stream = file_system.create(draft, False)
+    stream = _without_checksums(file_system).create(draft, False)
     try:
         stream.write(json.dumps(content, indent=2).encode())
     finally:
@@ -74,5 +70,11 @@ def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     )
 
 
+def _without_checksums(file_system: Any) -> Any:
+    """Local checksum side files would keep a person from correcting a state file in an editor."""
+    is_local = file_system.getUri().getScheme() == "file"
+    return file_system.getRawFileSystem() if is_local else file_system
+
+
 def _hadoop_class(spark: SparkSession, name: str) -> Any:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -42,5 +42,6 @@ def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> str:
     """The haversine distance on a sphere with a radius of 6371 km."""
     return f"""(2 * 6371 * asin(sqrt(
         pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
-        + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lng_b} - {lng_a}) / 2), 2)
+        + cos(radians({lat_a})) * cos(radians({lat_b}))
+            * pow(sin(radians({lng_b} - {lng_a}) / 2), 2)
     )))"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.cleaning.locations import zip_coordinates
 from orderloom.operators.kmeans import Cluster, weighted_kmeans
 from orderloom.operators.nearest import nearest_sites
-from orderloom.scratch import ScratchFolder
+from orderloom.scratch import ScratchFolder, materialize
 from orderloom.sources.literals import literal_table
 from orderloom.sources.schemas import DOUBLE, INTEGER, LONG, schema_of
 
@@ -15,9 +16,10 @@ HUB_SCHEMA = schema_of(hub_no=INTEGER, hub_lat=DOUBLE, hub_lng=DOUBLE, customers
 
 
 def seller_coverage(
-    customers: DataFrame, sellers: DataFrame, locations: DataFrame, radius_km: int = 50
+    customers: DataFrame, sellers: DataFrame, geolocation: DataFrame, radius_km: int = 50
 ) -> DataFrame:
     """For each located customer prefix, the nearest prefix with a seller and the sellers nearby."""
+    locations = materialize(zip_coordinates(geolocation))
     demand = _located_counts(customers, "customer_zip_code_prefix", locations)
     supply = _located_counts(sellers, "seller_zip_code_prefix", locations)
     return nearest_sites(
@@ -35,14 +37,14 @@ def seller_coverage(
 
 
 def delivery_hubs(
-    customers: DataFrame, locations: DataFrame, hubs: int = 8, iterations: int = 10
+    customers: DataFrame, geolocation: DataFrame, hubs: int = 8, iterations: int = 10
 ) -> DataFrame:
     """Hub locations from k-means over located customers, started at the most populous prefixes.
 
     Customers of one prefix share a location, so each prefix is clustered once, with their number
     as its weight.
     """
-    spark = customers.sparkSession
+    spark, locations = customers.sparkSession, zip_coordinates(geolocation)
     with ScratchFolder(spark, "hubs") as scratch:
         demand = scratch.save(_located_counts(customers, "customer_zip_code_prefix", locations))
         busiest = demand.orderBy(F.desc("weight"), "zip_prefix").limit(hubs).collect()

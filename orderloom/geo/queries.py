@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.cleaning import queries as cleaned
 from orderloom.cleaning.locations import usable_points
 from orderloom.geo import coverage, prefixes
 from orderloom.operators.geometric_median import geometric_medians
@@ -33,12 +32,12 @@ def nearest_seller_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.seller_coverage(
         read_table(spark, data_dir, "shop_customers"),
         read_table(spark, data_dir, "sellers"),
-        cleaned.zip_locations(spark, data_dir),
+        read_table(spark, data_dir, "geolocation"),
     )
 
 
 def delivery_hub_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight suggested delivery hubs, from clustering where customers live."""
     return coverage.delivery_hubs(
-        read_table(spark, data_dir, "shop_customers"), cleaned.zip_locations(spark, data_dir)
+        read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "geolocation")
     )

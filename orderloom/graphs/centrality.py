@@ -18,7 +18,7 @@ from orderloom.operators.joins import lookup
 from orderloom.scratch import materialize
 
 # Scores are stored this often, which keeps plans short and bounds what a lost executor costs.
-_ITERATIONS_PER_SAVE = 2
+_ITERATIONS_PER_SAVE = 5
 
 
 class _Relays(NamedTuple):
@@ -50,15 +50,19 @@ def copurchase_rank(items: DataFrame, iterations: int = 10, damping: float = 0.8
     nodes = materialize(products.join(degrees.toDF("node", "neighbours"), "node"))
     equal_share = 1.0 / max(nodes.count(), 1)
 
-    ranked = nodes.withColumn("score", F.lit(equal_share))
+    # A product shares its score among its neighbours. Dividing the weights does that once for all.
+    shares = lookup(relays.inbound, nodes, "node").select(
+        "node", "relay", (F.col("weight") / F.col("neighbours")).alias("weight")
+    )
+    relays = relays._replace(inbound=materialize(shares))
+    new_score = (1 - damping) * equal_share + damping * F.col("total")
+
+    scores = nodes.select("node", F.lit(equal_share).alias("value"))
     for done in range(iterations):
-        given = ranked.select("node", (F.col("score") / F.col("neighbours")).alias("value"))
         if done and done % _ITERATIONS_PER_SAVE == 0:
-            given = materialize(given)
-        ranked = nodes.join(relays.sum_over_neighbours(given), "node").withColumn(
-            "score", (1 - damping) * equal_share + damping * F.col("total")
-        )
-    return ranked.select("product_id", "neighbours", "score")
+            scores = materialize(scores)
+        scores = relays.sum_over_neighbours(scores).select("node", new_score.alias("value"))
+    return nodes.join(scores.toDF("node", "score"), "node").drop("node")
 
 
 def _numbered(contents: DataFrame, key: str, name: str) -> DataFrame:
@@ -74,17 +78,18 @@ def _relays(contents: DataFrame, products: DataFrame) -> _Relays:
     pairs = repeated_pairs(contents)
     for end in ("a", "b"):
         pairs = lookup(pairs, products.toDF(f"product_{end}", end), f"product_{end}")
-    pairs = materialize(pairs.select("a", "b", F.col("orders_both") - 1))
+    pairs = materialize(pairs.select("a", "b", (F.col("orders_both") - 1).alias("count")))
 
+    # How many times too often each listener hears a node through the orders.
     surplus = (
         members.groupBy("node", F.col("node").alias("listener"))
         .count()
-        .union(pairs)
-        .union(pairs.select("b", "a", pairs[2]))
+        .union(pairs.select("a", "b", "count"))
+        .union(pairs.select("b", "a", "count"))
     )
     # Orders are numbered from zero, so the negative numbers are free for the products' relays.
     inbound = members.withColumn("weight", F.lit(1)).union(
         surplus.select("node", -1 - F.col("listener"), -F.col("count"))
     )
     outbound = members.union(products.select("node", -1 - F.col("node")))
-    return _Relays(materialize(inbound), outbound)
+    return _Relays(inbound, outbound)

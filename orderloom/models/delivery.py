@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.cleaning.locations import zip_locations
+from orderloom.cleaning.locations import zip_coordinates
 from orderloom.cleaning.orders import DELIVERED, ESTIMATED, PURCHASED, clean_orders
 from orderloom.functions.parsing import time_literal
 from orderloom.operators.joins import lookup
@@ -119,7 +119,7 @@ def _describe(deliveries: DataFrame, tables: Tables) -> DataFrame:
         )
     )
     shipments = deliveries.join(parcels, "order_id", "left")
-    locations = materialize(zip_locations(tables["geolocation"]))
+    locations = materialize(zip_coordinates(tables["geolocation"]))
     for role, name in (("customer", "shop_customers"), ("seller", "sellers")):
         shipments = lookup(shipments, located_party(tables[name], locations, role), f"{role}_id")
 

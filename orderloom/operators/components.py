@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
-from orderloom.operators.pairs import both_directions
 from orderloom.scratch import ScratchFolder, materialize
 
+# About a million edges, which bounds the memory of a task.
+_BATCHES_PER_CHUNK = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `component`, named by one of its nodes, of each `node` that an edge links to another.
 
-    Each step merges every node into the one with the smallest hash among itself and its
-    neighbours. That removes a quarter of the nodes or more on average, whatever the shape of the
-    graph, so the steps are logarithmic in number and each costs less than the one before.
-    `edges` has the columns `a` and `b`.
+    Each step merges every node into the one with the smallest hash that any one chunk of edges
+    connects it to, which includes all of its neighbours. That removes a quarter of the nodes or
+    more on average, whatever the shape of the graph, so the steps are logarithmic in number and
+    each costs less than the one before. `edges` has the columns `a` and `b`.
     """
     with ScratchFolder(edges.sparkSession, "components") as scratch:
         merges = []
@@ -39,11 +47,32 @@ def _proper(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("id"))
+    """Each `node` and its `leader`."""
+
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            a, b, rank_a, rank_b = pa.Table.from_batches(chunk).columns
+            ends = [pa.table({"node": a, "rank": rank_a}), pa.table({"node": b, "rank": rank_b})]
+            nodes = pa.concat_tables(ends).group_by(["node", "rank"]).aggregate([]).sort_by("rank")
+            a, b = (pc.index_in(end, nodes["node"]).to_numpy() for end in (a, b))
+
+            # Hook the greater root of each edge under the smaller, then shorten the paths to roots.
+            root = np.arange(nodes.num_rows)
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            leaders = nodes.take(root).rename_columns(["leader", "rank"])
+            yield from leaders.append_column("node", nodes["node"]).to_batches()
 
-    leader = F.least(ranked("node"), F.min(ranked("neighbour")))["id"]
-    return both_directions(edges).groupBy("node").agg(leader.alias("leader"))
+    kind = dict(edges.dtypes)["a"]
+    ranks = {f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    return (
+        edges.withColumns(ranks)
+        .mapInArrow(nominate, f"leader {kind}, rank long, node {kind}")
+        .groupBy("node")
+        .agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
+    )
 
 
 def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

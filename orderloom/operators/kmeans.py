@@ -35,10 +35,11 @@ def weighted_kmeans(points: DataFrame, start: Sequence[Cluster], iterations: int
 def _move(points: DataFrame, clusters: Sequence[Cluster]) -> list[Cluster]:
     lat, lng, weight = F.col("lat"), F.col("lng"), F.col("weight")
     gaps = F.array(*[F.pow(lat - c.lat, 2) + F.pow(lng - c.lng, 2) for c in clusters])
+    total = F.sum(weight)
     means = (
         points.withColumn("gaps", gaps)
         .groupBy(F.array_position("gaps", F.array_min("gaps")) - 1)
-        .agg(F.sum(lat * weight) / F.sum(weight), F.sum(lng * weight) / F.sum(weight), F.sum(weight))
+        .agg(F.sum(lat * weight) / total, F.sum(lng * weight) / total, total)
     )
     found = {index: Cluster(*mean) for index, *mean in means.collect()}
     return [found.get(index, old._replace(weight=0)) for index, old in enumerate(clusters)]

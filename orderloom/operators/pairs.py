@@ -41,12 +41,3 @@ def pair_members(
         .where((F.col("low") < F.col("high")) | (F.col("a") < F.col("b")))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )
-
-
-def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each pair of `a` and `b` as two rows of `node` and `neighbour`."""
-    directions = F.array(
-        F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour")),
-        F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour")),
-    )
-    return pairs.select(F.inline(directions))

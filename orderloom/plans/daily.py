@@ -27,6 +27,7 @@ from orderloom.sources.literals import literal_table
 from orderloom.sources.schemas import DOUBLE, INTEGER, LONG, TEXT, schema_of
 from orderloom.sources.tables import Tables
 
+METRICS_FILE = "job_metrics.json"
 TASK_LOG_SCHEMA = schema_of(
     task_no=INTEGER, task=TEXT, status=TEXT, records=LONG, duration_seconds=DOUBLE
 )
@@ -60,6 +61,23 @@ def run_daily(
     return _DailyRun(spark, base_dir, run_date, max_files, layout).run(resume)
 
 
+def read_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The metrics of each date's last attempt to publish, with the columns of `job_runs`."""
+    reports_dir = files.join(base_dir, "reports")
+    if not files.exists(spark, reports_dir):
+        raise MissingInputError(f"No daily run has left reports in {base_dir}")
+    stored = spark.read.text(
+        reports_dir, wholetext=True, recursiveFileLookup=True, pathGlobFilter=METRICS_FILE
+    )
+    run_date = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).try_cast("date")
+    return stored.select(
+        F.unix_date(run_date).cast("long").alias("run_id"),
+        run_date.alias("run_date"),
+        F.lit(1).alias("attempt"),
+        F.col("value").alias("metrics_json"),
+    )
+
+
 class _DailyRun:
     def __init__(
         self,
@@ -77,7 +95,7 @@ class _DailyRun:
         self.published_path = files.join(self.output_dir, "batch_output")
         self.checkpoint_path = files.join(base_dir, "checkpoints", "last_run.json")
         self.reports_dir = files.join(base_dir, "reports", self.run_id)
-        self.metrics_path = files.join(self.reports_dir, "job_metrics.json")
+        self.metrics_path = files.join(self.reports_dir, METRICS_FILE)
         self.task_log_path = files.join(self.reports_dir, "tasks.json")
 
     def run(self, resume: bool) -> DataFrame:

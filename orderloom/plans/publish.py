@@ -24,7 +24,7 @@ from orderloom.sources.literals import literal_table
 log = logging.getLogger(__name__)
 
 
-class Published(NamedTuple):
+class _Published(NamedTuple):
     """The number of rows that a run wrote, and the watermark for the run after it."""
 
     records: int
@@ -49,7 +49,7 @@ def run_publish(
     with recorded(spark, metrics_path, metrics):
         master = read_stored_master(spark, master_path)
         last_run = load_watermark(spark, checkpoint_path)
-        published = write_output(master, output_path, last_run, max_files)
+        published = _write_output(master, output_path, last_run, max_files)
         save_watermark(spark, checkpoint_path, published.watermark)
         metrics.output_records = published.records
         metrics.total_records = master.count() if last_run else published.records
@@ -58,13 +58,15 @@ def run_publish(
 
 
 def read_stored_master(spark: SparkSession, path: str) -> DataFrame:
-    """The stored master; fails with advice if the ETL job has not made it.
+    """The stored master; fails with advice if the ETL job has not made it, or only in part.
 
     It has all stored columns but the versions that merges keep, which only some files hold.
     """
     missing = MissingInputError(f"There is no master table at {path}. Run the ETL job first.")
     if not files.exists(spark, path):
         raise missing
+    if PartitionedTable(spark, path, MASTER_SCHEMA, MONTH_COLUMNS).is_half_written():
+        raise MissingInputError(f"The master at {path} is half-written. Repeat the stopped job.")
     try:
         master = spark.read.parquet(path)
     except AnalysisException as error:
@@ -85,9 +87,9 @@ def purchased_after(moment: datetime) -> Column:
     return recent_month & (F.col(PURCHASED) > time_literal(moment))
 
 
-def write_output(
+def _write_output(
     master: DataFrame, output_path: str, last_run: datetime | None, max_files: int | None = None
-) -> Published:
+) -> _Published:
     """The data step of the job. Repeating it with the same `last_run` gives the same output."""
     spark = master.sparkSession
     output = PartitionedTable(spark, output_path, master.schema, MONTH_COLUMNS, max_files)
@@ -97,14 +99,14 @@ def write_output(
         output.replace(rows, clustered=True)
     elif records:
         _add_increment(output, rows, last_run)
-    return Published(records, latest or last_run)
+    return _Published(records, latest or last_run)
 
 
 def _add_increment(output: PartitionedTable, increment: DataFrame, last_run: datetime) -> None:
     """Append, unless a stopped run left part of the increment; then rewrite the months in it."""
     output.recover()
     stored, is_new = output.read(), purchased_after(last_run)
-    if stored.where(is_new).isEmpty() and not output.has_abandoned_append():
+    if stored.where(is_new).isEmpty() and not output.is_half_written():
         output.append(increment, clustered=True)
     else:
         history = stored.where(~is_new.eqNullSafe(True))

@@ -168,7 +168,8 @@ LEFT JOIN ({CLEAN_ORDERS}) USING (customer_id)
 GROUP BY zip_prefix, states"""
 
 ORDER_TIMELINE_CHECK = f"""
-WITH orders(order_id, customer_id, status, purchase, approval, carrier, delivery) AS ({CLEAN_ORDERS})
+WITH orders(order_id, customer_id, status, purchase, approval, carrier, delivery)
+    AS ({CLEAN_ORDERS})
 SELECT order_id, problem, count(*) AS rows_hit FROM (
     SELECT order_id, 'no_purchase_time' AS problem FROM orders WHERE purchase IS NULL
     UNION ALL SELECT order_id, 'approved_before_purchase' FROM orders WHERE approval < purchase

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.cleaning.locations import with_location
+from orderloom.cleaning.locations import with_location, zip_coordinates
 from orderloom.cleaning.orders import (
     DELIVERED,
     ESTIMATED,
@@ -131,14 +131,14 @@ def freight_lanes(
     orders: DataFrame,
     customers: DataFrame,
     sellers: DataFrame,
-    locations: DataFrame,
+    geolocation: DataFrame,
 ) -> DataFrame:
     """Units, freight and mean distance from each seller state to each customer state.
 
     Items count if both their seller and their order's customer are known. An order id with
     several customers goes to the first.
     """
-    locations = materialize(locations)
+    locations = materialize(zip_coordinates(geolocation))
     origins = located_party(sellers, locations, "seller")
     buyers = orders.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
     destinations = lookup(

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.cleaning import queries as cleaned
 from orderloom.cleaning.items import order_totals
+from orderloom.cleaning.locations import with_location, zip_coordinates
 from orderloom.cleaning.master import revenue_tier
 from orderloom.cleaning.reviews import score_reviews
 from orderloom.operators.joins import find_hot_keys, lookup, lookup_many
 from orderloom.reports import buyers, changes, delivery, orders, reviews, sales, sellers
-from orderloom.scratch import session_path
+from orderloom.scratch import materialize, session_path
 from orderloom.sinks.tables import store
 from orderloom.sources.tables import read_table
 
@@ -32,7 +33,10 @@ def report_main_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customer states with the most orders, and the mean coordinates of those orders."""
-    customers = cleaned.geo_enriched_customers(spark, data_dir)
+    locations = materialize(zip_coordinates(read_table(spark, data_dir, "geolocation")))
+    customers = with_location(
+        read_table(spark, data_dir, "shop_customers"), locations, "customer_zip_code_prefix"
+    )
     located = lookup(cleaned.clean_orders(spark, data_dir), customers, "customer_id")
     return orders.top_states(located)
 
@@ -140,7 +144,7 @@ def freight_by_lane(spark: SparkSession, data_dir: str) -> DataFrame:
         cleaned.clean_orders(spark, data_dir),
         read_table(spark, data_dir, "shop_customers"),
         read_table(spark, data_dir, "sellers"),
-        cleaned.zip_locations(spark, data_dir),
+        read_table(spark, data_dir, "geolocation"),
     )
 
 

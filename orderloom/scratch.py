@@ -55,9 +55,7 @@ class ScratchFolder:
 
     def remove_at_exit(self) -> None:
         """Keep the folder until the application ends."""
-        # Hadoop closes only its cached file systems at exit, so register with that instance.
-        cached = self._location.getFileSystem(self._file_system.getConf())
-        cached.deleteOnExit(self._location)
+        self._file_system.deleteOnExit(self._location)
 
 
 def session_folder(spark: SparkSession, purpose: str) -> ScratchFolder:

@@ -16,7 +16,6 @@ from orderloom.sources.literals import literal_table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PENDING_FILE = "_pending_rewrite.json"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -90,9 +89,13 @@ class PartitionedTable:
         """Add `rows` as new files."""
         self._writer(rows, clustered).parquet(self.path, mode="append")
 
-    def has_abandoned_append(self) -> bool:
-        """Whether a killed job left task output behind, which the next append would commit too."""
-        return files.exists(self.spark, files.join(self.path, "_temporary"))
+    def is_half_written(self) -> bool:
+        """Whether a write is under way or was killed.
+
+        Rows may then be missing, and an append could commit the other write's files with its own.
+        """
+        has_task_output = files.exists(self.spark, files.join(self.path, "_temporary"))
+        return has_task_output or bool(files.read_json(self.spark, self._pending_file))
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Give `partitions` the content they have in `rows`. No file elsewhere is touched.
@@ -113,18 +116,17 @@ class PartitionedTable:
         except BaseException:
             staging.remove()
             raise
-        files.write_json(self.spark, files.join(self.path, _PENDING_FILE), pending)
+        files.write_json(self.spark, self._pending_file, pending)
         self.recover()
         staging.remove()
 
     def recover(self) -> None:
         """Complete the pending rewrite, if there is one."""
-        pending_file = files.join(self.path, _PENDING_FILE)
-        pending = files.read_json(self.spark, pending_file)
+        pending = files.read_json(self.spark, self._pending_file)
         if pending:
             staged = self.spark.read.parquet(files.join(self.path, pending["rows"]))
             self._overwrite(staged, pending["partitions"])
-            files.write_json(self.spark, pending_file, {})
+            files.write_json(self.spark, self._pending_file, {})
 
     def compact(self, max_files: int) -> set[str]:
         """Rewrite the partitions that have more than `max_files` files, and return their names."""
@@ -136,6 +138,10 @@ class PartitionedTable:
             dataclasses.replace(self, max_files=needed).replace_partitions(self.read(), sizes)
         return set(sizes)
 
+    @property
+    def _pending_file(self) -> str:
+        return files.join(self.path, "_pending_rewrite.json")
+
     def _within(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         return rows.where(self.partition_name().isin(sorted(partitions)))
 

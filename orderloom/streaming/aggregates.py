@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.items import clean_item_lines
-from orderloom.cleaning.locations import COORDINATE_DIGITS, usable_points
+from orderloom.cleaning.locations import zip_coordinates
 from orderloom.cleaning.orders import PURCHASED, clean_orders
 from orderloom.cleaning.payments import clean_payments, payment_match
-from orderloom.functions.money import money_sum, round_half_up
+from orderloom.functions.money import money_sum
 from orderloom.operators.joins import lookup
 from orderloom.sinks.totals import TotalsTable
 from orderloom.sources.schemas import DATE, LONG, TEXT, schema_of
@@ -62,16 +62,7 @@ def count_state_days(raw_orders: DataFrame, customers: DataFrame, job_dir: str)
 
 def track_zip_centroids(geolocation: DataFrame, job_dir: str) -> DataFrame:
     """Keep each zip prefix's mean location. The state holds sums, so all points weigh the same."""
-    centroids = (
-        usable_points(geolocation)
-        .groupBy("zip_prefix")
-        .agg(
-            F.count("*").alias("points"),
-            round_half_up(F.avg("lat"), COORDINATE_DIGITS).alias("geo_lat"),
-            round_half_up(F.avg("lng"), COORDINATE_DIGITS).alias("geo_lng"),
-        )
-    )
-    return keep_current(centroids, ["zip_prefix"], job_dir)
+    return keep_current(zip_coordinates(geolocation), ["zip_prefix"], job_dir)
 
 
 def track_payment_match(raw_items: DataFrame, raw_payments: DataFrame, job_dir: str) -> DataFrame:

@@ -48,6 +48,8 @@ def test_the_daily_run(landed, tmp_path, capsys):
     (tmp_path / "data").symlink_to(landed.csv_dir)
     assert run("daily", tmp_path, "2025-01-01", "--single-line", "order_payments") == 0
     assert capsys.readouterr().out.count("SUCCESS") == 6
+    assert run("history", tmp_path) == 0
+    assert "|2025-01-01|true " in capsys.readouterr().out
 
 
 def test_querying_imported_inputs(spark, landed, tmp_path):

@@ -119,8 +119,8 @@ def test_sentiment_depends_on_all_words_but_not_on_case_or_own_score(spark):
     past = [review("past", "5", "great", -1), review("past", "1", "awful", -1)]
     later = [review("a", "1", "GREAT", 0), review("b", "5", "hmm " * 10_000 + "Awful", 0)]
     reviews = score_reviews(raw(spark, "order_reviews", *past, *later))
-    predicted = rows_of(predict_sentiment(reviews, TRAIN_BEFORE), "review_id", "predicted_sentiment")
-    assert predicted == [("a", "positive"), ("b", "negative")]
+    predicted = predict_sentiment(reviews, TRAIN_BEFORE).select("review_id", "predicted_sentiment")
+    assert rows_of(predicted) == [("a", "positive"), ("b", "negative")]
 
 
 def test_every_product_gets_a_category_seen_in_training(spark, data_dir):
@@ -230,7 +230,8 @@ def test_planted_complaints_are_found_and_the_late_one_stands_out(spark):
         text = ["the", "parcel", rng.choice(["awful", "never"]), *rng.sample(complaints[kind], 3)]
         reviews.append({"order_id": kind, "review_score": "1", MESSAGE: " ".join(text)})
         reviews.append({"order_id": "fine", "review_score": "5", MESSAGE: "the parcel is lovely"})
-    orders = frame(spark, "order_id string, is_late boolean", [(k, k == "late") for k in complaints])
+    lateness = [(kind, kind == "late") for kind in complaints]
+    orders = frame(spark, "order_id string, is_late boolean", lateness)
 
     topics = complaint_topics(score_reviews(raw(spark, "order_reviews", *reviews)), orders)
     found = {frozenset(topic.terms.split()): topic.late_lift > 1 for topic in topics.collect()}

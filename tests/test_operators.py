@@ -30,6 +30,7 @@ from tests.support import (
     in_order,
     least_mean_distance,
     rows_of,
+    settings,
 )
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -155,6 +156,20 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert sorted(found.values()) == [list(range(201)), [500, 501], list(range(1_000, 1_300))]
 
 
+@pytest.mark.parametrize("tasks", [1, 16])
+def test_components_of_a_random_graph(spark, tasks):
+    rng = random.Random(0)
+    edges = [(f"n{rng.randrange(900)}", f"m{rng.randrange(900)}") for _ in range(1_000)]
+    component_of = defaultdict(frozenset)
+    for a, b in edges:
+        joined = component_of[a] | component_of[b] | {a, b}
+        component_of.update(dict.fromkeys(joined, joined))
+    with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+        components = connected_components(frame(spark, "a string, b string", edges))
+    found = grouped(rows_of(components, "component", "node"))
+    assert set(map(frozenset, found.values())) == set(component_of.values())
+
+
 def test_kmeans_weighs_points_and_keeps_empty_centers(spark):
     rows = [(0.0, 0.0, 3), (0.0, 4.0, 1), (10.0, 0.0, 2)]
     points = frame(spark, "lat double, lng double, weight long", rows)

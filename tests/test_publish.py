@@ -11,6 +11,7 @@ import pytest
 from orderloom.cleaning.orders import MONTH_COLUMNS, clean_orders
 from orderloom.errors import MetricsGateError, MissingInputError
 from orderloom.plans import publish
+from orderloom.plans.maintenance import open_by_month
 from orderloom.plans.publish import purchased_after, read_stored_master, run_publish
 from orderloom.plans.reconcile import compare_months, reconcile_output
 from orderloom.quality.runs import require_passed_file
@@ -57,6 +58,17 @@ def test_a_missing_master_fails_with_advice(job):
     assert not Path(job.checkpoint).exists()
 
 
+def test_a_half_written_master_is_not_published(spark, job):
+    job.store_master(EARLY)
+    master = open_by_month(spark, job.master)
+    with stopping_at(PartitionedTable, "_overwrite"):
+        master.replace_partitions(master.read(), [master.partition(2023, 12)])
+    with pytest.raises(MissingInputError, match="half-written"):
+        job.run()
+    master.recover()
+    assert job.run() == (3, 3)
+
+
 def test_the_first_run_replaces_the_output_with_the_whole_master(spark, job):
     spark.range(3).write.parquet(job.output)
     assert job.run(EARLY) == (3, 3)
@@ -100,6 +112,15 @@ def test_a_retry_after_a_stop_loses_and_doubles_nothing(spark, job, data_was_com
     assert require_passed_file(spark, job.metrics).output_records == 3
 
 
+def test_task_output_of_a_killed_append_is_never_committed(spark, job):
+    job.run(EARLY)
+    finished_task = Path(job.output, "_temporary", "0", "task_202501010200_0001_m_000000")
+    left_behind = clean_orders(raw(spark, "shop_orders", *LATER))
+    left_behind.write.partitionBy(*MONTH_COLUMNS).parquet(str(finished_task))
+    job.run(EARLY + LATER)
+    assert job.published() == ALL_IDS
+
+
 @pytest.mark.parametrize("orders", [[], [order("undated")]])
 def test_without_dated_orders_every_run_is_a_full_load(spark, job, orders):
     assert job.run(orders) == job.run() == (len(orders), len(orders))
