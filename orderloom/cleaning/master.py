@@ -12,7 +12,7 @@ from orderloom.cleaning.locations import locate_customers
 from orderloom.cleaning.orders import TIME_COLUMNS, clean_orders
 from orderloom.cleaning.payments import clean_payments, payment_match, payment_rollup
 from orderloom.cleaning.reviews import clean_reviews
-from orderloom.operators.joins import HOT_KEY_ROWS, find_hot_keys, lookup, lookup_many
+from orderloom.operators.joins import HOT_KEY_ROWS, find_hot_keys, join_rollups, lookup
 from orderloom.sources.schemas import (
     BOOLEAN,
     DOUBLE,
@@ -93,7 +93,7 @@ def enrich_orders(orders: DataFrame, tables: Tables, hot_key_rows: int = HOT_KEY
     hot_orders = find_hot_keys(orders, "order_id", hot_key_rows)
     extra_columns = [name for name in orders.columns if name not in MASTER_SCHEMA.names]
     return (
-        lookup_many(lookup(orders, customers, "customer_id"), rollups, "order_id", hot_orders)
+        join_rollups(lookup(orders, customers, "customer_id"), rollups, "order_id", hot_orders)
         .withColumns({"revenue_tier": revenue_tier(), "payment_match": payment_match()})
         .select(*MASTER_SCHEMA.names, *extra_columns)
     )

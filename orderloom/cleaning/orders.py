@@ -22,6 +22,9 @@ STEPS = {
     "transit": (HANDED_OVER, DELIVERED),
 }
 
+ABANDONED_STATUSES = ["canceled", "unavailable"]
+FINISHED_STATUSES = ["delivered", *ABANDONED_STATUSES]
+
 REQUIRED_COLUMNS = ("order_id", "customer_id", "order_status")
 MONTH_COLUMNS = ("purchase_year", "purchase_month")
 # Exports of one order are ordered by these columns.

@@ -20,7 +20,6 @@ from orderloom.plans.publish import run_publish
 from orderloom.plans.reconcile import reconcile_output
 from orderloom.plans.updates import merge_into_master
 from orderloom.quality.runs import daily_summaries, require_passed_file
-from orderloom.sinks.tables import store
 from orderloom.sources.landing import InputLayout, LandingFolder
 from orderloom.sources.schemas import INPUT_SCHEMAS
 from orderloom.sources.tables import ParquetInputs, read_table
@@ -71,6 +70,9 @@ def build_parser() -> ArgumentParser:
     )
     limit = ArgumentParser(add_help=False)
     limit.add_argument("--max-files", type=file_limit, help="write at most so many files a month")
+    export = ArgumentParser(add_help=False)
+    export.add_argument("--output", help="store the whole result here as Parquet")
+    export.add_argument("--overwrite", action="store_true", help="replace what is stored there")
 
     parser = ArgumentParser(prog="orderloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -100,12 +102,11 @@ def build_parser() -> ArgumentParser:
     backfill.add_argument("first", type=month, help="such as 2024-10")
     backfill.add_argument("last", type=month, help="such as 2024-12")
     add("compact", _compact, "table").add_argument("max_files", type=file_limit)
-    stream = add("stream", _stream, "data_dir job_dir")
+    stream = add("stream", _stream, "data_dir job_dir", export)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    query = add("query", _query, "data_dir")
+    query = add("query", _query, "data_dir", export)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see `orderloom list`")
-    query.add_argument("--output", help="store the whole result here, replacing what is there")
     commands.add_parser("list", help="List the queries.").set_defaults(run=None)
     return parser
 
@@ -212,13 +213,22 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         for name in job.streams
     ]
     tables = [read_table(spark, args.data_dir, name) for name in job.tables]
-    job.run(*streams, *tables, args.job_dir).show(PREVIEW_ROWS)
+    result = job.run(*streams, *tables, args.job_dir)
+    if args.output:
+        _export(result, args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a query on the Parquet exports and show its first rows."""
+    """Run a query on the Parquet exports, and store its result or show the first rows."""
     result = QUERIES[args.name](spark, args.data_dir)
-    (store(result, args.output) if args.output else result).show(PREVIEW_ROWS)
+    if args.output:
+        _export(result, args)
+    else:
+        result.show(PREVIEW_ROWS)
+
+
+def _export(result: DataFrame, args: Namespace) -> None:
+    result.write.parquet(args.output, mode="overwrite" if args.overwrite else "error")
 
 
 def _layout(args: Namespace) -> InputLayout:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -16,7 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.locations import zip_coordinates
-from orderloom.cleaning.orders import DELIVERED, ESTIMATED, PURCHASED, clean_orders
+from orderloom.cleaning.orders import (
+    DELIVERED,
+    ESTIMATED,
+    FINISHED_STATUSES,
+    PURCHASED,
+    clean_orders,
+)
 from orderloom.functions.parsing import time_literal
 from orderloom.operators.joins import lookup
 from orderloom.reports.delivery import located_party, shipping_km
@@ -35,49 +40,81 @@ _TRACK_RECORDS = ("seller_id", "customer_state", "week_of_year")
 _PRIOR_ORDERS = 8
 
 
-class _Fit(NamedTuple):
-    later_orders: DataFrame
-    error: float
-
-
 def predict_delivery_days(tables: Tables, train_before: datetime) -> DataFrame:
     """True `delivery_days` and `predicted_days` of deliveries purchased from `train_before` on."""
-    fit = _fit(_deliveries(tables), tables, train_before)
-    # Calendar days count midnights, and a late purchase is closer to the first of them.
-    time_of_day = _days_between(F.col(PURCHASED).cast("date"), F.col(PURCHASED))
-    days = _plausible(F.exp("prediction")) + time_of_day - 0.5
-    return fit.later_orders.select("order_id", "delivery_days", days.alias("predicted_days"))
+    deliveries = _deliveries(clean_orders(tables["shop_orders"]))
+    later = _predict(deliveries, F.col(PURCHASED) < time_literal(train_before), tables)
+    return later.select("order_id", "delivery_days", "predicted_days")
 
 
 def predict_lateness(tables: Tables, train_before: datetime) -> DataFrame:
-    """True `is_late` and `late_probability` of deliveries purchased from `train_before` on.
+    """True `is_late` and `late_probability` of deliveries purchased from `train_before` on."""
+    deliveries = _deliveries(clean_orders(tables["shop_orders"]).where(F.isnotnull(ESTIMATED)))
+    later = _predict(deliveries, F.col(PURCHASED) < time_literal(train_before), tables)
+    return later.select("order_id", "is_late", "late_probability")
 
-    It is the chance that the regression's error, taken to be logistic, exceeds the slack between
-    the predicted and the promised time.
+
+def predict_open_orders(tables: Tables) -> DataFrame:
+    """Both predictions, learned from all deliveries, for each order that is still on its way.
+
+    An order is open if none of its rows has a final status. It needs a purchase time and an
+    estimate, and if its rows disagree on those, the row with the earliest purchase counts.
     """
-    fit = _fit(_deliveries(tables).where(F.isnotnull(ESTIMATED)), tables, train_before)
-    slack = F.col("log_promised_days") - F.col("prediction")
-    logistic_scale = max(fit.error, 0.01) * math.sqrt(3) / math.pi
-    probability = 1 / (1 + F.exp(slack / logistic_scale))
-    return fit.later_orders.select("order_id", "is_late", probability.alias("late_probability"))
+    orders = clean_orders(tables["shop_orders"])
+    is_dated = F.isnotnull(PURCHASED) & F.isnotnull(ESTIMATED)
+    open_orders = (
+        orders.groupBy("order_id")
+        .agg(
+            F.bool_or(F.col("order_status").isin(FINISHED_STATUSES)).alias("is_finished"),
+            F.min(F.when(is_dated, F.struct(PURCHASED, ESTIMATED, "customer_id"))).alias("first"),
+        )
+        .where(~F.col("is_finished") & F.isnotnull("first"))
+        .select("order_id", "first.*")
+    )
+    known = _deliveries(orders).unionByName(open_orders, allowMissingColumns=True)
+    return _predict(known, F.isnotnull("delivery_days"), tables).select(
+        "order_id", PURCHASED, "seller_id", "predicted_days", "late_probability"
+    )
+
 
+def _deliveries(orders: DataFrame) -> DataFrame:
+    """The deliveries of known duration whose order id occurs only once among them."""
+    columns = ["customer_id", PURCHASED, DELIVERED, ESTIMATED, "delivery_days", "is_late"]
+    return (
+        orders.where(F.isnotnull("delivery_days"))
+        .groupBy("order_id")
+        .agg(F.count("*").alias("rows"), *[F.first(name).alias(name) for name in columns])
+        .where(F.col("rows") == 1)
+    )
 
-def _deliveries(tables: Tables) -> DataFrame:
-    return clean_orders(tables["shop_orders"]).where(F.isnotnull("delivery_days"))
 
+def _predict(orders: DataFrame, is_training: Column, tables: Tables) -> DataFrame:
+    """Learn from some orders, and give the others `predicted_days` and a `late_probability`.
 
-def _fit(deliveries: DataFrame, tables: Tables, train_before: datetime) -> _Fit:
-    """Learn from the earlier deliveries and add a `prediction` of `log_days` to the later ones."""
-    examples = materialize(
-        _describe(_unambiguous(deliveries), tables).withColumn(
-            "is_training", F.col(PURCHASED) < time_literal(train_before)
-        )
+    That is the chance that the regression's error, taken to be logistic, exceeds the slack between
+    the predicted and the promised time.
+    """
+    examples = materialize(_describe(orders, tables).withColumn("is_training", is_training))
+    others, error = _fit(examples)
+    # Calendar days count midnights, and a late purchase is closer to the first of them.
+    time_of_day = _days_between(F.col(PURCHASED).cast("date"), F.col(PURCHASED))
+    slack = F.col("log_promised_days") - F.col("prediction")
+    logistic_scale = max(error, 0.01) * math.sqrt(3) / math.pi
+    return others.withColumns(
+        {
+            "predicted_days": _plausible(F.exp("prediction")) + time_of_day - 0.5,
+            "late_probability": 1 / (1 + F.exp(slack / logistic_scale)),
+        }
     )
+
+
+def _fit(examples: DataFrame) -> tuple[DataFrame, float]:
+    """The examples outside training with a `prediction` of `log_days`, and its typical error."""
     averages = [F.avg(name).alias(name) for name in (_TARGET, *_MEASURES)]
     means = examples.where("is_training").agg(*averages).first().asDict()
     if means[_TARGET] is None:
         as_promised = F.zeroifnull("log_promised_days")
-        return _Fit(examples.withColumn("prediction", as_promised), error=1.0)
+        return examples.withColumn("prediction", as_promised), 1.0
 
     # Measures become deviations from the training mean, which makes a missing one average.
     examples = examples.withColumns(
@@ -93,22 +130,12 @@ def _fit(deliveries: DataFrame, tables: Tables, train_before: datetime) -> _Fit:
     )
     regression = LinearRegression(labelCol=_TARGET, regParam=0.001, solver="normal")
     model = regression.fit(vectors.where("is_training"))
-    later_orders = model.transform(vectors.where(~F.col("is_training")))
-    return _Fit(later_orders, model.summary.rootMeanSquaredError)
-
-
-def _unambiguous(deliveries: DataFrame) -> DataFrame:
-    """The deliveries whose order id occurs only once."""
-    columns = ["customer_id", PURCHASED, DELIVERED, ESTIMATED, "delivery_days", "is_late"]
-    return (
-        deliveries.groupBy("order_id")
-        .agg(F.count("*").alias("rows"), *[F.first(name).alias(name) for name in columns])
-        .where(F.col("rows") == 1)
-    )
+    others = model.transform(vectors.where(~F.col("is_training")))
+    return others, model.summary.rootMeanSquaredError
 
 
-def _describe(deliveries: DataFrame, tables: Tables) -> DataFrame:
-    """Each delivery's outcome, and the measures and keys that were known when it was purchased."""
+def _describe(orders: DataFrame, tables: Tables) -> DataFrame:
+    """Each order's outcome, and the measures and keys that were known when it was purchased."""
     parcels = (
         lookup(tables["order_items"], tables["products"], "product_id")
         .groupBy("order_id")
@@ -118,7 +145,7 @@ def _describe(deliveries: DataFrame, tables: Tables) -> DataFrame:
             F.min(F.struct("order_item_id", "seller_id"))["seller_id"].alias("seller_id"),
         )
     )
-    shipments = deliveries.join(parcels, "order_id", "left")
+    shipments = orders.join(parcels, "order_id", "left")
     locations = materialize(zip_coordinates(tables["geolocation"]))
     for role, name in (("customer", "shop_customers"), ("seller", "sellers")):
         shipments = lookup(shipments, located_party(tables[name], locations, role), f"{role}_id")

@@ -39,6 +39,11 @@ def delivery_days_model(
     return delivery.predict_delivery_days(ParquetInputs(spark, data_dir), train_before)
 
 
+def open_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each order still on its way, the days and risk of lateness expected at purchase."""
+    return delivery.predict_open_orders(ParquetInputs(spark, data_dir))
+
+
 def review_sentiment_model(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:

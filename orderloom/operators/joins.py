@@ -32,35 +32,41 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left"
 
 
 def find_hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[Any]:
-    """The most frequent values of `key` that have about `min_rows` rows or more.
+    """The most frequent values of `key`, null included, that have about `min_rows` rows or more.
 
     The estimate costs one scan of the column and almost no shuffle. It only chooses which join
     strategy a key gets, so an error in it never changes a result.
     """
     fraction = min(1.0, _EXPECTED_SIGHTINGS / min_rows)
-    sightings = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    sightings = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
     hot = sightings.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
     return [row[key] for row in hot.limit(MAX_HOT_KEYS).collect()]
 
 
-def lookup_many(
-    facts: DataFrame, dimensions: Sequence[DataFrame], key: str, hot_keys: Sequence[Any]
+def join_rollups(
+    facts: DataFrame,
+    rollups: Sequence[DataFrame],
+    key: str,
+    hot_keys: Sequence[Any] | None = None,
 ) -> DataFrame:
-    """Left-join several dimensions that have one row per `key`, shuffling the facts only once.
+    """Left-join tables that were just aggregated by `key`, without shuffling them again.
 
-    Dimensions that were aggregated by the key are not shuffled again. Facts with one of
-    `hot_keys` are not shuffled at all: their dimension rows, one per hot key, are broadcast.
+    The facts are shuffled once for all of them. Facts with one of `hot_keys` are not shuffled at
+    all: their roll-up rows, one per hot key, are broadcast. By default the facts are scanned for
+    hot keys; if they are costly to compute, pass those of the table that they come from.
     """
 
     def attach(rows: DataFrame, sides: Iterable[DataFrame]) -> DataFrame:
         return reduce(lambda left, side: left.join(side, key, "left"), sides, rows)
 
+    if hot_keys is None:
+        hot_keys = find_hot_keys(facts, key)
     if not hot_keys:
-        return attach(facts, dimensions)
-    is_hot = F.col(key).isin(list(hot_keys))
-    usual = attach(facts.where(~is_hot | F.col(key).isNull()), dimensions)
-    hot = attach(facts.where(is_hot), [F.broadcast(side.where(is_hot)) for side in dimensions])
-    return usual.unionByName(hot)
+        return attach(facts, rollups)
+    is_listed = F.col(key).isin([value for value in hot_keys if value is not None])
+    is_hot = F.when(F.isnull(key), None in hot_keys).otherwise(is_listed)
+    hot = attach(facts.where(is_hot), [F.broadcast(side.where(is_listed)) for side in rollups])
+    return attach(facts.where(~is_hot), rollups).unionByName(hot)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -117,7 +117,10 @@ class _DailyRun:
         return literal_table(self.spark, results, TASK_LOG_SCHEMA)
 
     def check_inputs(self) -> int:
-        return len(self.landing.require_inputs())
+        names = self.landing.require_inputs()
+        for name in names:
+            log.info("Found %s (%.1f MB)", name, self.landing.size_mb(name))
+        return len(names)
 
     def explore(self, tables: Tables) -> int:
         profile = explore(tables, self.reports_dir).column_profile

@@ -32,5 +32,5 @@ def run_exploration(
 
 def explore(tables: Tables, reports_dir: str) -> Exploration:
     """Profile inputs that are already loaded."""
-    reports = Exploration(profile.missing_values(tables), profile.distributions(tables))
+    reports = Exploration(*profile.missing_values_and_distributions(tables))
     return Exploration(**store_tables(reports._asdict(), reports_dir))

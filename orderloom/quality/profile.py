@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import has_text
 from orderloom.operators.joins import union_all
 from orderloom.operators.ranking import top_per_group
+from orderloom.scratch import materialize
+from orderloom.sources.literals import literal_table
 from orderloom.sources.tables import Tables
 
 # 2**14 registers give a standard error of 0.8% from a sketch of at most 16 kB.
@@ -55,21 +57,8 @@ def row_counts(tables: Tables) -> DataFrame:
 
 def missing_values(tables: Tables) -> DataFrame:
     """For every column, its table's size and how many values are null or empty, or only spaces."""
-
-    def measures(rows: DataFrame, value: Column, kind: str) -> list[Column]:
-        missing, blank = value.isNull(), F.lit(False)
-        if kind == "string":
-            missing = missing | (value == "")
-            blank = ~missing & ~has_text(value)
-        return [
-            F.count("*").alias("row_count"),
-            F.lit(len(rows.columns)).alias("column_count"),
-            F.count_if(missing).alias("null_count"),
-            F.count_if(blank).alias("blank_count"),
-        ]
-
-    share = F.try_divide(100.0 * F.col("null_count"), "row_count")
-    return _per_column(tables, measures).withColumn("null_pct", share)
+    counts = union_all(_per_column(name, rows, _missing) for name, rows in tables.items())
+    return counts.withColumn("null_pct", _null_pct())
 
 
 def column_cardinality(tables: Tables) -> DataFrame:
@@ -83,26 +72,55 @@ def column_cardinality(tables: Tables) -> DataFrame:
             F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
         ]
 
-    return _per_column(tables, measures)
+    return union_all(_per_column(name, rows, measures) for name, rows in tables.items())
 
 
 def distributions(tables: Tables, reports: Sequence[Distribution] = DISTRIBUTIONS) -> DataFrame:
     """The commonest raw values of each column, null included. Ties go to the first label."""
     labels = union_all(
         tables[report.table].select(
-            F.lit(report.column).alias("report"),
-            F.lit(report.places).alias("places"),
-            F.col(report.column).cast("string").alias("label"),
+            F.lit(report.column).alias("report"), F.col(report.column).cast("string").alias("label")
         )
         for report in reports
     )
-    counts = labels.groupBy("report", "places", "label").agg(F.count("*").alias("row_count"))
-    order = [F.desc("row_count"), F.asc_nulls_last("label")]
-    return (
-        top_per_group(counts, ["report"], order, max(report.places for report in reports))
-        .where(F.col("place") <= F.col("places"))
-        .select("report", "place", "label", "row_count")
+    counts = labels.groupBy("report", "label").agg(F.count("*").alias("row_count"))
+    return _commonest(counts, reports)
+
+
+def missing_values_and_distributions(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """Both reports from a single scan of each table, for inputs that are costly to parse.
+
+    Missing values are counted per value of the table's distribution column, and then added up.
+    """
+    labels = {report.table: F.col(report.column).cast("string") for report in DISTRIBUTIONS}
+    tallies = materialize(
+        union_all(
+            _per_column(name, rows, _missing, label=labels.get(name, F.lit("")))
+            for name, rows in tables.items()
+        )
     )
+    is_reported = F.concat_ws(".", "table_name", "column_name").isin(
+        [f"{report.table}.{report.column}" for report in DISTRIBUTIONS]
+    )
+    counts = tallies.where(is_reported).withColumnRenamed("column_name", "report")
+
+    # A table without rows has no tallies, and its columns must be reported too.
+    zeros = [
+        (name, "", column, 0, len(rows.columns), 0, 0)
+        for name, rows in tables.items()
+        for column in rows.columns
+    ]
+    totals = (
+        tallies.union(literal_table(tallies.sparkSession, zeros, tallies.schema))
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.max("column_count").alias("column_count"),
+            F.sum("null_count").alias("null_count"),
+            F.sum("blank_count").alias("blank_count"),
+        )
+    )
+    return totals.withColumn("null_pct", _null_pct()), _commonest(counts, DISTRIBUTIONS)
 
 
 def dominant_keys(
@@ -132,16 +150,42 @@ def dominant_keys(
 
 
 def _per_column(
-    tables: Tables, measures: Callable[[DataFrame, Column, str], list[Column]]
+    table_name: str,
+    rows: DataFrame,
+    measures: Callable[[DataFrame, Column, str], list[Column]],
+    **groups: Column,
 ) -> DataFrame:
-    """One row of aggregates for each column, from a single scan of each table."""
-
-    def describe(table_name: str, rows: DataFrame) -> DataFrame:
-        columns = [
-            F.struct(F.lit(name).alias("column_name"), *measures(rows, F.col(f"`{name}`"), kind))
-            for name, kind in rows.dtypes
-        ]
-        summary = rows.agg(F.array(*columns).alias("columns"))
-        return summary.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
-
-    return union_all(describe(name, rows) for name, rows in tables.items())
+    """One row of aggregates for each column, and each value of `groups`, from a single scan."""
+    columns = [
+        F.struct(F.lit(name).alias("column_name"), *measures(rows, F.col(f"`{name}`"), kind))
+        for name, kind in rows.dtypes
+    ]
+    summary = rows.withColumns(groups).groupBy(*groups).agg(F.array(*columns).alias("columns"))
+    return summary.select(F.lit(table_name).alias("table_name"), *groups, F.inline("columns"))
+
+
+def _missing(rows: DataFrame, value: Column, kind: str) -> list[Column]:
+    missing, blank = value.isNull(), F.lit(False)
+    if kind == "string":
+        missing = missing | (value == "")
+        blank = ~missing & ~has_text(value)
+    return [
+        F.count("*").alias("row_count"),
+        F.lit(len(rows.columns)).alias("column_count"),
+        F.count_if(missing).alias("null_count"),
+        F.count_if(blank).alias("blank_count"),
+    ]
+
+
+def _null_pct() -> Column:
+    return F.try_divide(100.0 * F.col("null_count"), "row_count")
+
+
+def _commonest(counts: DataFrame, reports: Sequence[Distribution]) -> DataFrame:
+    places = F.coalesce(*[F.when(F.col("report") == r.column, r.places) for r in reports])
+    order = [F.desc("row_count"), F.asc_nulls_last("label")]
+    return (
+        top_per_group(counts, ["report"], order, max(report.places for report in reports))
+        .where(F.col("place") <= places)
+        .select("report", "place", "label", "row_count")
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.locations import with_location, zip_coordinates
 from orderloom.cleaning.orders import (
+    ABANDONED_STATUSES,
     DELIVERED,
     ESTIMATED,
     MONTH_COLUMNS,
@@ -21,7 +22,6 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.quantiles import histogram_quantiles
 from orderloom.scratch import materialize
 
-ABANDONED_STATUSES = ["canceled", "unavailable"]
 SECONDS_PER_HOUR = 3_600
 
 

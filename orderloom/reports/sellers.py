@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.orders import DELIVERED, HANDED_OVER, PURCHASED, is_delivered
 from orderloom.functions.money import from_cents, to_cents
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import join_rollups, lookup
 from orderloom.operators.running import running_totals
 
 
@@ -21,9 +21,8 @@ def scorecard(
     progress = orders.groupBy("order_id").agg(
         F.min(HANDED_OVER).alias(HANDED_OVER), F.bool_or("is_late").alias("is_late")
     )
-    outcomes = progress.join(reviews.select("order_id", "review_score"), "order_id", "full")
     per_order = (
-        lookup(lines.where(F.isnotnull("seller_id")), outcomes, "order_id")
+        join_rollups(lines.where(F.isnotnull("seller_id")), [progress, reviews], "order_id")
         .groupBy("seller_id", "order_id", "is_late", "review_score")
         .agg(
             F.count("*").alias("units"),

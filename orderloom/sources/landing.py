@@ -60,14 +60,16 @@ class LandingFolder:
             raise MissingInputError(f"Missing from {self.path}: {', '.join(missing)}")
         return list(INPUT_SCHEMAS)
 
+    def size_mb(self, name: str) -> float | None:
+        """The stored size of an input; None if it is missing."""
+        size = files.stored_bytes(self.spark, self.path_of(name))
+        return None if size is None else size / BYTES_PER_MB
+
     def inventory(self) -> DataFrame:
         """One row per required input: is it there, how large is it, and is the folder complete?"""
-        sizes = {name: files.stored_bytes(self.spark, self.path_of(name)) for name in INPUT_SCHEMAS}
+        sizes = {name: self.size_mb(name) for name in INPUT_SCHEMAS}
         complete = None not in sizes.values()
-        rows = [
-            (name, size is not None, None if size is None else size / BYTES_PER_MB, complete)
-            for name, size in sizes.items()
-        ]
+        rows = [(name, size is not None, size, complete) for name, size in sizes.items()]
         return literal_table(self.spark, rows, INVENTORY_SCHEMA)
 
     def read(self, typed: bool = True) -> Tables:

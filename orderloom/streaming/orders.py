@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom import files
 from orderloom.cleaning.orders import (
     ESTIMATED,
+    FINISHED_STATUSES,
     MONTH_COLUMNS,
     VERSION_COLUMNS,
     clean_orders,
@@ -21,7 +22,6 @@ from orderloom.sinks.watermark import load_watermark, save_watermark
 from orderloom.sources.schemas import BOOLEAN, TEXT, TIME, schema_of
 from orderloom.streaming.runner import run_available, table_path
 
-FINISHED_STATUSES = ["delivered", "canceled", "unavailable"]
 WATCH_LIST_SCHEMA = schema_of(
     order_id=TEXT,
     order_status=TEXT,

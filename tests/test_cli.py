@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from orderloom.catalog import QUERIES, STREAM_JOBS
 from orderloom.cleaning.sql import CLEAN_ORDERS
@@ -54,17 +55,23 @@ def test_the_daily_run(landed, tmp_path, capsys):
 
 def test_querying_imported_inputs(spark, landed, tmp_path):
     assert run("import", landed.csv_dir, tmp_path) == 0
-    assert run("query", tmp_path, "report_late_rate", "--output", tmp_path / "result") == 0
+    query = ("query", tmp_path, "report_late_rate", "--output", tmp_path / "result")
+    assert run(*query) == 0
+    with pytest.raises(AnalysisException, match="already exists"):
+        run(*query)
+    assert run(*query, "--overwrite") == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), landed.data_dir, LATE_RATE)
 
 
 @pytest.mark.parametrize("job", STREAM_JOBS)
-def test_streaming_jobs_accept_csv_deliveries_without_rows(tmp_path, job):
+def test_streaming_jobs_accept_csv_deliveries_without_rows(spark, tmp_path, job):
     write_raw(tmp_path / "shop_customers.parquet", "shop_customers", [])
     for name in STREAM_JOBS[job].streams:
         (tmp_path / name).mkdir()
         (tmp_path / name / "first.csv").write_text(",".join(SCHEMAS[name].names))
-    assert run("stream", tmp_path, tmp_path / "job", job, "--format", "csv") == 0
+    options = ("--format", "csv", "--output", tmp_path / "result")
+    assert run("stream", tmp_path, tmp_path / "job", job, *options) == 0
+    assert spark.read.parquet(str(tmp_path / "result")).isEmpty()
 
 
 def test_failed_checks_exit_with_an_error(tmp_path, caplog):

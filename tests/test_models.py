@@ -20,7 +20,7 @@ from orderloom.functions.parsing import parse_time, time_literal
 from orderloom.models import queries
 from orderloom.models.anomalies import anomaly_scores
 from orderloom.models.categories import suggest_categories
-from orderloom.models.delivery import predict_delivery_days, predict_lateness
+from orderloom.models.delivery import predict_delivery_days, predict_lateness, predict_open_orders
 from orderloom.models.demand import forecast_demand
 from orderloom.models.queries import FORECAST_FROM, TRAIN_BEFORE
 from orderloom.models.recommendations import PRIOR_PURCHASES
@@ -94,6 +94,27 @@ def test_what_happened_after_a_purchase_never_affects_its_prediction(spark, samp
     assert dict(predictions(changed)) == pytest.approx(dict(predictions(tables)), abs=1e-9)
 
 
+def test_every_dated_open_order_gets_a_risk(spark, data_dir):
+    expected = f"""
+        SELECT order_id FROM ({CLEAN_ORDERS}) GROUP BY order_id
+        HAVING NOT bool_or(order_status IN ('delivered', 'canceled', 'unavailable'))
+            AND count(order_estimated_delivery_date - order_purchase_timestamp) > 0"""
+    risks = rows_of(queries.open_order_risk(spark, data_dir))
+    assert [row[:1] for row in risks] == sql_rows(data_dir, expected)
+    assert all(days >= 0 and 0 <= probability <= 1 for *_, days, probability in risks)
+
+
+def test_open_orders_that_turn_out_late_had_the_higher_risk(spark, sample_dir):
+    tables = ParquetInputs(spark, sample_dir)
+    is_later = parse_time(F.col(PURCHASED)) >= time_literal(TRAIN_BEFORE)
+    reopened = F.when(is_later, "shipped").otherwise(F.col("order_status"))
+    orders = tables["shop_orders"].withColumn("order_status", reopened)
+    risks = predict_open_orders({**tables, "shop_orders": orders})
+    outcomes = risks.join(cleaned.clean_orders(spark, sample_dir), "order_id")
+    mean_risk = dict(outcomes.groupBy("is_late").avg("late_probability").collect())
+    assert mean_risk[True] > 2 * mean_risk[False]
+
+
 def test_every_comment_not_learned_from_gets_a_sentiment(spark, data_dir):
     expected = f"""
         SELECT review_id, order_id, sentiment FROM ({SCORED_REVIEWS}) WHERE has_comment

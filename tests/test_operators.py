@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.calendar import fill_missing_days
 from orderloom.operators.components import connected_components
 from orderloom.operators.geometric_median import geometric_medians
-from orderloom.operators.joins import find_hot_keys, lookup, lookup_many
+from orderloom.operators.joins import find_hot_keys, join_rollups, lookup
 from orderloom.operators.kmeans import Cluster, weighted_kmeans
 from orderloom.operators.nearest import nearest_sites
 from orderloom.operators.pairs import pair_members
@@ -63,14 +63,26 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
     assert "skew=true" in executed_plan(lookup(facts, sizes, "key"))
 
 
-def test_hot_keys_change_the_strategy_but_not_the_result(spark):
+def test_hot_keys_are_found_by_their_rows(spark):
+    facts = frame(spark, "key string", [(key,) for key in skewed_keys(20_000)])
+    assert find_hot_keys(facts, "key", min_rows=2_000) == ["hot", None]
+
+
+@pytest.mark.parametrize("hot_keys", [[], ["hot"], [None], ["hot", None, "absent"]])
+def test_hot_keys_change_the_strategy_but_not_the_result(spark, hot_keys):
     facts = frame(spark, "key string", [(key,) for key in skewed_keys(2_000)])
     sides = [facts.groupBy("key").count(), frame(spark, "key string, name string", [("k1", "x")])]
-    hot_keys = find_hot_keys(facts, "key", min_rows=300)
-    assert hot_keys == ["hot"]
-    split = lookup_many(facts, sides, "key", hot_keys)
-    assert rows_of(split) == rows_of(lookup_many(facts, sides, "key", []))
-    assert "BroadcastHashJoin" in executed_plan(split)
+    expected = facts.join(sides[0], "key", "left").join(sides[1], "key", "left")
+    assert rows_of(join_rollups(facts, sides, "key", hot_keys)) == rows_of(expected)
+
+
+def test_copies_of_one_row_never_meet_in_one_task(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
+    facts = spark.range(0, 600_000, 1, 8).select(key.alias("key"))
+    joined = join_rollups(facts, [facts.groupBy("key").count()], "key")
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("count")).collect()
+    assert max(rows for _, rows, _ in per_task) < 60_000
+    assert sum(matched for _, _, matched in per_task) == 400_000
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark):
