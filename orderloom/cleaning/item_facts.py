@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from orderloom.cleaning.items import clean_item_lines
 from orderloom.cleaning.orders import PURCHASED, clean_orders, purchase_month, purchase_times
 from orderloom.cleaning.products import clean_products, with_category
-from orderloom.operators.joins import find_hot_keys, join_rollups, lookup
+from orderloom.operators.joins import find_hot_keys, join_unique, lookup
 from orderloom.sources.tables import Tables
 
 
@@ -18,7 +18,7 @@ def build_item_facts(tables: Tables) -> DataFrame:
     facts = lookup(facts, tables["sellers"], "seller_id")
     purchases = purchase_times(clean_orders(tables["shop_orders"]))
     hot_orders = find_hot_keys(tables["order_items"], "order_id")
-    facts = join_rollups(facts, [purchases], "order_id", hot_orders)
+    facts = join_unique(facts, [purchases], "order_id", hot_orders)
     return facts.select(
         "order_id",
         "order_item_id",

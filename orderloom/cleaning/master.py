@@ -12,7 +12,7 @@ from orderloom.cleaning.locations import locate_customers
 from orderloom.cleaning.orders import TIME_COLUMNS, clean_orders
 from orderloom.cleaning.payments import clean_payments, payment_match, payment_rollup
 from orderloom.cleaning.reviews import clean_reviews
-from orderloom.operators.joins import HOT_KEY_ROWS, find_hot_keys, join_rollups, lookup
+from orderloom.operators.joins import find_hot_keys, join_unique, lookup
 from orderloom.sources.schemas import (
     BOOLEAN,
     DOUBLE,
@@ -72,17 +72,17 @@ def revenue_tier() -> Column:
     return F.coalesce(*tiers, F.lit("low"))
 
 
-def build_master(tables: Tables, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def build_master(tables: Tables) -> DataFrame:
     """The master table of the raw inputs. Products, sellers and translations play no part."""
-    return enrich_orders(clean_orders(tables["shop_orders"]), tables, hot_key_rows)
+    return enrich_orders(clean_orders(tables["shop_orders"]), tables)
 
 
-def enrich_orders(orders: DataFrame, tables: Tables, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def enrich_orders(orders: DataFrame, tables: Tables) -> DataFrame:
     """Add item and payment totals, the latest review and the located customer to cleaned orders.
 
     Every side has one row per key, so no order is added or lost. Customers are joined first,
-    while the rows are still narrow; the three roll-ups then share one shuffle by order id, which
-    ids with about `hot_key_rows` rows or more bypass. Extra columns of `orders` come last.
+    while the rows are still narrow; the three roll-ups then share one shuffle by order id. Hot
+    customers and order ids bypass both shuffles. Extra columns of `orders` come last.
     """
     customers = locate_customers(tables["shop_customers"], tables["geolocation"])
     rollups = [
@@ -90,10 +90,10 @@ def enrich_orders(orders: DataFrame, tables: Tables, hot_key_rows: int = HOT_KEY
         payment_rollup(clean_payments(tables["order_payments"])),
         clean_reviews(tables["order_reviews"]),
     ]
-    hot_orders = find_hot_keys(orders, "order_id", hot_key_rows)
+    located = join_unique(orders, [customers], "customer_id")
     extra_columns = [name for name in orders.columns if name not in MASTER_SCHEMA.names]
     return (
-        join_rollups(lookup(orders, customers, "customer_id"), rollups, "order_id", hot_orders)
+        join_unique(located, rollups, "order_id", find_hot_keys(orders, "order_id"))
         .withColumns({"revenue_tier": revenue_tier(), "payment_match": payment_match()})
         .select(*MASTER_SCHEMA.names, *extra_columns)
     )

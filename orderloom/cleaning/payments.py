@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import from_cents, money_sum, round_half_up, to_cents
 from orderloom.functions.text import normalize_label
-from orderloom.operators.joins import join_rollups
+from orderloom.operators.joins import join_unique
 
 # Payments and items of an order may differ by this amount and still match.
 MATCH_TOLERANCE = 1.0
@@ -53,7 +53,7 @@ def paid_totals(payments: DataFrame) -> DataFrame:
 
 def with_total_paid(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Add each order's `total_paid` from the cleaned payments; null if it has none."""
-    return join_rollups(orders, [paid_totals(payments)], "order_id")
+    return join_unique(orders, [paid_totals(payments)], "order_id")
 
 
 def payment_difference() -> Column:

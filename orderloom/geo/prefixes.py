@@ -12,8 +12,8 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.quantiles import exact_medians
 from orderloom.scratch import materialize
 
-# About a kilometre, which divides the country's box into some 4,000 bins each way.
-_MEDIAN_BIN_DEGREES = 0.01
+# Bins of about two kilometres, some 2,500 across the country, and then of about fifty metres.
+_MEDIAN_BIN_DEGREES = (2**-6, 2**-11)
 
 
 def standard_city_names(geolocation: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import find_hot_keys, join_unique, lookup
 from orderloom.operators.pairs import pair_members
 from orderloom.scratch import materialize
 
@@ -14,7 +14,7 @@ def basket_contents(items: DataFrame) -> DataFrame:
     """Each distinct `order_id` and `product_id`, with the order's `size` in products; stored."""
     contents = items.select("order_id", "product_id").dropna().distinct()
     sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
-    return materialize(lookup(contents, sizes, "order_id", how="inner"))
+    return materialize(join_unique(contents, [sizes], "order_id", find_hot_keys(items, "order_id")))
 
 
 def bought_together(items: DataFrame, min_orders: int = 2) -> DataFrame:

@@ -92,4 +92,4 @@ def _relays(contents: DataFrame, products: DataFrame) -> _Relays:
         surplus.select("node", -1 - F.col("listener"), -F.col("count"))
     )
     outbound = members.union(products.select("node", -1 - F.col("node")))
-    return _Relays(inbound, outbound)
+    return _Relays(inbound, materialize(outbound))

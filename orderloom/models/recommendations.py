@@ -11,7 +11,7 @@ found exactly without scoring the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.products import LOCAL_CATEGORY
@@ -42,38 +42,57 @@ def recommend_products(
         "shelf", F.explode(F.array_compact(F.array(F.lit(_WHOLE_CATALOGUE), own_shelf)))
     )
 
+    # The first `last` positions of a shelf surely hold `count` products that are new to the buyer.
+    visits = materialize(
+        shelved.groupBy(BUYER, "shelf")
+        .agg(F.count("*").alias("owned"))
+        .withColumn("last", F.col("owned") + count)
+    )
     affinity = F.when(F.col("shelf") != _WHOLE_CATALOGUE, F.col("owned") / F.col("total_buyers"))
-    prior = PRIOR_PURCHASES / max(owned.count(), 1)
+    score = F.col("buyers") * (F.zeroifnull(affinity) + PRIOR_PURCHASES / max(owned.count(), 1))
     candidates = (
-        lookup(_places_to_try(shelved, count), _shelves(shelved), "shelf", "position", how="inner")
+        _candidates(visits, _shelf_fronts(shelved, visits), score)
+        .union(owned.select(BUYER, "product_id", F.lit(None)))
         .groupBy(BUYER, "product_id")
-        .agg(F.max(F.col("buyers") * (F.zeroifnull(affinity) + prior)).alias("score"))
-        .join(owned, [BUYER, "product_id"], "left_anti")
+        .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
+        .where("is_new")
     )
     best = top_per_group(candidates, [BUYER], [F.desc("score"), "product_id"], count)
     return best.select(BUYER, "place", "product_id")
 
 
-def _shelves(shelved: DataFrame) -> DataFrame:
-    """Each product's `position` on its shelves, with its `buyers` and their `total_buyers`."""
+def _shelf_fronts(shelved: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each shelf as far as anyone looks: `position`, product, its `buyers` and `total_buyers`."""
     popularity = shelved.groupBy("shelf", "product_id").agg(
         F.count("*").alias("buyers"), F.lit(1).alias("products")
     )
     order = [F.desc("buyers"), "product_id"]
     ranked = running_totals(popularity, ["shelf"], order, ["buyers", "products"])
-    return ranked.withColumnRenamed("running_products", "position")
+    depths = visits.groupBy("shelf").agg(F.max("last").alias("depth"))
+    return materialize(
+        lookup(ranked.withColumnRenamed("running_products", "position"), depths, "shelf")
+        .where(F.col("position") <= F.col("depth"))
+        .select("shelf", "position", "product_id", "buyers", "total_buyers")
+    )
+
 
+def _candidates(visits: DataFrame, fronts: DataFrame, score: Column) -> DataFrame:
+    """Buyer, `product_id` and `score` of the products that can be among a buyer's best."""
+    # Enough new products reach the score at a visit's last position, so no lower score matters.
+    ends = lookup(visits, fronts.withColumnRenamed("position", "last"), "shelf", "last")
+    to_reach = F.zeroifnull(F.max(score).over(Window.partitionBy(BUYER))).alias("to_reach")
 
-def _places_to_try(shelved: DataFrame, count: int) -> DataFrame:
-    """The positions that surely hold `count` new products, given how many a buyer has `owned`."""
-    last = F.col("owned") + count
-    starts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))
-    positions = F.sequence("start", F.least(last, F.col("start") + _PLACES_PER_ROW - 1))
     # The positions are spread in two steps, so that a wholesale buyer's go to many tasks.
-    return (
-        shelved.groupBy(BUYER, "shelf")
-        .agg(F.count("*").alias("owned"))
+    starts = F.sequence(F.lit(1), "last", F.lit(_PLACES_PER_ROW))
+    positions = F.sequence("start", F.least("last", F.col("start") + _PLACES_PER_ROW - 1))
+    places = (
+        ends.select(*visits.columns, to_reach)
         .withColumn("start", F.explode(starts))
         .repartition(BUYER, "start")
         .withColumn("position", F.explode(positions))
     )
+    return (
+        lookup(places, fronts, "shelf", "position", how="inner")
+        .where(score >= F.col("to_reach"))
+        .select(BUYER, "product_id", score.alias("score"))
+    )

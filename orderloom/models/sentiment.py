@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.cleaning.reviews import MESSAGE
 from orderloom.functions.parsing import time_literal
 from orderloom.functions.text import words
+from orderloom.scratch import materialize
 
 VOCABULARY_SIZE = 100_000
 
@@ -27,7 +28,8 @@ def predict_sentiment(scored_reviews: DataFrame, train_before: datetime) -> Data
     comments = scored_reviews.where("has_comment").withColumn(
         "words", F.array_distinct(words(F.col(MESSAGE)))
     )
-    training = comments.where(is_training & F.col(MESSAGE).rlike(r"\p{L}"))
+    has_words = F.col(MESSAGE).rlike(r"\p{L}")
+    training = materialize(comments.where(is_training & has_words).select("sentiment", "words"))
     classes = sorted(row.sentiment for row in training.select("sentiment").distinct().collect())
 
     others, predicted = comments.where(~is_training), F.lit("neutral")

@@ -39,13 +39,13 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float = 0.008) ->
     settled = []
     while not settled or not pending.isEmpty():
         cell_width = _CELL_WIDTHS[min(len(settled), len(_CELL_WIDTHS) - 1)]
-        judged = materialize(
+        measured = materialize(
             _summarize(lookup(points, pending, key, how="inner"), key, cell_width)
             .withColumn("next", _weiszfeld(precision=tolerance / 4)(F.col("cells")))
             .drop("cells")
         )
-        settled.append(judged.where(good_enough))
-        pending = judged.where(~good_enough).select(
+        settled.append(measured.where(good_enough))
+        pending = measured.where(~good_enough).select(
             key,
             (F.col("center_lat") + F.col("next.north")).alias("center_lat"),
             (F.col("center_lng") + F.col("next.east")).alias("center_lng"),

@@ -1,4 +1,9 @@
-"""Joins of many fact rows to at most one dimension row, safe when one key dominates the facts."""
+"""Joins of many fact rows to at most one dimension row, safe when one key dominates the facts.
+
+`lookup` suits any facts and leaves hot keys to adaptive execution, which goes by shuffled bytes.
+`join_unique` looks for hot keys first. That costs a scan of one column, but it goes by rows, so it
+also catches copies that compress to almost nothing, and it spares a roll-up a second shuffle.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +14,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS_SETTING = "spark.orderloom.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 50_000
+# Any further key has under a thousandth of the rows, and is shuffled like the rest.
 MAX_HOT_KEYS = 1_000
 _EXPECTED_SIGHTINGS = 25
 _DIGEST = "_key_digest"
@@ -31,42 +38,40 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left"
     )
 
 
-def find_hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[Any]:
-    """The most frequent values of `key`, null included, that have about `min_rows` rows or more.
+def find_hot_keys(rows: DataFrame, key: str) -> list[Any]:
+    """The values of `key`, null included, that have about the session's hot key rows or more.
 
     The estimate costs one scan of the column and almost no shuffle. It only chooses which join
     strategy a key gets, so an error in it never changes a result.
     """
+    min_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _EXPECTED_SIGHTINGS / min_rows)
     sightings = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
     hot = sightings.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
     return [row[key] for row in hot.limit(MAX_HOT_KEYS).collect()]
 
 
-def join_rollups(
-    facts: DataFrame,
-    rollups: Sequence[DataFrame],
-    key: str,
-    hot_keys: Sequence[Any] | None = None,
+def join_unique(
+    facts: DataFrame, sides: Sequence[DataFrame], key: str, hot_keys: Sequence[Any] | None = None
 ) -> DataFrame:
-    """Left-join tables that were just aggregated by `key`, without shuffling them again.
+    """Left-join `sides` that have one row per `key`, shuffling the facts once for all of them.
 
-    The facts are shuffled once for all of them. Facts with one of `hot_keys` are not shuffled at
-    all: their roll-up rows, one per hot key, are broadcast. By default the facts are scanned for
-    hot keys; if they are costly to compute, pass those of the table that they come from.
+    Facts with one of `hot_keys` are not shuffled at all: the sides' rows for them, one per hot
+    key, are broadcast. By default the facts are scanned for hot keys; if they are costly to
+    compute, pass those of the table that they come from.
     """
 
-    def attach(rows: DataFrame, sides: Iterable[DataFrame]) -> DataFrame:
-        return reduce(lambda left, side: left.join(side, key, "left"), sides, rows)
+    def attach(rows: DataFrame, others: Iterable[DataFrame]) -> DataFrame:
+        return reduce(lambda left, right: left.join(right, key, "left"), others, rows)
 
     if hot_keys is None:
         hot_keys = find_hot_keys(facts, key)
     if not hot_keys:
-        return attach(facts, rollups)
+        return attach(facts, sides)
     is_listed = F.col(key).isin([value for value in hot_keys if value is not None])
     is_hot = F.when(F.isnull(key), None in hot_keys).otherwise(is_listed)
-    hot = attach(facts.where(is_hot), [F.broadcast(side.where(is_listed)) for side in rollups])
-    return attach(facts.where(~is_hot), rollups).unionByName(hot)
+    hot = attach(facts.where(is_hot), [F.broadcast(side.where(is_listed)) for side in sides])
+    return attach(facts.where(~is_hot), sides).unionByName(hot)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

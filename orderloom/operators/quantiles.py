@@ -12,33 +12,25 @@ from orderloom.operators.running import running_totals
 from orderloom.scratch import materialize
 
 
-def exact_medians(rows: DataFrame, key: str, columns: Sequence[str], bin_width: float) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, key: str, columns: Sequence[str], bin_widths: Sequence[float]
+) -> DataFrame:
     """One row per non-null `key` with `median_<column>`; even counts average the middle two.
 
-    A histogram, which aggregates well before its shuffle, finds the bins that hold the middle of
-    each group, and only the values in those bins are sorted. Choose `bin_width` so that the range
-    of the values makes some thousands of bins.
+    Ever finer histograms, which aggregate well before their shuffle, close in on the bins that
+    hold the middle of each group, and only the values in the last of those are sorted. Each of
+    `bin_widths` costs a scan. They must be falling powers of two, so that the bins nest exactly.
     """
-    values = _long_form(rows, [key], columns).withColumn("bin", F.floor(F.col("value") / bin_width))
-    series = Window.partitionBy(key, "measure")
-    middle_bins = materialize(
-        values.groupBy(key, "measure", "bin")
-        .count()
-        .withColumns(
-            {
-                "below": F.sum("count").over(series.orderBy("bin")) - F.col("count"),
-                "size": F.sum("count").over(series),
-            }
-        )
-        .where(_covers_middle(F.col("below") + F.col("count")))
-        .drop("count")
-    )
-    candidates = (
-        lookup(values, middle_bins, key, "measure", "bin", how="inner")
-        .groupBy(key, "measure", "below", "size", "value")
-        .count()
-    )
-    ranked = running_totals(candidates, [key, "measure", "below"], ["value"], ["count"])
+    values = _long_form(rows, [key], columns)
+    candidates = values.withColumns({"below": F.lit(0), "size": F.lit(None).cast("long")})
+    for width in bin_widths:
+        bin_no = F.floor(F.col("value") / width)
+        bins = materialize(_middle_bins(candidates.withColumn("bin", bin_no), key))
+        binned = values.withColumn("bin", bin_no)
+        candidates = lookup(binned, bins, key, "measure", "bin", how="inner")
+
+    counts = candidates.groupBy(key, "measure", "below", "size", "value").count()
+    ranked = running_totals(counts, [key, "measure", "below"], ["value"], ["count"])
     medians = [
         F.avg(F.when(F.col("measure") == index, F.col("value"))).alias(f"median_{name}")
         for index, name in enumerate(columns)
@@ -89,6 +81,20 @@ def _long_form(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     return rows.select(*keys, F.posexplode(values).alias("measure", "value")).dropna()
 
 
+def _middle_bins(candidates: DataFrame, key: str) -> DataFrame:
+    """The bins that hold a middle value, with the values `below` them and the group's `size`."""
+    wider_bin = Window.partitionBy(key, "measure", "below")
+    earlier = F.sum("count").over(wider_bin.orderBy("bin")) - F.col("count")
+    size = F.coalesce("size", F.sum("count").over(wider_bin))
+    return (
+        candidates.groupBy(key, "measure", "below", "size", "bin")
+        .count()
+        .withColumns({"below": F.col("below") + earlier, "size": size})
+        .where(_covers_middle(F.col("below") + F.col("count")))
+        .drop("count")
+    )
+
+
 def _covers_middle(last_rank: Column) -> Column:
     """Whether the `count` ranks that end at `last_rank` include a middle one of `size` ranks."""
     return (2 * last_rank >= F.col("size")) & (2 * (last_rank - F.col("count")) <= F.col("size"))

@@ -20,6 +20,8 @@ def open_by_month(spark: SparkSession, path: str) -> PartitionedTable:
     """A stored table with every column that any of its files has, so a rewrite loses none."""
     if not files.exists(spark, path):
         raise MissingInputError(f"There is no table at {path}")
+    if files.exists(spark, files.join(path, "_spark_metadata")):
+        raise ValueError(f"{path} belongs to a stream, whose log would not list rewritten files")
     stored = spark.read.parquet(path, mergeSchema=True)
     typed = stored.withColumns({name: F.col(name).cast("int") for name in MONTH_COLUMNS})
     return PartitionedTable(spark, path, typed.schema, MONTH_COLUMNS)

@@ -30,7 +30,7 @@ WITH split AS (
         lambda t: nullif(CASE WHEN t LIKE '"%' THEN replace(t[2:-2], '""', '"') ELSE t END, '')
     ) AS f
     FROM item_csv_lines
-), judged AS (
+), parsed AS (
     SELECT line_id, f[1] AS order_id,
         CASE WHEN regexp_full_match(f[2], ' *[+-]?[0-9]+ *') THEN TRY_CAST(f[2] AS INT) END
             AS order_item_id,
@@ -47,7 +47,7 @@ WITH split AS (
     FROM split
 )
 SELECT line.line_id, line.verdict, good.* EXCLUDE (line_id, verdict)
-FROM judged line LEFT JOIN judged good ON good.line_id = line.line_id AND good.verdict = 'ok'"""
+FROM parsed line LEFT JOIN parsed good ON good.line_id = line.line_id AND good.verdict = 'ok'"""
 
 UPDATED_ORDERS = f"""
 SELECT * FROM ({CLEAN_ORDERS}) ANTI JOIN ({NEWEST_UPDATES}) USING (order_id)

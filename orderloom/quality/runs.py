@@ -1,4 +1,4 @@
-"""Judging and summarizing batch runs by the metrics that they left behind."""
+"""Checking and summarizing batch runs by the metrics that they left behind."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ def gate_verdicts(job_runs: DataFrame) -> DataFrame:
     Only passed attempts have figures. `is_stale` marks those whose file is from another day.
     """
     from_run_date = F.col("metrics.job_run_at").startswith(F.col("run_date").cast("string"))
-    return _judge(job_runs).select(
+    return _with_verdict(job_runs).select(
         "run_id",
         "run_date",
         "verdict",
@@ -33,7 +33,7 @@ def daily_summaries(job_runs: DataFrame) -> DataFrame:
         F.count("*").alias("attempts"),
         F.max_by("metrics_json", F.struct("attempt", "run_id")).alias("metrics_json"),
     )
-    return _judge(days).select(
+    return _with_verdict(days).select(
         "run_date",
         "attempts",
         (F.col("verdict") == "passed").alias("completed"),
@@ -45,19 +45,19 @@ def daily_summaries(job_runs: DataFrame) -> DataFrame:
 
 def require_passed_attempt(job_runs: DataFrame, run_id: int) -> RunMetrics:
     """The metrics of one recorded attempt; fails unless its verdict is 'passed'."""
-    return _require_passed(_judge(job_runs.where(F.col("run_id") == run_id)).first(), run_id)
+    return _require_passed(_with_verdict(job_runs.where(F.col("run_id") == run_id)).first(), run_id)
 
 
 def require_passed_file(spark: SparkSession, path: str, run_id: str | None = None) -> RunMetrics:
     """The metrics stored at `path`; fails unless they pass and, if it is given, carry `run_id`."""
     text = F.lit(files.read_text(spark, path)).cast("string").alias("metrics_json")
-    metrics = _require_passed(_judge(spark.range(0, 1, 1, 1).select(text)).first(), path)
+    metrics = _require_passed(_with_verdict(spark.range(0, 1, 1, 1).select(text)).first(), path)
     if run_id is not None and metrics.run_id != run_id:
         raise MetricsGateError(f"{path} is from run {metrics.run_id}, not from run {run_id}")
     return metrics
 
 
-def _judge(runs: DataFrame) -> DataFrame:
+def _with_verdict(runs: DataFrame) -> DataFrame:
     """Add the `verdict` on `metrics_json` and, only if that is 'passed', the parsed `metrics`."""
     succeeded = F.col("metrics.status") == SUCCESS
     verdict = (
@@ -70,8 +70,8 @@ def _judge(runs: DataFrame) -> DataFrame:
     return parsed.withColumns({"verdict": verdict, "metrics": F.when(succeeded, F.col("metrics"))})
 
 
-def _require_passed(judged: Row | None, source: object) -> RunMetrics:
-    verdict = judged.verdict if judged else "missing"
+def _require_passed(checked: Row | None, source: object) -> RunMetrics:
+    verdict = checked.verdict if checked else "missing"
     if verdict != "passed":
         raise MetricsGateError(f"The metrics of {source} do not pass: {verdict}")
-    return RunMetrics(**judged.metrics.asDict())
+    return RunMetrics(**checked.metrics.asDict())

@@ -189,10 +189,10 @@ SELECT order_id, order_total, total_paid, round(total_paid - order_total, 2) AS
 FROM ({ITEM_ROLLUP}) FULL JOIN ({PAYMENT_ROLLUP}) USING (order_id)
 WHERE order_id IS NOT NULL AND finding IS NOT NULL"""
 
-_JUDGED_RUNS = """
+_CHECKED_RUNS = """
 WITH parsed AS (
     SELECT *, CASE WHEN json_valid(metrics_json) THEN metrics_json::JSON END AS m FROM job_runs
-), judged AS (
+), checked AS (
     SELECT *,
         CASE WHEN metrics_json IS NULL THEN 'missing'
             WHEN json_type(m) IS DISTINCT FROM 'OBJECT' THEN 'unreadable'
@@ -209,18 +209,18 @@ SELECT *,
     CASE WHEN json_type(passed, 'output_path') = 'VARCHAR' THEN passed ->> 'output_path' END
         AS output_path,
     passed ->> 'job_run_at' AS job_run_at
-FROM judged"""
+FROM checked"""
 
 METRICS_GATE = f"""
 SELECT run_id, run_date, verdict, total_records, duration_seconds,
     CASE WHEN verdict = 'passed' THEN starts_with(job_run_at, run_date::VARCHAR) IS NOT TRUE END
         AS is_stale
-FROM ({_JUDGED_RUNS})"""
+FROM ({_CHECKED_RUNS})"""
 
 RUN_SUMMARY = f"""
 SELECT run_date, count(*) OVER (PARTITION BY run_date) AS attempts, verdict = 'passed' AS completed,
     total_records, duration_seconds, output_path
-FROM ({_JUDGED_RUNS})
+FROM ({_CHECKED_RUNS})
 QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY attempt DESC, run_id DESC) = 1"""
 
 DAILY_VOLUME = f"""

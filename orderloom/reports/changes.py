@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.cleaning.orders import PURCHASED, TIME_COLUMNS, VERSION_COLUMNS, newest_versions
 from orderloom.functions.parsing import time_literal
 from orderloom.functions.text import names_where
-from orderloom.operators.joins import join_rollups, lookup
+from orderloom.operators.joins import join_unique, lookup
 from orderloom.operators.running import number_runs
 
 COMPARED_COLUMNS = sorted(["customer_id", "order_status", *TIME_COLUMNS])
@@ -28,7 +28,7 @@ def change_log(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
         name: F.bool_or(~F.col(name).eqNullSafe(F.col("new")[name])) for name in COMPARED_COLUMNS
     }
     compared = (
-        join_rollups(snapshot, [newest], "order_id")
+        join_unique(snapshot, [newest], "order_id")
         .where(F.isnotnull("new"))
         .groupBy("order_id")
         .agg(F.count("*").alias("stored_rows"), names_where(differs).alias("changed_columns"))

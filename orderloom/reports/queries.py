@@ -12,7 +12,7 @@ from orderloom.cleaning.items import order_totals
 from orderloom.cleaning.locations import with_location, zip_coordinates
 from orderloom.cleaning.master import revenue_tier
 from orderloom.cleaning.reviews import score_reviews
-from orderloom.operators.joins import find_hot_keys, join_rollups, lookup
+from orderloom.operators.joins import find_hot_keys, join_unique, lookup
 from orderloom.reports import buyers, changes, delivery, orders, reviews, sales, sellers
 from orderloom.scratch import materialize, session_path
 from orderloom.sinks.tables import store
@@ -27,7 +27,7 @@ def report_status_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_main_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders for each main payment type."""
     payments = cleaned.payment_rollup(spark, data_dir)
-    paid = join_rollups(cleaned.clean_orders(spark, data_dir), [payments], "order_id")
+    paid = join_unique(cleaned.clean_orders(spark, data_dir), [payments], "order_id")
     return orders.main_payment_types(paid)
 
 
@@ -49,7 +49,7 @@ def report_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily orders and revenue without gaps, with a trailing week and a running total."""
     totals = order_totals(cleaned.clean_item_lines(spark, data_dir))
-    valued = join_rollups(cleaned.clean_orders(spark, data_dir), [totals], "order_id")
+    valued = join_unique(cleaned.clean_orders(spark, data_dir), [totals], "order_id")
     return sales.daily_revenue(valued)
 
 
@@ -57,7 +57,7 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and late deliveries by state, payment type and tier, with all subtotals."""
     rollups = [cleaned.item_rollup(spark, data_dir), cleaned.payment_rollup(spark, data_dir)]
     hot_orders = find_hot_keys(read_table(spark, data_dir, "shop_orders"), "order_id")
-    enriched = join_rollups(customer_orders(spark, data_dir), rollups, "order_id", hot_orders)
+    enriched = join_unique(customer_orders(spark, data_dir), rollups, "order_id", hot_orders)
     return sales.revenue_cube(enriched.withColumn("revenue_tier", revenue_tier()))
 
 
@@ -191,7 +191,7 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviewed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned orders with only their latest review added."""
     latest_reviews = cleaned.clean_reviews(spark, data_dir)
-    return join_rollups(cleaned.clean_orders(spark, data_dir), [latest_reviews], "order_id")
+    return join_unique(cleaned.clean_orders(spark, data_dir), [latest_reviews], "order_id")
 
 
 def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from orderloom.cleaning.orders import PURCHASED, purchase_times
 from orderloom.cleaning.products import with_category
 from orderloom.functions.money import from_cents, money_sum, to_cents
 from orderloom.operators.calendar import fill_missing_days, up_to_day
-from orderloom.operators.joins import find_hot_keys, join_rollups
+from orderloom.operators.joins import find_hot_keys, join_unique
 from orderloom.operators.ranking import top_per_group
 from orderloom.operators.running import running_totals
 
@@ -69,7 +69,7 @@ def category_months(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
     )
     sold = with_category(_priced(lines), products)
     sales = (
-        join_rollups(sold, [months], "order_id", find_hot_keys(lines, "order_id"))
+        join_unique(sold, [months], "order_id", find_hot_keys(lines, "order_id"))
         .where(F.isnotnull("month_start"))
         .groupBy("category", "month_start")
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.orders import DELIVERED, HANDED_OVER, PURCHASED, is_delivered
 from orderloom.functions.money import from_cents, to_cents
-from orderloom.operators.joins import join_rollups, lookup
+from orderloom.operators.joins import join_unique
 from orderloom.operators.running import running_totals
 
 
@@ -22,7 +22,7 @@ def scorecard(
         F.min(HANDED_OVER).alias(HANDED_OVER), F.bool_or("is_late").alias("is_late")
     )
     per_order = (
-        join_rollups(lines.where(F.isnotnull("seller_id")), [progress, reviews], "order_id")
+        join_unique(lines.where(F.isnotnull("seller_id")), [progress, reviews], "order_id")
         .groupBy("seller_id", "order_id", "is_late", "review_score")
         .agg(
             F.count("*").alias("units"),
@@ -52,7 +52,7 @@ def late_rate_at_purchase(lines: DataFrame, orders: DataFrame) -> DataFrame:
         F.min(F.when(is_delivered(), F.col(DELIVERED))).alias("delivered_at"),
         F.bool_or("is_late").alias("is_late"),
     )
-    sales = lines.where(F.isnotnull("seller_id")).select("seller_id", "order_id").distinct()
+    sales = lines.select("seller_id", "order_id").dropna()
 
     def event(time: str, delivered: int, late: Column) -> Column:
         return F.struct(
@@ -63,7 +63,8 @@ def late_rate_at_purchase(lines: DataFrame, orders: DataFrame) -> DataFrame:
         event("purchased_at", 0, F.lit(0)), event("delivered_at", 1, F.col("is_late").cast("int"))
     )
     timeline = (
-        lookup(sales, outcomes, "order_id", how="inner")
+        join_unique(sales, [outcomes], "order_id")
+        .distinct()
         .select("seller_id", "order_id", F.inline(events))
         .where(F.isnotnull("at"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from orderloom import files
 from orderloom.scratch import ScratchFolder
-from orderloom.sources.literals import literal_table
+from orderloom.sinks.tables import read_stored
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -39,9 +39,7 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, of all or only some partitions; none if the table does not exist yet."""
-        if not files.exists(self.spark, self.path):
-            return literal_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        rows = read_stored(self.spark, self.path, self.schema)
         return rows if partitions is None else self._within(rows, partitions)
 
     def partition(self, *values: int | bool | None) -> str:

@@ -1,19 +1,28 @@
-"""Unpartitioned outputs of a job, such as its reports: one Parquet folder each."""
+"""Outputs that a job stores whole, such as its reports: one Parquet folder each."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderloom import files
 from orderloom.concurrency import for_each_table
+from orderloom.sources.literals import literal_table
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a Parquet table in the columns of `schema`; none if it does not exist yet."""
+    if not files.exists(spark, path):
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the content of the Parquet table at `path`, and return them as stored."""
     rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_stored(rows.sparkSession, path, rows.schema)
 
 
 def store_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

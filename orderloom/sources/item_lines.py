@@ -33,12 +33,13 @@ def parse_item_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     well_formed = matches(line, ",".join([_FIELD] * len(ITEM_COLUMNS)))
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted_fields)
     shape_fault = (
         F.when(~has_text(line), "blank")
         .when(line == ",".join(ITEM_COLUMNS), "header")
-        .when(~well_formed, "bad_shape")
+        .when(~F.array_size("fields").eqNullSafe(len(ITEM_COLUMNS)), "bad_shape")
     )
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     texts = {
         f"{name}_text": _unquote(F.get("fields", index)) for index, name in enumerate(ITEM_COLUMNS)
     }
@@ -47,8 +48,8 @@ def parse_item_lines(lines: DataFrame) -> DataFrame:
     unreadable = [F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in _PARSERS]
     verdict = F.coalesce(shape_fault, F.when(reduce(or_, unreadable), "bad_value"), F.lit("ok"))
 
-    judged = lines.withColumn("fields", fields).withColumns(texts).withColumns(values)
-    return judged.withColumn("verdict", verdict).select(
+    parsed = lines.withColumn("fields", fields).withColumns(texts).withColumns(values)
+    return parsed.withColumn("verdict", verdict).select(
         *lines.columns,
         "verdict",
         *[F.when(F.col("verdict") == "ok", F.col(name)).alias(name) for name in ITEM_COLUMNS],

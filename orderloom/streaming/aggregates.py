@@ -14,7 +14,12 @@ from orderloom.operators.joins import lookup
 from orderloom.sinks.totals import TotalsTable
 from orderloom.sources.schemas import DATE, LONG, TEXT, schema_of
 from orderloom.streaming.copies import merge_copies
-from orderloom.streaming.runner import keep_current, run_available, table_path
+from orderloom.streaming.runner import (
+    run_available,
+    store_all_groups,
+    store_changed_groups,
+    table_path,
+)
 
 STATE_DAYS_SCHEMA = schema_of(
     purchase_date=DATE, customer_state=TEXT, orders=LONG, late_orders=LONG
@@ -34,7 +39,7 @@ def count_status_windows(
         .select("window.start", "window.end", "order_status", "count")
         .toDF("window_start", "window_end", "order_status", "updates")
     )
-    return keep_current(counts, ["window_start", "order_status"], job_dir)
+    return store_all_groups(counts, job_dir)
 
 
 def count_state_days(raw_orders: DataFrame, customers: DataFrame, job_dir: str) -> DataFrame:
@@ -62,7 +67,7 @@ def count_state_days(raw_orders: DataFrame, customers: DataFrame, job_dir: str)
 
 def track_zip_centroids(geolocation: DataFrame, job_dir: str) -> DataFrame:
     """Keep each zip prefix's mean location. The state holds sums, so all points weigh the same."""
-    return keep_current(zip_coordinates(geolocation), ["zip_prefix"], job_dir)
+    return store_all_groups(zip_coordinates(geolocation), job_dir)
 
 
 def track_payment_match(raw_items: DataFrame, raw_payments: DataFrame, job_dir: str) -> DataFrame:
@@ -82,4 +87,4 @@ def track_payment_match(raw_items: DataFrame, raw_payments: DataFrame, job_dir:
         )
         .withColumn("payment_match", payment_match())
     )
-    return keep_current(balances, ["order_id"], job_dir)
+    return store_changed_groups(balances, ["order_id"], job_dir)

@@ -34,11 +34,13 @@ WATCH_LIST_SCHEMA = schema_of(
 def ingest_orders(raw_orders: DataFrame, job_dir: str) -> DataFrame:
     """Clean arriving orders and append each row exactly once to a table by purchase month.
 
-    Spark logs the files of each finished batch in the table, and reads only those.
+    Spark logs the files of each finished batch in the table, and reads only those. That rules out
+    compacting them later, so they are given a good size as they are written.
     """
     spark, orders = raw_orders.sparkSession, clean_orders(raw_orders)
     table = PartitionedTable(spark, table_path(job_dir), orders.schema, MONTH_COLUMNS)
-    writer = orders.writeStream.format("parquet").partitionBy(*MONTH_COLUMNS)
+    sized = orders.hint("rebalance", *MONTH_COLUMNS)
+    writer = sized.writeStream.format("parquet").partitionBy(*MONTH_COLUMNS)
     run_available(spark, writer.option("path", table.path), job_dir)
     return table.read()
 

@@ -17,11 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom import files
+from orderloom.scratch import ScratchFolder
 from orderloom.sinks.rolling import RollingTable
+from orderloom.sinks.tables import read_stored, store
 from orderloom.sources.csv_files import READ_OPTIONS
 from orderloom.sources.schemas import SCHEMAS
 
 DEFAULT_BATCH_BYTES = 256 * 1024**3
+# By default Spark silently skips a new file that was last modified a week before the newest one.
+_ANY_FILE_AGE = "36500d"
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,7 +50,7 @@ def read_arrivals(
     options = READ_OPTIONS if file_format == "csv" else {}
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .options(**options, maxBytesPerTrigger=batch_bytes)
+        .options(**options, maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
         .load(folder, format=file_format)
     )
 
@@ -68,7 +72,21 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, job_dir: str) -
         query.stop()
 
 
-def keep_current(aggregate: DataFrame, keys: Sequence[str], job_dir: str) -> DataFrame:
+def store_all_groups(aggregate: DataFrame, job_dir: str) -> DataFrame:
+    """Run a streaming aggregate of few groups, which each batch stores afresh, and return them."""
+    spark, path = aggregate.sparkSession, table_path(job_dir)
+
+    def replace(groups: DataFrame, _batch_id: int) -> None:
+        # The batch is computed first, so that the old table stays readable in the meantime.
+        with ScratchFolder(spark, "batch") as scratch:
+            store(scratch.save(groups), path)
+
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(replace)
+    run_available(spark, writer, job_dir)
+    return read_stored(spark, path, aggregate.schema)
+
+
+def store_changed_groups(aggregate: DataFrame, keys: Sequence[str], job_dir: str) -> DataFrame:
     """Run a streaming aggregate, storing the groups each batch changes, and return all groups."""
     spark = aggregate.sparkSession
     table = RollingTable(spark, table_path(job_dir), aggregate.schema, keys)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import SparkSession
 
+from orderloom.operators.joins import HOT_KEY_ROWS_SETTING
 from orderloom.sources.schemas import INPUT_SCHEMAS, SCHEMAS
 from tests.awkward_tables import awkward_tables
 from tests.support import settings, write_raw
@@ -26,7 +27,12 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The settings below only cut the fixed cost of each of many short queries.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -48,6 +54,13 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def with_hot_keys(spark: SparkSession, as_on_a_cluster: None) -> Iterator[None]:
+    """Also treat every key of three rows or more as hot."""
+    with settings(spark, {HOT_KEY_ROWS_SETTING: 3}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic exports of some 2,600 orders."""

@@ -141,8 +141,8 @@ def test_revenue_tiers_and_payment_match(spark):
     ]
 
 
-def test_master_is_the_same_when_hot_orders_bypass_the_shuffle(spark, awkward_dir, as_on_a_cluster):
-    master = build_master(ParquetInputs(spark, awkward_dir), hot_key_rows=3)
+def test_master_is_the_same_when_hot_keys_bypass_the_shuffle(spark, awkward_dir, with_hot_keys):
+    master = build_master(ParquetInputs(spark, awkward_dir))
     assert master.schema.simpleString() == MASTER_SCHEMA.simpleString()
     assert_matches_sql(master, awkward_dir, sql.MASTER_TABLE)
 

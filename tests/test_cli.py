@@ -77,6 +77,8 @@ def test_streaming_jobs_accept_csv_deliveries_without_rows(spark, tmp_path, job)
 def test_failed_checks_exit_with_an_error(tmp_path, caplog):
     assert run("check-inputs", tmp_path, "--file", "sellers=shops.csv") == 1
     assert run("check-metrics", tmp_path / "metrics.json") == 1
+    assert run("history", tmp_path) == 1
+    assert run("compact", tmp_path / "absent", 4) == 1
     assert "sellers" in caplog.text and "do not pass: missing" in caplog.text
 
 

@@ -24,6 +24,11 @@ def test_matches_sql(spark, data_dir, query, expected):
     assert_matches_sql(query(spark, data_dir), data_dir, expected)
 
 
+def test_hot_keys_change_no_pair(spark, awkward_dir, with_hot_keys):
+    pairs = queries.products_bought_together(spark, awkward_dir)
+    assert_matches_sql(pairs, awkward_dir, sql.PRODUCTS_BOUGHT_TOGETHER)
+
+
 @pytest.fixture
 def items_with_a_huge_order(spark):
     huge = spark.range(HUGE).select(F.lit("huge"), F.concat(F.lit("p"), "id"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.calendar import fill_missing_days
 from orderloom.operators.components import connected_components
 from orderloom.operators.geometric_median import geometric_medians
-from orderloom.operators.joins import find_hot_keys, join_rollups, lookup
+from orderloom.operators.joins import HOT_KEY_ROWS_SETTING, find_hot_keys, join_unique, lookup
 from orderloom.operators.kmeans import Cluster, weighted_kmeans
 from orderloom.operators.nearest import nearest_sites
 from orderloom.operators.pairs import pair_members
@@ -65,7 +65,8 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
 
 def test_hot_keys_are_found_by_their_rows(spark):
     facts = frame(spark, "key string", [(key,) for key in skewed_keys(20_000)])
-    assert find_hot_keys(facts, "key", min_rows=2_000) == ["hot", None]
+    with settings(spark, {HOT_KEY_ROWS_SETTING: 2_000}):
+        assert find_hot_keys(facts, "key") == ["hot", None]
 
 
 @pytest.mark.parametrize("hot_keys", [[], ["hot"], [None], ["hot", None, "absent"]])
@@ -73,13 +74,13 @@ def test_hot_keys_change_the_strategy_but_not_the_result(spark, hot_keys):
     facts = frame(spark, "key string", [(key,) for key in skewed_keys(2_000)])
     sides = [facts.groupBy("key").count(), frame(spark, "key string, name string", [("k1", "x")])]
     expected = facts.join(sides[0], "key", "left").join(sides[1], "key", "left")
-    assert rows_of(join_rollups(facts, sides, "key", hot_keys)) == rows_of(expected)
+    assert rows_of(join_unique(facts, sides, "key", hot_keys)) == rows_of(expected)
 
 
 def test_copies_of_one_row_never_meet_in_one_task(spark):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
     facts = spark.range(0, 600_000, 1, 8).select(key.alias("key"))
-    joined = join_rollups(facts, [facts.groupBy("key").count()], "key")
+    joined = join_unique(facts, [facts.groupBy("key").count()], "key")
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("count")).collect()
     assert max(rows for _, rows, _ in per_task) < 60_000
     assert sum(matched for _, _, matched in per_task) == 400_000
@@ -130,12 +131,13 @@ def test_runs_continue_across_tasks(spark):
     assert rows_of(number_runs(states, ["key"], ["no"], "state")) == in_order(expected)
 
 
-def test_medians_are_exact(spark):
+@pytest.mark.parametrize("widths", [[0.25], [4, 0.25, 2**-12]])
+def test_medians_are_exact(spark, widths):
     rng = random.Random(0)
     rows = [(key, round(rng.gauss(0, 1), rng.choice([1, 9]))) for key in skewed_keys(3_000)]
     rows += [("one", 5.0), ("far apart", -8.0), ("far apart", 9.0), ("one", None)]
     known = grouped(row for row in rows if None not in row)
-    medians = exact_medians(frame(spark, "key string, x double", rows), "key", ["x"], 0.25)
+    medians = exact_medians(frame(spark, "key string, x double", rows), "key", ["x"], widths)
     assert_same_rows(rows_of(medians), [(key, statistics.median(x)) for key, x in known.items()])
 
 

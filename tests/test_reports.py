@@ -48,6 +48,18 @@ def test_matches_sql(spark, data_dir, query, expected):
     assert_matches_sql(query(spark, data_dir), data_dir, expected)
 
 
+@each_query(
+    (queries.report_status_scores, sql.STATUS_SCORES),
+    (queries.revenue_cube, sql.REVENUE_CUBE),
+    (queries.category_monthly_revenue, sql.CATEGORY_MONTHLY_REVENUE),
+    (queries.seller_scorecard, sql.SELLER_SCORECARD),
+    (queries.seller_late_rate_asof, sql.SELLER_LATE_RATE_ASOF),
+    (queries.order_change_log, sql.ORDER_CHANGE_LOG),
+)
+def test_hot_keys_change_no_result(spark, awkward_dir, with_hot_keys, query, expected):
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, expected)
+
+
 def test_price_quantiles_occur_and_have_the_right_rank(spark, data_dir):
     exact = f"""
         SELECT category, list(price ORDER BY price) FROM ({ITEM_FACTS})

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.orders import DELIVERED, ESTIMATED
+from orderloom.plans.maintenance import open_by_month
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.streaming import aggregates, alerts, orders
 from orderloom.streaming.copies import merge_copies, repeat_rows
@@ -59,6 +61,30 @@ def test_ingest_stores_each_row_once_however_old(inbox):
     assert rows_of(inbox.replay(job, "shop_orders"), "order_id", "purchase_year") == expected
 
 
+def test_a_file_is_ingested_however_old_its_modification_time(inbox):
+    inbox.run(orders.ingest_orders, shop_orders=[order("a")])
+    from_archive = inbox.folder / "shop_orders" / "archived.parquet"
+    write_raw(from_archive, "shop_orders", [order("b")])
+    os.utime(from_archive, (1e9, 1e9))
+    assert rows_of(inbox.run(orders.ingest_orders, shop_orders=[]), "order_id") == [("a",), ("b",)]
+
+
+def test_ingest_gathers_a_small_month_and_splits_a_large_one(inbox, as_on_a_cluster):
+    for part in range(8):
+        recent = [order(f"{part}-{no}", "2024-06-01") for no in range(3_000)]
+        path = inbox.folder / "shop_orders" / f"part-{part}.parquet"
+        write_raw(path, "shop_orders", [*recent, order("straggler", "2023-01-01")])
+    assert inbox.run(orders.ingest_orders, shop_orders=[]).count() == 8 * 3_001
+    years = [name.split("/")[0] for name in data_files(inbox.job_dir / "table")]
+    assert years.count("purchase_year=2023") == 1 < years.count("purchase_year=2024")
+
+
+def test_an_ingested_table_is_protected_from_rewrites(spark, inbox):
+    inbox.run(orders.ingest_orders, shop_orders=[order("a")])
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        open_by_month(spark, str(inbox.job_dir / "table"))
+
+
 def test_an_older_export_never_replaces_a_newer_one(inbox):
     job = orders.keep_current_orders
     inbox.run(job, order_updates=[update(5, "a", "2024-05-01"), update(2, "b", "2024-02-01")])

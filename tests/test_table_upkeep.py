@@ -38,6 +38,11 @@ def test_matches_sql(spark, data_dir, query, expected):
     assert_matches_sql(query(spark, data_dir), data_dir, expected)
 
 
+@each_query((queries.item_fact_table, ITEM_FACTS), (queries.master_upsert, sql.MASTER_UPSERT))
+def test_hot_keys_change_no_result(spark, awkward_dir, with_hot_keys, query, expected):
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, expected)
+
+
 def test_good_lines_are_loaded_and_broken_ones_kept_for_repair(spark, tmp_path):
     # The broken lines are made up for the test.
     texts = ['"o,1",1,p,s,,-2.5,', "o2,1,p", "o3,one,p,s,,1,1", " "]
