@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import files
 from orderloom.catalog import QUERIES, STREAM_JOBS
-from orderloom.errors import MetricsGateError, MissingInputError
+from orderloom.errors import JobError
 from orderloom.plans.daily import read_run_history, run_daily
 from orderloom.plans.etl import import_inputs, run_etl
 from orderloom.plans.exploration import run_exploration
@@ -32,7 +32,7 @@ log = logging.getLogger("orderloom")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code, which is 1 if an input or a gate fails."""
+    """Run one command and return its exit code, which is 1 if one of the job's checks fails."""
     args = build_parser().parse_args(arguments)
     if args.run is None:
         for name, query in QUERIES.items():
@@ -43,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(SparkSession.builder.appName("orderloom").getOrCreate(), args)
-    except (MissingInputError, MetricsGateError) as error:
+    except JobError as error:
         log.error("%s", error)
         return 1
     return 0

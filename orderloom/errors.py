@@ -1,9 +1,17 @@
 """Errors that the jobs raise on purpose."""
 
 
-class MissingInputError(FileNotFoundError):
+class JobError(Exception):
+    """A job refused to go on. The message says why, and needs no stack trace."""
+
+
+class MissingInputError(JobError, FileNotFoundError):
     """Something that a job needs is not in storage."""
 
 
-class MetricsGateError(RuntimeError):
+class RowCountError(JobError):
+    """A step that must keep the number of rows changed it."""
+
+
+class MetricsGateError(JobError):
     """The metrics of a batch run do not show a success."""

@@ -12,6 +12,7 @@ from orderloom.cleaning.locations import geo_centroid
 from orderloom.cleaning.master import MASTER_SCHEMA, build_master
 from orderloom.cleaning.orders import MONTH_COLUMNS
 from orderloom.cleaning.products import clean_products
+from orderloom.errors import RowCountError
 from orderloom.quality.accounting import stage_row_counts
 from orderloom.quality.profile import row_counts
 from orderloom.reports import orders as order_reports
@@ -53,7 +54,8 @@ def store_master(
 ) -> EtlResult:
     """Run the job on inputs that are already loaded.
 
-    The joins run once, for the write. The reports scan a few columns of what was written.
+    The joins run once, for the write. The reports scan a few columns of what was written. The
+    job fails if the joins changed the number of orders, as repeated customer ids would.
     """
     path = files.join(output_dir, MASTER_FOLDER)
     table = PartitionedTable(spark, path, MASTER_SCHEMA, MONTH_COLUMNS, max_files)
@@ -74,6 +76,9 @@ def store_master(
         "report_late_rate": order_reports.late_rate(master),
     }
     stored = store_tables(dimensions | reports, output_dir)
+    orders = stored["stage_row_counts"].where("stage = 'orders'").first().rows_out
+    if (records := master.count()) != orders:
+        raise RowCountError(f"{orders} orders became {records} rows. Are the customer ids unique?")
     return EtlResult(master, {name: stored[name] for name in reports})
 
 

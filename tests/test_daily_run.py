@@ -10,14 +10,15 @@ from pathlib import Path
 import pytest
 
 from orderloom.cleaning.sql import CLEAN_PRODUCTS, GEO_CENTROID, MASTER_TABLE
-from orderloom.errors import MetricsGateError, MissingInputError
+from orderloom.errors import MetricsGateError, MissingInputError, RowCountError
 from orderloom.plans import daily
 from orderloom.plans.daily import run_daily
-from orderloom.plans.etl import run_etl
+from orderloom.plans.etl import run_etl, store_master
 from orderloom.plans.exploration import run_exploration
 from orderloom.quality import sql as quality_sql
 from orderloom.reports import sql as reports_sql
 from orderloom.sources.schemas import INPUT_SCHEMAS
+from orderloom.sources.tables import ParquetInputs
 from tests.support import assert_matches_sql, data_files, rows_of, sql_rows, stopping_at
 
 RUN_DATE = date(2025, 1, 1)
@@ -61,6 +62,13 @@ def test_etl_replaces_the_master_and_stores_its_side_outputs(spark, landed, tmp_
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), landed.data_dir, expected)
 
 
+def test_etl_fails_if_repeated_customers_multiply_orders(spark, awkward_dir, tmp_path):
+    tables = dict(ParquetInputs(spark, awkward_dir))
+    tables["shop_customers"] = tables["shop_customers"].union(tables["shop_customers"])
+    with pytest.raises(RowCountError, match="customer ids unique"):
+        store_master(spark, tables, str(tmp_path))
+
+
 def test_a_failed_task_stops_the_run_and_can_be_resumed(spark, landed, base_dir):
     with stopping_at(daily, "run_publish"):
         run_daily(spark, str(base_dir), RUN_DATE)
