@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from orderloom.operators.joins import lookup
 from orderloom.scratch import ScratchFolder, materialize
 
-# About a million edges, which bounds the memory of a task.
+# Bounds the memory of a task, at Spark's default of 10,000 rows in a batch.
+_EDGES_PER_CHUNK = 1_000_000
 _BATCHES_PER_CHUNK = 100
 
 
@@ -29,12 +31,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with ScratchFolder(edges.sparkSession, "components") as scratch:
         merges = []
         edges = scratch.save(_proper(edges))
-        while not edges.isEmpty():
-            merges.append(scratch.save(_choose_leaders(edges, seed=len(merges))))
+        while count := edges.count():
+            # The fuller the chunks, the more each of them connects.
+            chunks = edges.coalesce(math.ceil(count / _EDGES_PER_CHUNK))
+            merges.append(scratch.save(_choose_leaders(chunks, seed=len(merges))))
             edges = scratch.save(_proper(_rename(_rename(edges, "a", merges[-1]), "b", merges[-1])))
 
         # Going from the last merge to the first joins the small tables before the large ones.
-        components = edges.toDF("node", "leader")
+        components = merges.pop() if merges else edges.toDF("node", "leader")
         for merge in reversed(merges):
             components = _rename(merge, "leader", components)
         return materialize(components.withColumnRenamed("leader", "component"))
