@@ -41,8 +41,8 @@ LOOK_ALIKES = (
     "N######", "N#######", "N#########", "1############", "N#############", "N#################",
     "N ### ###", "N.###.###", "N#.###.###.###", "N####.##", "#.########", "N#.####, N#.####",
     "978-#-###-#####-#", "v#.#.#.#", "#.##.#", "N##.N##.9##.N##", "HHHHHHHHHH", "HH-H-H-H-HHH",
-    "## ## ## ## ## ## ## ##", "19## 19## 20## 20##", "#####-####", "W::W", "W@#.#.#", "W at W.W",
-    "W @W.W", "W at #.##",
+    "## ## ## ## ## ## ## ##", "19## 19## 20## 20##", "#####-####", "W::W", "W@#.#.#",
+    "W @W.W", "W @ #.##",
 )
 
 _CONTEXT_DOCS = 500

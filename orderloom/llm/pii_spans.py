@@ -22,7 +22,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 
 _DOT = r"(?:\.| ?[\[({](?:dot|\.)[\])}] ?| dot )"
-_LOOSE_DOMAIN = re.compile(rf"(?:@|[\[({{]at[\])}}]| at ) ?[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}})+", re.I)
+_AT = r"(?:@|[\[({]at[\])}]| at (?=[\w-]{1,63} dot ))"
+_LOOSE_DOMAIN = re.compile(rf"{_AT} ?[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}})+", re.I)
 _LOOSE_LOCAL = re.compile(r"[\w.%+'-]+(?: ?[\[({]dot[\])}] ?[\w-]+| dot [\w-]+)? ?\Z", re.I)
 _NUMBER_GAP = re.compile(r"[ ./()\xa0-]{1,3}|\[\.\]")
 _COLON_GROUPS = re.compile(r"(?::[0-9A-Fa-f]{0,4}){2,7}")
