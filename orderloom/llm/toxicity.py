@@ -28,9 +28,10 @@ from orderloom.llm.arrays import (
     from_lists,
     offsets_of,
     scramble,
+    shingle_hashes,
     split_words,
 )
-from orderloom.llm.numeric import logit, sigmoid
+from orderloom.llm.numeric import sigmoid
 from orderloom.llm.sampling import draw, texts_of
 from orderloom.llm.tasks import annotate, pieces, supply_library
 
@@ -40,7 +41,11 @@ MAX_UNLABELLED = 40_000
 _SLOT_BITS = 22
 _STEM_BYTES = range(4, 9)
 _TYPICAL_WORDS = 100
+_SELECTION_PASSES = 3
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.1, 1e-6
+# Every chosen term starts out as sufficient. Without a floor, the bias would keep falling, and
+# long texts with few offensive words would be lost.
+_FIRST_WEIGHT, _LOWEST_BIAS = 6.0, -4.5
 
 
 @dataclass(frozen=True)
@@ -60,10 +65,13 @@ class _Terms:
         rows, slots, n_words = _occurrences(texts)
         numbers = self._numbers[slots]
         found, counts = _tally(rows[numbers >= 0], numbers[numbers >= 0], len(texts))
-        return found, counts / (1 + n_words[found.rows] / _TYPICAL_WORDS) ** 0.75
+        return found, counts / np.sqrt(1 + n_words[found.rows] / _TYPICAL_WORDS)
 
-    def describe(self, texts: pa.Array) -> list[pa.Array]:
-        """The same as two columns of lists."""
+    def describe(self, texts: DataFrame) -> DataFrame:
+        """Add the same as the lists `terms` and `rates`."""
+        return annotate(texts, [F.col("text")], self._lists, "terms array<int>, rates array<double>")
+
+    def _lists(self, texts: pa.Array) -> list[pa.Array]:
         found, rates = self.rates(texts)
         return [found.to_lists(), found._replace(values=rates).to_lists()]
 
@@ -101,17 +109,19 @@ def fit_toxicity(
 
     `prior` is the share of toxic documents in the corpus. Terms are chosen by their counts in the
     whole corpus; their weights are fitted on at most `max_positives` confirmed and `max_unlabelled`
-    other documents. Null and unknown ids are ignored and repeated ones count once. Without
-    confirmed documents, nothing is toxic.
+    unlabelled documents, of which copies and most near copies count once. Null and unknown ids are
+    ignored. Without confirmed documents, nothing is toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be from 0 to 1.")
-    positives = _sample(docs, confirmed, max_positives)
-    terms = _telling_terms(positives, docs.select(corpus.text()), prior)
-    if not len(terms.slots):
-        return ToxicityModel(terms, np.empty(0), logit(np.clip(prior, 1e-6, 0.25)))
-    unlabelled = _sample(docs, docs, max_unlabelled)
-    weights = _minimise_risk(_Examples(positives, terms), _Examples(unlabelled, terms), prior)
+    with corpus.workspace(docs.sparkSession, "toxicity") as scratch:
+        drawn = _sample(docs, confirmed, max_positives)
+        positives = scratch.save(drawn.groupBy("family").agg(F.max("text").alias("text")))
+        terms = _telling_terms(positives, docs.select(corpus.text()), prior)
+        if not len(terms.slots):
+            return ToxicityModel(terms, np.empty(0), _LOWEST_BIAS)
+        unlabelled = _sample(docs, docs, max_unlabelled)
+        weights = _minimise_risk(_Examples(positives, terms), _Examples(unlabelled, terms), prior)
     return ToxicityModel(terms, weights[:-1], weights[-1])
 
 
@@ -123,7 +133,16 @@ def fit_toxicity_to_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def _sample(docs: DataFrame, eligible: DataFrame, count: int) -> DataFrame:
-    return texts_of(docs, draw(eligible.select(corpus.doc_id()).dropna(), count, "doc_id"))
+    """The drawn texts, each with a `family` number that its near copies probably share."""
+    texts = texts_of(docs, draw(eligible.select(corpus.doc_id()).dropna(), count, "doc_id"))
+    return annotate(texts, [F.col("text")], _least_shingles, "family long")
+
+
+def _least_shingles(texts: pa.Array) -> list[np.ndarray]:
+    shingles = shingle_hashes(split_words(texts).hashes(), 3)
+    least = np.full(len(texts), np.iinfo(np.int64).max, np.int64)
+    np.minimum.at(least, shingles.rows, shingles.values.view(np.int64))
+    return [least]
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,30 +188,43 @@ def _document_counts(texts: DataFrame, wanted: np.ndarray | None = None) -> tupl
 
 
 def _telling_terms(positives: DataFrame, everything: DataFrame, prior: float) -> _Terms:
-    """The terms that are significantly enriched in toxic documents, and found mostly in those."""
+    """The terms that are found mostly in toxic documents, and significantly enriched in those.
+
+    Later passes test on the confirmed documents that hold none of the terms so far, where the terms
+    of a rare language stand out better.
+    """
     in_positives, n_positives = _document_counts(positives)
     slots = np.flatnonzero(in_positives > 1)
     if not len(slots):
         return _Terms(slots)
     in_corpus, n_documents = _document_counts(everything, slots)
-    seen, usual = in_positives[slots] / (n_positives + 1), in_corpus[slots] / (n_documents + 1)
-    divergence = seen * np.log(seen / usual) + (1 - seen) * np.log((1 - seen) / (1 - usual))
-    is_significant = n_positives * divergence >= 0.75 * np.log(len(slots))
-    return _Terms(slots[is_significant & (prior * seen >= usual / 2) & (seen > usual)])
+    usual = in_corpus[slots] / (n_documents + 1)
+    is_precise = prior * in_positives[slots] / (n_positives + 1) >= usual / 2
+    chosen = np.zeros(len(slots), bool)
+    for repeat in range(_SELECTION_PASSES):
+        if repeat:
+            unexplained = _Terms(slots[chosen]).describe(positives).where(F.size("terms") == 0)
+            in_positives, n_positives = _document_counts(unexplained, slots[is_precise])
+        seen = np.maximum(in_positives[slots] / (n_positives + 1), usual)
+        divergence = seen * np.log(seen / usual) + (1 - seen) * np.log((1 - seen) / (1 - usual))
+        found = is_precise & (n_positives * divergence > 0.75 * np.log(len(slots)))
+        if not found.any():
+            break
+        chosen |= found
+    return _Terms(slots[chosen])
 
 
 class _Examples:
-    """A sparse matrix of term rates, one row per sampled id, with a last column of ones."""
+    """A sparse matrix of term rates, one row per family, with a last column of ones."""
 
     def __init__(self, texts: DataFrame, terms: _Terms) -> None:
-        schema = "terms array<int>, rates array<double>"
         table = (
-            annotate(texts, [F.col("text")], terms.describe, schema)
-            .groupBy("doc_id")
+            terms.describe(texts)
+            .groupBy("family")
             .agg(F.max(F.struct("terms", "rates")).alias("row"))
-            .select("doc_id", "row.*")
+            .select("family", "row.*")
             .toArrow()
-            .sort_by("doc_id")
+            .sort_by("family")
         )
         found = from_lists(table["terms"].combine_chunks())
         self._rows, self._terms = found.rows, found.values
@@ -210,7 +242,7 @@ class _Examples:
 
 def _minimise_risk(positives: _Examples, unlabelled: _Examples, prior: float) -> np.ndarray:
     """Term weights and, last, the bias, by Adam steps on the non-negative risk estimate."""
-    weights = np.append(np.zeros(positives.n_terms), -2.0)
+    weights = np.append(np.full(positives.n_terms, _FIRST_WEIGHT), _LOWEST_BIAS)
     momentum, energy = np.zeros((2, len(weights)))
     for step in range(1, _STEPS + 1):
         on_positives, positive_slope = positives.mean_score(weights)
@@ -224,5 +256,5 @@ def _minimise_risk(positives: _Examples, unlabelled: _Examples, prior: float) ->
         energy += 0.001 * (gradient**2 - energy)
         scale = np.sqrt(energy / (1 - 0.999**step)) + 1e-4
         weights -= _STEP_SIZE * momentum / (1 - 0.9**step) / scale
-        weights[:-1] = np.maximum(weights[:-1], 0)
+        weights = np.maximum(weights, np.append(np.zeros(positives.n_terms), _LOWEST_BIAS))
     return weights

@@ -63,8 +63,8 @@ def test_each_row_gets_one_result(spark, operator):
     passed_on = set(CLASHING) - set(empty.columns) if "text" in empty.columns else set()
     assert set(result.columns) - set(empty.columns) == passed_on
 
-    rows = result.toArrow().to_pylist()
+    rows = result.drop("text").toArrow().to_pylist()
     assert in_order((row["doc_id"],) for row in rows) == in_order(r[:1] for r in [*ROWS, (5,)])
     assert all(row[name] == "extra" for row in rows for name in passed_on)
-    may_be_null = {"doc_id", "text", "keep_id", "component_id"}
+    may_be_null = {"doc_id", "keep_id", "component_id"}
     assert all(row[name] is not None for row in rows for name in row.keys() - may_be_null)
