@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.products import LOCAL_CATEGORY, SIDE_COLUMNS
+from orderloom.errors import JobError
 
 MEASURES = (
     "product_name_lenght",
@@ -18,8 +20,9 @@ MEASURES = (
 )
 # Products whose id ends in one of these characters are held out to measure the model.
 TEST_ENDINGS = ["0", "1", "2"]
-# The size of the model. A catalogue with more categories is classified into its commonest ones.
-MAX_CATEGORIES = 10_000
+# The model holds fifteen numbers per category in memory. With more, the job fails.
+MAX_CATEGORIES = 1_000_000
+_PREDICTED = "predicted_category"
 
 
 def suggest_categories(raw_products: DataFrame) -> DataFrame:
@@ -36,20 +39,20 @@ def suggest_categories(raw_products: DataFrame) -> DataFrame:
     )
     products = raw_products.withColumn("data_split", split)
     is_training = F.col("data_split") == "train"
-    sizes = products.where(is_training).groupBy(LOCAL_CATEGORY).count()
-    commonest = sizes.orderBy(F.desc("count"), LOCAL_CATEGORY).take(MAX_CATEGORIES)
-    categories = [row[LOCAL_CATEGORY] for row in commonest]
+    n_categories = products.where(is_training).select(LOCAL_CATEGORY).distinct().count()
+    if n_categories > MAX_CATEGORIES:
+        raise JobError(f"{n_categories} categories are more than the {MAX_CATEGORIES} that fit.")
 
-    suggestion = F.lit(None).cast("string")
-    if categories:
+    if n_categories:
         products = products.withColumn("features", _log_measures(products.where(is_training)))
-        label = F.array_position(F.lit(categories), F.col(LOCAL_CATEGORY)) - 1
-        examples = products.where(is_training).withColumn("label", label).where("label >= 0")
-        products = NaiveBayes(modelType="gaussian").fit(examples).transform(products)
-        suggestion = F.get(F.lit(categories), F.col("prediction").cast("int"))
-    return products.select(
-        "product_id", "data_split", LOCAL_CATEGORY, suggestion.alias("predicted_category")
-    )
+        examples = products.where(is_training)
+        index = StringIndexer(inputCol=LOCAL_CATEGORY, outputCol="label").fit(examples)
+        model = NaiveBayes(modelType="gaussian").fit(index.transform(examples))
+        names = IndexToString(inputCol="prediction", outputCol=_PREDICTED, labels=index.labels)
+        products = names.transform(model.transform(products))
+    else:
+        products = products.withColumn(_PREDICTED, F.lit(None).cast("string"))
+    return products.select("product_id", "data_split", LOCAL_CATEGORY, _PREDICTED)
 
 
 def _log_measures(training: DataFrame) -> Column:

@@ -54,9 +54,12 @@ def predict_lateness(tables: Tables, train_before: datetime) -> DataFrame:
     return later.select("order_id", "is_late", "late_probability")
 
 
-def predict_open_orders(tables: Tables) -> DataFrame:
+def predict_open_orders(tables: Tables, as_of: datetime) -> DataFrame:
     """Both predictions, learned from all deliveries, for each order that is still on its way.
 
+    They take into account that the order had not arrived by `as_of`: past its estimate it is surely
+    late, and `predicted_days` is never below the days that have passed.
+
     An order is open if none of its rows has a final status. It needs a purchase time and an
     estimate, and if its rows disagree on those, the row with the earliest purchase counts.
     """
@@ -72,7 +75,7 @@ def predict_open_orders(tables: Tables) -> DataFrame:
         .select("order_id", "first.*")
     )
     known = _deliveries(orders).unionByName(open_orders, allowMissingColumns=True)
-    return _predict(known, F.isnotnull("delivery_days"), tables).select(
+    return _predict(known, F.isnotnull("delivery_days"), tables, as_of).select(
         "order_id", PURCHASED, "seller_id", "predicted_days", "late_probability"
     )
 
@@ -88,26 +91,44 @@ def _deliveries(orders: DataFrame) -> DataFrame:
     )
 
 
-def _predict(orders: DataFrame, is_training: Column, tables: Tables) -> DataFrame:
+def _predict(
+    orders: DataFrame, is_training: Column, tables: Tables, as_of: datetime | None = None
+) -> DataFrame:
     """Learn from some orders, and give the others `predicted_days` and a `late_probability`.
 
-    That is the chance that the regression's error, taken to be logistic, exceeds the slack between
-    the predicted and the promised time.
+    The regression's error is taken to be logistic. The two are the median, and the share beyond
+    the promised time, of the durations that are still possible at `as_of`, or else at purchase.
     """
     examples = materialize(_describe(orders, tables).withColumn("is_training", is_training))
     others, error = _fit(examples)
+    scale = max(error, 0.01) * math.sqrt(3) / math.pi
+    now = time_literal(as_of) if as_of else F.col(PURCHASED)
+    waited = F.greatest(_days_between(F.col(PURCHASED), now), F.lit(0.0))
+
+    def standardised(log_days: Column) -> Column:
+        return (log_days - F.col("prediction")) / scale
+
+    passed = F.coalesce(standardised(F.log(waited)), F.lit(-math.inf))
+    promised = standardised(F.col("log_promised_days"))
+    median = F.exp(F.col("prediction") + scale * _softplus(passed + math.log(2)))
+    risk = F.least(F.exp(_softplus(passed) - _softplus(promised)), F.lit(1.0))
     # Calendar days count midnights, and a late purchase is closer to the first of them.
     time_of_day = _days_between(F.col(PURCHASED).cast("date"), F.col(PURCHASED))
-    slack = F.col("log_promised_days") - F.col("prediction")
-    logistic_scale = max(error, 0.01) * math.sqrt(3) / math.pi
     return others.withColumns(
         {
-            "predicted_days": _plausible(F.exp("prediction")) + time_of_day - 0.5,
-            "late_probability": 1 / (1 + F.exp(slack / logistic_scale)),
+            "predicted_days": F.greatest(
+                _plausible(median) + time_of_day - 0.5, waited, F.datediff(now, PURCHASED)
+            ),
+            "late_probability": F.when(now >= F.col(ESTIMATED), 1.0).otherwise(risk),
         }
     )
 
 
+def _softplus(value: Column) -> Column:
+    """log(1 + exp(value)), without overflow."""
+    return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))
+
+
 def _fit(examples: DataFrame) -> tuple[DataFrame, float]:
     """The examples outside training with a `prediction` of `log_days`, and its typical error."""
     averages = [F.avg(name).alias(name) for name in (_TARGET, *_MEASURES)]
@@ -156,6 +177,7 @@ def _describe(orders: DataFrame, tables: Tables) -> DataFrame:
     return shipments.withColumn("km", shipping_km()).select(
         "order_id",
         PURCHASED,
+        ESTIMATED,
         "delivery_days",
         "is_late",
         log_days_until(DELIVERED).alias(_TARGET),

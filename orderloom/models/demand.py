@@ -12,50 +12,66 @@ from pyspark.sql import functions as F
 from orderloom.cleaning.orders import PURCHASED
 from orderloom.scratch import materialize
 
-WEEK = 7
-# The past that the forecast learns from. It is short enough to hold no second yearly season.
-HISTORY_DAYS = 30 * WEEK
-MIN_TREND_DAYS = 8 * WEEK
+WEEK, MONTHS, YEAR = 7, 12, 365
+# Every past day counts, but one that is this much older counts half.
+HALF_LIFE_DAYS = YEAR
+# The trend and each weekday and month effect need about this many orders to be half believed.
+PRIOR_ORDERS = 20.0
 
 
 def forecast_demand(master: DataFrame, first_day: date, days: int = 28) -> DataFrame:
     """Forecast and actual orders of each `customer_state` for `days` days from `first_day`.
 
-    Most states have too few orders to show a trend or a weekly rhythm of their own. Both are
-    therefore learned from all states together, and each state gets its recent share of that
-    forecast. Only purchases before `first_day` are learned from, and only their states appear.
+    Most states have too few orders to show a trend, a weekly rhythm or a season of their own. One
+    regularised Poisson regression therefore learns them from every past day of all states together,
+    and each state gets its share of that forecast. Only purchases before `first_day` are learned
+    from, and only their states appear.
     """
     day = F.datediff(PURCHASED, F.lit(first_day)).alias("day")
     daily = materialize(master.groupBy("customer_state", day).count().dropna())
     past = daily.where(F.col("day") < 0)
-    # Everything older is collected as one day, which only tells that the history is complete.
-    recent_day = F.greatest("day", F.lit(-HISTORY_DAYS - 1))
-    per_order = _daily_rates(dict(past.groupBy(recent_day).sum("count").collect()), days)
+    per_order = _daily_rates(dict(past.groupBy("day").sum("count").collect()), first_day, days)
 
-    recent_orders = F.sum(F.when(F.col("day") >= -HISTORY_DAYS, F.col("count")).otherwise(0))
+    weighted_orders = F.sum(F.col("count") * F.pow(F.lit(2.0), F.col("day") / HALF_LIFE_DAYS))
     return (
         past.groupBy("customer_state")
-        .agg(recent_orders.alias("recent_orders"))
+        .agg(weighted_orders.alias("weighted_orders"))
         .select("*", F.posexplode(F.lit(per_order)).alias("day", "rate"))
         .join(daily, ["customer_state", "day"], "left")
         .select(
             "customer_state",
             F.date_add(F.lit(first_day), "day").alias("forecast_date"),
             F.zeroifnull("count").alias("actual_orders"),
-            (F.col("recent_orders") * F.col("rate")).alias("forecast_orders"),
+            (F.col("weighted_orders") * F.col("rate")).alias("forecast_orders"),
         )
     )
 
 
-def _daily_rates(totals: Mapping[int, int], days: int) -> list[float]:
-    """The orders expected on each coming day per recent order, from the totals of past days."""
-    past = np.arange(max(min(totals, default=0), -HISTORY_DAYS), 0)
-    counts = np.array([totals.get(day, 0) for day in past], dtype=float)
-    if not counts.any():
+def _daily_rates(totals: Mapping[int, int], first_day: date, days: int) -> list[float]:
+    """The orders expected on each coming day per weighted past order, from past days' totals."""
+    past = np.arange(min(totals, default=0), 0)
+    counts = np.zeros(len(past))
+    counts[list(totals)] = list(totals.values())
+    weights = 2.0 ** (past / HALF_LIFE_DAYS)
+    if weights @ counts < 1e-9:
         return [0.0] * days
-    trend = np.poly1d(np.polyfit(past, counts, deg=1 if len(past) >= MIN_TREND_DAYS else 0))
-    observed = np.bincount(past % WEEK, counts, WEEK)
-    expected = np.bincount(past % WEEK, trend(past).clip(0), WEEK)
-    weekday_factor = (observed + 1) / (expected + 1)
-    coming = np.arange(days)
-    return (trend(coming).clip(0) * weekday_factor[coming % WEEK] / counts.sum()).tolist()
+
+    inputs, level = _calendar(past, first_day), weights @ counts / weights.sum()
+    penalty = np.diag([1e-6] + [PRIOR_ORDERS] * (inputs.shape[1] - 1))
+    effects = np.zeros(inputs.shape[1])
+    for _ in range(100):
+        expected = level * np.exp(inputs @ effects)
+        gradient = inputs.T @ (weights * (counts - expected)) - penalty @ effects
+        step = np.linalg.solve((inputs.T * (weights * expected)) @ inputs + penalty, gradient)
+        effects += step / max(np.abs(step).max(), 1)
+        if np.abs(step).max() < 1e-9:
+            break
+    return (np.exp(_calendar(np.arange(days), first_day) @ effects) / weights.sum()).tolist()
+
+
+def _calendar(days: np.ndarray, first_day: date) -> np.ndarray:
+    """Per day: a constant, a trend that levels off in the distant past, its weekday and month."""
+    month = (np.datetime64(first_day) + days).astype("datetime64[M]").astype(int) % MONTHS
+    trend = 5 * np.tanh(days / (5 * YEAR))
+    constant = np.ones(len(days))
+    return np.column_stack([constant, trend, np.eye(WEEK)[days % WEEK], np.eye(MONTHS)[month]])

@@ -23,6 +23,7 @@ from orderloom.sources.tables import ParquetInputs, read_table
 
 TRAIN_BEFORE = datetime(2024, 7, 1)
 FORECAST_FROM = date(2024, 10, 1)
+SNAPSHOT_TIME = datetime(2025, 1, 1)
 
 
 def late_delivery_model(
@@ -39,9 +40,11 @@ def delivery_days_model(
     return delivery.predict_delivery_days(ParquetInputs(spark, data_dir), train_before)
 
 
-def open_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each order still on its way, the days and risk of lateness expected at purchase."""
-    return delivery.predict_open_orders(ParquetInputs(spark, data_dir))
+def open_order_risk(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """For each order still on its way, the days and risk of lateness, given its wait so far."""
+    return delivery.predict_open_orders(ParquetInputs(spark, data_dir), as_of)
 
 
 def review_sentiment_model(

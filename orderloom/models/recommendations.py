@@ -30,7 +30,10 @@ _PLACES_PER_ROW = 1_000
 def recommend_products(
     purchases: DataFrame, items: DataFrame, raw_products: DataFrame, count: int = 10
 ) -> DataFrame:
-    """For each buyer in `purchases`, the best `count` products that only other buyers bought."""
+    """For each buyer in `purchases`, the best `count` products that only other buyers bought.
+
+    A buyer whose orders hold no product gets the most popular ones of the whole catalogue.
+    """
     lines = items.select("order_id", "product_id").dropna().distinct()
     bought = lookup(lines, purchases.select("order_id", BUYER).distinct(), "order_id", how="inner")
     categories = raw_products.select("product_id", LOCAL_CATEGORY)
@@ -43,9 +46,11 @@ def recommend_products(
     )
 
     # The first `last` positions of a shelf surely hold `count` products that are new to the buyer.
+    everyone = purchases.select(BUYER, F.lit(_WHOLE_CATALOGUE).alias("shelf"))
     visits = materialize(
-        shelved.groupBy(BUYER, "shelf")
-        .agg(F.count("*").alias("owned"))
+        shelved.unionByName(everyone, allowMissingColumns=True)
+        .groupBy(BUYER, "shelf")
+        .agg(F.count("product_id").alias("owned"))
         .withColumn("last", F.col("owned") + count)
     )
     affinity = F.when(F.col("shelf") != _WHOLE_CATALOGUE, F.col("owned") / F.col("total_buyers"))

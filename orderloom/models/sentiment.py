@@ -2,44 +2,56 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.reviews import MESSAGE
 from orderloom.functions.parsing import time_literal
 from orderloom.functions.text import words
+from orderloom.operators.joins import lookup
 from orderloom.scratch import materialize
 
-VOCABULARY_SIZE = 100_000
-
 
 def predict_sentiment(scored_reviews: DataFrame, train_before: datetime) -> DataFrame:
     """Predict, from its words alone, the sentiment of each comment that was not learned from.
 
     A naive Bayes model learns from the comments with a known sentiment written before
-    `train_before`. If they hold no words at all, every prediction is 'neutral'.
+    `train_before`. The model is a table with one row per word, so the vocabulary has no limit.
+    If those comments hold no words at all, every prediction is 'neutral'.
     """
     is_early = F.col("review_creation_date") < time_literal(train_before)
     is_training = F.isnotnull("review_score") & is_early.eqNullSafe(True)
-    comments = scored_reviews.where("has_comment").withColumn(
-        "words", F.array_distinct(words(F.col(MESSAGE)))
+    comments = scored_reviews.where("has_comment").withColumns(
+        {"words": F.array_distinct(words(F.col(MESSAGE))), "digest": F.sha2(F.lower(MESSAGE), 256)}
     )
-    has_words = F.col(MESSAGE).rlike(r"\p{L}")
-    training = materialize(comments.where(is_training & has_words).select("sentiment", "words"))
-    classes = sorted(row.sentiment for row in training.select("sentiment").distinct().collect())
-
-    others, predicted = comments.where(~is_training), F.lit("neutral")
-    if classes:
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-        vocabulary = counter.fit(training)
-        label = F.array_position(F.lit(classes), F.col("sentiment")) - 1
-        model = NaiveBayes().fit(vocabulary.transform(training).withColumn("label", label))
-        others = model.transform(vocabulary.transform(others))
-        predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
-    return others.select(
-        "review_id", "order_id", "sentiment", predicted.alias("predicted_sentiment")
+    training = comments.where(is_training & F.col(MESSAGE).rlike(r"\p{L}"))
+    others = comments.where(~is_training)
+    if class_sizes := dict(training.groupBy("sentiment").count().collect()):
+        others = lookup(others, _classify(others, training, class_sizes), "digest")
+    else:
+        others = others.withColumn("predicted_sentiment", F.lit("neutral"))
+    return others.select("review_id", "order_id", "sentiment", "predicted_sentiment")
+
+
+def _classify(comments: DataFrame, training: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """The `predicted_sentiment` of each `digest`. Words that training lacks count for nothing."""
+    counts = materialize(
+        training.select("sentiment", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(*[(F.count_if(F.col("sentiment") == name) + 1).alias(name) for name in sizes])
     )
+    totals = counts.agg(*[F.sum(name).alias(name) for name in sizes]).first()
+    scores = [
+        F.struct(
+            (math.log(size) + F.zeroifnull(F.sum(F.log(F.col(name) / totals[name])))).alias("score"),
+            F.lit(name).alias("name"),
+        )
+        for name, size in sizes.items()
+    ]
+    used = comments.select("digest", F.explode_outer("words").alias("word")).distinct()
+    best = F.array_max(F.array(*scores))["name"].alias("predicted_sentiment")
+    return lookup(used, counts, "word").groupBy("digest").agg(best)

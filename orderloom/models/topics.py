@@ -1,27 +1,31 @@
 """Discovering the recurring complaints in negative review comments.
 
-Comments are too short for latent Dirichlet allocation, which also scans them many times. Here one
-pass counts how often the complaint words occur together, and spectral clustering of that matrix,
-whose size the vocabulary bounds, finds both the topics and how many there are.
+Comments are too short for latent Dirichlet allocation. Here spectral clustering of how often the
+complaint words occur together finds both the topics and how many there are. That matrix of words
+by words is never built: Spark multiplies it with a few vectors straight from the comments. Words
+are hashed, so all of them take part while the vectors stay bounded; the few that share a slot also
+share a topic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.reviews import MESSAGE
 from orderloom.functions.text import words
 from orderloom.operators.joins import lookup
+from orderloom.operators.ranking import top_per_group
 from orderloom.reports.reviews import word_counts
 from orderloom.scratch import materialize
 
-VOCABULARY_SIZE = 500
+HASH_SLOTS = 1 << 18
 TERMS_PER_TOPIC = 8
 # A complaint word is in this many negative comments at least, and takes up this many times the
 # share of their words that it has in other comments. This needs no stop list for the language.
@@ -31,11 +35,10 @@ MIN_OVERUSE = 3.0
 _MIN_TOPIC_SHARE = 0.7
 # Chance gives eigenvalues of both signs; a topic's must exceed the most negative by this factor.
 _ABOVE_NOISE = 1.5
+_FIRST_WIDTH, _PASSES = 16, 7
 
 
-def complaint_topics(
-    scored_reviews: DataFrame, orders: DataFrame, max_topics: int = 12
-) -> DataFrame:
+def complaint_topics(scored_reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per complaint topic: its terms, its comments and how many of them came late.
 
     Topics are learned from the words alone. A negative comment goes to the topic of which it has
@@ -44,22 +47,26 @@ def complaint_topics(
     deliveries more often than complaints do in general.
     """
     negative = scored_reviews.where((F.col("sentiment") == "negative") & F.col("has_comment"))
-    complaints = negative.select("order_id", "review_score", words(F.col(MESSAGE)).alias("words"))
+    hashed = F.array_distinct(F.transform(words(F.col(MESSAGE)), _slot)).alias("slots")
+    complaints = materialize(negative.select("order_id", "review_score", hashed))
     vocabulary = _complaint_words(scored_reviews)
-    groups = _group_words(_cooccurrence(complaints, vocabulary), max_topics)
-    topics = [[vocabulary[index] for index in group] for group in groups]
-
-    hits = F.array(F.lit(0), *[F.size(F.array_intersect("words", F.lit(t))) for t in topics])
-    assigned = complaints.withColumn("hits", hits).withColumn(
-        "topic_no", F.array_position("hits", F.array_max("hits")).cast("int") - 1
+    used = vocabulary.groupBy("slot").agg(F.sum("negative").alias("uses")).toArrow()
+    slots = used.sort_by([("uses", "descending"), ("slot", "ascending")])["slot"].to_numpy()
+    groups = _group_words(partial(_times_cooccurrence, complaints, slots), len(slots))
+    topic_of = _topic_finder([slots[group] for group in groups])
+
+    ranked = vocabulary.withColumn("topic_no", topic_of(F.array("slot"))).where("topic_no > 0")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    terms = (
+        top_per_group(ranked, ["topic_no"], [F.desc("negative"), "word"], TERMS_PER_TOPIC)
+        .groupBy("topic_no")
+        .agg(F.array_join(in_order, " ").alias("terms"))
     )
-    terms = F.get(F.lit(["", *(" ".join(t[:TERMS_PER_TOPIC]) for t in topics)]), "topic_no")
     lateness = orders.groupBy("order_id").agg(F.bool_or("is_late").alias("is_late"))
     per_topic = (
-        lookup(assigned, lateness, "order_id")
+        lookup(complaints.withColumn("topic_no", topic_of("slots")), lateness, "order_id")
         .groupBy("topic_no")
         .agg(
-            terms.alias("terms"),
             F.count("*").alias("reviews"),
             F.avg("review_score").alias("avg_score"),
             F.count("is_late").alias("matched_reviews"),
@@ -71,13 +78,19 @@ def complaint_topics(
         F.sum("late_reviews").over(all_topics), F.sum("matched_reviews").over(all_topics)
     )
     late_share = F.try_divide("late_reviews", "matched_reviews")
-    return per_topic.withColumns(
-        {"late_share": late_share, "late_lift": F.try_divide(late_share, overall)}
+    return (
+        terms.join(per_topic, "topic_no", "right")
+        .fillna({"terms": ""})
+        .withColumns({"late_share": late_share, "late_lift": F.try_divide(late_share, overall)})
     )
 
 
-def _complaint_words(scored_reviews: DataFrame) -> list[str]:
-    """The vocabulary, commonest first."""
+def _slot(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(HASH_SLOTS))
+
+
+def _complaint_words(scored_reviews: DataFrame) -> DataFrame:
+    """Each complaint `word`, its `slot` and the `negative` comments that hold it."""
     is_negative = F.col("sentiment") == "negative"
     usage = materialize(
         word_counts(scored_reviews)
@@ -90,40 +103,43 @@ def _complaint_words(scored_reviews: DataFrame) -> list[str]:
     usual_ratio = usage.select(F.sum("negative") / (F.sum("other") + 1)).scalar()
     overused = F.col("negative") >= MIN_OVERUSE * usual_ratio * F.col("other")
     chosen = usage.where((F.col("negative") >= MIN_COMMENTS) & overused)
-    return [row.word for row in chosen.orderBy(F.desc("negative"), "word").take(VOCABULARY_SIZE)]
+    return chosen.withColumn("slot", _slot(F.col("word")))
 
 
-def _cooccurrence(complaints: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often two different words share a comment. A long comment counts less for each pair."""
-    size = len(vocabulary)
+def _times_cooccurrence(complaints: DataFrame, slots: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """Multiply `block` by how often two different slots share a comment, a long one less so."""
+    width = block.shape[1]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(block)
         for batch in batches:
-            found = pc.index_in(batch["words"].flatten(), pa.array(vocabulary, pa.string()))
-            comment = pc.list_parent_indices(batch["words"]).filter(found.is_valid())
-            holds = np.zeros((batch.num_rows, size), np.float32)
-            holds[comment.to_numpy(), found.drop_null().to_numpy()] = 1
-            total += holds.T @ (holds / np.maximum(holds.sum(axis=1, keepdims=True) - 1, 1))
-        a, b = np.nonzero(np.triu(total, 1))
-        yield pa.record_batch({"a": a, "b": b, "weight": total[a, b]})
-
-    per_task = complaints.select("words").mapInArrow(count, "a long, b long, weight double")
-    a, b, weight = map(np.asarray, per_task.groupBy("a", "b").sum("weight").toArrow().columns)
-    together = np.zeros((size, size))
-    together[a, b] = together[b, a] = weight
-    return together
-
-
-def _group_words(together: np.ndarray, max_topics: int) -> list[list[int]]:
+            found = pc.index_in(batch["slots"].flatten(), pa.array(slots))
+            comment = pc.list_parent_indices(batch["slots"]).filter(found.is_valid()).to_numpy()
+            word = found.drop_null().to_numpy()
+            sums = np.zeros((batch.num_rows, width))
+            np.add.at(sums, comment, block[word])
+            partners = np.maximum(np.bincount(comment)[comment] - 1, 1)
+            np.add.at(total, word, (sums[comment] - block[word]) / partners[:, None])
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
+
+    per_task = complaints.select("slots").mapInArrow(multiply, "cell long, value double")
+    cells, values = map(np.asarray, per_task.groupBy("cell").sum("value").toArrow().columns)
+    return np.bincount(cells, values, block.size).reshape(block.shape)
+
+
+def _group_words(multiply: Callable[[np.ndarray], np.ndarray], size: int) -> list[list[int]]:
     """The positions of each topic's words; the topic with the commonest word comes first."""
-    if not together.any():
+    totals = multiply(np.ones((size, 1)))
+    if not totals.any():
         return []
     # Padding the words' totals keeps rare words from forming topics of their own.
-    totals = together.sum(axis=1)
     scale = 1 / np.sqrt(totals + totals.mean() / 2)
-    values, vectors = np.linalg.eigh(together * np.outer(scale, scale))
-    count = np.clip((values > _ABOVE_NOISE * -values[0]).sum(), 1, max_topics)
+    count = width = _FIRST_WIDTH // 2
+    while count >= width:
+        width *= 2
+        values, vectors = _outer_eigenpairs(lambda v: scale * multiply(scale * v), size, width)
+        count = max((values > _ABOVE_NOISE * -values[0]).sum(), 1)
     embedded = vectors[:, -count:]
 
     # Each topic is anchored at the word that the earlier anchors explain least.
@@ -135,3 +151,34 @@ def _group_words(together: np.ndarray, max_topics: int) -> list[list[int]]:
     weights = (embedded @ np.linalg.inv(embedded[anchors])).clip(0)
     belongs = weights > _MIN_TOPIC_SHARE * weights.sum(axis=1, keepdims=True) + 1e-9
     return sorted(np.flatnonzero(members).tolist() for members in belongs.T)
+
+
+def _outer_eigenpairs(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending eigenvalues and their vectors by block Lanczos; the `width` outermost are good."""
+    basis = images = np.empty((size, 0))
+    block = np.random.default_rng(0).standard_normal((size, width))
+    while basis.shape[1] < min(size, _PASSES * width):
+        fresh = np.linalg.qr(np.hstack([basis, block]))[0][:, basis.shape[1] :]
+        block = multiply(fresh)
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, block])
+    values, mixtures = np.linalg.eigh(basis.T @ images)
+    return values, basis @ mixtures
+
+
+def _topic_finder(topics: list[np.ndarray]) -> Callable[[Column | str], Column]:
+    """A function from a list of slots to the first topic with the most of them, or 0."""
+    numbers, limit = np.zeros(HASH_SLOTS, np.int32), len(topics) + 1
+    for number, slots in enumerate(topics, 1):
+        numbers[slots] = number
+
+    @F.arrow_udf("int")
+    def topic_of(slots: pa.Array) -> pa.Array:
+        topic, comment = numbers[slots.flatten()], pc.list_parent_indices(slots).to_numpy()
+        cells, hits = np.unique((comment * limit + topic)[topic > 0], return_counts=True)
+        best = np.zeros(len(slots), np.int64)
+        np.maximum.at(best, cells // limit, hits * limit - cells % limit)
+        return pa.array(-best % limit, pa.int32())
+
+    return topic_of

@@ -6,7 +6,7 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -16,13 +16,14 @@ from orderloom.cleaning import queries as cleaned
 from orderloom.cleaning.orders import APPROVED, DELIVERED, HANDED_OVER, PURCHASED
 from orderloom.cleaning.reviews import MESSAGE, score_reviews
 from orderloom.cleaning.sql import CLEAN_ORDERS, MASTER_TABLE, SCORED_REVIEWS
+from orderloom.errors import JobError
 from orderloom.functions.parsing import parse_time, time_literal
-from orderloom.models import queries
+from orderloom.models import categories, queries
 from orderloom.models.anomalies import anomaly_scores
 from orderloom.models.categories import suggest_categories
 from orderloom.models.delivery import predict_delivery_days, predict_lateness, predict_open_orders
 from orderloom.models.demand import forecast_demand
-from orderloom.models.queries import FORECAST_FROM, TRAIN_BEFORE
+from orderloom.models.queries import FORECAST_FROM, SNAPSHOT_TIME, TRAIN_BEFORE
 from orderloom.models.recommendations import PRIOR_PURCHASES
 from orderloom.models.sentiment import predict_sentiment
 from orderloom.models.topics import complaint_topics
@@ -109,12 +110,26 @@ def test_open_orders_that_turn_out_late_had_the_higher_risk(spark, sample_dir):
     is_later = parse_time(F.col(PURCHASED)) >= time_literal(TRAIN_BEFORE)
     reopened = F.when(is_later, "shipped").otherwise(F.col("order_status"))
     orders = tables["shop_orders"].withColumn("order_status", reopened)
-    risks = predict_open_orders({**tables, "shop_orders": orders})
+    risks = predict_open_orders({**tables, "shop_orders": orders}, datetime(2000, 1, 1))
     outcomes = risks.join(cleaned.clean_orders(spark, sample_dir), "order_id")
     mean_risk = dict(outcomes.groupBy("is_late").avg("late_probability").collect())
     assert mean_risk[True] > 2 * mean_risk[False]
 
 
+def test_the_risk_grows_with_the_wait_and_is_certain_past_the_estimate(spark, sample_dir):
+    overdue = f"""
+        SELECT order_id FROM ({CLEAN_ORDERS}) GROUP BY order_id
+        HAVING max(order_estimated_delivery_date) < '{SNAPSHOT_TIME}'"""
+    now, at_purchase = (
+        queries.open_order_risk(spark, sample_dir, as_of).toPandas().set_index("order_id")
+        for as_of in (SNAPSHOT_TIME, datetime(2000, 1, 1))
+    )
+    is_overdue = now.index.isin([order_id for (order_id,) in sql_rows(sample_dir, overdue)])
+    assert set(now.late_probability[is_overdue]) == {1} and now.late_probability.min() < 0.5
+    assert (now.late_probability - at_purchase.late_probability).min() > -1e-9
+    assert (now.predicted_days >= (SNAPSHOT_TIME - now[PURCHASED]) / timedelta(1)).all()
+
+
 def test_every_comment_not_learned_from_gets_a_sentiment(spark, data_dir):
     expected = f"""
         SELECT review_id, order_id, sentiment FROM ({SCORED_REVIEWS}) WHERE has_comment
@@ -144,6 +159,27 @@ def test_sentiment_depends_on_all_words_but_not_on_case_or_own_score(spark):
     assert rows_of(predicted) == [("a", "positive"), ("b", "negative")]
 
 
+def spelled(number):
+    """A made-up word for each number."""
+    return "".join(chr(ord("a") + int(digit)) for digit in f"{number:06}")
+
+
+def test_the_rarest_word_of_a_huge_vocabulary_decides_a_sentiment(spark):
+    filler = " ".join(map(spelled, range(100_001)))
+    early = {"review_creation_date": TRAIN_BEFORE - timedelta(1)}
+    past = [("5", filler), ("5", filler), ("5", filler), ("1", filler), ("1", f"{filler} zz zzz")]
+    reviews = [{"review_score": score, MESSAGE: text, **early} for score, text in past]
+    scored = score_reviews(raw(spark, "order_reviews", *reviews, {MESSAGE: "zz zzz"}))
+    predicted = predict_sentiment(scored, TRAIN_BEFORE)
+    assert rows_of(predicted, "predicted_sentiment") == [("negative",)]
+
+
+def test_too_many_categories_fail_rather_than_being_dropped(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(categories, "MAX_CATEGORIES", 5)
+    with pytest.raises(JobError, match="more than the 5"):
+        queries.product_category_imputation(spark, sample_dir)
+
+
 def test_every_product_gets_a_category_seen_in_training(spark, data_dir):
     expected = """
         SELECT product_id,
@@ -195,9 +231,23 @@ def test_later_purchases_never_affect_the_forecast(spark, sample_dir):
     assert_same_rows(*(rows_of(forecast.drop("actual_orders")) for forecast in forecasts))
 
 
+def test_a_peak_a_year_ago_raises_the_forecast(spark):
+    def forecast(days_ago):
+        midnight = datetime.fromisoformat(str(FORECAST_FROM))
+        rows = [("AA", midnight - timedelta(days)) for days in days_ago]
+        orders = frame(spark, f"customer_state string, {PURCHASED} timestamp_ntz", rows * 5)
+        return forecast_demand(orders, FORECAST_FROM).agg(F.avg("forecast_orders")).first()[0]
+
+    assert forecast(range(1, 600)) == pytest.approx(5)
+    assert forecast([*range(1, 600), *range(337, 367)]) > 7
+
+
 def purchase_histories(data_dir):
     """The products that each buyer bought before and after the cut, and their earlier buyers."""
-    earlier, later = defaultdict(set), defaultdict(set)
+    buyers = f"""
+        SELECT customer_unique_id FROM ({MASTER_TABLE})
+        WHERE customer_unique_id IS NOT NULL AND order_purchase_timestamp < '{TRAIN_BEFORE}'"""
+    earlier, later = {buyer: set() for (buyer,) in sql_rows(data_dir, buyers)}, defaultdict(set)
     for is_early, buyer, product in sql_rows(data_dir, PURCHASES):
         (earlier if is_early else later)[buyer].add(product)
     return earlier, later, Counter(product for owned in earlier.values() for product in owned)
@@ -205,9 +255,9 @@ def purchase_histories(data_dir):
 
 def test_recommendations_equal_scoring_the_whole_catalogue(spark, data_dir):
     earlier, _, popularity = purchase_histories(data_dir)
-    categories = dict(sql_rows(data_dir, "SELECT product_id, product_category_name FROM products"))
+    names = dict(sql_rows(data_dir, "SELECT product_id, product_category_name FROM products"))
     buyers = pd.Series(popularity, dtype=float).sort_index()
-    category = pd.Series(categories, dtype=object).reindex(buyers.index)
+    category = pd.Series(names, dtype=object).reindex(buyers.index)
     category_buyers = buyers.groupby(category).transform("sum")
 
     expected = []
@@ -259,6 +309,18 @@ def test_planted_complaints_are_found_and_the_late_one_stands_out(spark):
     assert found == {frozenset(terms): kind == "late" for kind, terms in complaints.items()}
 
 
+def test_a_rare_complaint_is_found_among_many_topics_and_words(spark):
+    rng, rare = random.Random(0), ["mouldy", "damp", "smell", "stains", "rotten"]
+    common = [[spelled(30 * topic + no) for no in range(30)] for topic in range(20)]
+    texts = [rng.sample(terms, 8) for terms in common * 150] + [rare] * 15
+    reviews = [{"review_score": "1", MESSAGE: " ".join(text)} for text in texts]
+    orders = frame(spark, "order_id string, is_late boolean", [])
+    topics = complaint_topics(score_reviews(raw(spark, "order_reviews", *reviews)), orders)
+    found = rows_of(topics, "reviews", "terms")
+    assert [count for count, _ in found] == [15] + [150] * 20
+    assert set() < set(found[0][1].split()) <= set(rare)
+
+
 def test_every_order_gets_a_finite_anomaly_score(spark, data_dir):
     scores = rows_of(queries.order_anomaly_scores(spark, data_dir), "order_id", "anomaly_score")
     expected = sql_rows(data_dir, f"SELECT DISTINCT order_id FROM ({CLEAN_ORDERS})")
