@@ -4,6 +4,9 @@ That network is never built, because an order of n products would add n * n link
 travel through relays instead. Each order is a relay that adds up what its products give and hands
 the total to all of them. That way a product also hears itself, and hears a neighbour once per
 shared order, so each product has one more relay of its own, which takes the surplus back.
+
+Products that are in exactly the same orders have the same score and form one weighted node, and
+orders with the same nodes count once. So huge orders that largely coincide shrink to a few rows.
 """
 
 from __future__ import annotations
@@ -43,12 +46,19 @@ def copurchase_rank(items: DataFrame, iterations: int = 10, damping: float = 0.8
 
     Scores start out equal and always sum to 1.
     """
-    contents = basket_contents(items)
-    products = _numbered(contents, "product_id", "node")
-    relays = _relays(contents, products)
-    degrees = relays.sum_over_neighbours(products.withColumn("value", F.lit(1)))
-    nodes = materialize(products.join(degrees.toDF("node", "neighbours"), "node"))
-    equal_share = 1.0 / max(nodes.count(), 1)
+    contents = basket_contents(items).where(F.col("size") > 1)
+    products = materialize(_alike(contents, "product_id", "order_id"))
+    classes = materialize(
+        products.groupBy("likeness")
+        .agg(F.min("product_id").alias("product_id"), F.count("*").alias("products"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    relays = _relays(contents, classes.drop("likeness"))
+    degrees = relays.sum_over_neighbours(classes.select("node", F.lit(1).alias("value")))
+    nodes = materialize(
+        classes.select("node", "likeness").join(degrees.toDF("node", "neighbours"), "node")
+    )
+    equal_share = 1.0 / max(products.count(), 1)
 
     # A product shares its score among its neighbours. Dividing the weights does that once for all.
     shares = lookup(relays.inbound, nodes, "node").select(
@@ -62,34 +72,43 @@ def copurchase_rank(items: DataFrame, iterations: int = 10, damping: float = 0.8
         if done and done % _ITERATIONS_PER_SAVE == 0:
             scores = materialize(scores)
         scores = relays.sum_over_neighbours(scores).select("node", new_score.alias("value"))
-    return nodes.join(scores.toDF("node", "score"), "node").drop("node")
+    ranked = nodes.join(scores.toDF("node", "score"), "node")
+    return lookup(products, ranked, "likeness").select("product_id", "neighbours", "score")
 
 
-def _numbered(contents: DataFrame, key: str, name: str) -> DataFrame:
-    """A number for each id in an order of several products. Numbers shuffle faster than text."""
-    ids = contents.where(F.col("size") > 1).select(key).distinct()
-    return materialize(ids.withColumn(name, F.monotonically_increasing_id()))
+def _alike(pairs: DataFrame, key: str, member: str) -> DataFrame:
+    """Per `key`, a 128-bit digest of its set of members, which needs no list of them."""
+    sums = [F.sum(F.xxhash64(F.lit(seed), member).cast("decimal(20,0)")) for seed in (1, 2)]
+    return pairs.groupBy(key).agg(F.concat_ws(" ", *sums).alias("likeness"))
 
 
-def _relays(contents: DataFrame, products: DataFrame) -> _Relays:
-    orders = _numbered(contents, "order_id", "relay")
-    members = lookup(contents.where(F.col("size") > 1), products, "product_id")
-    members = materialize(lookup(members, orders, "order_id").select("node", "relay"))
-    pairs = repeated_pairs(contents)
-    for end in ("a", "b"):
-        pairs = lookup(pairs, products.toDF(f"product_{end}", end), f"product_{end}")
-    pairs = materialize(pairs.select("a", "b", (F.col("orders_both") - 1).alias("count")))
-
-    # How many times too often each listener hears a node through the orders.
+def _relays(contents: DataFrame, classes: DataFrame) -> _Relays:
+    held = materialize(lookup(contents, classes, "product_id", how="inner"))
+    orders = (
+        _alike(held, "order_id", "node")
+        .groupBy("likeness")
+        .agg(F.min("order_id").alias("order_id"))
+        .select("order_id", F.monotonically_increasing_id().alias("relay"))
+    )
+    members = lookup(held, materialize(orders), "order_id", how="inner")
+    members = materialize(members.select("node", "relay", "products"))
+    baskets = basket_contents(members.select("relay", "node").toDF("order_id", "product_id"))
+    pairs = repeated_pairs(baskets).select("product_a", "product_b", F.col("orders_both") - 1)
+    pairs = materialize(pairs.toDF("node", "listener", "count"))
+    pairs = lookup(pairs.union(pairs.select("listener", "node", "count")), classes, "node")
+
+    # How many times too often each listener hears a node's score through the orders. It should
+    # hear that of its own node once for each of the other products in it.
+    heard = F.col("count") * F.col("products")
     surplus = (
-        members.groupBy("node", F.col("node").alias("listener"))
+        members.groupBy("node", "products")
         .count()
-        .union(pairs.select("a", "b", "count"))
-        .union(pairs.select("b", "a", "count"))
+        .select("node", "node", heard - F.col("products") + 1)
+        .toDF("node", "listener", "count")
+        .union(pairs.select("node", "listener", heard))
     )
     # Orders are numbered from zero, so the negative numbers are free for the products' relays.
-    inbound = members.withColumn("weight", F.lit(1)).union(
-        surplus.select("node", -1 - F.col("listener"), -F.col("count"))
-    )
-    outbound = members.union(products.select("node", -1 - F.col("node")))
-    return _Relays(inbound, materialize(outbound))
+    corrections = surplus.select("node", -1 - F.col("listener"), -F.col("count"))
+    inbound = members.withColumnRenamed("products", "weight").union(corrections)
+    outbound = members.drop("products").union(classes.select("node", -1 - F.col("node")))
+    return _Relays(materialize(inbound), materialize(outbound))

@@ -9,7 +9,7 @@ from orderloom.graphs import queries, sql
 from orderloom.graphs.baskets import bought_together
 from orderloom.graphs.centrality import copurchase_rank
 from orderloom.graphs.markets import seller_markets
-from tests.support import assert_matches_sql, each_query, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, each_query, frame, rows_of
 
 # Pairing up this many products would make over a billion rows.
 HUGE = 50_000
@@ -47,6 +47,23 @@ def test_a_huge_order_makes_all_of_its_products_neighbours(items_with_a_huge_ord
     assert (total, best) == (pytest.approx(1), "p1")
 
 
+def test_two_huge_orders_that_share_most_products_are_ranked_exactly(spark):
+    own = 1_000
+    first = spark.range(HUGE).select(F.lit("first").alias("order_id"), F.hex("id"))
+    second = spark.range(own, HUGE + own).select(F.lit("second"), F.hex("id"))
+    ranks = copurchase_rank(first.union(second).toDF("order_id", "product_id"))
+
+    count, shared = HUGE + own, HUGE - own
+    in_one = in_both = 1 / count
+    for _ in range(10):
+        from_one, from_both = in_one / (HUGE - 1), in_both / (count - 1)
+        in_one = 0.15 / count + 0.85 * ((own - 1) * from_one + shared * from_both)
+        in_both = 0.15 / count + 0.85 * (2 * own * from_one + (shared - 1) * from_both)
+    found = rows_of(ranks.groupBy("neighbours").agg(F.count("*"), F.min("score"), F.max("score")))
+    expected = [(HUGE - 1, 2 * own, in_one, in_one), (count - 1, shared, in_both, in_both)]
+    assert_same_rows(found, expected)
+
+
 def test_a_product_with_a_huge_number_of_sellers_makes_one_market(spark):
     offers = spark.range(HUGE).select(F.lit("p"), F.concat(F.lit("s"), "id"))
     markets = seller_markets(offers.toDF("product_id", "seller_id"))
