@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import round_half_up
+from orderloom.functions.money import round_mean
 from orderloom.functions.text import has_text, title_case
 from orderloom.operators.joins import lookup
 from orderloom.scratch import materialize
@@ -40,7 +40,7 @@ def usable_points(geolocation: DataFrame) -> DataFrame:
 
 def geo_centroid(geolocation: DataFrame) -> DataFrame:
     """Mean location and most common city for each pair of zip prefix and state."""
-    return _centroids(geolocation, [ZIP_PREFIX, STATE])
+    return state_centroids(city_sums(geolocation))
 
 
 def zip_locations(geolocation: DataFrame) -> DataFrame:
@@ -48,8 +48,34 @@ def zip_locations(geolocation: DataFrame) -> DataFrame:
 
     Unlike `geo_centroid`, this can be joined by prefix without multiplying rows.
     """
-    located = _centroids(geolocation.where(F.isnotnull(ZIP_PREFIX)), [ZIP_PREFIX])
-    return located.withColumnRenamed(ZIP_PREFIX, "zip_prefix")
+    return prefix_centroids(city_sums(geolocation))
+
+
+def city_sums(geolocation: DataFrame) -> DataFrame:
+    """The `points` inside the country and their summed coordinates by prefix, state and city."""
+    # An aggregate that picks a text makes Spark sort its input. Grouping by city first keeps the
+    # pass over all points a hash aggregate, and leaves the pick to the few rows that remain.
+    return (
+        geolocation.where(inside_country())
+        .groupBy(ZIP_PREFIX, STATE, CITY)
+        .agg(F.count("*").alias("points"), F.sum(LAT).alias(LAT), F.sum(LNG).alias(LNG))
+    )
+
+
+def state_centroids(sums: DataFrame) -> DataFrame:
+    """`geo_centroid`, from `city_sums`."""
+    return _centroids(sums, [ZIP_PREFIX, STATE])
+
+
+def prefix_centroids(sums: DataFrame) -> DataFrame:
+    """`zip_locations`, from `city_sums`."""
+    across_states = (
+        sums.where(F.isnotnull(ZIP_PREFIX))
+        .repartition(ZIP_PREFIX)
+        .groupBy(ZIP_PREFIX, CITY)
+        .agg(*[F.sum(name).alias(name) for name in ("points", LAT, LNG)])
+    )
+    return _centroids(across_states, [ZIP_PREFIX]).withColumnRenamed(ZIP_PREFIX, "zip_prefix")
 
 
 def zip_coordinates(geolocation: DataFrame) -> DataFrame:
@@ -59,8 +85,8 @@ def zip_coordinates(geolocation: DataFrame) -> DataFrame:
         .groupBy("zip_prefix")
         .agg(
             F.count("*").alias("points"),
-            round_half_up(F.avg("lat"), COORDINATE_DIGITS).alias("geo_lat"),
-            round_half_up(F.avg("lng"), COORDINATE_DIGITS).alias("geo_lng"),
+            round_mean(F.avg("lat"), COORDINATE_DIGITS).alias("geo_lat"),
+            round_mean(F.avg("lng"), COORDINATE_DIGITS).alias("geo_lng"),
         )
     )
 
@@ -77,17 +103,10 @@ def locate_customers(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
     return with_location(customers, locations, "customer_zip_code_prefix")
 
 
-def _centroids(geolocation: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # An aggregate that picks a text makes Spark sort its input. Grouping by city first keeps the
-    # pass over all points a hash aggregate, and leaves the pick to the few rows that remain.
-    per_city = (
-        geolocation.where(inside_country())
-        .groupBy(*keys, CITY)
-        .agg(F.count("*").alias("points"), F.sum(LAT).alias(LAT), F.sum(LNG).alias(LNG))
-    )
+def _centroids(per_city: DataFrame, keys: Sequence[str]) -> DataFrame:
     usual_city = F.max(F.struct(has_text(F.col(CITY)), "points", CITY))[CITY]
     return per_city.groupBy(*keys).agg(
-        round_half_up(F.sum(LAT) / F.sum("points"), COORDINATE_DIGITS).alias("geo_lat"),
-        round_half_up(F.sum(LNG) / F.sum("points"), COORDINATE_DIGITS).alias("geo_lng"),
+        round_mean(F.sum(LAT) / F.sum("points"), COORDINATE_DIGITS).alias("geo_lat"),
+        round_mean(F.sum(LNG) / F.sum("points"), COORDINATE_DIGITS).alias("geo_lng"),
         title_case(usual_city).alias("geo_city"),
     )

@@ -7,12 +7,17 @@ from collections import ChainMap
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.cleaning.items import clean_item_lines, item_rollup
+from orderloom.cleaning.items import clean_item_lines, item_measures
 from orderloom.cleaning.locations import locate_customers
 from orderloom.cleaning.orders import TIME_COLUMNS, clean_orders
-from orderloom.cleaning.payments import clean_payments, payment_match, payment_rollup
-from orderloom.cleaning.reviews import clean_reviews
-from orderloom.operators.joins import find_hot_keys, join_unique, lookup
+from orderloom.cleaning.payments import (
+    clean_payments,
+    payment_match,
+    payment_measures,
+    payments_by_type,
+)
+from orderloom.cleaning.reviews import REVIEW_FIELDS, ranked_reviews
+from orderloom.operators.joins import lookup
 from orderloom.sources.schemas import (
     BOOLEAN,
     DOUBLE,
@@ -80,20 +85,38 @@ def build_master(tables: Tables) -> DataFrame:
 def enrich_orders(orders: DataFrame, tables: Tables) -> DataFrame:
     """Add item and payment totals, the latest review and the located customer to cleaned orders.
 
-    Every side has one row per key, so no order is added or lost. Customers are joined first,
-    while the rows are still narrow; the three roll-ups then share one shuffle by order id. Hot
-    customers and order ids bypass both shuffles. Extra columns of `orders` come last.
+    Extra columns of `orders` come last.
     """
     customers = locate_customers(tables["shop_customers"], tables["geolocation"])
-    rollups = [
-        item_rollup(clean_item_lines(tables["order_items"])),
-        payment_rollup(clean_payments(tables["order_payments"])),
-        clean_reviews(tables["order_reviews"]),
-    ]
-    located = join_unique(orders, [customers], "customer_id")
+    return join_master(orders, customers, order_details(tables))
+
+
+def order_details(tables: Tables) -> DataFrame:
+    """The three roll-ups side by side, from one aggregation of their united rows."""
+    items = clean_item_lines(tables["order_items"]).withColumn("is_item", F.lit(True))
+    payments = payments_by_type(clean_payments(tables["order_payments"]))
+    return (
+        items.unionByName(payments, allowMissingColumns=True)
+        .unionByName(ranked_reviews(tables["order_reviews"]), allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(
+            F.when(F.count("is_item") > 0, F.struct(*item_measures())).alias("items"),
+            F.when(F.count("uses") > 0, F.struct(*payment_measures())).alias("payments"),
+            F.max("review").alias("review"),
+        )
+        .select("order_id", "items.*", "payments.*", *REVIEW_FIELDS)
+    )
+
+
+def join_master(orders: DataFrame, located_customers: DataFrame, details: DataFrame) -> DataFrame:
+    """Join sides that have one row per key, so that no order is added or lost.
+
+    Customers come first, while the rows are still narrow. Each input is scanned once, and adaptive
+    execution splits a hot customer or order id.
+    """
     extra_columns = [name for name in orders.columns if name not in MASTER_SCHEMA.names]
     return (
-        join_unique(located, rollups, "order_id", find_hot_keys(orders, "order_id"))
+        lookup(lookup(orders, located_customers, "customer_id"), details, "order_id")
         .withColumns({"revenue_tier": revenue_tier(), "payment_match": payment_match()})
         .select(*MASTER_SCHEMA.names, *extra_columns)
     )

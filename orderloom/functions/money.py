@@ -1,43 +1,57 @@
 """Rounding and summing of amounts.
 
-Amounts are doubles, but they are added up as cents. Whole cents are exact in a double up to about
-90 trillion currency units, so a total does not depend on how Spark partitions or orders the rows,
-and unlike a decimal it cannot overflow on an absurd price.
+Amounts are stored as doubles, but added as the decimals that they print as, to 18 places. So a
+total does not depend on how Spark partitions the rows, and a half cent rounds away from zero.
+Only amounts or totals that decimals cannot hold, from about 1e19, are added as doubles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-# A decimal half such as 1.005 is stored a hair too low in binary, so values are pushed outwards by
-# a few of their last bits: at least and at most these fractions of the last digit that is kept.
-_LAST_BITS = 2.0**-51
-_LEAST_PUSH, _MOST_PUSH = 1e-7, 0.01
+# One digit short of the widest decimal, so that the sum of two keeps all its places.
+_EXACT = "decimal(37,18)"
 
 
 def round_half_up(value: Column, digits: int = 2) -> Column:
-    """Round to `digits` decimals, halves away from zero, as decimal arithmetic would."""
-    scale = 10.0**digits
-    return _nearest_whole(value * scale) / scale
+    """A double with `digits` decimals; halves go away from zero."""
+    return F.round(value, digits).cast("double")
 
 
-def to_cents(amount: Column) -> Column:
-    """The amount in cents, cleared of binary noise; real fractions of a cent are kept."""
-    return F.rint(amount * 1e8) / 1e6
+def round_mean(mean: Column, digits: int = 2) -> Column:
+    """Round a mean of small doubles, whose last bits depend on the order of the rows."""
+    return round_half_up(F.round(mean, 12), digits)
 
 
-def from_cents(cents: Column) -> Column:
-    """Cents as an amount with two decimals."""
-    return _nearest_whole(cents) / 100.0
+def add_amounts(first: Column, second: Column) -> Column:
+    """The sum of two amounts with two decimals; null if either is."""
+    exact = first.try_cast(_EXACT) + second.try_cast(_EXACT)
+    return F.coalesce(round_half_up(exact), round_half_up(first + second))
 
 
 def money_sum(column: str) -> Column:
     """Aggregate: the total of a column with two decimals, null if there is nothing to add."""
-    return from_cents(F.sum(to_cents(F.col(column))))
+    return amount_of(subtotal(column))
 
 
-def _nearest_whole(value: Column) -> Column:
-    push = F.least(F.abs(value) * _LAST_BITS + _LEAST_PUSH, F.lit(_MOST_PUSH))
-    # Adding zero turns a negative zero into a plain one.
-    return F.rint(value + F.signum(value) * push) + 0.0
+def subtotal(column: str) -> Column:
+    """Aggregate: an unrounded total, to be added to others or turned into an amount."""
+    exact = F.col(column).try_cast(_EXACT)
+    return _subtotal(F.try_sum(exact), F.sum(column), F.max(F.abs(column)))
+
+
+def add_subtotals(column: str, window: WindowSpec | None = None) -> Column:
+    """Aggregate, or function over a `window`: the subtotal of a column of subtotals."""
+    parts = F.try_sum(f"{column}.exact"), F.sum(f"{column}.rough"), F.max(f"{column}.largest")
+    return _subtotal(*[part.over(window) if window else part for part in parts])
+
+
+def amount_of(total: Column) -> Column:
+    """A subtotal as an amount with two decimals."""
+    exact = F.when(total["largest"] < 1e19, total["exact"])
+    return F.coalesce(round_half_up(exact), round_half_up(total["rough"]))
+
+
+def _subtotal(exact: Column, rough: Column, largest: Column) -> Column:
+    return F.struct(exact.alias("exact"), rough.alias("rough"), largest.alias("largest"))

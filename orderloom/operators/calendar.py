@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def up_to_day(day: str) -> WindowSpec:
@@ -12,14 +13,20 @@ def up_to_day(day: str) -> WindowSpec:
 
 
 def fill_missing_days(daily: DataFrame, day: str) -> DataFrame:
-    """Add the days missing between the first and the last, with zero in all other columns."""
+    """Add the days missing between the first and the last, with zero for numbers, else null."""
     last_of_gap = F.coalesce(F.date_sub(F.lead(day).over(Window.orderBy(day)), 1), F.col(day))
-    amounts = [name for name in daily.columns if name != day]
+    blanks = {
+        field.name: 0 if isinstance(field.dataType, NumericType) else None
+        for field in daily.drop(day).schema
+    }
     spread = daily.withColumn("_until", last_of_gap).select(
         F.posexplode(F.sequence(F.unix_date(day), F.unix_date("_until"))).alias("_offset", "_day"),
-        *amounts,
+        *blanks,
     )
     return spread.select(
         F.date_from_unix_date("_day").alias(day),
-        *[F.when(F.col("_offset") == 0, F.col(name)).otherwise(0).alias(name) for name in amounts],
+        *[
+            F.when(F.col("_offset") == 0, F.col(name)).otherwise(blank).alias(name)
+            for name, blank in blanks.items()
+        ],
     )

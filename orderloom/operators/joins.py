@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.orderloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-# Any further key has under a thousandth of the rows, and is shuffled like the rest.
-MAX_HOT_KEYS = 1_000
 _EXPECTED_SIGHTINGS = 25
 _DIGEST = "_key_digest"
 
@@ -41,14 +39,16 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left"
 def find_hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """The values of `key`, null included, that have about the session's hot key rows or more.
 
-    The estimate costs one scan of the column and almost no shuffle. It only chooses which join
-    strategy a key gets, so an error in it never changes a result.
+    There are at most as many as shuffle partitions, so any further key has fewer rows than an
+    average partition. The estimate costs one scan of the column and almost no shuffle. It only
+    chooses which join strategy a key gets, so an error in it never changes a result.
     """
-    min_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    conf = rows.sparkSession.conf
+    min_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _EXPECTED_SIGHTINGS / min_rows)
     sightings = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
     hot = sightings.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in hot.limit(MAX_HOT_KEYS).collect()]
+    return [row[key] for row in hot.take(int(conf.get("spark.sql.shuffle.partitions")))]
 
 
 def join_unique(

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.orders import MONTH_COLUMNS, PURCHASED, is_delivered
-from orderloom.functions.money import money_sum, round_half_up
+from orderloom.functions.money import money_sum, round_mean
 from orderloom.operators.ranking import top_per_group
 
 
 def status_scores(master: DataFrame) -> DataFrame:
     """The number of orders and their mean `review_score` for each `order_status`."""
     return master.groupBy("order_status").agg(
-        F.count("*").alias("orders"), round_half_up(F.avg("review_score")).alias("avg_score")
+        F.count("*").alias("orders"), round_mean(F.avg("review_score")).alias("avg_score")
     )
 
 
@@ -26,8 +28,8 @@ def top_states(master: DataFrame, count: int = 10) -> DataFrame:
     """The `customer_state` values with the most orders, and their mean `geo_lat` and `geo_lng`."""
     states = master.groupBy("customer_state").agg(
         F.count("*").alias("orders"),
-        round_half_up(F.avg("geo_lat"), 4).alias("avg_lat"),
-        round_half_up(F.avg("geo_lng"), 4).alias("avg_lng"),
+        round_mean(F.avg("geo_lat"), 4).alias("avg_lat"),
+        round_mean(F.avg("geo_lng"), 4).alias("avg_lng"),
     )
     order = [F.desc("orders"), F.asc_nulls_last("customer_state")]
     return top_per_group(states, [], order, count).select("place", *states.columns)
@@ -49,6 +51,28 @@ def late_rate(master: DataFrame) -> DataFrame:
     )
 
 
+def ranked_sections(master: DataFrame, places: int = 20) -> DataFrame:
+    """The reports above as one table of `section`, `place` and `label`; ties go to the first label."""
+
+    def ranked(rows: DataFrame, label: str, measure: str) -> DataFrame:
+        labelled = rows.withColumnRenamed(label, "label")
+        return top_per_group(labelled, [], [F.desc(measure), F.asc_nulls_last("label")], places)
+
+    statuses = status_scores(master)
+    late = late_rate(master).select(F.lit(1), F.lit("late"), "late_orders", "late_pct")
+    sections = {
+        "status": ranked(statuses.drop("avg_score"), "order_status", "orders"),
+        "payment": ranked(main_payment_types(master), "main_payment_type", "orders"),
+        "score": ranked(statuses, "order_status", "avg_score"),
+        "state": top_states(master).withColumnRenamed("customer_state", "label"),
+        "late": late.toDF("place", "label", "orders", "late_pct"),
+    }
+    named = [rows.withColumn("section", F.lit(name)) for name, rows in sections.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named).select(
+        "section", "place", "label", "orders", "avg_score", "avg_lat", "avg_lng", "late_pct"
+    )
+
+
 def monthly_summary(master: DataFrame) -> DataFrame:
     """Orders and late orders for each purchase month and `order_status`."""
     return master.groupBy(*MONTH_COLUMNS, "order_status").agg(

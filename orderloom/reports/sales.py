@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.orders import PURCHASED, purchase_times
 from orderloom.cleaning.products import with_category
-from orderloom.functions.money import from_cents, money_sum, to_cents
+from orderloom.functions.money import add_subtotals, amount_of, money_sum, subtotal
 from orderloom.operators.calendar import fill_missing_days, up_to_day
 from orderloom.operators.joins import find_hot_keys, join_unique
 from orderloom.operators.ranking import top_per_group
@@ -23,7 +23,7 @@ def daily_revenue(master: DataFrame) -> DataFrame:
         master.groupBy(F.col(PURCHASED).cast("date").alias(day))
         .agg(
             F.count("*").alias("orders"),
-            F.zeroifnull(F.sum(to_cents(F.col("order_total")))).alias("cents"),
+            subtotal("order_total").alias("sold"),
         )
         .where(F.isnotnull(day))
     )
@@ -32,9 +32,9 @@ def daily_revenue(master: DataFrame) -> DataFrame:
         day,
         F.dayofweek(day).alias("purchase_dow"),
         "orders",
-        from_cents(F.col("cents")).alias("revenue"),
-        from_cents(F.sum("cents").over(trailing_week)).alias("revenue_7d"),
-        from_cents(F.sum("cents").over(up_to_day(day))).alias("revenue_to_date"),
+        F.zeroifnull(amount_of(F.col("sold"))).alias("revenue"),
+        F.zeroifnull(amount_of(add_subtotals("sold", trailing_week))).alias("revenue_7d"),
+        F.zeroifnull(amount_of(add_subtotals("sold", up_to_day(day)))).alias("revenue_to_date"),
     )
 
 
@@ -48,13 +48,13 @@ def revenue_cube(master: DataFrame) -> DataFrame:
     cells = master.groupBy(*CUBE_DIMENSIONS).agg(
         F.count("*").alias("orders"),
         F.count_if("is_late").alias("late_orders"),
-        F.zeroifnull(F.sum(to_cents(F.col("order_total")))).alias("cents"),
+        subtotal("order_total").alias("sold"),
     )
     cube = cells.cube(*CUBE_DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("orders").alias("orders"),
         F.sum("late_orders").alias("late_orders"),
-        from_cents(F.sum("cents")).alias("revenue"),
+        F.zeroifnull(amount_of(add_subtotals("sold"))).alias("revenue"),
     )
     return cube.select("rolled_up", *CUBE_DIMENSIONS, "orders", "late_orders", "revenue")
 
@@ -75,19 +75,19 @@ def category_months(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
         .agg(
             F.count("*").alias("units"),
             F.count_distinct("order_id").alias("orders"),
-            F.sum(to_cents(F.col("price"))).alias("cents"),
+            money_sum("price").alias("revenue"),
+            F.sum("price").alias("unrounded"),
         )
     )
     history = Window.partitionBy("category").orderBy("month_start")
     follows_on = F.lag("month_start").over(history) == F.add_months("month_start", -1)
-    month_total = F.sum("cents").over(Window.partitionBy("month_start"))
+    month_total = F.sum("unrounded").over(Window.partitionBy("month_start"))
     return sales.withColumns(
         {
-            "revenue": from_cents(F.col("cents")),
-            "month_share": F.try_divide("cents", month_total),
-            "previous_revenue": F.when(follows_on, from_cents(F.lag("cents").over(history))),
+            "month_share": F.try_divide("unrounded", month_total),
+            "previous_revenue": F.when(follows_on, F.lag("revenue").over(history)),
         }
-    ).drop("cents")
+    ).drop("unrounded")
 
 
 def top_products(lines: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:

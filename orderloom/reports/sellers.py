@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.orders import DELIVERED, HANDED_OVER, PURCHASED, is_delivered
-from orderloom.functions.money import from_cents, to_cents
+from orderloom.functions.money import add_subtotals, amount_of, subtotal
 from orderloom.operators.joins import join_unique
 from orderloom.operators.running import running_totals
 
@@ -26,13 +26,13 @@ def scorecard(
         .groupBy("seller_id", "order_id", "is_late", "review_score")
         .agg(
             F.count("*").alias("units"),
-            F.sum(to_cents(F.col("price"))).alias("cents"),
+            subtotal("price").alias("sold"),
             F.count_if(F.col("shipping_limit_date") < F.col(HANDED_OVER)).alias("missed"),
         )
     )
     figures = per_order.groupBy("seller_id").agg(
         F.sum("units").alias("units"),
-        from_cents(F.zeroifnull(F.sum("cents"))).alias("revenue"),
+        F.zeroifnull(amount_of(add_subtotals("sold"))).alias("revenue"),
         F.sum("missed").alias("missed_limits"),
         F.count("order_id").alias("orders"),
         F.count_if("is_late").alias("late_orders"),

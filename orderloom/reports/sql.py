@@ -35,6 +35,24 @@ SELECT count(*) AS total_orders, count(*) FILTER (order_status = 'delivered') AS
     100.0 * late_orders / nullif(delivered_orders, 0) AS late_pct_delivered
 FROM ({CLEAN_ORDERS})"""
 
+RANKED_SECTIONS = f"""
+WITH statuses AS ({STATUS_SCORES}), sections AS (
+    SELECT 'status' AS section, order_status AS label, orders FROM statuses
+    UNION ALL BY NAME SELECT 'score' AS section, order_status AS label, orders, avg_score
+        FROM statuses
+    UNION ALL BY NAME SELECT 'payment' AS section, main_payment_type AS label, orders
+        FROM ({MAIN_PAYMENT_TYPES})
+    UNION ALL BY NAME SELECT 'state' AS section, customer_state AS label, orders, avg_lat, avg_lng
+        FROM ({TOP_STATES})
+    UNION ALL BY NAME SELECT 'late' AS section, 'late' AS label, late_orders AS orders, late_pct
+        FROM ({LATE_RATE})
+)
+SELECT section, CAST(row_number() OVER (
+        PARTITION BY section
+        ORDER BY if(section = 'score', avg_score, orders) DESC NULLS LAST, label NULLS LAST
+    ) AS INT) AS place, * EXCLUDE (section)
+FROM sections QUALIFY place <= 20"""
+
 DAILY_REVENUE_TREND = f"""
 WITH orders AS (
     SELECT order_purchase_timestamp::DATE AS day, CAST(order_total AS DECIMAL(30, 2)) AS value

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.cleaning import queries, sql
 from orderloom.cleaning.items import clean_item_lines, item_rollup
@@ -141,20 +142,31 @@ def test_revenue_tiers_and_payment_match(spark):
     ]
 
 
-def test_master_is_the_same_when_hot_keys_bypass_the_shuffle(spark, awkward_dir, with_hot_keys):
+def test_master_is_the_same_without_broadcasts(spark, awkward_dir, as_on_a_cluster):
     master = build_master(ParquetInputs(spark, awkward_dir))
     assert master.schema.simpleString() == MASTER_SCHEMA.simpleString()
     assert_matches_sql(master, awkward_dir, sql.MASTER_TABLE)
 
 
-def test_master_shuffles_each_side_by_order_id_once(spark, sample_dir, as_on_a_cluster):
-    exchanges = [
-        line.split("hashpartitioning(")[1].split(")")[0].split(", ")[:-1]
-        for line in executed_plan(queries.master_table(spark, sample_dir)).splitlines()
-        if "Exchange hashpartitioning" in line
-    ]
-    by_order = [keys for keys in exchanges if len(keys) == 1 and keys[0].startswith("order_id#")]
-    assert len(by_order) == len(["orders", "items", "payments", "reviews"])
+def test_master_splits_a_hot_order_and_scans_each_input_once(spark, large_dir, as_on_a_cluster):
+    tables = dict(ParquetInputs(spark, large_dir))
+    hot = {
+        key: F.when(F.xxhash64(key) % 4 != 0, "hot").otherwise(F.col(key))
+        for key in ("order_id", "customer_id")
+    }
+    tables["shop_orders"] = tables["shop_orders"].repartition(8).withColumns(hot)
+    plan = executed_plan(build_master(tables))
+    assert plan.count("skew=true") >= len(["by customer", "by order"])
+    inputs = ["orders", "items", "payments", "reviews", "customers", "locations"]
+    assert plan.count("FileScan") == len(inputs)
+
+
+def test_totals_round_as_decimals_at_any_size(spark):
+    totals = {"1.0049999999": 1.0, "1.004999996": 1.0, "1.005": 1.01, "1e15": 1e15, "1e301": 1e301}
+    items = [{"order_id": price, "price": price, "freight_value": "0"} for price in totals]
+    orders = item_rollup(clean_item_lines(raw(spark, "order_items", *items)))
+    expected = sorted((price, total, total) for price, total in totals.items())
+    assert rows_of(orders, "order_id", "products_value", "order_total") == expected
 
 
 def test_the_country_box_is_pushed_into_the_scan(spark, sample_dir):
