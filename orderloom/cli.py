@@ -13,11 +13,13 @@ from orderloom import files
 from orderloom.catalog import QUERIES, STREAM_JOBS
 from orderloom.errors import JobError
 from orderloom.plans.daily import read_run_history, run_daily
-from orderloom.plans.etl import import_inputs, run_etl
+from orderloom.plans.discovery import run_discovery
+from orderloom.plans.etl import MASTER_FOLDER, import_inputs, rebuild_master, run_etl
 from orderloom.plans.exploration import run_exploration
 from orderloom.plans.maintenance import compact_months, open_by_month, rebuild_master_months
 from orderloom.plans.publish import run_publish
 from orderloom.plans.reconcile import reconcile_output
+from orderloom.plans.report import run_report
 from orderloom.plans.updates import merge_into_master
 from orderloom.quality.runs import daily_summaries, require_passed_file
 from orderloom.sources.landing import InputLayout, LandingFolder
@@ -60,14 +62,6 @@ def build_parser() -> ArgumentParser:
         metavar="INPUT=FILE",
         help="read an input from this file or folder rather than from INPUT.csv",
     )
-    csv.add_argument(
-        "--single-line",
-        action="append",
-        default=[],
-        choices=INPUT_SCHEMAS,
-        metavar="INPUT",
-        help="this input has no line breaks inside fields, so Spark may split its files",
-    )
     limit = ArgumentParser(add_help=False)
     limit.add_argument("--max-files", type=file_limit, help="write at most so many files a month")
     export = ArgumentParser(add_help=False)
@@ -91,6 +85,9 @@ def build_parser() -> ArgumentParser:
     add("check-inputs", _check_inputs, "input_dir", csv)
     add("explore", _explore, "input_dir reports_dir", csv)
     add("etl", _etl, "input_dir output_dir", csv, limit)
+    add("rebuild", _rebuild, "input_dir master", csv)
+    add("report", _report, "master")
+    add("discover", _discover, "input_dir output_dir")
     add("publish", _publish, "master output checkpoint metrics", limit).add_argument("--run-id")
     add("check-metrics", _check_metrics, "metrics").add_argument("--run-id")
     add("history", _history, "base_dir")
@@ -105,6 +102,8 @@ def build_parser() -> ArgumentParser:
     stream = add("stream", _stream, "data_dir job_dir", export)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    stream.add_argument("--multi-line", action="store_true", help="any field may hold line breaks")
+    stream.add_argument("--crlf", action="store_true", help="the files have Windows line endings")
     query = add("query", _query, "data_dir", export)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see `orderloom list`")
     commands.add_parser("list", help="List the queries.").set_defaults(run=None)
@@ -154,9 +153,25 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
 def _etl(spark: SparkSession, args: Namespace) -> None:
     """Build the master table and its reports from the CSV inputs."""
     result = run_etl(spark, args.input_dir, args.output_dir, args.max_files, _layout(args))
-    for name, report in result.reports.items():
-        print(name)
-        _show(report.orderBy(report.columns[0]))
+    for name in ("input_row_counts", "unreadable_values", "stage_row_counts"):
+        _show(result.reports[name].orderBy(result.reports[name].columns))
+    print(run_report(spark, files.join(args.output_dir, MASTER_FOLDER)).text)
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Check a delivery of the CSV inputs and, only if it is sound, replace the master."""
+    master = rebuild_master(spark, args.input_dir, args.master, _layout(args))
+    log.info("Accepted the delivery and stored %d orders", master.count())
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Print the ranked standard reports on the stored master."""
+    print(run_report(spark, args.master).text)
+
+
+def _discover(spark: SparkSession, args: Namespace) -> None:
+    """Convert any folder of CSV inputs to Parquet with inferred types, and describe it."""
+    _show(run_discovery(spark, args.input_dir, args.output_dir).orderBy("table_name", "column_no"))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -208,8 +223,9 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that are new in the folders <data_dir>/<export>."""
     job = STREAM_JOBS[args.job]
+    options = {"multiline": args.multi_line, "line_ending": "\r\n" if args.crlf else None}
     streams = [
-        read_arrivals(spark, files.join(args.data_dir, name), name, args.format)
+        read_arrivals(spark, files.join(args.data_dir, name), name, args.format, **options)
         for name in job.streams
     ]
     tables = [read_table(spark, args.data_dir, name) for name in job.tables]
@@ -232,7 +248,7 @@ def _export(result: DataFrame, args: Namespace) -> None:
 
 
 def _layout(args: Namespace) -> InputLayout:
-    return InputLayout(dict(args.file), frozenset(args.single_line))
+    return InputLayout(dict(args.file))
 
 
 def _show(report: DataFrame) -> None:

@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_MAX_THREADS = 32
 
-def for_each_table(
-    tables: Mapping[str, DataFrame], action: Callable[[str, DataFrame], Result]
+
+def for_each(
+    spark: SparkSession, names: Collection[str], action: Callable[[str], Result]
 ) -> dict[str, Result]:
-    """Run `action(name, rows)` for all tables at once. Any failure is raised after all end."""
-    with ThreadPoolExecutor(max(len(tables), 1)) as pool:
+    """Run `action` for all names at once. The first name's failure is raised after all end."""
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(action), name, rows)
-            for name, rows in tables.items()
+            name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
         }
     return {name: future.result() for name, future in running.items()}
+
+
+def for_each_table(
+    tables: Mapping[str, DataFrame], action: Callable[[str, DataFrame], Result]
+) -> dict[str, Result]:
+    """Run `action(name, rows)` for all tables at once."""
+    if not (tables := dict(tables)):
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    return for_each(spark, tables, lambda name: action(name, tables[name]))

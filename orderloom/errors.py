@@ -9,8 +9,32 @@ class MissingInputError(JobError, FileNotFoundError):
     """Something that a job needs is not in storage."""
 
 
-class RowCountError(JobError):
-    """A step that must keep the number of rows changed it."""
+class DeliveryError(JobError):
+    """An input is damaged. `verdict` names the kind of damage."""
+
+    verdict: str
+
+    def __init__(self, input_name: str, fault: str) -> None:
+        super().__init__(f"{input_name}: {fault}")
+        self.input_name = input_name
+
+
+class MissingColumnError(DeliveryError):
+    """The header of a file lacks a required column."""
+
+    verdict = "missing_column"
+
+
+class BrokenRecordError(DeliveryError):
+    """A file has unbalanced quotes, or a record whose fields do not match the header."""
+
+    verdict = "broken_record"
+
+
+class RepeatedCustomerError(DeliveryError):
+    """A customer id occurs twice, which would double its orders."""
+
+    verdict = "repeated_customer"
 
 
 class MetricsGateError(JobError):

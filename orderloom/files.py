@@ -26,6 +26,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, except those that Spark hides; none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int | None:
     """Size of a file, or of everything below a folder; None if there is neither."""
     file_system, location = locate(spark, path)

@@ -11,9 +11,11 @@ from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, IntegralType
 
 INTEGER_PATTERN = r"[+-]?\d++"
 NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+DOUBLE_PATTERN = rf" *+(?:{NUMBER_PATTERN}|NaN|[+-]?Infinity) *+"
 # yyyy-MM-dd HH:mm:ss. The calendar has no year 0, though Spark's cast would accept it.
 TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
@@ -43,6 +45,16 @@ def parse_time(text: Column) -> Column:
     return F.when(matches(text, TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def parse_as(text: Column, kind: DataType) -> Column:
+    """An exported field as its declared type, else null. A whole number may be written `3.0`."""
+    if isinstance(kind, IntegralType):
+        is_whole = matches(text, rf" *+{INTEGER_PATTERN}(?:\.0*+)? *+")
+        return F.when(is_whole, F.substring_index(text, ".", 1).try_cast(kind))
+    if isinstance(kind, DoubleType):
+        return F.when(matches(text, DOUBLE_PATTERN), text.try_cast(kind))
+    return text.try_cast(kind)
+
+
 def time_literal(moment: datetime | None) -> Column:
     """A constant time without zone. `F.lit` would shift it by the machine's time zone."""
     return F.lit(moment and moment.isoformat(" ")).cast("timestamp_ntz")

@@ -10,6 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def normalize_label(text: Column) -> Column:
     """A status or type without outer spaces, in lower case."""
     return F.lower(F.trim(text))

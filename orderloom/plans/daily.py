@@ -89,6 +89,7 @@ class _DailyRun:
         layout: InputLayout,
     ) -> None:
         self.spark = spark
+        self.run_date = run_date
         self.run_id = run_date.isoformat()
         self.max_files = max_files
         self.landing = LandingFolder(spark, files.join(base_dir, "data"), layout)
@@ -123,13 +124,13 @@ class _DailyRun:
             log.info("Found %s (%.1f MB)", name, self.landing.size_mb(name))
         return len(names)
 
-    def explore(self, tables: Tables) -> int:
-        profile = explore(tables, self.reports_dir).column_profile
+    def explore(self, texts: Tables) -> int:
+        profile = explore(texts, self.reports_dir).column_profile
         sizes = profile.select("table_name", "row_count").distinct()
         return sizes.agg(F.sum("row_count")).first()[0]
 
-    def build_master(self, tables: Tables) -> int:
-        return store_master(self.spark, tables, self.output_dir, self.max_files).master.count()
+    def build_master(self, texts: Tables) -> int:
+        return store_master(self.spark, texts, self.output_dir, self.max_files).master.count()
 
     def publish(self) -> int:
         run_publish(
@@ -140,6 +141,7 @@ class _DailyRun:
             self.metrics_path,
             self.run_id,
             self.max_files,
+            self.run_date,
         )
         output = PartitionedTable(self.spark, self.published_path, MASTER_SCHEMA, MONTH_COLUMNS)
         return output.read().count()
@@ -154,6 +156,7 @@ class _DailyRun:
             "records": metrics["total_records"],
             "duration_seconds": metrics["duration_seconds"],
             "output_path": metrics["output_path"],
+            "warning": metrics.get("warning"),
         }
         files.write_json(self.spark, files.join(self.reports_dir, "summary.json"), summary)
         log.info("Daily run complete: %s", summary)

@@ -8,17 +8,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import files
-from orderloom.cleaning.locations import geo_centroid
-from orderloom.cleaning.master import MASTER_SCHEMA, build_master
-from orderloom.cleaning.orders import MONTH_COLUMNS
+from orderloom.cleaning.locations import city_sums, prefix_centroids, state_centroids, with_location
+from orderloom.cleaning.master import MASTER_SCHEMA, build_master, join_master, order_details
+from orderloom.cleaning.orders import MONTH_COLUMNS, clean_orders
 from orderloom.cleaning.products import clean_products
-from orderloom.errors import RowCountError
-from orderloom.quality.accounting import stage_row_counts
+from orderloom.concurrency import for_each_table
+from orderloom.errors import RepeatedCustomerError
+from orderloom.quality.accounting import count_stages, unreadable_values
 from orderloom.quality.profile import row_counts
 from orderloom.reports import orders as order_reports
+from orderloom.scratch import ScratchFolder
 from orderloom.sinks.partitioned import PartitionedTable
 from orderloom.sinks.tables import store_tables
-from orderloom.sources.landing import DEFAULT_LAYOUT, InputLayout, LandingFolder
+from orderloom.sources.landing import DEFAULT_LAYOUT, InputLayout, LandingFolder, as_declared
 from orderloom.sources.tables import Tables
 
 MASTER_FOLDER = "master_table"
@@ -44,41 +46,68 @@ def run_etl(
 
     The cleaned products and locations, the row counts and the standard reports are stored beside
     it. `max_files` limits the data files of each month.
+
+    All nine inputs are checked first. A missing column, a broken record or a repeated customer id,
+    in that order, raises a `DeliveryError` and leaves everything in `output_dir` as it was.
     """
-    with LandingFolder(spark, input_dir, layout).loaded() as tables:
-        return store_master(spark, tables, output_dir, max_files)
+    with LandingFolder(spark, input_dir, layout).loaded() as texts:
+        return store_master(spark, texts, output_dir, max_files)
+
+
+def rebuild_master(
+    spark: SparkSession, input_dir: str, master_path: str, layout: InputLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """Like `run_etl`, with the same checks, but store nothing except the master."""
+    table = PartitionedTable(spark, master_path, MASTER_SCHEMA, MONTH_COLUMNS)
+    with LandingFolder(spark, input_dir, layout).loaded() as texts:
+        _require_unique_customers(texts["shop_customers"])
+        table.replace(build_master(as_declared(texts)))
+    return table.read()
 
 
 def store_master(
-    spark: SparkSession, tables: Tables, output_dir: str, max_files: int | None = None
+    spark: SparkSession, texts: Tables, output_dir: str, max_files: int | None = None
 ) -> EtlResult:
-    """Run the job on inputs that are already loaded.
+    """Run the job on inputs that are already loaded as text.
 
-    The joins run once, for the write. The reports scan a few columns of what was written. The
-    job fails if the joins changed the number of orders, as repeated customer ids would.
+    Each roll-up is computed once and stored, then joined and counted from there. The reports scan
+    a few columns of what was written.
     """
-    path = files.join(output_dir, MASTER_FOLDER)
+    _require_unique_customers(texts["shop_customers"])
+    tables, path = as_declared(texts), files.join(output_dir, MASTER_FOLDER)
     table = PartitionedTable(spark, path, MASTER_SCHEMA, MONTH_COLUMNS, max_files)
-    table.replace(build_master(tables))
-    log.info("Stored the master table at %s", path)
-
-    master = table.read()
-    dimensions = {
-        "clean_products": clean_products(tables["products"], tables["category_translation"]),
-        "geo_centroid": geo_centroid(tables["geolocation"]),
-    }
-    reports = {
-        "input_row_counts": row_counts(tables),
-        "stage_row_counts": stage_row_counts(tables),
-        "report_status_scores": order_reports.status_scores(master),
-        "report_main_payment_types": order_reports.main_payment_types(master),
-        "report_top_states": order_reports.top_states(master),
-        "report_late_rate": order_reports.late_rate(master),
-    }
-    stored = store_tables(dimensions | reports, output_dir)
-    orders = stored["stage_row_counts"].where("stage = 'orders'").first().rows_out
-    if (records := master.count()) != orders:
-        raise RowCountError(f"{orders} orders became {records} rows. Are the customer ids unique?")
+    with ScratchFolder(spark, "rollups") as scratch:
+        rollups = {"details": order_details(tables), "cities": city_sums(tables["geolocation"])}
+        details, cities = for_each_table(rollups, lambda _, rows: scratch.save(rows)).values()
+        customers = with_location(
+            tables["shop_customers"], prefix_centroids(cities), "customer_zip_code_prefix"
+        )
+        table.replace(join_master(clean_orders(tables["shop_orders"]), customers, details))
+        log.info("Stored the master table at %s", path)
+
+        master = table.read()
+        dimensions = {
+            "clean_products": clean_products(tables["products"], tables["category_translation"]),
+            "geo_centroid": state_centroids(cities),
+        }
+        stages = {
+            "orders": master,
+            "items": details.dropna(subset="item_count"),
+            "payments": details.dropna(subset="payment_count"),
+            "reviews": details.dropna(subset="sentiment"),
+            "products": dimensions["clean_products"],
+            "geolocation": dimensions["geo_centroid"],
+        }
+        reports = {
+            "input_row_counts": row_counts(tables),
+            "unreadable_values": unreadable_values(texts),
+            "stage_row_counts": count_stages(tables, stages),
+            "report_status_scores": order_reports.status_scores(master),
+            "report_main_payment_types": order_reports.main_payment_types(master),
+            "report_top_states": order_reports.top_states(master),
+            "report_late_rate": order_reports.late_rate(master),
+        }
+        stored = store_tables(dimensions | reports, output_dir)
     return EtlResult(master, {name: stored[name] for name in reports})
 
 
@@ -86,5 +115,12 @@ def import_inputs(
     spark: SparkSession, input_dir: str, data_dir: str, layout: InputLayout = DEFAULT_LAYOUT
 ) -> None:
     """Store the nine CSV inputs, uncleaned, as the Parquet exports that the queries read."""
-    inputs = LandingFolder(spark, input_dir, layout).read()
-    store_tables({f"{name}.parquet": rows for name, rows in inputs.items()}, data_dir)
+    with LandingFolder(spark, input_dir, layout).loaded() as texts:
+        inputs = as_declared(texts)
+        store_tables({f"{name}.parquet": rows for name, rows in inputs.items()}, data_dir)
+
+
+def _require_unique_customers(customers: DataFrame) -> None:
+    repeats = customers.groupBy("customer_id").count().dropna().where("count > 1")
+    if repeat := repeats.first():
+        raise RepeatedCustomerError("shop_customers", f"customer_id {repeat[0]} is repeated")

@@ -24,10 +24,9 @@ def run_exploration(
 ) -> Exploration:
     """Profile the nine CSV inputs in `input_dir` and store the reports in `reports_dir`.
 
-    Values are read as the ETL job reads them, so one that does not fit its column's declared type
-    counts as missing.
+    The files are profiled as text, with any further columns, so only empty fields are missing.
     """
-    return explore(LandingFolder(spark, input_dir, layout).read(), reports_dir)
+    return explore(LandingFolder(spark, input_dir, layout).read(typed=False), reports_dir)
 
 
 def explore(tables: Tables, reports_dir: str) -> Exploration:

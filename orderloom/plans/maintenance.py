@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import files
-from orderloom.cleaning.master import MASTER_SCHEMA, enrich_orders, narrowed_to
+from orderloom.cleaning.master import enrich_orders, narrowed_to
 from orderloom.cleaning.orders import MONTH_COLUMNS, PURCHASED, clean_orders
 from orderloom.errors import MissingInputError
+from orderloom.operators.joins import lookup
+from orderloom.plans.updates import versioned_master
 from orderloom.scratch import ScratchFolder, materialize
 from orderloom.sinks.partitioned import PartitionedTable
 from orderloom.sources.tables import Tables
@@ -41,13 +43,20 @@ def backfill_months(table: PartitionedTable, rows: DataFrame, first: date, last:
 
 
 def rebuild_master_months(master_path: str, tables: Tables, first: date, last: date) -> None:
-    """Rebuild a range of months of the stored master, enriching only the orders of that range."""
+    """Rebuild a range of months of the stored master, enriching only the orders of that range.
+
+    An order that a merge has replaced is newer than the snapshot. It stays as it is, in whichever
+    month it now lies.
+    """
     orders = clean_orders(tables["shop_orders"])
-    table = PartitionedTable(orders.sparkSession, master_path, MASTER_SCHEMA, MONTH_COLUMNS)
+    table = versioned_master(orders.sparkSession, master_path)
+    table.recover()
+    merged = table.read().where(F.isnotnull("update_id"))
     in_range = F.trunc(F.col(PURCHASED).cast("date"), "month").between(first.replace(day=1), last)
     with ScratchFolder(table.spark, "backfill") as scratch:
-        chosen = scratch.save(orders.where(in_range))
-        backfill_months(table, enrich_orders(chosen, narrowed_to(chosen, tables)), first, last)
+        chosen = scratch.save(lookup(orders.where(in_range), merged, "order_id", how="left_anti"))
+        rebuilt = enrich_orders(chosen, narrowed_to(chosen, tables))
+        backfill_months(table, rebuilt.unionByName(merged, allowMissingColumns=True), first, last)
 
 
 def compact_months(table: PartitionedTable, max_files: int) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -24,7 +24,7 @@ from orderloom.sources.literals import literal_table
 log = logging.getLogger(__name__)
 
 
-class _Published(NamedTuple):
+class Published(NamedTuple):
     """The number of rows that a run wrote, and the watermark for the run after it."""
 
     records: int
@@ -39,20 +39,30 @@ def run_publish(
     metrics_path: str,
     run_id: str | None = None,
     max_files: int | None = None,
+    run_date: date | None = None,
 ) -> RunMetrics:
     """Publish the orders purchased after the stored checkpoint, or all if there is none.
 
     The data is stored first, then the checkpoint, then the final metrics. A run that stops
     anywhere can simply be repeated: it loses no history and doubles no row.
+
+    An order dated after `run_date`, by default today, moves the checkpoint past orders that are
+    still to come. The metrics then carry a `warning` until the checkpoint is corrected.
     """
     metrics = RunMetrics(run_id or uuid.uuid4().hex, master_path, output_path)
     with recorded(spark, metrics_path, metrics):
         master = read_stored_master(spark, master_path)
         last_run = load_watermark(spark, checkpoint_path)
-        published = _write_output(master, output_path, last_run, max_files)
+        published = write_output(master, output_path, last_run, max_files)
         save_watermark(spark, checkpoint_path, published.watermark)
         metrics.output_records = published.records
         metrics.total_records = master.count() if last_run else published.records
+        if published.watermark and published.watermark.date() > (run_date or date.today()):
+            metrics.warning = (
+                f"The checkpoint {published.watermark} lies after the run date, so new orders are "
+                f"skipped. Correct the future-dated order and {checkpoint_path}."
+            )
+            log.warning("%s", metrics.warning)
     log.info("Published %d of %d rows", metrics.output_records, metrics.total_records)
     return metrics
 
@@ -87,9 +97,9 @@ def purchased_after(moment: datetime) -> Column:
     return recent_month & (F.col(PURCHASED) > time_literal(moment))
 
 
-def _write_output(
+def write_output(
     master: DataFrame, output_path: str, last_run: datetime | None, max_files: int | None = None
-) -> _Published:
+) -> Published:
     """The data step of the job. Repeating it with the same `last_run` gives the same output."""
     spark = master.sparkSession
     output = PartitionedTable(spark, output_path, master.schema, MONTH_COLUMNS, max_files)
@@ -99,7 +109,7 @@ def _write_output(
         output.replace(rows, clustered=True)
     elif records:
         _add_increment(output, rows, last_run)
-    return _Published(records, latest or last_run)
+    return Published(records, latest or last_run)
 
 
 def _add_increment(output: PartitionedTable, increment: DataFrame, last_run: datetime) -> None:

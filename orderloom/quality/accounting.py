@@ -7,6 +7,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from orderloom.cleaning.items import clean_item_lines, item_rollup
 from orderloom.cleaning.locations import geo_centroid, inside_country
@@ -14,11 +15,21 @@ from orderloom.cleaning.orders import TIME_COLUMNS, clean_orders, is_complete
 from orderloom.cleaning.payments import clean_payments, paid_totals
 from orderloom.cleaning.products import ENGLISH_CATEGORY, LOCAL_CATEGORY, clean_products
 from orderloom.cleaning.reviews import clean_reviews, valid_score
-from orderloom.functions.parsing import is_number, parse_number, parse_time
+from orderloom.functions.parsing import is_number, parse_as, parse_number, parse_time
 from orderloom.operators.joins import lookup, union_all
 from orderloom.quality.profile import row_counts
+from orderloom.sources.schemas import INPUT_SCHEMAS, TEXT
 from orderloom.sources.tables import Tables
 
+STAGE_INPUTS = {
+    "orders": "shop_orders",
+    "items": "order_items",
+    "payments": "order_payments",
+    "reviews": "order_reviews",
+    "products": "products",
+    "geolocation": "geolocation",
+}
+
 
 def stage_row_counts(tables: Tables) -> DataFrame:
     """Rows into and out of each cleaning stage.
@@ -26,26 +37,38 @@ def stage_row_counts(tables: Tables) -> DataFrame:
     The real stages are counted, so the figures cannot drift from the rules. Spark prunes each one
     to the few columns that decide its number of rows.
     """
-    inputs = {
-        "orders": tables["shop_orders"],
-        "items": tables["order_items"],
-        "payments": tables["order_payments"],
-        "reviews": tables["order_reviews"],
-        "products": tables["products"],
-        "geolocation": tables["geolocation"],
-    }
     outputs = {
-        "orders": clean_orders(inputs["orders"]),
-        "items": item_rollup(clean_item_lines(inputs["items"])),
-        "payments": paid_totals(clean_payments(inputs["payments"])),
-        "reviews": clean_reviews(inputs["reviews"]),
-        "products": clean_products(inputs["products"], tables["category_translation"]),
-        "geolocation": geo_centroid(inputs["geolocation"]),
+        "orders": clean_orders(tables["shop_orders"]),
+        "items": item_rollup(clean_item_lines(tables["order_items"])),
+        "payments": paid_totals(clean_payments(tables["order_payments"])),
+        "reviews": clean_reviews(tables["order_reviews"]),
+        "products": clean_products(tables["products"], tables["category_translation"]),
+        "geolocation": geo_centroid(tables["geolocation"]),
     }
+    return count_stages(tables, outputs)
+
+
+def count_stages(tables: Tables, outputs: Tables) -> DataFrame:
+    """Rows into each cleaning stage, and in the `outputs` that a job already has of it."""
+    inputs = {stage: tables[name] for stage, name in STAGE_INPUTS.items()}
     rows_in = row_counts(inputs).toDF("stage", "rows_in")
     return rows_in.join(row_counts(outputs).toDF("stage", "rows_out"), "stage")
 
 
+def unreadable_values(texts: Tables) -> DataFrame:
+    """For each CSV column that is not declared as text, the values that its type cannot hold."""
+
+    def is_unreadable(field: StructField) -> Column:
+        return F.isnotnull(field.name) & parse_as(F.col(field.name), field.dataType).isNull()
+
+    rules = {
+        name: {field.name: is_unreadable(field) for field in schema if field.dataType != TEXT}
+        for name, schema in INPUT_SCHEMAS.items()
+    }
+    counts = union_all(_count_hits(texts[name], **own) for name, own in rules.items() if own)
+    return counts.toDF("column_name", "row_count", "unreadable")
+
+
 def rule_counts(tables: Tables) -> DataFrame:
     """How many raw rows each cleaning rule drops, voids, clamps or fills; one scan per table."""
     price, score = F.col("price"), F.col("review_score")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import has_text
+from orderloom.functions.text import column_named, has_text
 from orderloom.operators.joins import union_all
 from orderloom.operators.ranking import top_per_group
 from orderloom.scratch import materialize
@@ -75,6 +76,33 @@ def column_cardinality(tables: Tables) -> DataFrame:
     return union_all(_per_column(name, rows, measures) for name, rows in tables.items())
 
 
+def value_ranges(tables: Tables) -> DataFrame:
+    """For every column, its place, type and nulls, and its least and greatest number or time."""
+    type_names = {"bigint": "integer", "double": "double", "timestamp_ntz": "timestamp"}
+
+    def measures(_rows: DataFrame, value: Column, kind: str) -> list[Column]:
+        number = (value if kind in ("bigint", "double") else F.lit(None)).cast("double")
+        time = (value if kind == "timestamp_ntz" else F.lit(None)).cast("timestamp_ntz")
+        finite = F.when(F.abs(number) < math.inf, number)
+        return [
+            F.lit(type_names.get(kind, "string")).alias("read_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(value.isNull()).alias("null_count"),
+            F.min(finite).alias("min_number"),
+            F.max(finite).alias("max_number"),
+            F.min(time).alias("min_time"),
+            F.max(time).alias("max_time"),
+        ]
+
+    def describe(name: str, rows: DataFrame) -> DataFrame:
+        described = _per_column(name, rows, measures)
+        place = F.array_position(F.lit(rows.columns), F.col("column_name")).cast("int")
+        names = described.columns
+        return described.select(*names[:2], place.alias("column_no"), *names[2:])
+
+    return union_all(describe(name, rows) for name, rows in tables.items())
+
+
 def distributions(tables: Tables, reports: Sequence[Distribution] = DISTRIBUTIONS) -> DataFrame:
     """The commonest raw values of each column, null included. Ties go to the first label."""
     labels = union_all(
@@ -157,7 +185,7 @@ def _per_column(
 ) -> DataFrame:
     """One row of aggregates for each column, and each value of `groups`, from a single scan."""
     columns = [
-        F.struct(F.lit(name).alias("column_name"), *measures(rows, F.col(f"`{name}`"), kind))
+        F.struct(F.lit(name).alias("column_name"), *measures(rows, column_named(name), kind))
         for name, kind in rows.dtypes
     ]
     summary = rows.withColumns(groups).groupBy(*groups).agg(F.array(*columns).alias("columns"))

@@ -39,6 +39,7 @@ class RunMetrics:
     total_records: int | None = None
     output_records: int | None = None
     status: str = RUNNING
+    warning: str | None = None
 
 
 @contextmanager

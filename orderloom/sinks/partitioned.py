@@ -106,11 +106,17 @@ class PartitionedTable:
         if not partitions:
             return
         self.recover()
+        content = self._within(rows, partitions).select(self.schema.names)
         staging = ScratchFolder(self.spark, "_staged", parent=self.path)
-        pending = {"rows": files.join(staging.name, "rows"), "partitions": sorted(partitions)}
+        pending = {
+            "rows": files.join(staging.name, "rows"),
+            "partitions": sorted(partitions),
+            "schema": content.schema.jsonValue(),
+        }
         try:
-            content = self._within(rows, partitions).select(self.schema.names)
-            content.write.parquet(files.join(self.path, pending["rows"]))
+            # The rows are shuffled once: here, or on their way back if files are limited.
+            writer = content.write if self.max_files else self._writer(content)
+            writer.parquet(files.join(self.path, pending["rows"]))
         except BaseException:
             staging.remove()
             raise
@@ -122,7 +128,8 @@ class PartitionedTable:
         """Complete the pending rewrite, if there is one."""
         pending = files.read_json(self.spark, self._pending_file)
         if pending:
-            staged = self.spark.read.parquet(files.join(self.path, pending["rows"]))
+            schema = StructType.fromJson(pending["schema"])
+            staged = self.spark.read.schema(schema).parquet(files.join(self.path, pending["rows"]))
             self._overwrite(staged, pending["partitions"])
             files.write_json(self.spark, self._pending_file, {})
 
@@ -144,7 +151,7 @@ class PartitionedTable:
         return rows.where(self.partition_name().isin(sorted(partitions)))
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(
+        self._writer(rows, clustered=True).option("partitionOverwriteMode", "dynamic").parquet(
             self.path, mode="overwrite"
         )
         # A dynamic overwrite skips a partition that has no new rows, and its old rows would stay.

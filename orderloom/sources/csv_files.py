@@ -1,39 +1,121 @@
-"""CSV in the RFC 4180 dialect: a header, doubled inner quotes and line breaks inside quotes."""
+"""CSV in the RFC 4180 dialect: a header, doubled inner quotes and line breaks inside quotes.
+
+Spark can split a file among tasks only if no field holds a line break, and it matches columns by
+position. So a first scan of the plain lines, which can always be split, notes each file's header
+and whether any line leaves a quote open. Files are then read in the way that each one needs.
+"""
 
 from __future__ import annotations
 
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.errors import BrokenRecordError, MissingColumnError
+from orderloom.functions.parsing import parse_as
+from orderloom.functions.text import column_named
+from orderloom.sources.schemas import TEXT, schema_of
+
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+# With pruning, Spark would not notice that a record has too many or too few fields.
+READ_OPTIONS = {
+    **_DIALECT,
+    "mode": "FAILFAST",
+    "columnPruning": False,
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
+_PARSER_COMPLAINT = re.compile(r"(?:Malformed CSV record|Unescaped quote character)[^\n]{0,200}")
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    multiline: bool = True,
-    line_ending: str | None = None,
-) -> DataFrame:
-    """Read a CSV file, or a folder of them. Empty and unreadable fields become null.
+class _Shape(NamedTuple):
+    """What files must share to be read together."""
 
-    With a `schema`, a file whose header disagrees with it fails the job rather than filling the
-    wrong columns. Without one, the header names the columns and all of them are text.
+    header: tuple[str, ...]
+    multiline: bool
+    line_ending: str | None
 
-    Spark cannot split a file whose fields may hold line breaks, so a large input should come as
-    many files. For a single huge file that is known to hold none, pass `multiline=False`.
 
-    Each file's line ending is detected, and inside a field it then reads as a line feed. To keep
-    the carriage returns in the fields of Windows files, name their `line_ending`.
-    """
-    reader = spark.read.options(**READ_OPTIONS)
-    return reader.csv(path, schema=schema, multiLine=multiline, lineSep=line_ending)
+class CsvInput:
+    """A CSV file or a folder of them, surveyed once. Errors call it by its `name`."""
+
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None) -> None:
+        self._spark, self._path, self._name = spark, path, name or path
+        self._files: dict[_Shape, list[str]] = defaultdict(list)
+        self._unbalanced: list[str] = []
+        for file, first_line, open_lines in sorted(_survey(spark, path).collect()):
+            header = next(csv.reader([first_line.split("\r")[0]]))
+            ending = "\r\n" if open_lines and first_line.endswith("\r") else None
+            self._files[_Shape(_distinct(header), open_lines > 0, ending)].append(unquote(file))
+            if open_lines % 2:
+                self._unbalanced.append(unquote(file))
+
+    def require_columns(self, required: Sequence[str]) -> None:
+        """Fail with the names of the required columns that a file's header lacks."""
+        headers = {shape.header: files[0] for shape, files in self._files.items()}
+        for header, file in (headers or {(): self._path}).items():
+            if missing := [name for name in required if name not in header]:
+                raise MissingColumnError(self._name, f"{file} lacks {', '.join(missing)}")
+
+    def read(self) -> DataFrame:
+        """All columns as text under their header names; null if empty or not in a row's file.
+
+        Unbalanced quotes fail here, and a record with the wrong number of fields fails the job
+        that reads it. No record is ever dropped or padded.
+        """
+        if self._unbalanced:
+            raise BrokenRecordError(self._name, f"{self._unbalanced[0]} has unbalanced quotes")
+        if not self._files:
+            raise MissingColumnError(self._name, f"{self._path} has no header")
+        parts = [
+            self._spark.read.options(**READ_OPTIONS).csv(
+                self._path if len(self._files) == 1 else list(map(_without_wildcards, files)),
+                schema_of(**dict.fromkeys(shape.header, TEXT)),
+                multiLine=shape.multiline,
+                lineSep=shape.line_ending,
+            )
+            for shape, files in self._files.items()
+        ]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    @contextmanager
+    def naming_broken_records(self) -> Iterator[None]:
+        """Turn a failure of the CSV parser within the block into an error that names the input."""
+        try:
+            yield
+        except (Py4JJavaError, PySparkException) as error:
+            if complaint := _PARSER_COMPLAINT.search(str(error)):
+                raise BrokenRecordError(self._name, complaint[0]) from error
+            raise
+
 
+def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+    """`CsvInput.read` for files that must each have the `required` columns, which come first."""
+    source = CsvInput(spark, path)
+    source.require_columns(required)
+    rows = source.read()
+    return rows.select(*map(column_named, dict.fromkeys([*required, *rows.columns])))
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files from which `read_csv` returns the same values.
+
+def with_schema(texts: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of `schema`, read from text columns of those names; null where unreadable."""
+    return texts.select(
+        *[parse_as(column_named(field.name), field.dataType).alias(field.name) for field in schema]
+    )
+
+
+def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Write a folder of CSV files from which `read_csv` returns the same values.
 
     The one exception is the empty text, which CSV cannot tell from null.
     """
@@ -43,4 +125,31 @@ def write_csv(rows: DataFrame, path: str) -> None:
     }
     rows.withColumns(times).write.options(
         **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    ).csv(path)
+    ).csv(path, mode)
+
+
+def _survey(spark: SparkSession, path: str) -> DataFrame:
+    """Per file that is not empty: its first line, and its lines with an odd number of quotes."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path, lineSep="\n").where(~line.isin("", "\r"))
+    return (
+        lines.select("_metadata.file_path", line, place.alias("place"), (quotes % 2).alias("open"))
+        .groupBy("file_path")
+        # With a collecting aggregate among them, Spark hashes the lines rather than sorting them.
+        .agg(F.min_by(line, "place"), F.sum("open") * F.array_max(F.collect_set("open")))
+    )
+
+
+def _distinct(header: Sequence[str]) -> tuple[str, ...]:
+    """The names, with its position added to each that is empty or repeats an earlier one."""
+    folded = [name.lower() for name in header]
+    return tuple(
+        name if name and folded.index(name.lower()) == place else f"{name}_c{place}"
+        for place, name in enumerate(header)
+    )
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

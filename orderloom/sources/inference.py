@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN, matches, parse_time
+from orderloom.functions.parsing import DOUBLE_PATTERN, INTEGER_PATTERN, matches, parse_time
+from orderloom.functions.text import column_named
 from orderloom.operators.joins import union_all
 from orderloom.sources.tables import Tables
 
 # Each value sets one bit, so a single aggregate per column tells which kinds of value occur.
-_INTEGER, _ZERO_PADDED, _DOUBLE, _TIME, _OTHER = 1, 2, 4, 8, 16
+_INTEGER, _ZERO_PADDED, _OVERSIZED, _DOUBLE, _TIME, _OTHER = 1, 2, 4, 8, 16, 32
 # The inferred types, narrowest first, and the kinds of value that each can hold.
 _TYPES = {
-    "integer": _INTEGER | _ZERO_PADDED,
-    "double": _INTEGER | _ZERO_PADDED | _DOUBLE,
+    "integer": _INTEGER | _ZERO_PADDED | _OVERSIZED,
+    "double": _INTEGER | _ZERO_PADDED | _OVERSIZED | _DOUBLE,
     "timestamp": _TIME,
 }
 
@@ -29,15 +30,28 @@ def infer_column_types(tables: Tables) -> DataFrame:
         "table_name",
         "column_name",
         _narrowest_type().alias("inferred_type"),
-        (_only(_TYPES["integer"]) & ~_only(_INTEGER)).alias("loses_leading_zeros"),
+        (_only(_TYPES["integer"]) & ~_only(_INTEGER | _OVERSIZED)).alias("loses_leading_zeros"),
     )
 
 
+def with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Text columns as their narrowest types, at the price of a scan. No value becomes null.
+
+    Whole numbers stay text if a 64-bit integer would lose their leading zeros or cannot hold them.
+    """
+    stored_as = {"integer": "long", "double": "double", "timestamp": "timestamp_ntz"}
+    is_unsafe = _only(_TYPES["integer"]) & ~_only(_INTEGER)
+    safe = _kinds_per_column("", texts).where(~is_unsafe)
+    types = dict(safe.select("column_name", _narrowest_type()).collect())
+    kinds = {name: stored_as.get(types.get(name), "string") for name in texts.columns}
+    return texts.select(*[column_named(name).cast(kind).alias(name) for name, kind in kinds.items()])
+
+
 def _kinds_per_column(table_name: str, rows: DataFrame) -> DataFrame:
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.zeroifnull(F.bit_or(_kind_of(F.col(f"`{name}`")))).alias("kinds"),
+            F.zeroifnull(F.bit_or(_kind_of(column_named(name)))).alias("kinds"),
         )
         for name in rows.columns
     ]
@@ -50,12 +64,13 @@ def _kind_of(text: Column) -> Column:
     number_kind = (
         F.when(text.contains(".") | ~matches(text, INTEGER_PATTERN), _DOUBLE)
         .when(text.startswith("0") & (text != "0"), _ZERO_PADDED)
+        .when(text.try_cast("long").isNull(), _OVERSIZED)
         .otherwise(_INTEGER)
     )
     return (
         F.when(text.isNull() | (text == ""), 0)
         .when(text.contains(":"), F.when(parse_time(text).isNull(), _OTHER).otherwise(_TIME))
-        .when(matches(text, f" *+(?:{NUMBER_PATTERN}|NaN|[+-]?Infinity) *+"), number_kind)
+        .when(matches(text, DOUBLE_PATTERN), number_kind)
         .otherwise(_OTHER)
     )
 

@@ -9,10 +9,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import files
-from orderloom.concurrency import for_each_table
+from orderloom.concurrency import for_each
 from orderloom.errors import MissingInputError
 from orderloom.scratch import ScratchFolder
-from orderloom.sources.csv_files import read_csv
+from orderloom.sources.csv_files import CsvInput, with_schema
 from orderloom.sources.literals import literal_table
 from orderloom.sources.schemas import BOOLEAN, DOUBLE, INPUT_SCHEMAS, TEXT, schema_of
 from orderloom.sources.tables import Tables
@@ -25,15 +25,13 @@ INVENTORY_SCHEMA = schema_of(input_name=TEXT, present=BOOLEAN, size_mb=DOUBLE, f
 class InputLayout:
     """How a landing folder departs from the default of one `<name>.csv` file or folder per input.
 
-    `file_names` maps inputs to other names. `single_line` lists the inputs that never hold a line
-    break inside a field, which lets Spark split their files among many tasks.
+    `file_names` maps inputs to other names.
     """
 
     file_names: Mapping[str, str] = field(default_factory=dict)
-    single_line: frozenset[str] = frozenset()
 
     def __post_init__(self) -> None:
-        unknown = {*self.file_names, *self.single_line} - INPUT_SCHEMAS.keys()
+        unknown = self.file_names.keys() - INPUT_SCHEMAS.keys()
         if unknown:
             raise ValueError(f"No such inputs: {', '.join(sorted(unknown))}")
 
@@ -73,19 +71,34 @@ class LandingFolder:
         return literal_table(self.spark, rows, INVENTORY_SCHEMA)
 
     def read(self, typed: bool = True) -> Tables:
-        """All inputs under their declared schemas or, if not `typed`, as text named by headers."""
-        return {
-            name: read_csv(
-                self.spark,
-                self.path_of(name),
-                INPUT_SCHEMAS[name] if typed else None,
-                multiline=name not in self.layout.single_line,
-            )
-            for name in self.require_inputs()
-        }
+        """All inputs under their declared schemas or, if not `typed`, all their columns as text."""
+        texts = {name: source.read() for name, source in self._sources().items()}
+        return as_declared(texts) if typed else texts
 
     @contextmanager
     def loaded(self) -> Iterator[Tables]:
-        """All inputs, parsed once into Parquet for a job that scans them several times."""
+        """All inputs as text, parsed once into Parquet for a job that scans them several times.
+
+        Before the block starts, a missing column in any input fails, and then a broken record.
+        """
+        sources = self._sources()
         with ScratchFolder(self.spark, "inputs") as scratch:
-            yield for_each_table(self.read(), lambda _, rows: scratch.save(rows))
+
+            def load(name: str) -> DataFrame:
+                with sources[name].naming_broken_records():
+                    return scratch.save(sources[name].read())
+
+            yield for_each(self.spark, sources, load)
+
+    def _sources(self) -> dict[str, CsvInput]:
+        def survey(name: str) -> CsvInput:
+            source = CsvInput(self.spark, self.path_of(name), name)
+            source.require_columns(INPUT_SCHEMAS[name].names)
+            return source
+
+        return for_each(self.spark, self.require_inputs(), survey)
+
+
+def as_declared(texts: Tables) -> Tables:
+    """Inputs that were read as text, with just their declared columns and types."""
+    return {name: with_schema(rows, INPUT_SCHEMAS[name]) for name, rows in texts.items()}

@@ -13,7 +13,6 @@ from orderloom.functions.money import money_sum
 from orderloom.operators.joins import lookup
 from orderloom.sinks.totals import TotalsTable
 from orderloom.sources.schemas import DATE, LONG, TEXT, schema_of
-from orderloom.streaming.copies import merge_copies
 from orderloom.streaming.runner import (
     run_available,
     store_all_groups,
@@ -21,6 +20,7 @@ from orderloom.streaming.runner import (
     table_path,
 )
 
+_SALTS = 256
 STATE_DAYS_SCHEMA = schema_of(
     purchase_date=DATE, customer_state=TEXT, orders=LONG, late_orders=LONG
 )
@@ -31,8 +31,10 @@ def count_status_windows(
 ) -> DataFrame:
     """Count the messages of each status in sliding windows. A repeated message counts once."""
     messages = clean_orders(raw_updates).select("update_id", "exported_at", "order_status")
+    # Deduplication has no partial step, so a flood of one message is first thinned in many tasks.
     counts = (
-        merge_copies(messages, "copies")
+        messages.withColumn("salt", F.spark_partition_id() % _SALTS)
+        .dropDuplicates(["update_id", "salt"])
         .dropDuplicates(["update_id"])
         .groupBy(F.window("exported_at", length, slide), "order_status")
         .count()

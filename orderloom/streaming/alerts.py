@@ -7,20 +7,35 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.orders import PURCHASED, clean_orders
 from orderloom.cleaning.reviews import score_reviews
-from orderloom.streaming.copies import merge_copies, repeat_rows
 from orderloom.streaming.runner import run_available, table_path
 
 REVIEWED = "review_creation_date"
 
 
 def alert_on_bad_reviews(
-    raw_orders: DataFrame, raw_reviews: DataFrame, job_dir: str, within_days: int = 30
+    raw_orders: DataFrame,
+    raw_reviews: DataFrame,
+    job_dir: str,
+    within_days: int = 30,
+    salts: int = 4,
 ) -> DataFrame:
     """Append an alert, exactly once, for each negative review within `within_days` of purchase.
 
     Either side may arrive first, by any margin. Only negative reviews and three columns of each
-    order enter the join's state.
+    order enter the join's state. The rows of one order id and period, even identical ones, are
+    dealt over `salts` keys, each of which gets a copy of the far fewer complaints. A job must keep
+    the `within_days` and `salts` that it first ran with.
     """
+    alerts = match_complaints(raw_orders, raw_reviews, within_days, salts)
+    spark, path = alerts.sparkSession, table_path(job_dir)
+    run_available(spark, alerts.writeStream.format("parquet").option("path", path), job_dir)
+    return spark.read.schema(alerts.schema).parquet(path)
+
+
+def match_complaints(
+    raw_orders: DataFrame, raw_reviews: DataFrame, within_days: int, salts: int
+) -> DataFrame:
+    """The alerts of two streams, or of two stored tables."""
 
     def period(time: str) -> Column:
         return F.floor(F.unix_date(F.col(time).cast("date")) / within_days)
@@ -39,14 +54,12 @@ def alert_on_bad_reviews(
         .select("order_id", "review_id", "review_score", REVIEWED, periods)
     )
     deadline = F.col(PURCHASED) + F.make_dt_interval(F.lit(within_days))
-    matches = (
-        merge_copies(orders, "order_copies")
-        .join(merge_copies(complaints, "review_copies"), ["order_id", "period"])
+    # Any salt finds the same complaints, and a task that is run again picks the same ones.
+    own_salt = F.pmod(F.hash(PURCHASED).cast("long") + F.spark_partition_id(), F.lit(salts))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1)))
+    return (
+        orders.withColumn("salt", own_salt)
+        .join(complaints.withColumn("salt", every_salt), ["order_id", "period", "salt"])
         .where(F.col(REVIEWED).between(F.col(PURCHASED), deadline))
+        .select("order_id", "review_id", "review_score", PURCHASED, REVIEWED, "is_late")
     )
-    alerts = repeat_rows(matches, F.col("order_copies") * F.col("review_copies")).select(
-        "order_id", "review_id", "review_score", PURCHASED, REVIEWED, "is_late"
-    )
-    spark, path = alerts.sparkSession, table_path(job_dir)
-    run_available(spark, alerts.writeStream.format("parquet").option("path", path), job_dir)
-    return spark.read.schema(alerts.schema).parquet(path)

@@ -20,10 +20,11 @@ from orderloom import files
 from orderloom.scratch import ScratchFolder
 from orderloom.sinks.rolling import RollingTable
 from orderloom.sinks.tables import read_stored, store
-from orderloom.sources.csv_files import READ_OPTIONS
-from orderloom.sources.schemas import SCHEMAS
+from orderloom.sources.csv_files import READ_OPTIONS, with_schema
+from orderloom.sources.schemas import SCHEMAS, TEXT, schema_of
 
 DEFAULT_BATCH_BYTES = 256 * 1024**3
+FREE_TEXT_EXPORTS = ("order_reviews",)
 # By default Spark silently skips a new file that was last modified a week before the newest one.
 _ANY_FILE_AGE = "36500d"
 STATE_DEFAULTS = {
@@ -42,17 +43,27 @@ def read_arrivals(
     name: str,
     file_format: str = "parquet",
     batch_bytes: int = DEFAULT_BATCH_BYTES,
+    multiline: bool = False,
+    line_ending: str | None = None,
 ) -> DataFrame:
     """The files of export `name` as they arrive in `folder`, under its declared schema.
 
     A backlog is worked off in batches of about `batch_bytes`, each committed on its own.
+
+    A stream cannot survey CSV files ahead. They must have the declared header, and are split among
+    tasks unless the export holds free text or is said to be `multiline`. Name the `line_ending` of
+    Windows files to keep carriage returns inside fields. A broken record stops the job.
     """
-    options = READ_OPTIONS if file_format == "csv" else {}
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .options(**options, maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
-        .load(folder, format=file_format)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
+    if file_format != "csv":
+        return reader.load(folder, file_format, SCHEMAS[name])
+    texts = reader.options(**READ_OPTIONS, **({"lineSep": line_ending} if line_ending else {})).csv(
+        folder,
+        schema_of(**dict.fromkeys(SCHEMAS[name].names, TEXT)),
+        multiLine=multiline or name in FREE_TEXT_EXPORTS,
+        enforceSchema=False,
     )
+    return with_schema(texts, SCHEMAS[name])
 
 
 def table_path(job_dir: str) -> str:

@@ -78,8 +78,8 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the exports in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

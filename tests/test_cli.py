@@ -9,6 +9,7 @@ from orderloom.catalog import QUERIES, STREAM_JOBS
 from orderloom.cleaning.sql import CLEAN_ORDERS
 from orderloom.cli import main
 from orderloom.plans.sql import UPDATED_ORDERS
+from orderloom.plans.updates import versioned_master
 from orderloom.reports.sql import LATE_RATE
 from orderloom.sources.schemas import SCHEMAS
 from tests.support import assert_matches_sql, rows_of, sql_rows, write_raw
@@ -32,13 +33,18 @@ def test_the_jobs_one_by_one(spark, landed, tmp_path, capsys):
     assert run("check-inputs", landed.csv_dir) == 0
     assert run("explore", landed.csv_dir, tmp_path / "reports") == 0
     assert run("etl", landed.csv_dir, tmp_path, "--max-files", 2) == 0
-    assert "late_pct_delivered" in capsys.readouterr().out
+    assert "Orders by status\n  1. delivered" in capsys.readouterr().out
+    assert run("report", master) == 0
+    assert "late_pct" in capsys.readouterr().out.splitlines()[-1]
     assert run("backfill", landed.data_dir, master, "2024-10", "2024-12") == 0
     assert run("publish", master, output, checkpoint, metrics, "--run-id", "first") == 0
     assert run("check-metrics", metrics, "--run-id", "first") == 0
     assert_published(CLEAN_ORDERS)
 
     assert run("merge", landed.data_dir, master) == 0
+    merged = rows_of(versioned_master(spark, str(master)).read())
+    assert run("backfill", landed.data_dir, master, "2024-01", "2024-11") == 0
+    assert rows_of(versioned_master(spark, str(master)).read()) == merged
     assert run("publish", master, output, checkpoint, metrics) == 0
     assert run("reconcile", master, output, checkpoint, "--repair") == 0
     assert run("compact", output, 1) == 0
@@ -47,12 +53,21 @@ def test_the_jobs_one_by_one(spark, landed, tmp_path, capsys):
 
 def test_the_daily_run(landed, tmp_path, capsys):
     (tmp_path / "data").symlink_to(landed.csv_dir)
-    assert run("daily", tmp_path, "2025-01-01", "--single-line", "order_payments") == 0
+    assert run("daily", tmp_path, "2025-01-01") == 0
     assert capsys.readouterr().out.count("SUCCESS") == 6
     assert run("history", tmp_path) == 0
     assert "|2025-01-01|true " in capsys.readouterr().out
 
 
+def test_discovering_undeclared_inputs(spark, tmp_path, capsys):
+    (tmp_path / "stock.csv").write_text("shelf,units\n007,3\n008,\n")
+    (tmp_path / "readme.txt").write_text("not an input")
+    assert run("discover", tmp_path, tmp_path / "found") == 0
+    assert "|stock|units|2|integer|2|1|3.0|3.0|" in capsys.readouterr().out.replace(" ", "")
+    stock = spark.read.parquet(str(tmp_path / "found" / "stock.parquet"))
+    assert rows_of(stock) == [("007", 3), ("008", None)]
+
+
 def test_querying_imported_inputs(spark, landed, tmp_path):
     assert run("import", landed.csv_dir, tmp_path) == 0
     query = ("query", tmp_path, "report_late_rate", "--output", tmp_path / "result")

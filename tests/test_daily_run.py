@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import json
+import shutil
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -10,15 +12,16 @@ from pathlib import Path
 import pytest
 
 from orderloom.cleaning.sql import CLEAN_PRODUCTS, GEO_CENTROID, MASTER_TABLE
-from orderloom.errors import MetricsGateError, MissingInputError, RowCountError
+from orderloom.errors import DeliveryError, MetricsGateError, MissingInputError
 from orderloom.plans import daily
 from orderloom.plans.daily import run_daily
-from orderloom.plans.etl import run_etl, store_master
+from orderloom.plans.etl import rebuild_master, run_etl
 from orderloom.plans.exploration import run_exploration
 from orderloom.quality import sql as quality_sql
+from orderloom.quality.accounting import unreadable_values
 from orderloom.reports import sql as reports_sql
+from orderloom.sources.landing import LandingFolder, as_declared
 from orderloom.sources.schemas import INPUT_SCHEMAS
-from orderloom.sources.tables import ParquetInputs
 from tests.support import assert_matches_sql, data_files, rows_of, sql_rows, stopping_at
 
 RUN_DATE = date(2025, 1, 1)
@@ -62,11 +65,42 @@ def test_etl_replaces_the_master_and_stores_its_side_outputs(spark, landed, tmp_
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), landed.data_dir, expected)
 
 
-def test_etl_fails_if_repeated_customers_multiply_orders(spark, awkward_dir, tmp_path):
-    tables = dict(ParquetInputs(spark, awkward_dir))
-    tables["shop_customers"] = tables["shop_customers"].union(tables["shop_customers"])
-    with pytest.raises(RowCountError, match="customer ids unique"):
-        store_master(spark, tables, str(tmp_path))
+def test_only_a_sound_delivery_replaces_the_master(spark, landed, tmp_path):
+    data = Path(shutil.copytree(landed.csv_dir, tmp_path / "data"))
+    with open(data / "order_items.csv", "r+", encoding="utf-8", newline="") as file:
+        records = [["extra", *reversed(record)] for record in csv.reader(file)]
+        file.seek(0)
+        csv.writer(file).writerows(records)
+    master_path = tmp_path / "output" / "master_table"
+    master = rebuild_master(spark, str(data), str(master_path))
+    stored = data_files(master_path)
+
+    # Made-up damage, each kind added to the earlier ones and judged ahead of them.
+    for name, verdict, damage in [
+        ("shop_customers", "repeated_customer", lambda text: text + b"twin,,,,\r\n" * 2),
+        ("shop_orders", "broken_record", lambda text: text.replace(b",delivered", b',"x', 1)),
+        ("sellers", "missing_column", lambda text: text.replace(b"seller_city", b"town", 1)),
+    ]:
+        path = data / f"{name}.csv"
+        path.write_bytes(damage(path.read_bytes()))
+        with pytest.raises(DeliveryError) as refusal:
+            run_daily(spark, str(tmp_path), RUN_DATE)
+        assert (refusal.value.input_name, refusal.value.verdict) == (name, verdict)
+        assert stored_json(tmp_path, "tasks.json")["tasks"][-1]["status"] == "FAILED"
+    assert data_files(master_path) == stored
+    assert_matches_sql(master, landed.data_dir, MASTER_TABLE)
+
+
+def test_oddly_written_numbers_are_present_and_read_or_counted(spark, tmp_path):
+    for name, schema in INPUT_SCHEMAS.items():
+        payments = '\no,1,t,3.0,"12,90"\no,2,t, 3,5' if name == "order_payments" else ""
+        (tmp_path / f"{name}.csv").write_text(",".join(schema.names) + payments)
+    profile = run_exploration(spark, str(tmp_path), str(tmp_path / "reports")).column_profile
+    assert profile.where("null_count > 0").isEmpty()
+    texts = LandingFolder(spark, str(tmp_path)).read(typed=False)
+    typed = as_declared(texts)["order_payments"]
+    assert rows_of(typed, "payment_installments", "payment_value") == [(3, None), (3, 5.0)]
+    assert rows_of(unreadable_values(texts).where("unreadable > 0")) == [("payment_value", 2, 1)]
 
 
 def test_a_failed_task_stops_the_run_and_can_be_resumed(spark, landed, base_dir):
@@ -90,6 +124,7 @@ def test_a_failed_task_stops_the_run_and_can_be_resumed(spark, landed, base_dir)
     assert data_files(base_dir / "output" / "master_table") == master_files
     summary = stored_json(base_dir, "summary.json")
     assert (summary["date"], summary["records"]) == (str(RUN_DATE), orders)
+    assert summary["warning"] == stored_json(base_dir, "job_metrics.json")["warning"]
     assert spark.read.parquet(summary["output_path"]).count() == orders
 
 

@@ -52,6 +52,17 @@ def job(spark, tmp_path):
     return Job(spark, tmp_path)
 
 
+def test_a_future_dated_order_raises_a_warning_on_every_later_run(job):
+    def warning():
+        return json.loads(Path(job.metrics).read_text())["warning"]
+
+    job.run(EARLY)
+    assert warning() is None
+    for orders in ([*EARLY, order("typo", "2142-01-01")], EARLY + LATER):
+        job.run(orders)
+        assert "2142-01-01" in warning()
+
+
 def test_a_missing_master_fails_with_advice(job):
     with pytest.raises(MissingInputError, match="Run the ETL job first"):
         job.run()

@@ -7,9 +7,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.errors import MissingInputError
-from orderloom.sources.csv_files import read_csv, write_csv
-from orderloom.sources.inference import infer_column_types
+from orderloom.errors import BrokenRecordError, MissingColumnError, MissingInputError
+from orderloom.sources.csv_files import CsvInput, read_csv, with_schema, write_csv
+from orderloom.sources.inference import infer_column_types, with_inferred_types
 from orderloom.sources.landing import InputLayout, LandingFolder
 from orderloom.sources.schemas import INPUT_SCHEMAS
 from orderloom.sources.tables import read_table
@@ -24,11 +24,11 @@ def test_every_value_but_empty_text_survives_csv(spark, awkward_dir, tmp_path, n
     write_csv(rows, path)
     texts = [column for column, kind in rows.dtypes if kind == "string"]
     expected = rows.withColumns({column: F.nullif(column, F.lit("")) for column in texts})
-    assert_same_rows(rows_of(read_csv(spark, path, INPUT_SCHEMAS[name])), rows_of(expected))
+    found = with_schema(read_csv(spark, path), INPUT_SCHEMAS[name])
+    assert_same_rows(rows_of(found), rows_of(expected))
 
 
-@pytest.mark.parametrize(("line_ending", "inner_break"), [("\r\n", "\r\n"), (None, "\n")])
-def test_reads_a_windows_file_with_byte_order_mark(spark, tmp_path, line_ending, inner_break):
+def test_reads_a_windows_file_with_byte_order_mark(spark, tmp_path):
     schema, path = INPUT_SCHEMAS["order_reviews"], tmp_path / "reviews.csv"
     lines = [
         ",".join(f'"{name}"' for name in schema.names),
@@ -37,28 +37,53 @@ def test_reads_a_windows_file_with_byte_order_mark(spark, tmp_path, line_ending,
     ]
     path.write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     sent, answered = datetime(2024, 1, 5), datetime(2024, 1, 6, 10, 11, 12)
-    assert rows_of(read_csv(spark, str(path), schema, line_ending=line_ending)) == [
-        ("r1", "o1", "5", None, f'a, "b"{inner_break}c\\', sent, answered),
+    assert rows_of(with_schema(read_csv(spark, str(path)), schema)) == [
+        ("r1", "o1", "5", None, 'a, "b"\r\nc\\', sent, answered),
         ("r2", "o2", "five", None, None, None, None),
     ]
 
 
-def test_a_header_in_another_order_fails_rather_than_swapping_columns(spark, tmp_path):
-    path = tmp_path / "swapped.csv"
-    path.write_text(",".join(reversed(TRANSLATIONS.names)) + "\nplay,toys\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(path), TRANSLATIONS).collect()
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "plain.csv").write_bytes(b"\r\na,b\r\n1,2\r\na,b\r\n")
+    (tmp_path / "100% [swapped].csv").write_text('x.y,b,a,a\n"two\nlines",4,3,again\n')
+    (tmp_path / "empty.csv").touch()
+    rows = read_csv(spark, str(tmp_path), ["a", "b"])
+    assert rows.columns == ["a", "b", "x.y", "a_c3"]
+    assert rows_of(rows) == [
+        ("1", "2", None, None),
+        ("3", "4", "two\nlines", "again"),
+        ("a", "b", None, None),
+    ]
+    with pytest.raises(MissingColumnError, match=r"plain.csv lacks x.y$"):
+        read_csv(spark, str(tmp_path), ["a", "x.y"])
+
+
+@pytest.mark.parametrize("damage", ['1,"2', '1,"2\n3,4\n5,"6', "1", "1,2,3", '1,"2\n2",3'])
+def test_a_broken_record_fails_rather_than_losing_rows(spark, tmp_path, damage):
+    (tmp_path / "rows.csv").write_text(f"a,b\n7,8\n{damage}\n7,8\n")
+    source = CsvInput(spark, str(tmp_path), "orders")
+    with pytest.raises(BrokenRecordError, match="^orders"), source.naming_broken_records():
+        source.read().select("a").collect()
 
 
-def test_a_single_line_input_is_split_among_tasks(spark, tmp_path):
+def test_a_file_without_inner_line_breaks_is_split_among_tasks(spark, tmp_path):
     path = tmp_path / "large.csv"
-    path.write_text(",".join(TRANSLATIONS.names) + "\ntoys,play" * 5_000)
+    path.write_text(",".join(TRANSLATIONS.names) + '\ntoys,"play, games"' * 5_000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        rows = read_csv(spark, str(path), TRANSLATIONS, multiline=False)
+        rows = read_csv(spark, str(path), TRANSLATIONS.names)
         per_task = dict(rows.groupBy(F.spark_partition_id()).count().collect())
     assert len(per_task) > 1 and sum(per_task.values()) == 5_000
 
 
+def test_inferred_types_damage_no_value(spark, tmp_path):
+    lines = ["n,zip,huge,x,at", f"+1,01,{2**63}, 1e2 ,2024-03-10 02:30:00", ",2,1,-Infinity,"]
+    (tmp_path / "rows.csv").write_text("\n".join(lines))
+    assert rows_of(with_inferred_types(read_csv(spark, str(tmp_path)))) == [
+        (None, "2", "1", float("-inf"), None),
+        (1, "01", str(2**63), 100.0, datetime(2024, 3, 10, 2, 30)),
+    ]
+
+
 def test_types_are_inferred_from_every_value(spark, tmp_path):
     columns = {
         "whole": (["0", "-07", "+3", "9" * 30], "integer", False),

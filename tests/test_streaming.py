@@ -6,15 +6,15 @@ import os
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.orders import DELIVERED, ESTIMATED
 from orderloom.plans.maintenance import open_by_month
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.streaming import aggregates, alerts, orders
-from orderloom.streaming.copies import merge_copies, repeat_rows
 from orderloom.streaming.runner import STATE_DEFAULTS, read_arrivals
-from tests.support import data_files, order, raw, rows_of, update, write_raw
+from tests.support import data_files, executed_plan, order, raw, rows_of, update, write_raw
 
 
 class Inbox:
@@ -176,10 +176,27 @@ def test_alerts_are_raised_whichever_side_arrives_first(inbox):
     assert raised == [("at once", 2)] * 6 + [("last moment", 1)]
 
 
-def test_a_flood_of_copies_shrinks_and_can_be_restored(spark):
-    rows = spark.range(0, 25_001, 1, 1).select(F.when(F.col("id") < 2, F.col("id")).alias("key"))
-    merged = merge_copies(rows, "copies")
-    assert merged.count() < 10
-    totals = merged.groupBy("key").agg(F.sum("copies").alias("copies"))
-    restored = repeat_rows(totals, F.col("copies"))
-    assert rows_of(restored.groupBy("key").count()) == [(None, 24_999), (0, 1), (1, 1)]
+def test_copies_of_one_order_are_matched_in_several_tasks(spark, as_on_a_cluster):
+    (copied,) = raw(spark, "shop_orders", order("hot", "2024-03-01")).collect()
+    values = [F.lit(value).cast("string").alias(name) for name, value in copied.asDict().items()]
+    review = {"order_id": "hot", "review_score": "1", "review_creation_date": datetime(2024, 3, 2)}
+    copies, reviews = spark.range(0, 8_000, 1, 8).select(values), raw(spark, "order_reviews", review)
+    matches = alerts.match_complaints(copies, reviews, within_days=30, salts=8)
+    per_task = [rows for _, rows in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 8_000 and max(per_task) <= 3_000
+    assert "Arrow" not in executed_plan(matches)
+
+
+def test_a_stray_quote_stops_a_csv_stream(spark, tmp_path):
+    def ingest():
+        arrivals = read_arrivals(spark, str(tmp_path / "in"), "shop_orders", "csv")
+        return orders.ingest_orders(arrivals, str(tmp_path / "job"))
+
+    (tmp_path / "in").mkdir()
+    header, line = ",".join(SCHEMAS["shop_orders"].names), "\no,c,shipped,,,,,"
+    (tmp_path / "in" / "1.csv").write_text(header + line * 3)
+    assert ingest().count() == 3
+    # The damage is made up for the test.
+    (tmp_path / "in" / "2.csv").write_text(header + '\no,c,"shipped,,,,,' + line * 3)
+    with pytest.raises(StreamingQueryException, match="2.csv"):
+        ingest()
