@@ -1,3 +1,3 @@
 """Orderloom: cleaning, publishing and analysis of marketplace order data on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -43,7 +43,7 @@ def payments_by_type(payments: DataFrame) -> DataFrame:
 
 
 def payment_measures() -> list[Column]:
-    """The aggregates of `payment_rollup`, over rows of `payments_by_type`; null rows are ignored."""
+    """The aggregates of `payment_rollup`, over `payments_by_type`; null rows are ignored."""
     preference = F.struct(-F.col("uses"), F.isnull("payment_type"), "payment_type")
     preferred = F.min(F.when(F.isnotnull("uses"), preference))
     main_type = F.when(F.isnotnull("order_id"), preferred["payment_type"])

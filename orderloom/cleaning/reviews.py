@@ -12,7 +12,8 @@ MESSAGE = "review_comment_message"
 # The sentiment of the scores 1 to 5.
 SENTIMENTS = ["negative", "negative", "neutral", "positive", "positive"]
 REVIEW_FIELDS = [
-    f"review.{name}" for name in ("review_score", "has_comment", "sentiment", "review_creation_date")
+    f"review.{name}"
+    for name in ("review_score", "has_comment", "sentiment", "review_creation_date")
 ]
 
 
@@ -41,6 +42,8 @@ def clean_reviews(raw_reviews: DataFrame) -> DataFrame:
 
 def ranked_reviews(raw_reviews: DataFrame) -> DataFrame:
     """Each review that has an `order_id`, as a struct `review` that is greatest for the latest."""
-    review = F.struct("review_creation_date", "review_id", "review_score", "has_comment", "sentiment")
+    review = F.struct(
+        "review_creation_date", "review_id", "review_score", "has_comment", "sentiment"
+    )
     scored = score_reviews(raw_reviews.where(F.isnotnull("order_id")))
     return scored.select("order_id", review.alias("review"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import find_hot_keys, join_unique, lookup
 from orderloom.operators.pairs import pair_members
-from orderloom.scratch import materialize
+from orderloom.scratch import materialize, self_contained
 
 
 def basket_contents(items: DataFrame) -> DataFrame:
@@ -17,6 +17,7 @@ def basket_contents(items: DataFrame) -> DataFrame:
     return materialize(join_unique(contents, [sizes], "order_id", find_hot_keys(items, "order_id")))
 
 
+@self_contained
 def bought_together(items: DataFrame, min_orders: int = 2) -> DataFrame:
     """The pairs of products that share at least `min_orders` orders, with confidence and lift."""
     contents = basket_contents(items)

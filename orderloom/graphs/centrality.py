@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderloom.graphs.baskets import basket_contents, repeated_pairs
 from orderloom.operators.joins import lookup
-from orderloom.scratch import materialize
+from orderloom.scratch import materialize, self_contained
 
 # Scores are stored this often, which keeps plans short and bounds what a lost executor costs.
 _ITERATIONS_PER_SAVE = 5
@@ -41,6 +41,7 @@ class _Relays(NamedTuple):
         return received.groupBy("node").agg(F.sum("value").alias("total"))
 
 
+@self_contained
 def copurchase_rank(items: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """The number of `neighbours` and the PageRank `score` of each product that has any.
 

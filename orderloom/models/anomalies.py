@@ -12,7 +12,7 @@ from orderloom.cleaning.orders import STEPS
 from orderloom.cleaning.products import LOCAL_CATEGORY
 from orderloom.functions.money import money_sum
 from orderloom.operators.joins import lookup
-from orderloom.scratch import materialize
+from orderloom.scratch import materialize, self_contained
 
 ANOMALY_THRESHOLD = 6.0
 # A product needs this many priced sales before its own median price is trusted.
@@ -29,6 +29,7 @@ SIGNALS = {
 }
 
 
+@self_contained
 def anomaly_scores(
     orders: DataFrame, lines: DataFrame, payments: DataFrame, raw_products: DataFrame
 ) -> DataFrame:

@@ -25,7 +25,7 @@ from orderloom.cleaning.orders import (
 from orderloom.functions.parsing import time_literal
 from orderloom.operators.joins import lookup
 from orderloom.reports.delivery import located_party, shipping_km
-from orderloom.scratch import materialize
+from orderloom.scratch import materialize, self_contained
 from orderloom.sources.tables import Tables
 
 SECONDS_PER_DAY = 86_400
@@ -40,6 +40,7 @@ _TRACK_RECORDS = ("seller_id", "customer_state", "week_of_year")
 _PRIOR_ORDERS = 8
 
 
+@self_contained
 def predict_delivery_days(tables: Tables, train_before: datetime) -> DataFrame:
     """True `delivery_days` and `predicted_days` of deliveries purchased from `train_before` on."""
     deliveries = _deliveries(clean_orders(tables["shop_orders"]))
@@ -47,6 +48,7 @@ def predict_delivery_days(tables: Tables, train_before: datetime) -> DataFrame:
     return later.select("order_id", "delivery_days", "predicted_days")
 
 
+@self_contained
 def predict_lateness(tables: Tables, train_before: datetime) -> DataFrame:
     """True `is_late` and `late_probability` of deliveries purchased from `train_before` on."""
     deliveries = _deliveries(clean_orders(tables["shop_orders"]).where(F.isnotnull(ESTIMATED)))
@@ -54,6 +56,7 @@ def predict_lateness(tables: Tables, train_before: datetime) -> DataFrame:
     return later.select("order_id", "is_late", "late_probability")
 
 
+@self_contained
 def predict_open_orders(tables: Tables, as_of: datetime) -> DataFrame:
     """Both predictions, learned from all deliveries, for each order that is still on its way.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.orders import PURCHASED
-from orderloom.scratch import materialize
+from orderloom.scratch import materialize, self_contained
 
 WEEK, MONTHS, YEAR = 7, 12, 365
 # Every past day counts, but one that is this much older counts half.
@@ -19,6 +19,7 @@ HALF_LIFE_DAYS = YEAR
 PRIOR_ORDERS = 20.0
 
 
+@self_contained
 def forecast_demand(master: DataFrame, first_day: date, days: int = 28) -> DataFrame:
     """Forecast and actual orders of each `customer_state` for `days` days from `first_day`.
 

@@ -19,7 +19,7 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import top_per_group
 from orderloom.operators.running import running_totals
 from orderloom.reports.buyers import BUYER
-from orderloom.scratch import materialize
+from orderloom.scratch import materialize, self_contained
 
 # Overall popularity weighs as much as this many of a buyer's own purchases.
 PRIOR_PURCHASES = 2.0
@@ -27,6 +27,7 @@ _WHOLE_CATALOGUE = "all"
 _PLACES_PER_ROW = 1_000
 
 
+@self_contained
 def recommend_products(
     purchases: DataFrame, items: DataFrame, raw_products: DataFrame, count: int = 10
 ) -> DataFrame:

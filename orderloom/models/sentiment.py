@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.reviews import MESSAGE
@@ -45,13 +45,11 @@ def _classify(comments: DataFrame, training: DataFrame, sizes: Mapping[str, int]
         .agg(*[(F.count_if(F.col("sentiment") == name) + 1).alias(name) for name in sizes])
     )
     totals = counts.agg(*[F.sum(name).alias(name) for name in sizes]).first()
-    scores = [
-        F.struct(
-            (math.log(size) + F.zeroifnull(F.sum(F.log(F.col(name) / totals[name])))).alias("score"),
-            F.lit(name).alias("name"),
-        )
-        for name, size in sizes.items()
-    ]
+
+    def score(name: str) -> Column:
+        value = math.log(sizes[name]) + F.zeroifnull(F.sum(F.log(F.col(name) / totals[name])))
+        return F.struct(value.alias("score"), F.lit(name).alias("name"))
+
     used = comments.select("digest", F.explode_outer("words").alias("word")).distinct()
-    best = F.array_max(F.array(*scores))["name"].alias("predicted_sentiment")
+    best = F.array_max(F.array(*map(score, sizes)))["name"].alias("predicted_sentiment")
     return lookup(used, counts, "word").groupBy("digest").agg(best)

@@ -23,7 +23,7 @@ from orderloom.functions.text import words
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import top_per_group
 from orderloom.reports.reviews import word_counts
-from orderloom.scratch import materialize
+from orderloom.scratch import materialize, self_contained
 
 HASH_SLOTS = 1 << 18
 TERMS_PER_TOPIC = 8
@@ -38,6 +38,7 @@ _ABOVE_NOISE = 1.5
 _FIRST_WIDTH, _PASSES = 16, 7
 
 
+@self_contained
 def complaint_topics(scored_reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per complaint topic: its terms, its comments and how many of them came late.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup, union_all
-from orderloom.scratch import materialize
+from orderloom.scratch import materialize, self_contained
 
 # Distances below this many degrees, about a centimetre, make no difference.
 _NEGLIGIBLE = 1e-7
@@ -25,6 +25,7 @@ _NEGLIGIBLE = 1e-7
 _CELL_WIDTHS = (1 / 4, 1 / 8, 1 / 32, 1 / 128, 1 / 512)
 
 
+@self_contained
 def geometric_medians(points: DataFrame, key: str, tolerance: float = 0.008) -> DataFrame:
     """Per `key` of `lat` and `lng`: `points`, `center_lat`, `center_lng` and `mean_distance`.
 

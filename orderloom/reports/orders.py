@@ -52,7 +52,7 @@ def late_rate(master: DataFrame) -> DataFrame:
 
 
 def ranked_sections(master: DataFrame, places: int = 20) -> DataFrame:
-    """The reports above as one table of `section`, `place` and `label`; ties go to the first label."""
+    """The reports above as one table of `section`, `place` and `label`; ties go by label."""
 
     def ranked(rows: DataFrame, label: str, measure: str) -> DataFrame:
         labelled = rows.withColumnRenamed(label, "label")

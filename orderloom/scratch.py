@@ -7,6 +7,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +18,11 @@ from orderloom import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
+
+# The folders that `materialize` has made for the innermost running `self_contained` function.
+_interim: ContextVar[list[ScratchFolder] | None] = ContextVar("interim", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -76,4 +85,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     Stored rows also have a known size. If that is small, Spark broadcasts them in a join before
     it starts to shuffle the other side; if not, it joins them like any other table.
     """
-    return session_folder(rows.sparkSession, "rows").save(rows)
+    folder = session_folder(rows.sparkSession, "rows")
+    if (made := _interim.get()) is not None:
+        made.append(folder)
+    return folder.save(rows)
+
+
+def self_contained(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Store a function's result, and then remove all else that it materialized on the way."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        made: list[ScratchFolder] = []
+        outer = _interim.set(made)
+        try:
+            try:
+                result = job(*args, **kwargs)
+            finally:
+                _interim.reset(outer)
+            return materialize(result)
+        finally:
+            for folder in made:
+                folder.remove()
+
+    return run

@@ -44,7 +44,7 @@ def with_inferred_types(texts: DataFrame) -> DataFrame:
     safe = _kinds_per_column("", texts).where(~is_unsafe)
     types = dict(safe.select("column_name", _narrowest_type()).collect())
     kinds = {name: stored_as.get(types.get(name), "string") for name in texts.columns}
-    return texts.select(*[column_named(name).cast(kind).alias(name) for name, kind in kinds.items()])
+    return texts.select(*[column_named(name).cast(kinds[name]).alias(name) for name in kinds])
 
 
 def _kinds_per_column(table_name: str, rows: DataFrame) -> DataFrame:

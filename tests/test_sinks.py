@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom import files
-from orderloom.scratch import SHARED_FOLDER_SETTING, ScratchFolder, materialize, shared_folder
+from orderloom.scratch import (
+    SHARED_FOLDER_SETTING,
+    ScratchFolder,
+    materialize,
+    self_contained,
+    shared_folder,
+)
 from orderloom.sinks.partitioned import PartitionedTable
 from orderloom.sinks.rolling import RollingTable
 from orderloom.sinks.totals import TotalsTable
@@ -133,6 +139,17 @@ def test_totals_take_each_batch_once(spark, tmp_path):
     assert rows_of(table.read()) == [(None, 30), ("a", 9)]
 
 
+def test_a_self_contained_job_keeps_only_its_result(spark):
+    @self_contained
+    def doubled(rows, times):
+        return materialize(doubled(materialize(rows.union(rows)), times - 1)) if times else rows
+
+    given = materialize(spark.range(3))
+    before = len(files.names_in(spark, shared_folder(spark)))
+    assert (doubled(given, 2).count(), given.count()) == (12, 3)
+    assert len(files.names_in(spark, shared_folder(spark))) == before + 1
+
+
 def test_a_scratch_folder_removes_only_itself(spark, tmp_path):
     neighbour = tmp_path / "of another job"
     neighbour.touch()

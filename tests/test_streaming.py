@@ -180,7 +180,8 @@ def test_copies_of_one_order_are_matched_in_several_tasks(spark, as_on_a_cluster
     (copied,) = raw(spark, "shop_orders", order("hot", "2024-03-01")).collect()
     values = [F.lit(value).cast("string").alias(name) for name, value in copied.asDict().items()]
     review = {"order_id": "hot", "review_score": "1", "review_creation_date": datetime(2024, 3, 2)}
-    copies, reviews = spark.range(0, 8_000, 1, 8).select(values), raw(spark, "order_reviews", review)
+    copies = spark.range(0, 8_000, 1, 8).select(values)
+    reviews = raw(spark, "order_reviews", review)
     matches = alerts.match_complaints(copies, reviews, within_days=30, salts=8)
     per_task = [rows for _, rows in matches.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 8_000 and max(per_task) <= 3_000
