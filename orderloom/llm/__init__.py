@@ -2,7 +2,8 @@
 
 They take documents with a whole-number `doc_id` and a `text`, and share these rules:
 
-- A null text is an empty one. Texts of any length are processed whole.
+- A null text is an empty one. Texts of any length are processed whole; a task needs memory of some
+  fifty times the longest.
 - An empty table gives an empty result with the usual columns.
 - Other columns pass through. One that has the name of a result column is replaced by it.
 - Operators that look at one document at a time treat null ids and repeated rows like any others.

@@ -63,7 +63,7 @@ def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 
 def frequent_candidates(digests: DataFrame, counters: int) -> DataFrame:
-    """At most `counters` values of `digest`, among them all with 8 / `counters` of the rows.
+    """At most `counters` values of `digest`, among them all with 4 / `counters` of the rows.
 
     Spark's `approx_top_k` aggregates are the mergeable Misra-Gries summary of Anderson et al.
     (IMC 2017): when a task's counters are all taken, it lowers them together and frees those that

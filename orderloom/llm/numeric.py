@@ -20,7 +20,8 @@ def fit_logistic(inputs: np.ndarray, targets: np.ndarray, penalty: float) -> np.
 
     def loss(weights: np.ndarray) -> float:
         margins = inputs @ weights
-        return np.sum(np.logaddexp(0, margins) - targets * margins) + penalty / 2 * weights @ weights
+        misfit = np.sum(np.logaddexp(0, margins) - targets * margins)
+        return misfit + penalty / 2 * weights @ weights
 
     weights = np.zeros(inputs.shape[1])
     for _ in range(100):

@@ -77,7 +77,7 @@ def fit_pii_model(examples: Sequence[Example], precision: float = 0.97) -> PiiMo
     A kind's threshold is the lowest from one half up at which its held-out candidates reach
     `precision`. If there is none, the model adds no spans of that kind.
     """
-    proposed = [(n, span) for n, example in enumerate(examples) for span in candidates(example.text)]
+    proposed = [(n, span) for n, (text, _) in enumerate(examples) for span in candidates(text)]
     if not proposed:
         raise ValueError("The examples hold nothing that looks like personal data.")
     inputs = _features([(examples[n].text, span) for n, span in proposed])
@@ -94,7 +94,7 @@ def fit_pii_model(examples: Sequence[Example], precision: float = 0.97) -> PiiMo
 
 
 def redact_pii(docs: DataFrame, examples: int = EXAMPLES) -> DataFrame:
-    """`PiiModel.redact` with a model fitted on so many synthetic `examples` in the corpus's words."""
+    """`PiiModel.redact` with a model fitted on synthetic `examples` in the corpus's words."""
     return fit_pii_model(synthetic_examples(docs, examples)).redact(docs)
 
 

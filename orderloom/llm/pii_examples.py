@@ -25,7 +25,9 @@ FORMATS = {
         "W@W.T", "W.W@W.T", "W.##@W#.W.T", "W_W@W-W.T", "W @ W.T", "W[at]W.T", "W(at)W(dot)T",
         "W [at] W [dot] T", "W.W (at) W (dot) T", "W at W dot T", "W dot W at W dot T",
     ),
-    "ip": ("O.O.O.O", "O.O.O.O", "O[.]O[.]O[.]O", "H:H:H:H:H:H:H:H", "2001:H::H:H", "fe80::H:H:H:H"),
+    "ip": (
+        "O.O.O.O", "O.O.O.O", "O[.]O[.]O[.]O", "H:H:H:H:H:H:H:H", "2001:H::H:H", "fe80::H:H:H:H",
+    ),
     "card": (
         "I##############L", "I### #### #### ###L", "I###-####-####-###L", "I###.####.####.###L",
         "3### ###### ####L", "3#############L", "I###############", "I### #### #### ####",
@@ -104,7 +106,8 @@ class _Writer(random.Random):
         return "".join(word + self.choice((" ", " ", " ", " ", ", ", ". ")) for word in words)
 
     def _fill(self, pattern: str) -> str:
-        value = "".join(self.choice(self._alphabets.get(mark, mark)) for mark in pattern.rstrip("L"))
+        marks = pattern.removesuffix("L")
+        value = "".join(self.choice(self._alphabets.get(mark, mark)) for mark in marks)
         if not pattern.endswith("L"):
             return value
         digits = re.sub(r"\D", "", value)

@@ -59,7 +59,8 @@ def strict_spans(text: str) -> list[Span]:
     phone numbers a plus sign and 9 to 15 digits. Spans of different kinds may overlap.
     """
     spans = list(_strict_emails(text))
-    for kind, pattern, passes in ((IP, _IP, _is_ip), (CARD, _CARD, _is_card), (PHONE, _PHONE, _is_phone)):
+    rules = (IP, _IP, _is_ip), (CARD, _CARD, _is_card), (PHONE, _PHONE, _is_phone)
+    for kind, pattern, passes in rules:
         spans += [Span(m.start(), kind, m.end()) for m in pattern.finditer(text) if passes(m[0])]
     return sorted(spans)
 
@@ -70,7 +71,8 @@ def candidates(text: str) -> Iterator[Span]:
     yield from _digit_sequences(text)
     for match in _COLON_GROUPS.finditer(text):
         before = text[max(match.start() - 4, 0) : match.start()]
-        yield Span(match.start() - len(before) + len(before.rstrip(string.hexdigits)), IP, match.end())
+        first_group = len(before) - len(before.rstrip(string.hexdigits))
+        yield Span(match.start() - first_group, IP, match.end())
 
 
 def describe(text: str, span: Span) -> list[int]:

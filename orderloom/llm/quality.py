@@ -185,5 +185,6 @@ def _quantile(strengths: np.ndarray, counts: np.ndarray, share: float) -> float:
     if not len(counts):
         return 0.0
     below = np.append(0, np.cumsum(counts))
-    cuts = np.concatenate([strengths[:1] - 1, (strengths[1:] + strengths[:-1]) / 2, strengths[-1:] + 1])
+    middles = (strengths[1:] + strengths[:-1]) / 2
+    cuts = np.concatenate([strengths[:1] - 1, middles, strengths[-1:] + 1])
     return float(cuts[np.abs(below - share * below[-1]).argmin()])

@@ -65,10 +65,11 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's BPE tokens and of the text that they decode to."""
+    listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return bpe.encode(corpus.read(spark, sf_dir, "documents"), round_trip=True).select(
         "doc_id",
         "n_tokens",
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed_ids, 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
@@ -99,7 +100,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the strict spans, and all spans."""
+    """Each document's spans of personal data, with counts and a digest of the strict ones."""
     found = redact_pii(corpus.read(spark, sf_dir, "documents"))
     strict = F.filter("pii_spans", lambda span: span["is_strict"])
 

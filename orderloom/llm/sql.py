@@ -13,7 +13,7 @@ WITH texts AS (
     SELECT DISTINCT least(len(w), 10) AS size FROM words WHERE is_item AND len(w) > 0
 ), windows AS (
     SELECT is_item, id, size, unnest(range(1, len(w) - size + 2)) AS start,
-        unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]) AS run
+        unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]) run
     FROM words, sizes
     WHERE NOT is_item OR size = least(len(w), 10)
 ), hits AS (

@@ -45,7 +45,7 @@ _SELECTION_PASSES = 3
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.1, 1e-6
 # Every chosen term starts out as sufficient. Without a floor, the bias would keep falling, and
 # long texts with few offensive words would be lost.
-_FIRST_WEIGHT, _LOWEST_BIAS = 6.0, -4.5
+_FIRST_WEIGHT, _LOWEST_BIAS = 8.0, -4.5
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,8 @@ class _Terms:
 
     def describe(self, texts: DataFrame) -> DataFrame:
         """Add the same as the lists `terms` and `rates`."""
-        return annotate(texts, [F.col("text")], self._lists, "terms array<int>, rates array<double>")
+        schema = "terms array<int>, rates array<double>"
+        return annotate(texts, [F.col("text")], self._lists, schema)
 
     def _lists(self, texts: pa.Array) -> list[pa.Array]:
         found, rates = self.rates(texts)
@@ -247,8 +248,9 @@ def _minimise_risk(positives: _Examples, unlabelled: _Examples, prior: float) ->
     for step in range(1, _STEPS + 1):
         on_positives, positive_slope = positives.mean_score(weights)
         on_unlabelled, unlabelled_slope = unlabelled.mean_score(weights)
-        # The risk is prior * (1 - on_positives) + max(0, risk_on_clean).
-        risk_on_clean = on_unlabelled - prior * on_positives
+        # The risk is prior * (1 - on_positives) + max(0, risk_on_clean). The latter counts only
+        # the loss beyond the score that even an empty text has.
+        risk_on_clean = on_unlabelled - prior * on_positives - (1 - prior) * sigmoid(_LOWEST_BIAS)
         gradient = _WEIGHT_DECAY * weights - prior * positive_slope
         if risk_on_clean >= 0:
             gradient += unlabelled_slope - prior * positive_slope

@@ -26,7 +26,8 @@ LABELS = "doc_id long, quality int, toxic int"
     ids=["quality", "toxicity"],
 )
 def test_held_out_accuracy(spark, large_dir, query, label, min_score, least_found, least_passed):
-    truth, scored = dict(stored(large_dir, "labels", "doc_id", label)), query(spark, large_dir).collect()
+    truth = dict(stored(large_dir, "labels", "doc_id", label))
+    scored = query(spark, large_dir).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= min_score) for row in scored)
     held_out = [(truth[r.doc_id], r.predicted) for r in scored if r.held_out and r.doc_id in truth]
     actual, predicted = np.array(held_out).T
@@ -38,7 +39,8 @@ def test_held_out_accuracy(spark, large_dir, query, label, min_score, least_foun
 def test_scores_ignore_held_out_labels_and_the_order_of_rows(spark, sample_dir, tmp_path, query):
     scored = query(spark, sample_dir)
     labels = corpus.read(spark, sample_dir, "labels").join(scored, "doc_id")
-    flipped = [F.abs(F.col("held_out").cast("int") - F.col(c)).alias(c) for c in ("quality", "toxic")]
+    flip = F.col("held_out").cast("int")
+    flipped = [F.col(name).bitwiseXOR(flip).alias(name) for name in ("quality", "toxic")]
     labels.select("doc_id", *flipped).write.parquet(str(tmp_path / "labels.parquet"))
     shuffled = corpus.read(spark, sample_dir, "documents").select("text", "doc_id").repartition(3)
     shuffled.write.parquet(str(tmp_path / "documents.parquet"))

@@ -18,7 +18,8 @@ from orderloom.scratch import session_path
 from tests.llm.corpora import documents, prose
 from tests.support import frame, in_order
 
-ROWS = [(1, None), (2, ""), (None, None), (None, "a b"), (3, "a b"), (3, "a b"), (4, prose(0, 200_000))]
+VERY_LONG = prose(0, 200_000)
+ROWS = [(1, None), (2, ""), (None, None), (None, "a b"), (3, "a b"), (3, "a b"), (4, VERY_LONG)]
 CLASHING = (
     "n_words n_removed clean_text score predicted strength token_ids pii_spans kept version digest "
     "member group size tokens claim row input_0 quality a.b"

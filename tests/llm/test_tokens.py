@@ -54,7 +54,8 @@ def test_long_words_that_need_much_backtracking(library, codec):
     chance = random.Random(0)
     glued = library.decode(chance.choices(range(50_000), k=20_000)).replace(" ", "")
     texts = [glued, "a" * 50_001, "=-" * 9_999, " " * 999 + "x", "0" * 9_999, *TRICKY]
-    assert codec.encode(pa.array(texts)).to_lists().to_pylist() == [ids_of(library, t) for t in texts]
+    found = codec.encode(pa.array(texts)).to_lists().to_pylist()
+    assert found == [ids_of(library, text) for text in texts]
 
 
 def test_tokens_that_no_merge_order_reaches_are_not_used():
@@ -70,7 +71,8 @@ def test_tokens_that_no_merge_order_reaches_are_not_used():
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, library):
     cut = ids_of(library, "a😀")[:-1]
-    rows = frame(spark, "n int, token_ids array<int>", enumerate([cut, None, [64, None, -1, 10**6]]))
+    id_lists = [cut, None, [64, None, -1, 10**6]]
+    rows = frame(spark, "n int, token_ids array<int>", enumerate(id_lists))
     decoded = rows_of(bpe.decode(rows), "n", "decoded_text")
     assert decoded == [(0, library.decode(cut)), (1, ""), (2, "a")]
 
@@ -87,7 +89,8 @@ def test_other_kinds_of_vocabulary_are_refused(spark):
 )
 def test_files_hold_all_documents_in_order(spark, library, tmp_path, layout):
     long_text = (prose(0, 1000) + " ") * 180
-    rows = [(None, "!"), (-5, None), (-4, "twice"), (-4, "twice"), (-3, long_text), *enumerate(TRICKY)]
+    rows = [(None, "!"), (-5, None), (-4, "twice"), (-4, "twice"), (-3, long_text)]
+    rows += enumerate(TRICKY)
     ids = [[*ids_of(library, text), layout.end_id] for _, text in rows]
     folder = str(tmp_path / "a dataset")
     manifest = token_files.write_token_files(documents(spark, rows[::-1]), folder, layout=layout)
