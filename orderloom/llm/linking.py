@@ -7,7 +7,8 @@ those that are not yet connected and returns only links that join two components
 1. Each member goes to one tile, with the smallest member that it shares any group with. That
    connects most families of near copies while shipping each text about once.
 2. The groups that still span several components are compared in full, block against block, except
-   that the blocks of a group's largest component need not meet each other.
+   that the blocks of a group's largest component need not meet each other. Groups around one
+   component mostly hold the same members, and are then pooled so that those are compared once.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
 from orderloom.scratch import ScratchFolder
 
-BLOCK_MEMBERS = 128
+BLOCK_MEMBERS = 64
+# Shipping a text to a tile costs about as much as comparing it with this share of a block.
+_SHIPPING = 0.25
 
 Shingler = Callable[[pa.Array], Ragged]
 
@@ -48,7 +51,9 @@ def verified_components(
     """
     texts = scratch.save(texts.join(groups.select("member").distinct(), "member", "left_semi"))
     share = F.greatest(F.col("size") / PIECE_BYTES, F.lit(1 / block_members))
-    groups = groups.select("group", "member", F.least(share, F.lit(1.0)).alias("share"))
+    # As decimals, shares add up to the same blocks when a task is run again.
+    share = F.least(share, F.lit(1.0)).cast("decimal(8,7)")
+    groups = groups.select("group", "member", share.alias("share"))
     compare = partial(_compare_tiles, shingles, Fraction(str(threshold)).limit_denominator(10**6))
 
     def links_in(tiles: DataFrame) -> DataFrame:
@@ -60,7 +65,7 @@ def verified_components(
     known = connected_components(first_links).toDF("member", "component")
     placed = lookup(groups, known, "member")
     placed = scratch.save(placed.withColumn("component", F.coalesce("component", "member")))
-    other_links = links_in(_tiles_of_open_groups(placed))
+    other_links = links_in(_tiles_across_components(_open_groups(placed, scratch)))
     if other_links.isEmpty():
         return known
     return connected_components(other_links.union(known)).toDF("member", "component")
@@ -75,7 +80,7 @@ def _tiles_around_pivots(groups: DataFrame, scratch: ScratchFolder) -> DataFrame
         .groupBy("member")
         .agg(F.min("pivot").alias("pivot"), F.max("share").alias("share"))
     )
-    pivots = followers.groupBy("pivot").agg(_blocks_for(_total_share()).alias("blocks"))
+    pivots = followers.groupBy("pivot").agg(_blocks_for(F.sum("share")).alias("blocks"))
     dealt = lookup(followers, pivots, "pivot", how="inner").select(
         "member", "pivot", _own_block(F.col("blocks")).alias("block")
     )
@@ -85,43 +90,55 @@ def _tiles_around_pivots(groups: DataFrame, scratch: ScratchFolder) -> DataFrame
     )
 
 
-def _tiles_of_open_groups(placed: DataFrame) -> DataFrame:
-    """Pairs of blocks in which any two members of a group from different components meet."""
-    parts = placed.groupBy("group", "component").agg(
-        _total_share().alias("share"),
-        F.sum(F.xxhash64("member").cast("decimal(20,0)")).alias("roster"),
+def _open_groups(placed: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    """The members of groups with several components, pooled by their `main` one where cheaper."""
+    parts = placed.groupBy("group", "component").agg(F.sum("share").alias("share"))
+    groups = parts.groupBy("group").agg(
+        F.max(F.struct("share", "component"))["component"].alias("main"),
+        F.max("share").alias("inside"),
+        (F.sum("share") - F.max("share")).alias("outside"),
+    )
+    plan = F.struct(
+        "group",
+        _blocks_for(F.col("inside")).alias("main_blocks"),
+        _blocks_for(F.col("outside")).alias("other_blocks"),
     )
-    open_groups = (
-        parts.groupBy("group")
+    effort = F.col("outside") + F.lit(_SHIPPING).cast("decimal(3,2)")
+    members = scratch.save(
+        lookup(placed, groups.where("outside > 0"), "group", how="inner")
+        .groupBy("main", "member", "component", "share")
+        .agg(F.collect_list(plan).alias("plans"), F.sum(effort).alias("effort"))
+    )
+    in_main = (F.col("component") == F.col("main")).cast("int")
+    pools = (
+        members.groupBy("main")
         .agg(
-            F.max(F.struct("share", "component"))["component"].alias("main"),
-            _blocks_for(F.max("share")).alias("main_blocks"),
-            _blocks_for(F.sum("share") - F.max("share")).alias("other_blocks"),
-            F.sum("roster").alias("roster"),
+            F.sum(F.col("share") * in_main).alias("inside"),
+            F.sum(F.col("share") * (1 - in_main)).alias("outside"),
+            F.sum(F.col("share") * F.col("effort")).alias("cost_apart"),
         )
-        .where(F.col("other_blocks") > 0)
-        # Groups with the same members need comparing only once.
-        .groupBy("roster", "main", "main_blocks", "other_blocks")
-        .agg(F.min("group").alias("group"))
+        .where((F.col("inside") + F.col("outside")) * effort < F.col("cost_apart"))
+        .withColumn("group", F.xxhash64("main"))
+        .select("main", F.array(plan).alias("pooled"))
     )
+    chosen = F.inline(F.coalesce("pooled", "plans"))
+    return lookup(members, pools, "main").select("member", "component", "main", chosen)
+
+
+def _tiles_across_components(members: DataFrame) -> DataFrame:
+    """Pairs of blocks in which any two members of a group from different components meet."""
     in_main, others = F.col("component") == F.col("main"), F.col("other_blocks")
     own = F.when(in_main, others + _own_block(F.col("main_blocks"))).otherwise(_own_block(others))
     partners = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
     tile = F.xxhash64("group", F.least("own", "block"), F.greatest("own", "block"))
     return (
-        lookup(placed, open_groups, "group", how="inner")
-        .select("group", "member", "component", own.alias("own"), _each_block(partners))
+        members.select("group", "member", "component", own.alias("own"), _each_block(partners))
         # The members of one block meet in its tiles with the others.
         .where(F.col("own") != F.col("block"))
         .select("member", tile.alias("tile"), "component")
     )
 
 
-def _total_share() -> Column:
-    """Summed as decimals, so that a task that is run again arrives at the same blocks."""
-    return F.sum(F.col("share").cast("decimal(8,7)"))
-
-
 def _blocks_for(share: Column) -> Column:
     return F.ceil(share).cast("long")
 
