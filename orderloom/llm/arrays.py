@@ -61,7 +61,7 @@ class Ragged(NamedTuple):
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where rows of the given sizes start when laid end to end, and where the last one ends."""
     offsets = np.zeros(len(sizes) + 1, np.int64)
-    np.cumsum(sizes, out=offsets[1:])
+    np.cumsum(sizes, dtype=np.int64, out=offsets[1:])
     return offsets
 
 
@@ -183,9 +183,20 @@ def shingle_hashes(symbols: Ragged, size: int) -> Ragged:
     return _shingles(symbols, size, _run_hashes)
 
 
+def shingle_codes(symbols: Ragged, size: int) -> Ragged:
+    """Like `shingle_hashes`, but numbers of up to 63 bits that never collide."""
+    return _shingles(symbols, size, _run_codes)
+
+
 def shingle_ids(symbols: Ragged, size: int) -> Ragged:
-    """Like `shingle_hashes`, but small numbers that are equal exactly for equal shingles."""
-    return _shingles(symbols, size, _run_ranks)
+    """Like `shingle_codes`, but numbered from 0 without gaps."""
+    codes = shingle_codes(symbols, size)
+    return codes._replace(values=ranks_of(codes.values))
+
+
+def ranks_of(values: np.ndarray) -> np.ndarray:
+    """The position of each value among the sorted distinct values."""
+    return np.unique(values, return_inverse=True)[1]
 
 
 def _shingles(
@@ -212,15 +223,16 @@ def _run_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
     return scramble(hashes)
 
 
-def _run_ranks(symbols: np.ndarray, size: int) -> np.ndarray:
-    """Rank ever longer runs by sorting numbers that pack the ranks of the runs covering them."""
-    ranks, covered = symbols.astype(np.int64), 1
+def _run_codes(symbols: np.ndarray, size: int) -> np.ndarray:
+    """Pack runs into numbers. Longer runs than fit are packed from the ranks of shorter ones."""
+    codes, covered = symbols.astype(np.int64), 1
     while covered < size:
-        bits = int(ranks.max(initial=1)).bit_length()
+        parts = ranks_of(codes) if covered > 1 else codes
+        bits = int(parts.max(initial=1)).bit_length()
         reach = min(size, covered * (63 // bits))
-        packed = np.zeros(max(len(symbols) - reach + 1, 0), np.int64)
+        codes = np.zeros(max(len(symbols) - reach + 1, 0), np.int64)
         for shift in (*range(0, reach - covered, covered), reach - covered):
-            packed <<= bits
-            packed |= ranks[shift : shift + len(packed)]
-        ranks, covered = np.unique(packed, return_inverse=True)[1], reach
-    return ranks
+            codes <<= bits
+            codes |= parts[shift : shift + len(codes)]
+        covered = reach
+    return codes

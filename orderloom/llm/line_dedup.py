@@ -25,8 +25,8 @@ from orderloom.llm.arrays import (
     offsets_of,
     ranges,
     scramble,
+    shingle_codes,
     shingle_hashes,
-    shingle_ids,
     starts_run,
 )
 from orderloom.llm.linking import verified_components
@@ -165,7 +165,7 @@ def _characters(lines: pa.Array) -> Ragged:
 
 
 def _char_shingles(shingle_chars: int, lines: pa.Array) -> Ragged:
-    return shingle_ids(_characters(lines), shingle_chars)
+    return shingle_codes(_characters(lines), shingle_chars)
 
 
 def _rewrite(

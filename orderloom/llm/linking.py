@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import Ragged, starts_run
+from orderloom.llm.arrays import Ragged, offsets_of, ranks_of, starts_run
 from orderloom.llm.tasks import PIECE_BYTES, map_groups
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
@@ -159,25 +159,21 @@ def _compare_tiles(
     All tiles advance together: in each step one row of every tile is compared with the tile's
     later rows that it is not connected with so far.
     """
-    tile, names = np.cumsum(starts_run(tiles.to_numpy())), names.to_numpy()
-    sets, _ = shingles(texts).tally()
-    sets = sets._replace(values=_numbered_per_tile(tile[sets.rows], sets.values))
-    root = _numbered_per_tile(tile, np.unique(names, return_inverse=True)[1])
-    sizes, holder = sets.sizes, np.full(len(sets.values), -1)
+    tile, names = np.cumsum(starts_run(tiles.to_numpy())) - 1, names.to_numpy()
+    sizes, bitmaps = _as_bitmaps(tile, shingles(texts))
+    root = ranks_of(tile << 32 | ranks_of(names))
 
     links = [np.empty((2, 0), np.int64)]
     # With the largest component of a tile last, its rows have nothing left to be compared with.
     waiting = np.lexsort((np.bincount(root)[root], tile))
     while (starts_run(root[waiting]) & ~starts_run(tile[waiting])).any():
         leads = starts_run(tile[waiting])
-        probes = sets.take(waiting[leads])
-        holder[probes.values] = waiting[leads][probes.rows]
         lead, waiting = waiting[leads][np.cumsum(leads)[~leads] - 1], waiting[~leads]
         apart = root[lead] != root[waiting]
         a, b = lead[apart], waiting[apart]
 
-        others = sets.take(b)
-        shared = others._replace(values=holder[others.values] == a[others.rows]).sums()
+        bits, offsets = bitmaps.take(a)
+        shared = Ragged(np.bitwise_count(bits & bitmaps.take(b).values), offsets).sums()
         union = sizes[a] + sizes[b] - shared
         similar = np.flatnonzero(shared * threshold.denominator >= union * threshold.numerator)
         absorbed, firsts = np.unique(root[b[similar]], return_index=True)
@@ -190,6 +186,26 @@ def _compare_tiles(
     return names[a], names[b]
 
 
-def _numbered_per_tile(tile: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Numbers from 0 that are equal exactly for equal values of one tile."""
-    return np.unique(tile << 32 | values, return_inverse=True)[1]
+def _as_bitmaps(tile: np.ndarray, shingles: Ragged) -> tuple[np.ndarray, Ragged]:
+    """The size of each row's set, and the set as bits for the distinct shingles of its tile."""
+    first_rows = np.flatnonzero(starts_run(tile))
+    seat = np.arange(len(tile)) - first_rows[tile]
+    seat_bits, tile_shift = int(seat.max()).bit_length(), 63 - len(first_rows).bit_length()
+    codes = shingles.values.astype(np.int64, copy=False)
+    if codes.max(initial=0) >> tile_shift - seat_bits:
+        codes = ranks_of(codes)
+
+    # One sort by tile, shingle and row drops repeats and numbers the shingles of every tile.
+    keys = np.repeat(tile << tile_shift | seat, shingles.sizes)
+    keys |= codes << seat_bits
+    keys.sort()
+    keys = keys[starts_run(keys)]
+    borders = np.searchsorted(keys, np.arange(len(first_rows) + 1) << tile_shift)
+    row = np.repeat(first_rows, np.diff(borders)) + (keys & (1 << seat_bits) - 1)
+    counted = offsets_of(starts_run(keys >> seat_bits))
+
+    offsets = offsets_of((np.diff(counted[borders])[tile] + 63) // 64)
+    flags = np.zeros(64 * offsets[-1], bool)
+    flags[(64 * offsets[:-1] - counted[borders][tile] - 1)[row] + counted[1:]] = True
+    bitmaps = Ragged(np.packbits(flags).view(np.uint64), offsets)
+    return np.bincount(row, minlength=len(tile)), bitmaps

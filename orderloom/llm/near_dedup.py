@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import corpus
-from orderloom.llm.arrays import Ragged, scramble, shingle_hashes, shingle_ids, split_words
+from orderloom.llm.arrays import (
+    Ragged,
+    scramble,
+    shingle_codes,
+    shingle_hashes,
+    shingle_ids,
+    split_words,
+)
 from orderloom.llm.linking import verified_components
 from orderloom.llm.tasks import annotate
 from orderloom.operators.joins import lookup, union_all
@@ -169,7 +176,7 @@ def _child(branch: Column) -> Column:
 
 
 def _word_shingles(shingle_words: int, texts: pa.Array) -> Ragged:
-    return shingle_ids(split_words(pc.ascii_lower(texts)).ids(), shingle_words)
+    return shingle_codes(split_words(pc.ascii_lower(texts)).ids(), shingle_words)
 
 
 def _embed(shingle_words: int, texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
