@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import corpus
@@ -30,11 +30,13 @@ from orderloom.llm.arrays import (
     starts_run,
 )
 from orderloom.llm.linking import verified_components
-from orderloom.llm.tasks import annotate, map_pieces
+from orderloom.llm.tasks import annotate, map_groups, map_pieces
 from orderloom.operators.joins import lookup
 from orderloom.scratch import materialize
 
 _EMPTY_BIN = np.uint64(2**64 - 1)
+_ENTRY = np.dtype([("value", "u8"), ("member", "i8"), ("size", "i4"), ("is_shared", "?")])
+_BUCKET_ENTRIES = 100_000
 
 
 @dataclass(frozen=True)
@@ -76,9 +78,10 @@ def remove_repeated_lines(docs: DataFrame, search: LineSearch = LineSearch()) ->
         lines = _lines(docs)
         place = F.struct("doc_id", "line_no", "version")
         distinct = scratch.save(
-            lines.groupBy("text")
+            # This aggregate sorts, and a leading hash spares it most comparisons of texts.
+            lines.groupBy(F.xxhash64("text"), "text")
             .agg(F.min(place).alias("first"))
-            .withColumn("member", F.monotonically_increasing_id())
+            .select("text", "first", F.monotonically_increasing_id().alias("member"))
         )
         texts = distinct.select("text", "member")
         components = verified_components(
@@ -88,13 +91,7 @@ def remove_repeated_lines(docs: DataFrame, search: LineSearch = LineSearch()) ->
             search.threshold,
             scratch,
         )
-        keepers = (
-            lookup(distinct.select("member", "first"), components, "member")
-            .groupBy(F.coalesce("component", "member"))
-            .agg(F.min("first").alias("first"))
-            .groupBy("first.doc_id", "first.version")
-            .agg(F.collect_list("first.line_no").alias("kept_lines"))
-        )
+        keepers = _kept_lines(distinct.select("member", "first"), components)
         marked, kept_lines = corpus.with_finding(docs, materialize(keepers))
     inputs = [corpus.text(), F.col(kept_lines), F.isnull("doc_id")]
     result = annotate(marked, inputs, _rewrite, "n_lines long, n_removed long, clean_text string")
@@ -105,37 +102,66 @@ def _lines(docs: DataFrame) -> DataFrame:
     """The `text` and `line_no` of every line that is not blank."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
     lines = corpus.identified(docs).select("doc_id", "version", numbered)
-    return lines.where(F.col("text").rlike(r"\S"))
+    return lines.where((F.ascii("text") > ord(" ")) | F.col("text").rlike(r"\S"))
+
+
+def _kept_lines(places: DataFrame, components: DataFrame) -> DataFrame:
+    """Per document, its first occurrences, except those that are not first in their component."""
+    linked = lookup(places, components, "member", how="inner")
+    winners = linked.groupBy("component").agg(F.min("first").alias("winner"))
+    losers = lookup(linked, winners, "component", how="inner").where("first <> winner")
+    return (
+        places.select("first.*", F.lit(None).alias("lost"))
+        .union(losers.select("first.*", "first.line_no"))
+        .groupBy("doc_id", "version")
+        .agg(F.array_except(F.collect_list("line_no"), F.collect_list("lost")).alias("kept_lines"))
+    )
 
 
 def _shared_bands(texts: DataFrame, search: LineSearch) -> DataFrame:
     """The `group`, `member` and `size` of each band value that several lines have.
 
-    Lines that share a value within one piece are known to qualify. Only the first of them has to
-    meet the rows of other pieces, so a frequent value is spread over tasks by its `copy_no`.
+    Nearly all of the many values are unique, so they travel packed, by bucket, rather than as
+    rows. There are as many buckets as it takes to keep each small.
     """
-    schema = "group long, member long, size int, copy_no int"
-    bands = map_pieces(texts, partial(_band_rows, search), schema)
-    meeting = Window.partitionBy("group", F.greatest("copy_no", F.lit(1)))
-    return (
-        bands.withColumn("met", F.count("*").over(meeting))
-        .where((F.col("met") > 1) | (F.col("copy_no") > 0))
-        .select("group", "member", "size")
-    )
+    buckets = math.ceil((texts.count() + 1) * search.bands / _BUCKET_ENTRIES)
+    packed = map_pieces(texts, partial(_pack_bands, search, buckets), "entries binary, bucket long")
+    return map_groups(packed, "bucket", _unpack_shared, "group long, member long, size int")
 
 
-def _band_rows(search: LineSearch, texts: pa.Array, members: pa.Array) -> list[np.ndarray]:
-    """A row per line and band. `copy_no` counts equal values from 1, and is 0 for a lone one."""
+def _pack_bands(search: LineSearch, buckets: int, texts: pa.Array, members: pa.Array) -> list:
+    """An entry for each line and band, in one row per bucket."""
     shingles = shingle_hashes(_characters(texts), search.shingle_chars)
     signatures = _signatures(shingles, search.bands * search.band_rows)
     values = np.arange(search.bands, dtype=np.uint64)
     for band_row in np.split(signatures, search.band_rows, axis=1):
         values = scramble(values + band_row)
     order = np.argsort(values, axis=None)
-    values, line = values.ravel()[order].view(np.int64), order // search.bands
-    copies = np.diff(np.flatnonzero(starts_run(values)), append=len(values))
-    copy_no = ranges(copies > 1, copies)
-    return [values, members.to_numpy()[line], bytes_of(texts).sizes[line], copy_no]
+    values, line = values.ravel()[order], order // search.bands
+    member, is_first = members.to_numpy()[line], starts_run(values)
+    columns = values, member, bytes_of(texts).sizes[line], _has_twin(is_first)
+
+    # Lines that share a value here are known to qualify. Only the first of them has to meet the
+    # entries of other pieces, so a frequent value is spread over all buckets.
+    bucket = np.where(is_first, values, scramble(values + member.view(np.uint64))) % buckets
+    order = np.argsort(bucket)
+    entries = np.rec.fromarrays([column[order] for column in columns], _ENTRY)
+    firsts = np.flatnonzero(starts_run(bucket[order]))
+    packed = Ragged(entries.view(np.uint8), np.append(firsts, len(order)) * _ENTRY.itemsize)
+    return [packed.to_binary(), bucket[order[firsts]]]
+
+
+def _unpack_shared(packed: pa.Array, _buckets: pa.Array) -> list[np.ndarray]:
+    entries = bytes_of(packed).values.view(_ENTRY)
+    order = np.argsort(entries["value"])
+    qualifies = _has_twin(starts_run(entries["value"][order])) | entries["is_shared"][order]
+    shared = entries[order[qualifies]]
+    return [shared["value"].view(np.int64), shared["member"], shared["size"]]
+
+
+def _has_twin(is_first: np.ndarray) -> np.ndarray:
+    """Whether each sorted value equals a neighbour, given where runs of equal values start."""
+    return ~(is_first & np.append(is_first[1:], True))
 
 
 def _signatures(shingles: Ragged, bins: int) -> np.ndarray:
