@@ -112,10 +112,11 @@ class PartitionedTable:
             "rows": files.join(staging.name, "rows"),
             "partitions": sorted(partitions),
             "schema": content.schema.jsonValue(),
+            # The rows are shuffled once: now, or on their way back if files are limited.
+            "clustered": not self.max_files,
         }
         try:
-            # The rows are shuffled once: here, or on their way back if files are limited.
-            writer = content.write if self.max_files else self._writer(content)
+            writer = self._writer(content) if pending["clustered"] else content.write
             writer.parquet(files.join(self.path, pending["rows"]))
         except BaseException:
             staging.remove()
@@ -130,7 +131,7 @@ class PartitionedTable:
         if pending:
             schema = StructType.fromJson(pending["schema"])
             staged = self.spark.read.schema(schema).parquet(files.join(self.path, pending["rows"]))
-            self._overwrite(staged, pending["partitions"])
+            self._overwrite(staged, pending["partitions"], pending["clustered"])
             files.write_json(self.spark, self._pending_file, {})
 
     def compact(self, max_files: int) -> set[str]:
@@ -150,8 +151,8 @@ class PartitionedTable:
     def _within(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         return rows.where(self.partition_name().isin(sorted(partitions)))
 
-    def _overwrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        self._writer(rows, clustered=True).option("partitionOverwriteMode", "dynamic").parquet(
+    def _overwrite(self, rows: DataFrame, partitions: Collection[str], clustered: bool) -> None:
+        self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic").parquet(
             self.path, mode="overwrite"
         )
         # A dynamic overwrite skips a partition that has no new rows, and its old rows would stay.
