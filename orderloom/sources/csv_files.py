@@ -47,18 +47,18 @@ class _Shape(NamedTuple):
 
 
 class CsvInput:
-    """A CSV file or a folder of them, surveyed once. Errors call it by its `name`."""
+    """A CSV file or a folder of them, scanned ahead once. Errors call it by its `name`."""
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None) -> None:
         self._spark, self._path, self._name = spark, path, name or path
         self._files: dict[_Shape, list[str]] = defaultdict(list)
         self._unbalanced: list[str] = []
-        for file, first_line, open_lines in sorted(_survey(spark, path).collect()):
-            header = next(csv.reader([first_line.split("\r")[0]]))
-            ending = "\r\n" if open_lines and first_line.endswith("\r") else None
-            self._files[_Shape(_distinct(header), open_lines > 0, ending)].append(unquote(file))
-            if open_lines % 2:
-                self._unbalanced.append(unquote(file))
+        for file in sorted(_scan_ahead(spark, path).collect()):
+            header = _distinct(next(csv.reader([file.header])))
+            ending = "\r\n" if file.multiline and file.has_windows_endings else None
+            self._files[_Shape(header, file.multiline, ending)].append(unquote(file.path))
+            if file.is_unbalanced:
+                self._unbalanced.append(unquote(file.path))
 
     def require_columns(self, required: Sequence[str]) -> None:
         """Fail with the names of the required columns that a file's header lacks."""
@@ -128,17 +128,30 @@ def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
     ).csv(path, mode)
 
 
-def _survey(spark: SparkSession, path: str) -> DataFrame:
-    """Per file that is not empty: its first line, and its lines with an odd number of quotes."""
+def _scan_ahead(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each file that is not empty, with what its plain lines tell about it."""
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(path, lineSep="\n").where(~line.isin("", "\r"))
-    return (
-        lines.select("_metadata.file_path", line, place.alias("place"), (quotes % 2).alias("open"))
-        .groupBy("file_path")
+    has_inner_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
+    lines = spark.read.text(path, lineSep="\n").select(
+        line,
+        F.col("_metadata.file_path").alias("path"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        quotes.alias("quotes"),
+    )
+    per_file = lines.groupBy("path").agg(
+        F.min_by(line, F.when(~line.isin("", "\r"), F.col("place"))).alias("first"),
+        (F.sum("quotes") % 2 == 1).alias("is_unbalanced"),
         # With a collecting aggregate among them, Spark hashes the lines rather than sorting them.
-        .agg(F.min_by(line, "place"), F.sum("open") * F.array_max(F.collect_set("open")))
+        F.collect_set((F.col("quotes") % 2 == 1) | has_inner_return).alias("breaks"),
+    )
+    header = F.substring_index("first", "\r", 1)
+    return per_file.dropna().select(
+        "path",
+        "is_unbalanced",
+        header.alias("header"),
+        F.array_contains("breaks", True).alias("multiline"),
+        (F.col("first") == F.concat(header, F.lit("\r"))).alias("has_windows_endings"),
     )
 
 

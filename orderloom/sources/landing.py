@@ -91,12 +91,12 @@ class LandingFolder:
             yield for_each(self.spark, sources, load)
 
     def _sources(self) -> dict[str, CsvInput]:
-        def survey(name: str) -> CsvInput:
+        def checked(name: str) -> CsvInput:
             source = CsvInput(self.spark, self.path_of(name), name)
             source.require_columns(INPUT_SCHEMAS[name].names)
             return source
 
-        return for_each(self.spark, self.require_inputs(), survey)
+        return for_each(self.spark, self.require_inputs(), checked)
 
 
 def as_declared(texts: Tables) -> Tables:

@@ -50,7 +50,7 @@ def read_arrivals(
 
     A backlog is worked off in batches of about `batch_bytes`, each committed on its own.
 
-    A stream cannot survey CSV files ahead. They must have the declared header, and are split among
+    A stream cannot scan CSV files ahead. They must have the declared header, and are split among
     tasks unless the export holds free text or is said to be `multiline`. Name the `line_ending` of
     Windows files to keep carriage returns inside fields. A broken record stops the job.
     """

@@ -43,6 +43,12 @@ def test_reads_a_windows_file_with_byte_order_mark(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_carriage_return_may_be_the_only_line_break_in_any_field(spark, tmp_path, ending):
+    (tmp_path / "rows.csv").write_bytes(ending.join(["a,b", '1,"x\ry"', '2,"\r"', ""]).encode())
+    assert rows_of(read_csv(spark, str(tmp_path))) == [("1", "x\ry"), ("2", "\r")]
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "plain.csv").write_bytes(b"\r\na,b\r\n1,2\r\na,b\r\n")
     (tmp_path / "100% [swapped].csv").write_text('x.y,b,a,a\n"two\nlines",4,3,again\n')
