@@ -58,6 +58,7 @@ def decontaminate(
     Texts and items without words match nothing. An item without an id is cut out but not listed,
     and repeated items count once. At most `automaton_bytes` of items, plus one item, are held and
     broadcast at a time; a larger benchmark takes a further pass over the corpus for each such part.
+    A Python worker needs about a hundred times that much memory.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1.")

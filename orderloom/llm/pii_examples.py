@@ -62,8 +62,10 @@ def synthetic_examples(docs: DataFrame, count: int, seed: int = 0) -> list[Examp
     """`count` examples whose other words are drawn from a fixed number of the documents."""
     ids = draw(docs.select(corpus.doc_id()).dropna(), _CONTEXT_DOCS, "doc_id")
     words = F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}{1,20}"), 0)).alias("word")
-    drawn = draw(texts_of(docs, ids).select(words, "doc_id"), _CONTEXT_WORDS, "word", "doc_id")
-    writer = _Writer(drawn.toArrow()["word"].to_pylist() or list(string.ascii_lowercase), seed)
+    with corpus.workspace(docs.sparkSession, "words") as scratch:
+        pool = scratch.save(texts_of(docs, ids).select(words, "doc_id"))
+        drawn = draw(pool, _CONTEXT_WORDS, "word", "doc_id").toArrow()["word"].to_pylist()
+    writer = _Writer(drawn or list(string.ascii_lowercase), seed)
     return [writer.example() for _ in range(count)]
 
 

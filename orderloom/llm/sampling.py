@@ -10,7 +10,10 @@ from orderloom.llm import corpus
 
 def draw(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     """At most `count` rows, chosen and ordered by a hash of `keys`, whatever the partitioning."""
-    return rows.orderBy(F.xxhash64(*keys), *keys).limit(count)
+    # Only the lowest hashes can make it. Without the filter, every task would send `count` rows.
+    share = (2 * count + 100) / max(rows.count(), 1)
+    hashed = F.xxhash64(*keys)
+    return rows.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed, *keys).limit(count)
 
 
 def texts_of(docs: DataFrame, drawn: DataFrame) -> DataFrame:

@@ -54,6 +54,13 @@ def test_families_around_the_threshold_match_all_pairs(spark, search):
     assert rows_of(find_near_copies(documents(spark, rows), search)) == expected
 
 
+def test_pairs_survive_the_branching_of_nodes_that_a_common_passage_crowds(spark):
+    originals = [f"{prose(0, 48)} {prose(seed, 32)}" for seed in range(1, 301)]
+    rows = [*enumerate(originals), *[(1000 + n, f"{t} and so on") for n, t in enumerate(originals)]]
+    found = find_near_copies(documents(spark, rows), ChosenPaths(2, leaf_size=4))
+    assert rows_of(found, "doc_id", "component_id") == [(n, n % 1000) for n, _ in rows]
+
+
 def test_a_group_of_many_blocks_loses_no_link(spark):
     texts = dict(enumerate(drifting_copies(2, 120, 30, 5)))
     groups = frame(spark, "group long, member long, size int", [(7, key, 200) for key in texts])
