@@ -22,7 +22,7 @@ def clean_item_lines(raw_items: DataFrame) -> DataFrame:
         "price": F.when(is_number(price_text) & (price > 0), price),
         "freight_value": F.when(is_number(freight_text), F.greatest(F.lit(0.0), freight)),
     }
-    line_total = add_amounts(F.col("price"), F.col("freight_value"))
+    line_total = add_amounts("price", "freight_value")
     return raw_items.withColumns(readable).withColumn("item_total", line_total)
 
 
@@ -33,19 +33,14 @@ def item_rollup(lines: DataFrame) -> DataFrame:
     `order_total`. The id sets lose their repeats before the shuffle, and Spark does not build
     them at all for a caller that selects only the totals.
     """
-    return lines.groupBy("order_id").agg(*item_measures())
-
-
-def item_measures() -> list[Column]:
-    """The aggregates of `item_rollup`."""
-    return [
+    return lines.groupBy("order_id").agg(
         F.count("order_item_id").alias("item_count"),
         money_sum("price").alias("products_value"),
         money_sum("freight_value").alias("freight_total"),
         money_sum("item_total").alias("order_total"),
         F.sort_array(F.collect_set("product_id")).alias("product_ids"),
         F.sort_array(F.collect_set("seller_id")).alias("seller_ids"),
-    ]
+    )
 
 
 def order_totals(lines: DataFrame) -> DataFrame:

@@ -7,16 +7,11 @@ from collections import ChainMap
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.cleaning.items import clean_item_lines, item_measures
+from orderloom.cleaning.items import clean_item_lines, item_rollup
 from orderloom.cleaning.locations import locate_customers
 from orderloom.cleaning.orders import TIME_COLUMNS, clean_orders
-from orderloom.cleaning.payments import (
-    clean_payments,
-    payment_match,
-    payment_measures,
-    payments_by_type,
-)
-from orderloom.cleaning.reviews import REVIEW_FIELDS, ranked_reviews
+from orderloom.cleaning.payments import clean_payments, payment_match, payment_rollup
+from orderloom.cleaning.reviews import clean_reviews
 from orderloom.operators.joins import lookup
 from orderloom.sources.schemas import (
     BOOLEAN,
@@ -92,19 +87,11 @@ def enrich_orders(orders: DataFrame, tables: Tables) -> DataFrame:
 
 
 def order_details(tables: Tables) -> DataFrame:
-    """The three roll-ups side by side, from one aggregation of their united rows."""
-    items = clean_item_lines(tables["order_items"]).withColumn("is_item", F.lit(True))
-    payments = payments_by_type(clean_payments(tables["order_payments"]))
+    """The three roll-ups side by side. The widest, that of the items, is joined last."""
     return (
-        items.unionByName(payments, allowMissingColumns=True)
-        .unionByName(ranked_reviews(tables["order_reviews"]), allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(
-            F.when(F.count("is_item") > 0, F.struct(*item_measures())).alias("items"),
-            F.when(F.count("uses") > 0, F.struct(*payment_measures())).alias("payments"),
-            F.max("review").alias("review"),
-        )
-        .select("order_id", "items.*", "payments.*", *REVIEW_FIELDS)
+        clean_reviews(tables["order_reviews"])
+        .join(payment_rollup(clean_payments(tables["order_payments"])), "order_id", "full")
+        .join(item_rollup(clean_item_lines(tables["order_items"])), "order_id", "full")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import add_amounts, add_subtotals, amount_of, money_sum, subtotal
+from orderloom.functions.money import add_subtotals, money_sum, subtotal, subtract_amounts
 from orderloom.functions.text import normalize_label
 from orderloom.operators.joins import join_unique
 
@@ -30,30 +30,20 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
     The main type is the one used most often. An unknown (null) type competes too but loses ties,
     which otherwise go to the first name. Payments without an order id have no main type.
     """
-    return payments_by_type(payments).groupBy("order_id").agg(*payment_measures())
-
-
-def payments_by_type(payments: DataFrame) -> DataFrame:
-    """Per order id and type: its `uses`, the subtotal `paid` and the most `installments`."""
-    return payments.groupBy("order_id", "payment_type").agg(
+    per_type = payments.groupBy("order_id", "payment_type").agg(
         F.count("*").alias("uses"),
         subtotal("payment_value").alias("paid"),
         F.max("payment_installments").alias("installments"),
     )
-
-
-def payment_measures() -> list[Column]:
-    """The aggregates of `payment_rollup`, over `payments_by_type`; null rows are ignored."""
     preference = F.struct(-F.col("uses"), F.isnull("payment_type"), "payment_type")
-    preferred = F.min(F.when(F.isnotnull("uses"), preference))
-    main_type = F.when(F.isnotnull("order_id"), preferred["payment_type"])
-    return [
-        amount_of(add_subtotals("paid")).alias("total_paid"),
+    main_type = F.when(F.isnotnull("order_id"), F.min(preference)["payment_type"])
+    return per_type.groupBy("order_id").agg(
+        add_subtotals("paid").alias("total_paid"),
         F.sort_array(F.collect_set("payment_type")).alias("payment_types"),
         F.max("installments").alias("max_installments"),
         F.sum("uses").alias("payment_count"),
         main_type.alias("main_payment_type"),
-    ]
+    )
 
 
 def paid_totals(payments: DataFrame) -> DataFrame:
@@ -68,7 +58,7 @@ def with_total_paid(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def payment_difference() -> Column:
     """How much `total_paid` exceeds `order_total`; null if either is."""
-    return add_amounts(F.col("total_paid"), -F.col("order_total"))
+    return subtract_amounts("total_paid", "order_total")
 
 
 def payment_match() -> Column:

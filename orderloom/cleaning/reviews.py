@@ -11,10 +11,6 @@ from orderloom.functions.text import has_text
 MESSAGE = "review_comment_message"
 # The sentiment of the scores 1 to 5.
 SENTIMENTS = ["negative", "negative", "neutral", "positive", "positive"]
-REVIEW_FIELDS = [
-    f"review.{name}"
-    for name in ("review_score", "has_comment", "sentiment", "review_creation_date")
-]
 
 
 def valid_score(text: Column) -> Column:
@@ -36,14 +32,18 @@ def clean_reviews(raw_reviews: DataFrame) -> DataFrame:
 
     Ties go to the greatest review id, then the greatest score, then a review with a comment.
     """
-    latest = ranked_reviews(raw_reviews).groupBy("order_id").agg(F.max("review").alias("review"))
-    return latest.select("order_id", *REVIEW_FIELDS)
-
-
-def ranked_reviews(raw_reviews: DataFrame) -> DataFrame:
-    """Each review that has an `order_id`, as a struct `review` that is greatest for the latest."""
-    review = F.struct(
+    recency = F.struct(
         "review_creation_date", "review_id", "review_score", "has_comment", "sentiment"
     )
-    scored = score_reviews(raw_reviews.where(F.isnotnull("order_id")))
-    return scored.select("order_id", review.alias("review"))
+    return (
+        score_reviews(raw_reviews.where(F.isnotnull("order_id")))
+        .groupBy("order_id")
+        .agg(F.max(recency).alias("latest"))
+        .select(
+            "order_id",
+            "latest.review_score",
+            "latest.has_comment",
+            "latest.sentiment",
+            "latest.review_creation_date",
+        )
+    )

@@ -1,22 +1,26 @@
 """Rounding and summing of amounts.
 
-Amounts are stored as doubles, but added as the decimals that they print as, to 18 places. So a
-total does not depend on how Spark partitions the rows, and a half cent rounds away from zero.
-Only amounts or totals that decimals cannot hold, from about 1e19, are added as doubles.
+Amounts are stored as doubles, but count as the decimals that they print as, and a half cent rounds
+away from zero. Wide decimals are slow to add, so an amount is split into whole cents and a rest,
+both whole numbers that doubles add exactly. Only an amount with a fraction of a cent needs a
+decimal for that. From ten trillion up, amounts are added as the doubles that they are.
 """
 
 from __future__ import annotations
 
+from operator import add, sub
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-# One digit short of the widest decimal, so that the sum of two keeps all its places.
-_EXACT = "decimal(37,18)"
+_PARTS = ("cents", "rest", "huge")
+_REST_PER_CENT = 1e15
+_HUGE = 1e13
 
 
 def round_half_up(value: Column, digits: int = 2) -> Column:
-    """A double with `digits` decimals; halves go away from zero."""
-    return F.round(value, digits).cast("double")
+    """Round a double as the decimal that it prints as; halves go away from zero."""
+    return F.round(value, digits)
 
 
 def round_mean(mean: Column, digits: int = 2) -> Column:
@@ -24,34 +28,50 @@ def round_mean(mean: Column, digits: int = 2) -> Column:
     return round_half_up(F.round(mean, 12), digits)
 
 
-def add_amounts(first: Column, second: Column) -> Column:
-    """The sum of two amounts with two decimals; null if either is."""
-    exact = first.try_cast(_EXACT) + second.try_cast(_EXACT)
-    return F.coalesce(round_half_up(exact), round_half_up(first + second))
+def add_amounts(first: str, second: str) -> Column:
+    """The sum of two columns with two decimals; null if either is."""
+    return _rounded(*map(add, _split(first), _split(second)))
+
+
+def subtract_amounts(first: str, second: str) -> Column:
+    """The difference of two columns with two decimals; null if either is."""
+    return _rounded(*map(sub, _split(first), _split(second)))
 
 
 def money_sum(column: str) -> Column:
     """Aggregate: the total of a column with two decimals, null if there is nothing to add."""
-    return amount_of(subtotal(column))
+    return _rounded(*map(F.sum, _split(column)))
 
 
 def subtotal(column: str) -> Column:
     """Aggregate: an unrounded total, to be added to others or turned into an amount."""
-    exact = F.col(column).try_cast(_EXACT)
-    return _subtotal(F.try_sum(exact), F.sum(column), F.max(F.abs(column)))
+    return F.struct(*[F.sum(part).alias(name) for name, part in zip(_PARTS, _split(column))])
 
 
 def add_subtotals(column: str, window: WindowSpec | None = None) -> Column:
-    """Aggregate, or function over a `window`: the subtotal of a column of subtotals."""
-    parts = F.try_sum(f"{column}.exact"), F.sum(f"{column}.rough"), F.max(f"{column}.largest")
-    return _subtotal(*[part.over(window) if window else part for part in parts])
+    """Aggregate, or function over a `window`: the amount of a column of subtotals."""
+    sums = [F.sum(F.col(column)[part]) for part in _PARTS]
+    return _rounded(*[total.over(window) if window else total for total in sums])
 
 
-def amount_of(total: Column) -> Column:
+def amount_of(column: str) -> Column:
     """A subtotal as an amount with two decimals."""
-    exact = F.when(total["largest"] < 1e19, total["exact"])
-    return F.coalesce(round_half_up(exact), round_half_up(total["rough"]))
+    return _rounded(*[F.col(column)[part] for part in _PARTS])
+
+
+def _split(amount: str) -> list[Column]:
+    is_huge, cents = f"abs({amount}) >= {_HUGE:e}", f"rint({amount} * 100)"
+    rest = f"try_cast({amount} AS decimal(31,18)) * 100 - try_cast({cents} AS decimal(16,0))"
+    parts = (
+        f"if({is_huge}, 0, {cents})",
+        f"if({is_huge} OR {cents} / 100 = {amount}, 0, rint(({rest}) * {_REST_PER_CENT:e}))",
+        f"{amount} * int({is_huge})",
+    )
+    return [F.expr(part) for part in parts]
 
 
-def _subtotal(exact: Column, rough: Column, largest: Column) -> Column:
-    return F.struct(exact.alias("exact"), rough.alias("rough"), largest.alias("largest"))
+def _rounded(cents: Column, rest: Column, huge: Column) -> Column:
+    sign = F.signum(cents + rest / _REST_PER_CENT)
+    carried = F.floor((sign * rest + _REST_PER_CENT / 2) / _REST_PER_CENT)
+    # Adding zero turns a negative zero into a plain one.
+    return (cents + sign * carried) / 100 + huge + 0.0

@@ -32,9 +32,9 @@ def daily_revenue(master: DataFrame) -> DataFrame:
         day,
         F.dayofweek(day).alias("purchase_dow"),
         "orders",
-        F.zeroifnull(amount_of(F.col("sold"))).alias("revenue"),
-        F.zeroifnull(amount_of(add_subtotals("sold", trailing_week))).alias("revenue_7d"),
-        F.zeroifnull(amount_of(add_subtotals("sold", up_to_day(day)))).alias("revenue_to_date"),
+        F.zeroifnull(amount_of("sold")).alias("revenue"),
+        F.zeroifnull(add_subtotals("sold", trailing_week)).alias("revenue_7d"),
+        F.zeroifnull(add_subtotals("sold", up_to_day(day))).alias("revenue_to_date"),
     )
 
 
@@ -54,7 +54,7 @@ def revenue_cube(master: DataFrame) -> DataFrame:
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("orders").alias("orders"),
         F.sum("late_orders").alias("late_orders"),
-        F.zeroifnull(amount_of(add_subtotals("sold"))).alias("revenue"),
+        F.zeroifnull(add_subtotals("sold")).alias("revenue"),
     )
     return cube.select("rolled_up", *CUBE_DIMENSIONS, "orders", "late_orders", "revenue")
 

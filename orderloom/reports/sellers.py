@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.orders import DELIVERED, HANDED_OVER, PURCHASED, is_delivered
-from orderloom.functions.money import add_subtotals, amount_of, subtotal
+from orderloom.functions.money import add_subtotals, subtotal
 from orderloom.operators.joins import join_unique
 from orderloom.operators.running import running_totals
 
@@ -32,7 +32,7 @@ def scorecard(
     )
     figures = per_order.groupBy("seller_id").agg(
         F.sum("units").alias("units"),
-        F.zeroifnull(amount_of(add_subtotals("sold"))).alias("revenue"),
+        F.zeroifnull(add_subtotals("sold")).alias("revenue"),
         F.sum("missed").alias("missed_limits"),
         F.count("order_id").alias("orders"),
         F.count_if("is_late").alias("late_orders"),

@@ -11,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.functions.distance import EARTH_RADIUS_KM, great_circle_km
-from orderloom.functions.money import money_sum, round_half_up
+from orderloom.functions.money import add_amounts, money_sum, round_half_up
 from orderloom.functions.parsing import parse_integer, parse_number, parse_time, time_literal
 from orderloom.functions.strict_json import parse_object
 from orderloom.functions.text import fold_name, has_text, normalize_label, title_case, words
 from orderloom.sources.schemas import DOUBLE, LONG, TEXT, schema_of
-from tests.support import frame, settings
+from tests.support import frame, rows_of, settings
 
 
 def applied(spark, function, values, kind="string"):
@@ -65,6 +65,23 @@ def test_rounding_agrees_with_decimal_arithmetic(spark):
     assert applied(spark, round_half_up, expected, "double") == expected
 
 
+def test_sums_with_fractions_of_a_cent_agree_with_decimal_arithmetic(spark):
+    rng = random.Random(0)
+
+    def amount():
+        near_half = Decimal(rng.randrange(-900, 900)) / rng.choice([200, 1000])
+        return near_half + rng.choice([0, 0, -1, 1]) * Decimal(10) ** -rng.randrange(4, 15)
+
+    pairs = [(amount(), amount()) for _ in range(3_000)]
+    pairs += [(Decimal("0.005"), 0), (Decimal("-0.005"), 0), (Decimal("0.015"), Decimal("-0.02"))]
+    totals = [float((a + b).quantize(Decimal("0.01"), ROUND_HALF_UP)) for a, b in pairs]
+    rows = [(no, float(a), float(b)) for no, (a, b) in enumerate(pairs)]
+    table = frame(spark, "no int, a double, b double", rows)
+    added = table.select("no", add_amounts("a", "b"))
+    summed = table.drop("b").union(table.drop("a")).groupBy("no").agg(money_sum("a"))
+    assert rows_of(added) == rows_of(summed) == list(enumerate(totals))
+
+
 @pytest.mark.parametrize("tasks", [1, 7])
 def test_money_adds_up_exactly_in_any_partitioning(spark, tasks):
     rng = random.Random(0)
