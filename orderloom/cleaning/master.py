@@ -12,6 +12,7 @@ from orderloom.cleaning.locations import locate_customers
 from orderloom.cleaning.orders import TIME_COLUMNS, clean_orders
 from orderloom.cleaning.payments import clean_payments, payment_match, payment_rollup
 from orderloom.cleaning.reviews import clean_reviews
+from orderloom.concurrency import together
 from orderloom.operators.joins import lookup
 from orderloom.sources.schemas import (
     BOOLEAN,
@@ -82,8 +83,13 @@ def enrich_orders(orders: DataFrame, tables: Tables) -> DataFrame:
 
     Extra columns of `orders` come last.
     """
-    customers = locate_customers(tables["shop_customers"], tables["geolocation"])
-    return join_master(orders, customers, order_details(tables))
+    # Locating runs a job, during which the other side can already be planned.
+    customers, details = together(
+        orders.sparkSession,
+        lambda: locate_customers(tables["shop_customers"], tables["geolocation"]),
+        lambda: order_details(tables),
+    )
+    return join_master(orders, customers, details)
 
 
 def order_details(tables: Tables) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,18 @@ Result = TypeVar("Result")
 _MAX_THREADS = 32
 
 
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run all actions at once for their results. The first failure is raised after all end."""
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]
+
+
 def for_each(
     spark: SparkSession, names: Collection[str], action: Callable[[str], Result]
 ) -> dict[str, Result]:
-    """Run `action` for all names at once. The first name's failure is raised after all end."""
-    with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
-        }
-    return {name: future.result() for name, future in running.items()}
+    """Run `action` for all names at once."""
+    return dict(zip(names, together(spark, *[partial(action, name) for name in names])))
 
 
 def for_each_table(

@@ -10,7 +10,7 @@ from orderloom.errors import MissingInputError
 from orderloom.quality.profile import value_ranges
 from orderloom.scratch import ScratchFolder, session_path
 from orderloom.sinks.tables import store
-from orderloom.sources.csv_files import CsvInput
+from orderloom.sources.csv_files import open_inputs
 from orderloom.sources.inference import with_inferred_types
 
 
@@ -24,11 +24,11 @@ def run_discovery(spark: SparkSession, input_dir: str, output_dir: str | None =
     names = [n.removesuffix(".csv") for n in files.names_in(spark, input_dir) if n.endswith(".csv")]
     if not names:
         raise MissingInputError(f"There are no CSV inputs in {input_dir}")
+    sources = open_inputs(spark, {name: files.join(input_dir, f"{name}.csv") for name in names})
 
     def convert(name: str) -> DataFrame:
-        source = CsvInput(spark, files.join(input_dir, f"{name}.csv"), name)
-        with ScratchFolder(spark, "text") as scratch, source.naming_broken_records():
-            typed = with_inferred_types(scratch.save(source.read()))
+        with ScratchFolder(spark, "text") as scratch, sources[name].naming_broken_records():
+            typed = with_inferred_types(scratch.save(sources[name].read()))
             return store(typed, files.join(output_dir, f"{name}.parquet"))
 
     profile = value_ranges(for_each(spark, names, convert))

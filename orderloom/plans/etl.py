@@ -6,24 +6,29 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom import files
 from orderloom.cleaning.locations import city_sums, prefix_centroids, state_centroids, with_location
 from orderloom.cleaning.master import MASTER_SCHEMA, build_master, join_master, order_details
 from orderloom.cleaning.orders import MONTH_COLUMNS, clean_orders
 from orderloom.cleaning.products import clean_products
-from orderloom.concurrency import for_each_table
+from orderloom.concurrency import together
 from orderloom.errors import RepeatedCustomerError
-from orderloom.quality.accounting import count_stages, unreadable_values
+from orderloom.operators.joins import union_all
+from orderloom.quality.accounting import STAGE_INPUTS, unreadable_values
 from orderloom.quality.profile import row_counts
 from orderloom.reports import orders as order_reports
 from orderloom.scratch import ScratchFolder
 from orderloom.sinks.partitioned import PartitionedTable
 from orderloom.sinks.tables import store_tables
 from orderloom.sources.landing import DEFAULT_LAYOUT, InputLayout, LandingFolder, as_declared
+from orderloom.sources.literals import literal_table
+from orderloom.sources.schemas import LONG, TEXT, schema_of
 from orderloom.sources.tables import Tables
 
 MASTER_FOLDER = "master_table"
+_INPUT_COUNTS = schema_of(table_name=TEXT, row_count=LONG)
 
 log = logging.getLogger(__name__)
 
@@ -73,42 +78,49 @@ def store_master(
     Each roll-up is computed once and stored, then joined and counted from there. The reports scan
     a few columns of what was written.
     """
-    _require_unique_customers(texts["shop_customers"])
     tables, path = as_declared(texts), files.join(output_dir, MASTER_FOLDER)
     table = PartitionedTable(spark, path, MASTER_SCHEMA, MONTH_COLUMNS, max_files)
     with ScratchFolder(spark, "rollups") as scratch:
-        rollups = {"details": order_details(tables), "cities": city_sums(tables["geolocation"])}
-        details, cities = for_each_table(rollups, lambda _, rows: scratch.save(rows)).values()
-        customers = with_location(
-            tables["shop_customers"], prefix_centroids(cities), "customer_zip_code_prefix"
+        _, details, cities, rows_in = together(
+            spark,
+            lambda: _require_unique_customers(tables["shop_customers"]),
+            lambda: scratch.save(order_details(tables)),
+            lambda: scratch.save(city_sums(tables["geolocation"])),
+            lambda: dict(row_counts(texts).collect()),
         )
-        table.replace(join_master(clean_orders(tables["shop_orders"]), customers, details))
-        log.info("Stored the master table at %s", path)
 
-        master = table.read()
-        dimensions = {
+        def write_master() -> None:
+            customers = with_location(
+                tables["shop_customers"], prefix_centroids(cities), "customer_zip_code_prefix"
+            )
+            table.replace(join_master(clean_orders(tables["shop_orders"]), customers, details))
+            log.info("Stored the master table at %s", path)
+
+        beside = {
             "clean_products": clean_products(tables["products"], tables["category_translation"]),
             "geo_centroid": state_centroids(cities),
+            "input_row_counts": literal_table(spark, rows_in.items(), _INPUT_COUNTS),
+            "unreadable_values": unreadable_values(texts),
         }
+        _, stored = together(spark, write_master, lambda: store_tables(beside, output_dir))
+
+        master = table.read()
         stages = {
             "orders": master,
             "items": details.dropna(subset="item_count"),
             "payments": details.dropna(subset="payment_count"),
             "reviews": details.dropna(subset="sentiment"),
-            "products": dimensions["clean_products"],
-            "geolocation": dimensions["geo_centroid"],
+            "products": stored.pop("clean_products"),
+            "geolocation": stored.pop("geo_centroid"),
         }
         reports = {
-            "input_row_counts": row_counts(tables),
-            "unreadable_values": unreadable_values(texts),
-            "stage_row_counts": count_stages(tables, stages),
+            "stage_row_counts": _stage_counts(rows_in, stages),
             "report_status_scores": order_reports.status_scores(master),
             "report_main_payment_types": order_reports.main_payment_types(master),
             "report_top_states": order_reports.top_states(master),
             "report_late_rate": order_reports.late_rate(master),
         }
-        stored = store_tables(dimensions | reports, output_dir)
-    return EtlResult(master, {name: stored[name] for name in reports})
+        return EtlResult(master, stored | store_tables(reports, output_dir))
 
 
 def import_inputs(
@@ -120,6 +132,17 @@ def import_inputs(
         store_tables({f"{name}.parquet": rows for name, rows in inputs.items()}, data_dir)
 
 
+def _stage_counts(rows_in: dict[str, int], outputs: Tables) -> DataFrame:
+    return union_all(
+        rows.select(
+            F.lit(stage).alias("stage"),
+            F.lit(rows_in[STAGE_INPUTS[stage]]).cast("long").alias("rows_in"),
+            F.count("*").alias("rows_out"),
+        )
+        for stage, rows in outputs.items()
+    )
+
+
 def _require_unique_customers(customers: DataFrame) -> None:
     repeats = customers.groupBy("customer_id").count().dropna().where("count > 1")
     if repeat := repeats.first():

@@ -45,11 +45,6 @@ def stage_row_counts(tables: Tables) -> DataFrame:
         "products": clean_products(tables["products"], tables["category_translation"]),
         "geolocation": geo_centroid(tables["geolocation"]),
     }
-    return count_stages(tables, outputs)
-
-
-def count_stages(tables: Tables, outputs: Tables) -> DataFrame:
-    """Rows into each cleaning stage, and in the `outputs` that a job already has of it."""
     inputs = {stage: tables[name] for stage, name in STAGE_INPUTS.items()}
     rows_in = row_counts(inputs).toDF("stage", "rows_in")
     return rows_in.join(row_counts(outputs).toDF("stage", "rows_out"), "stage")

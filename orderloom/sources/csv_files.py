@@ -10,19 +10,20 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.errors import BrokenRecordError, MissingColumnError
+from orderloom.files import locate
 from orderloom.functions.parsing import parse_as
 from orderloom.functions.text import column_named
 from orderloom.sources.schemas import TEXT, schema_of
@@ -47,13 +48,13 @@ class _Shape(NamedTuple):
 
 
 class CsvInput:
-    """A CSV file or a folder of them, scanned ahead once. Errors call it by its `name`."""
+    """A CSV file or a folder of them, as `open_inputs` found it. Errors call it by its `name`."""
 
-    def __init__(self, spark: SparkSession, path: str, name: str | None = None) -> None:
-        self._spark, self._path, self._name = spark, path, name or path
+    def __init__(self, spark: SparkSession, name: str, path: str, found: Iterable[Row]) -> None:
+        self._spark, self._name, self._path = spark, name, path
         self._files: dict[_Shape, list[str]] = defaultdict(list)
         self._unbalanced: list[str] = []
-        for file in sorted(_scan_ahead(spark, path).collect()):
+        for file in sorted(found):
             header = _distinct(next(csv.reader([file.header])))
             ending = "\r\n" if file.multiline and file.has_windows_endings else None
             self._files[_Shape(header, file.multiline, ending)].append(unquote(file.path))
@@ -99,9 +100,24 @@ class CsvInput:
             raise
 
 
+def open_inputs(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, CsvInput]:
+    """Scan the files of all named inputs ahead, in one job."""
+    found = _scan_ahead(spark, sorted(set(paths.values()))).collect()
+
+    def files_of(path: str) -> Iterator[Row]:
+        file_system, location = locate(spark, path)
+        folder = file_system.makeQualified(location).toUri().getPath() + "/"
+        return (row for row in found if f"{unquote(urlsplit(row.path).path)}/".startswith(folder))
+
+    return {
+        name: CsvInput(spark, name, path, files_of(path) if len(paths) > 1 else found)
+        for name, path in paths.items()
+    }
+
+
 def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
     """`CsvInput.read` for files that must each have the `required` columns, which come first."""
-    source = CsvInput(spark, path)
+    source = open_inputs(spark, {path: path})[path]
     source.require_columns(required)
     rows = source.read()
     return rows.select(*map(column_named, dict.fromkeys([*required, *rows.columns])))
@@ -128,12 +144,12 @@ def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
     ).csv(path, mode)
 
 
-def _scan_ahead(spark: SparkSession, path: str) -> DataFrame:
+def _scan_ahead(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One row for each file that is not empty, with what its plain lines tell about it."""
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     has_inner_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = spark.read.text(paths, lineSep="\n").select(
         line,
         F.col("_metadata.file_path").alias("path"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),

@@ -12,7 +12,7 @@ from orderloom import files
 from orderloom.concurrency import for_each
 from orderloom.errors import MissingInputError
 from orderloom.scratch import ScratchFolder
-from orderloom.sources.csv_files import CsvInput, with_schema
+from orderloom.sources.csv_files import CsvInput, open_inputs, with_schema
 from orderloom.sources.literals import literal_table
 from orderloom.sources.schemas import BOOLEAN, DOUBLE, INPUT_SCHEMAS, TEXT, schema_of
 from orderloom.sources.tables import Tables
@@ -91,12 +91,11 @@ class LandingFolder:
             yield for_each(self.spark, sources, load)
 
     def _sources(self) -> dict[str, CsvInput]:
-        def checked(name: str) -> CsvInput:
-            source = CsvInput(self.spark, self.path_of(name), name)
+        paths = {name: self.path_of(name) for name in self.require_inputs()}
+        sources = open_inputs(self.spark, paths)
+        for name, source in sources.items():
             source.require_columns(INPUT_SCHEMAS[name].names)
-            return source
-
-        return for_each(self.spark, self.require_inputs(), checked)
+        return sources
 
 
 def as_declared(texts: Tables) -> Tables:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.errors import BrokenRecordError, MissingColumnError, MissingInputError
-from orderloom.sources.csv_files import CsvInput, read_csv, with_schema, write_csv
+from orderloom.sources.csv_files import open_inputs, read_csv, with_schema, write_csv
 from orderloom.sources.inference import infer_column_types, with_inferred_types
 from orderloom.sources.landing import InputLayout, LandingFolder
 from orderloom.sources.schemas import INPUT_SCHEMAS
@@ -67,7 +67,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 @pytest.mark.parametrize("damage", ['1,"2', '1,"2\n3,4\n5,"6', "1", "1,2,3", '1,"2\n2",3'])
 def test_a_broken_record_fails_rather_than_losing_rows(spark, tmp_path, damage):
     (tmp_path / "rows.csv").write_text(f"a,b\n7,8\n{damage}\n7,8\n")
-    source = CsvInput(spark, str(tmp_path), "orders")
+    source = open_inputs(spark, {"orders": str(tmp_path)})["orders"]
     with pytest.raises(BrokenRecordError, match="^orders"), source.naming_broken_records():
         source.read().select("a").collect()
 
