@@ -116,9 +116,9 @@ def fit_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError("prior must be from 0 to 1.")
     with corpus.workspace(docs.sparkSession, "toxicity") as scratch:
-        drawn = _sample(docs, confirmed, max_positives)
+        drawn = scratch.save(_sample(docs, confirmed, max_positives))
         positives = scratch.save(drawn.groupBy("family").agg(F.max("text").alias("text")))
-        terms = _telling_terms(positives, docs.select(corpus.text()), prior)
+        terms = _telling_terms(positives, drawn, docs.select(corpus.text()), prior)
         if not len(terms.slots):
             return ToxicityModel(terms, np.empty(0), _LOWEST_BIAS)
         unlabelled = _sample(docs, docs, max_unlabelled)
@@ -166,8 +166,8 @@ def _tally(rows: np.ndarray, values: np.ndarray, n_rows: int) -> tuple[Ragged, n
     return Ragged(cells & (1 << _SLOT_BITS) - 1, offsets_of(sizes)), counts
 
 
-def _document_counts(texts: DataFrame, wanted: np.ndarray | None = None) -> tuple[np.ndarray, int]:
-    """In how many texts each slot, or each `wanted` one, occurs; and the number of texts."""
+def _document_shares(texts: DataFrame, wanted: np.ndarray | None = None) -> tuple[np.ndarray, int]:
+    """The share, kept below 1, of texts that hold each slot or `wanted` one; and their number."""
     supply_library(texts.sparkSession)
     total = 1 << _SLOT_BITS
 
@@ -185,28 +185,32 @@ def _document_counts(texts: DataFrame, wanted: np.ndarray | None = None) -> tupl
     summed = partial.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(total + 1, np.int64)
     counts[summed["slot"].to_numpy()] = summed["n"].to_numpy()
-    return counts[:total], int(counts[total])
+    return counts[:total] / (counts[total] + 1), int(counts[total])
 
 
-def _telling_terms(positives: DataFrame, everything: DataFrame, prior: float) -> _Terms:
+def _telling_terms(
+    positives: DataFrame, with_copies: DataFrame, everything: DataFrame, prior: float
+) -> _Terms:
     """The terms that are found mostly in toxic documents, and significantly enriched in those.
 
     Later passes test on the confirmed documents that hold none of the terms so far, where the terms
     of a rare language stand out better.
     """
-    in_positives, n_positives = _document_counts(positives)
-    slots = np.flatnonzero(in_positives > 1)
+    in_positives, n_positives = _document_shares(positives)
+    slots = np.flatnonzero(in_positives * n_positives > 1)
     if not len(slots):
         return _Terms(slots)
-    in_corpus, n_documents = _document_counts(everything, slots)
-    usual = in_corpus[slots] / (n_documents + 1)
-    is_precise = prior * in_positives[slots] / (n_positives + 1) >= usual / 2
+    # A flood of copies of one toxic text must not make its terms look usual.
+    in_corpus, as_toxic = _document_shares(everything, slots)[0][slots], prior * in_positives[slots]
+    as_clean = in_corpus - prior * _document_shares(with_copies, slots)[0][slots]
+    usual = np.maximum(as_clean + as_toxic, np.minimum(in_corpus, as_toxic)).clip(max=1 - 1e-9)
+    is_precise = as_toxic >= usual / 2
     chosen = np.zeros(len(slots), bool)
     for repeat in range(_SELECTION_PASSES):
         if repeat:
             unexplained = _Terms(slots[chosen]).describe(positives).where(F.size("terms") == 0)
-            in_positives, n_positives = _document_counts(unexplained, slots[is_precise])
-        seen = np.maximum(in_positives[slots] / (n_positives + 1), usual)
+            in_positives, n_positives = _document_shares(unexplained, slots[is_precise])
+        seen = np.maximum(in_positives[slots], usual)
         divergence = seen * np.log(seen / usual) + (1 - seen) * np.log((1 - seen) / (1 - usual))
         found = is_precise & (n_positives * divergence > 0.75 * np.log(len(slots)))
         if not found.any():

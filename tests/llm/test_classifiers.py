@@ -65,11 +65,14 @@ def test_without_both_labels_only_empty_texts_are_rejected_and_none_is_toxic(spa
     assert rows_of(fit_toxicity_to_labels(docs, labels).classify(docs), "predicted") == [(0,)] * 4
 
 
-def test_toxic_documents_among_the_unlabelled_are_found(spark):
+@pytest.mark.parametrize("copies", [0, 500])
+def test_toxic_documents_among_the_unlabelled_are_found(spark, copies):
     # The insults are made up for the test: any word that begins with "zorbl".
     insults = {n: f" Zorbl{prose(n, 1)} zorbl{prose(-n - 1, 1)}!" for n in range(0, 1000, 5)}
     rows = [(n, prose(n, 60) + insults.get(n, "")) for n in range(1000)]
-    docs = documents(spark, [*rows, (-1, None), (-2, "")])
-    confirmed = frame(spark, "doc_id long", [(n,) for n in [*insults][:30]] * 2 + [(None,)])
-    flagged = fit_toxicity(docs, confirmed, prior=0.2).classify(docs).where("predicted = 1")
-    assert {row.doc_id for row in flagged.collect()} == set(insults)
+    flood = range(1000, 1000 + copies)
+    docs = documents(spark, [*rows, *[(n, rows[0][1]) for n in flood], (-1, None), (-2, "")])
+    toxic = [*insults, *flood]
+    confirmed = frame(spark, "doc_id long", [(n,) for n in toxic[::7]] * 2 + [(None,)])
+    model = fit_toxicity(docs, confirmed, prior=len(toxic) / (1000 + copies))
+    assert rows_of(model.classify(docs).where("predicted = 1"), "doc_id") == [(n,) for n in toxic]
