@@ -23,7 +23,6 @@ from orderloom.llm.arrays import (
     bytes_of,
     from_lists,
     offsets_of,
-    ranges,
     scramble,
     shingle_codes,
     shingle_hashes,

@@ -49,7 +49,8 @@ def verified_components(
     has `member` and `text`. A link needs a Jaccard similarity of at least `threshold` between the
     whole sets of `shingles`. A block has about `block_members` members, or fewer long ones.
     """
-    texts = scratch.save(texts.join(groups.select("member").distinct(), "member", "left_semi"))
+    needed = texts.join(groups.select("member").distinct(), "member", "left_semi")
+    texts = scratch.save(needed.distinct())
     share = F.greatest(F.col("size") / PIECE_BYTES, F.lit(1 / block_members))
     # As decimals, shares add up to the same blocks when a task is run again.
     share = F.least(share, F.lit(1.0)).cast("decimal(8,7)")
@@ -174,7 +175,7 @@ def _compare_tiles(
 
         bits, offsets = bitmaps.take(a)
         shared = Ragged(np.bitwise_count(bits & bitmaps.take(b).values), offsets).sums()
-        union = sizes[a] + sizes[b] - shared
+        union = np.maximum(sizes[a] + sizes[b] - shared, 1)
         similar = np.flatnonzero(shared * threshold.denominator >= union * threshold.numerator)
         absorbed, firsts = np.unique(root[b[similar]], return_index=True)
         joining = similar[firsts]
