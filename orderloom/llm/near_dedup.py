@@ -3,7 +3,7 @@
 Each document is embedded as minwise tokens of its word shingles. A node of a random tree selects
 token positions and branches its documents by their tokens there, so that two documents stay
 together with a probability equal to their similarity. Small nodes are compared exhaustively, and
-so are nodes that branching fails to shrink, because their documents are much alike. Independent
+so are nodes whose documents are so alike that branching would only multiply them. Independent
 trees are repeated until the target recall is reached. Every link is confirmed on the full sets.
 """
 
@@ -34,6 +34,7 @@ from orderloom.operators.joins import lookup, union_all
 from orderloom.scratch import ScratchFolder, materialize
 
 TOKENS = 128
+_SKETCH_BITS = 32
 _MAX_TREES = 10_000
 
 
@@ -90,7 +91,8 @@ def find_near_copies(docs: DataFrame, search: ChosenPaths = ChosenPaths()) -> Da
 
     `component_id` is the smallest id that links lead to, and the document with that id is kept.
     A text without words is linked with nothing. So is a row without an id: it is kept and its
-    `component_id` is null. Repeated rows get the same verdict.
+    `component_id` is null. Repeated rows get the same verdict, and different texts under one
+    id share their links.
     """
     with corpus.workspace(docs.sparkSession, "near-copies") as scratch:
         texts = docs.select(corpus.doc_id(), corpus.text())
@@ -150,29 +152,40 @@ def _leaves(members: DataFrame, search: ChosenPaths, scratch: ScratchFolder) ->
         nodes = nodes.withColumn("group", _child(F.lit(0)))
     nodes = nodes.select("group", "member", "size", F.lit(None).cast("long").alias("parent_count"))
 
-    is_dense = F.coalesce(2 * F.col("count") > F.col("parent_count"), F.lit(False))
-    is_leaf = (F.col("count") <= search.leaf_size) | is_dense
-    children = F.array(*[_child(F.lit(branch)) for branch in range(search.fan_out)])
+    has_stalled = F.coalesce(2 * F.col("count") > F.col("parent_count"), F.lit(False))
+    is_leaf = (F.col("count") <= search.leaf_size) | has_stalled
+    # Together, the children of such a node would hold more pairs than it does.
+    is_dense = F.col("likeness") * search.fan_out >= 1
+    children = F.explode(F.array(*[_child(F.lit(branch)) for branch in range(search.fan_out)]))
     leaves = []
     while True:
         shared = nodes.groupBy("group").count().where(F.col("count") > 1)
         level = scratch.save(lookup(nodes, shared, "group", how="inner"))
-        leaves.append(level.where(is_leaf).select("group", "member", "size"))
-        crowded = level.where(~is_leaf)
-        if crowded.isEmpty():
-            return union_all(leaves)
-        nodes = lookup(crowded, members.select("member", "tokens"), "member", how="inner").select(
-            F.explode(children).alias("group"),
-            "member",
-            "size",
-            F.col("count").alias("parent_count"),
-        )
+        leaves.append(level.where(is_leaf))
+        if level.where(~is_leaf).isEmpty():
+            return union_all(rows.select("group", "member", "size") for rows in leaves)
+        crowded = lookup(level.where(~is_leaf), members.select("member", "tokens"), "member")
+        likeness = crowded.groupBy("group").agg(_mean_similarity().alias("likeness"))
+        crowded = scratch.save(lookup(crowded, likeness, "group"))
+        leaves.append(crowded.where(is_dense))
+        branched = crowded.where(~is_dense).select(children, "member", "size", "count")
+        nodes = branched.toDF(*nodes.columns)
+
+
+def _mean_similarity() -> Column:
+    """Aggregate: an estimate from how far the documents agree on one bit of each of some tokens."""
+    signs = [F.pmod(F.hash(_token(F.lit(n))), F.lit(2)) * 2 - 1 for n in range(_SKETCH_BITS)]
+    return sum(F.pow(F.sum(sign) / F.count("*"), 2) for sign in signs) / _SKETCH_BITS
 
 
 def _child(branch: Column) -> Column:
     """The node that a document reaches by its token at the position that its node selects."""
     position = F.pmod(F.xxhash64("group", branch), F.lit(TOKENS)).cast("int")
-    return F.xxhash64("group", branch, F.substring("tokens", 2 * position + 1, 2))
+    return F.xxhash64("group", branch, _token(position))
+
+
+def _token(position: Column) -> Column:
+    return F.substring("tokens", 2 * position + 1, 2)
 
 
 def _word_shingles(shingle_words: int, texts: pa.Array) -> Ragged:
