@@ -139,15 +139,15 @@ def test_totals_take_each_batch_once(spark, tmp_path):
     assert rows_of(table.read()) == [(None, 30), ("a", 9)]
 
 
-def test_a_self_contained_job_keeps_only_its_result(spark):
+def test_a_self_contained_job_keeps_only_its_result(spark, tmp_path, monkeypatch):
     @self_contained
     def doubled(rows, times):
         return materialize(doubled(materialize(rows.union(rows)), times - 1)) if times else rows
 
     given = materialize(spark.range(3))
-    before = len(files.names_in(spark, shared_folder(spark)))
+    monkeypatch.setattr("orderloom.scratch.shared_folder", lambda _spark: str(tmp_path))
     assert (doubled(given, 2).count(), given.count()) == (12, 3)
-    assert len(files.names_in(spark, shared_folder(spark))) == before + 1
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_a_scratch_folder_removes_only_itself(spark, tmp_path):
