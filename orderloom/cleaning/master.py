@@ -13,7 +13,7 @@ from orderloom.cleaning.orders import TIME_COLUMNS, clean_orders
 from orderloom.cleaning.payments import clean_payments, payment_match, payment_rollup
 from orderloom.cleaning.reviews import clean_reviews
 from orderloom.concurrency import together
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import find_hot_keys, join_unique, lookup
 from orderloom.sources.schemas import (
     BOOLEAN,
     DOUBLE,
@@ -73,9 +73,22 @@ def revenue_tier() -> Column:
     return F.coalesce(*tiers, F.lit("low"))
 
 
-def build_master(tables: Tables) -> DataFrame:
-    """The master table of the raw inputs. Products, sellers and translations play no part."""
-    return enrich_orders(clean_orders(tables["shop_orders"]), tables)
+def build_master(tables: Tables, find_hot_orders: bool = False) -> DataFrame:
+    """The master table of the raw inputs. Products, sellers and translations play no part.
+
+    For Spark to split a hot order id, the roll-ups have to be shuffled again. `find_hot_orders`
+    gives the same rows without those shuffles, at the price of one more scan of the orders.
+    """
+    orders = clean_orders(tables["shop_orders"])
+    if not find_hot_orders:
+        return enrich_orders(orders, tables)
+    customers, hot_orders = together(
+        orders.sparkSession,
+        lambda: locate_customers(tables["shop_customers"], tables["geolocation"]),
+        lambda: find_hot_keys(orders, "order_id"),
+    )
+    located = lookup(orders, customers, "customer_id")
+    return _as_master(join_unique(located, _rollups(tables), "order_id", hot_orders))
 
 
 def enrich_orders(orders: DataFrame, tables: Tables) -> DataFrame:
@@ -94,11 +107,8 @@ def enrich_orders(orders: DataFrame, tables: Tables) -> DataFrame:
 
 def order_details(tables: Tables) -> DataFrame:
     """The three roll-ups side by side. The widest, that of the items, is joined last."""
-    return (
-        clean_reviews(tables["order_reviews"])
-        .join(payment_rollup(clean_payments(tables["order_payments"])), "order_id", "full")
-        .join(item_rollup(clean_item_lines(tables["order_items"])), "order_id", "full")
-    )
+    reviews, payments, items = _rollups(tables)
+    return reviews.join(payments, "order_id", "full").join(items, "order_id", "full")
 
 
 def join_master(orders: DataFrame, located_customers: DataFrame, details: DataFrame) -> DataFrame:
@@ -108,11 +118,8 @@ def join_master(orders: DataFrame, located_customers: DataFrame, details: DataFr
     execution splits a hot customer or order id.
     """
     extra_columns = [name for name in orders.columns if name not in MASTER_SCHEMA.names]
-    return (
-        lookup(lookup(orders, located_customers, "customer_id"), details, "order_id")
-        .withColumns({"revenue_tier": revenue_tier(), "payment_match": payment_match()})
-        .select(*MASTER_SCHEMA.names, *extra_columns)
-    )
+    joined = lookup(lookup(orders, located_customers, "customer_id"), details, "order_id")
+    return _as_master(joined, *extra_columns)
 
 
 def narrowed_to(orders: DataFrame, tables: Tables) -> Tables:
@@ -123,3 +130,16 @@ def narrowed_to(orders: DataFrame, tables: Tables) -> Tables:
         for name, key in keys.items()
     }
     return ChainMap(narrowed, tables)
+
+
+def _rollups(tables: Tables) -> list[DataFrame]:
+    return [
+        clean_reviews(tables["order_reviews"]),
+        payment_rollup(clean_payments(tables["order_payments"])),
+        item_rollup(clean_item_lines(tables["order_items"])),
+    ]
+
+
+def _as_master(joined: DataFrame, *extra_columns: str) -> DataFrame:
+    derived = {"revenue_tier": revenue_tier(), "payment_match": payment_match()}
+    return joined.withColumns(derived).select(*MASTER_SCHEMA.names, *extra_columns)

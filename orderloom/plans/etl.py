@@ -62,11 +62,14 @@ def run_etl(
 def rebuild_master(
     spark: SparkSession, input_dir: str, master_path: str, layout: InputLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """Like `run_etl`, with the same checks, but store nothing except the master."""
+    """Like `run_etl`, with the same checks, but store nothing except the master.
+
+    The inputs are checked and read where they lie, so a refused delivery writes no file.
+    """
     table = PartitionedTable(spark, master_path, MASTER_SCHEMA, MONTH_COLUMNS)
-    with LandingFolder(spark, input_dir, layout).loaded() as texts:
-        _require_unique_customers(texts["shop_customers"])
-        table.replace(build_master(as_declared(texts)))
+    texts = LandingFolder(spark, input_dir, layout).checked()
+    _require_unique_customers(texts["shop_customers"])
+    table.replace(build_master(as_declared(texts), find_hot_orders=True))
     return table.read()
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.errors import BrokenRecordError, MissingColumnError
-from orderloom.files import locate
+from orderloom.files import as_list, locate
 from orderloom.functions.parsing import parse_as
 from orderloom.functions.text import column_named
 from orderloom.sources.schemas import TEXT, schema_of
@@ -48,10 +48,12 @@ class _Shape(NamedTuple):
 
 
 class CsvInput:
-    """A CSV file or a folder of them, as `open_inputs` found it. Errors call it by its `name`."""
+    """CSV files or folders of them, as `open_inputs` found them. Errors call them by `name`."""
 
-    def __init__(self, spark: SparkSession, name: str, path: str, found: Iterable[Row]) -> None:
-        self._spark, self._name, self._path = spark, name, path
+    def __init__(
+        self, spark: SparkSession, name: str, paths: list[str], found: Iterable[Row]
+    ) -> None:
+        self._spark, self._name, self._paths = spark, name, paths
         self._files: dict[_Shape, list[str]] = defaultdict(list)
         self._unbalanced: list[str] = []
         for file in sorted(found):
@@ -64,7 +66,7 @@ class CsvInput:
     def require_columns(self, required: Sequence[str]) -> None:
         """Fail with the names of the required columns that a file's header lacks."""
         headers = {shape.header: files[0] for shape, files in self._files.items()}
-        for header, file in (headers or {(): self._path}).items():
+        for header, file in (headers or {(): self._paths[0]}).items():
             if missing := [name for name in required if name not in header]:
                 raise MissingColumnError(self._name, f"{file} lacks {', '.join(missing)}")
 
@@ -77,10 +79,10 @@ class CsvInput:
         if self._unbalanced:
             raise BrokenRecordError(self._name, f"{self._unbalanced[0]} has unbalanced quotes")
         if not self._files:
-            raise MissingColumnError(self._name, f"{self._path} has no header")
+            raise MissingColumnError(self._name, f"{self._paths[0]} has no header")
         parts = [
             self._spark.read.options(**READ_OPTIONS).csv(
-                self._path if len(self._files) == 1 else list(map(_without_wildcards, files)),
+                self._paths if len(self._files) == 1 else list(map(_without_wildcards, files)),
                 schema_of(**dict.fromkeys(shape.header, TEXT)),
                 multiLine=shape.multiline,
                 lineSep=shape.line_ending,
@@ -100,18 +102,24 @@ class CsvInput:
             raise
 
 
-def open_inputs(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, CsvInput]:
-    """Scan the files of all named inputs ahead, in one job."""
-    found = _scan_ahead(spark, sorted(set(paths.values()))).collect()
+def open_inputs(
+    spark: SparkSession, paths: Mapping[str, str | Sequence[str]]
+) -> dict[str, CsvInput]:
+    """Scan the files of all named inputs ahead, in one job. An input may have several paths."""
+    parts = {name: as_list(given) for name, given in paths.items()}
+    found = _scan_ahead(spark, sorted(set().union(*parts.values()))).collect()
 
-    def files_of(path: str) -> Iterator[Row]:
+    def as_folder(path: str) -> str:
         file_system, location = locate(spark, path)
-        folder = file_system.makeQualified(location).toUri().getPath() + "/"
-        return (row for row in found if f"{unquote(urlsplit(row.path).path)}/".startswith(folder))
+        return file_system.makeQualified(location).toUri().getPath() + "/"
+
+    def files_of(own: list[str]) -> Iterator[Row]:
+        folders = tuple(map(as_folder, own))
+        return (row for row in found if f"{unquote(urlsplit(row.path).path)}/".startswith(folders))
 
     return {
-        name: CsvInput(spark, name, path, files_of(path) if len(paths) > 1 else found)
-        for name, path in paths.items()
+        name: CsvInput(spark, name, own, files_of(own) if len(parts) > 1 else found)
+        for name, own in parts.items()
     }
 
 
@@ -130,17 +138,18 @@ def with_schema(texts: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "error", **options: str | int) -> None:
     """Write a folder of CSV files from which `read_csv` returns the same values.
 
-    The one exception is the empty text, which CSV cannot tell from null.
+    The one exception is the empty text, which CSV cannot tell from null. `options` go to Spark's
+    writer, for example `compression`.
     """
     # A cast prints a fraction of a second only if there is one, which no time pattern can do.
     times = {
         name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"
     }
     rows.withColumns(times).write.options(
-        **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **options
     ).csv(path, mode)
 
 

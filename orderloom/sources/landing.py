@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -25,10 +25,10 @@ INVENTORY_SCHEMA = schema_of(input_name=TEXT, present=BOOLEAN, size_mb=DOUBLE, f
 class InputLayout:
     """How a landing folder departs from the default of one `<name>.csv` file or folder per input.
 
-    `file_names` maps inputs to other names.
+    `file_names` maps an input to another name, or to several if it arrives in parts.
     """
 
-    file_names: Mapping[str, str] = field(default_factory=dict)
+    file_names: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         unknown = self.file_names.keys() - INPUT_SCHEMAS.keys()
@@ -47,21 +47,26 @@ class LandingFolder:
     path: str
     layout: InputLayout = DEFAULT_LAYOUT
 
-    def path_of(self, name: str) -> str:
-        """Where an input is expected."""
-        return files.join(self.path, self.layout.file_names.get(name, f"{name}.csv"))
+    def paths_of(self, name: str) -> list[str]:
+        """Where the parts of an input are expected."""
+        parts = files.as_list(self.layout.file_names.get(name) or f"{name}.csv")
+        return [files.join(self.path, part) for part in parts]
 
     def require_inputs(self) -> list[str]:
         """The names of the inputs; fails with the names of all that are missing."""
-        missing = [n for n in INPUT_SCHEMAS if not files.exists(self.spark, self.path_of(n))]
+        missing = [
+            name
+            for name in INPUT_SCHEMAS
+            if not all(files.exists(self.spark, path) for path in self.paths_of(name))
+        ]
         if missing:
             raise MissingInputError(f"Missing from {self.path}: {', '.join(missing)}")
         return list(INPUT_SCHEMAS)
 
     def size_mb(self, name: str) -> float | None:
-        """The stored size of an input; None if it is missing."""
-        size = files.stored_bytes(self.spark, self.path_of(name))
-        return None if size is None else size / BYTES_PER_MB
+        """The stored size of an input; None if any part of it is missing."""
+        sizes = [files.stored_bytes(self.spark, path) for path in self.paths_of(name)]
+        return None if None in sizes else sum(sizes) / BYTES_PER_MB
 
     def inventory(self) -> DataFrame:
         """One row per required input: is it there, how large is it, and is the folder complete?"""
@@ -75,23 +80,39 @@ class LandingFolder:
         texts = {name: source.read() for name, source in self._sources().items()}
         return as_declared(texts) if typed else texts
 
+    def checked(self) -> Tables:
+        """All inputs as text, straight from their files, for a job that scans them about once.
+
+        Every record is parsed first: a missing column in any input fails, and then a broken record.
+        No copy is kept, so the files must stay as they are until the job ends.
+        """
+
+        def parse(rows: DataFrame) -> DataFrame:
+            rows.write.format("noop").mode("append").save()
+            return rows
+
+        return self._through(parse)
+
     @contextmanager
     def loaded(self) -> Iterator[Tables]:
         """All inputs as text, parsed once into Parquet for a job that scans them several times.
 
         Before the block starts, a missing column in any input fails, and then a broken record.
         """
-        sources = self._sources()
         with ScratchFolder(self.spark, "inputs") as scratch:
+            yield self._through(scratch.save)
+
+    def _through(self, action: Callable[[DataFrame], DataFrame]) -> Tables:
+        sources = self._sources()
 
-            def load(name: str) -> DataFrame:
-                with sources[name].naming_broken_records():
-                    return scratch.save(sources[name].read())
+        def run(name: str) -> DataFrame:
+            with sources[name].naming_broken_records():
+                return action(sources[name].read())
 
-            yield for_each(self.spark, sources, load)
+        return for_each(self.spark, sources, run)
 
     def _sources(self) -> dict[str, CsvInput]:
-        paths = {name: self.path_of(name) for name in self.require_inputs()}
+        paths = {name: self.paths_of(name) for name in self.require_inputs()}
         sources = open_inputs(self.spark, paths)
         for name, source in sources.items():
             source.require_columns(INPUT_SCHEMAS[name].names)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderloom.scratch import ScratchFolder
 from orderloom.sources.literals import literal_table
 from orderloom.sources.schemas import SCHEMAS
 
@@ -160,6 +161,20 @@ def stopping_at(owner: object, function_name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def saved_steps() -> Iterator[list[DataFrame]]:
+    """The intermediate results that the job in the block stores in scratch folders."""
+    steps, save = [], ScratchFolder.save
+
+    def record(folder: ScratchFolder, rows: DataFrame) -> DataFrame:
+        steps.append(rows)
+        return save(folder, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ScratchFolder, "save", record)
+        yield steps
+
+
 def _arrow(name: str, records: Iterable[Record]) -> pa.Table:
     assert all(set(record) <= set(SCHEMAS[name].names) for record in records)
     return pa.Table.from_pylist(list(records), to_arrow_schema(SCHEMAS[name]))

@@ -161,6 +161,14 @@ def test_master_splits_a_hot_order_and_scans_each_input_once(spark, large_dir, a
     assert plan.count("FileScan") == len(inputs)
 
 
+def test_finding_hot_orders_spares_the_rollups_two_shuffles(spark, sample_dir, as_on_a_cluster):
+    tables = ParquetInputs(spark, sample_dir)
+    master = build_master(tables, find_hot_orders=True)
+    usual = executed_plan(build_master(tables)).count("Exchange")
+    assert executed_plan(master).count("Exchange") == usual - 2
+    assert_matches_sql(master, sample_dir, sql.MASTER_TABLE)
+
+
 def test_totals_round_as_decimals_at_any_size(spark):
     totals = {"1.0049999999": 1.0, "1.004999996": 1.0, "1.005": 1.01, "1e15": 1e15, "1e301": 1e301}
     items = [{"order_id": price, "price": price, "freight_value": "0"} for price in totals]

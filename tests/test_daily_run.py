@@ -20,9 +20,16 @@ from orderloom.plans.exploration import run_exploration
 from orderloom.quality import sql as quality_sql
 from orderloom.quality.accounting import unreadable_values
 from orderloom.reports import sql as reports_sql
-from orderloom.sources.landing import LandingFolder, as_declared
+from orderloom.sources.landing import InputLayout, LandingFolder, as_declared
 from orderloom.sources.schemas import INPUT_SCHEMAS
-from tests.support import assert_matches_sql, data_files, rows_of, sql_rows, stopping_at
+from tests.support import (
+    assert_matches_sql,
+    data_files,
+    rows_of,
+    saved_steps,
+    sql_rows,
+    stopping_at,
+)
 
 RUN_DATE = date(2025, 1, 1)
 
@@ -91,6 +98,24 @@ def test_only_a_sound_delivery_replaces_the_master(spark, landed, tmp_path):
     assert_matches_sql(master, landed.data_dir, MASTER_TABLE)
 
 
+def test_a_rebuild_stores_no_copy_of_its_inputs(spark, landed, tmp_path, with_hot_keys):
+    with saved_steps() as steps:
+        master = rebuild_master(spark, landed.csv_dir, str(tmp_path))
+    assert [step.columns for step in steps] == [["zip_prefix", "geo_lat", "geo_lng", "geo_city"]]
+    assert_matches_sql(master, landed.data_dir, MASTER_TABLE)
+
+
+def test_a_rebuild_checks_even_the_inputs_that_it_does_not_use(spark, landed, tmp_path):
+    data = Path(shutil.copytree(landed.csv_dir, tmp_path / "data"))
+    # A made-up record with too few fields.
+    (data / "late.csv").write_text(",".join(INPUT_SCHEMAS["sellers"].names) + "\ns,1")
+    layout = InputLayout({"sellers": ["sellers.csv", "late.csv"]})
+    with pytest.raises(DeliveryError) as refusal:
+        rebuild_master(spark, str(data), str(tmp_path / "master"), layout)
+    assert (refusal.value.input_name, refusal.value.verdict) == ("sellers", "broken_record")
+    assert not (tmp_path / "master").exists()
+
+
 def test_oddly_written_numbers_are_present_and_read_or_counted(spark, tmp_path):
     for name, schema in INPUT_SCHEMAS.items():
         payments = '\no,1,t,3.0,"12,90"\no,2,t, 3,5' if name == "order_payments" else ""

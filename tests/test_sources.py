@@ -139,3 +139,14 @@ def test_an_input_can_have_another_file_name(spark, headers_only):
     assert rows_of(inputs["category_translation"]) == [("toys", "play")]
     with pytest.raises(ValueError, match="No such inputs: translations"):
         InputLayout({"translations": "names.csv"})
+
+
+def test_an_input_can_arrive_in_parts(spark, headers_only):
+    for part in "ab":
+        (headers_only / f"{part}.csv").write_text(",".join(TRANSLATIONS.names) + f"\n{part},x")
+    parts = {"category_translation": ["a.csv", "b.csv"]}
+    inputs = LandingFolder(spark, str(headers_only), InputLayout(parts)).checked()
+    assert rows_of(inputs["category_translation"]) == [("a", "x"), ("b", "x")]
+    incomplete = InputLayout({"sellers": ["sellers.csv", "absent.csv"]})
+    with pytest.raises(MissingInputError, match="sellers"):
+        LandingFolder(spark, str(headers_only), incomplete).checked()
