@@ -31,11 +31,15 @@ from orderloom.llm.arrays import (
 from orderloom.llm.linking import verified_components
 from orderloom.llm.tasks import annotate, map_groups, map_pieces
 from orderloom.operators.joins import lookup
-from orderloom.scratch import materialize
+from orderloom.scratch import ScratchFolder, materialize
 
 _EMPTY_BIN = np.uint64(2**64 - 1)
 _ENTRY = np.dtype([("value", "u8"), ("member", "i8"), ("size", "i4"), ("is_shared", "?")])
 _BUCKET_ENTRIES = 100_000
+# The hashes of this much text stay in the processor's cache.
+_SLICE_CHARS = 1 << 15
+# At most this many pairs of longs are broadcast, however large the corpus.
+_FILTER_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -83,14 +87,15 @@ def remove_repeated_lines(docs: DataFrame, search: LineSearch = LineSearch()) ->
             .select("text", "first", F.monotonically_increasing_id().alias("member"))
         )
         texts = distinct.select("text", "member")
+        groups = scratch.save(_shared_bands(texts, search))
         components = verified_components(
-            scratch.save(_shared_bands(texts, search)),
-            texts,
+            groups,
+            _possible_members(texts, groups),
             partial(_char_shingles, search.shingle_chars),
             search.threshold,
             scratch,
         )
-        keepers = _kept_lines(distinct.select("member", "first"), components)
+        keepers = _kept_lines(distinct.select("member", "first"), components, scratch)
         marked, kept_lines = corpus.with_finding(docs, materialize(keepers))
     inputs = [corpus.text(), F.col(kept_lines), F.isnull("doc_id")]
     result = annotate(marked, inputs, _rewrite, "n_lines long, n_removed long, clean_text string")
@@ -104,9 +109,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where((F.ascii("text") > ord(" ")) | F.col("text").rlike(r"\S"))
 
 
-def _kept_lines(places: DataFrame, components: DataFrame) -> DataFrame:
+def _kept_lines(places: DataFrame, components: DataFrame, scratch: ScratchFolder) -> DataFrame:
     """Per document, its first occurrences, except those that are not first in their component."""
-    linked = lookup(places, components, "member", how="inner")
+    linked = scratch.save(
+        lookup(_possible_members(places, components), components, "member", how="inner")
+    )
     winners = linked.groupBy("component").agg(F.min("first").alias("winner"))
     losers = lookup(linked, winners, "component", how="inner").where("first <> winner")
     return (
@@ -117,21 +124,34 @@ def _kept_lines(places: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
+def _possible_members(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose `member` is in `wanted` and few others, without a shuffle of `rows`.
+
+    Members are numbered in long runs, so a bitmap of them is small. Once it is full, runs share
+    its words, which only lets more rows through to the exact join that must follow.
+    """
+    word = F.pmod(F.xxhash64(F.shiftright("member", 6)), F.lit(_FILTER_WORDS))
+    bit = F.expr("shiftleft(1L, int(member & 63))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _shared_bands(texts: DataFrame, search: LineSearch) -> DataFrame:
-    """The `group`, `member` and `size` of each band value that several lines have.
+    """The `group`, `member` and `size` of each set of several lines that share a band value.
 
     Nearly all of the many values are unique, so they travel packed, by bucket, rather than as
     rows. There are as many buckets as it takes to keep each small.
     """
     buckets = math.ceil((texts.count() + 1) * search.bands / _BUCKET_ENTRIES)
     packed = map_pieces(texts, partial(_pack_bands, search, buckets), "entries binary, bucket long")
-    return map_groups(packed, "bucket", _unpack_shared, "group long, member long, size int")
+    shared = map_groups(packed, "bucket", _unpack_shared, "group long, member long, size int")
+    return shared.distinct()
 
 
 def _pack_bands(search: LineSearch, buckets: int, texts: pa.Array, members: pa.Array) -> list:
     """An entry for each line and band, in one row per bucket."""
-    shingles = shingle_hashes(_characters(texts), search.shingle_chars)
-    signatures = _signatures(shingles, search.bands * search.band_rows)
+    signatures = _signatures(_characters(texts), search)
     values = np.arange(search.bands, dtype=np.uint64)
     for band_row in np.split(signatures, search.band_rows, axis=1):
         values = scramble(values + band_row)
@@ -155,7 +175,15 @@ def _unpack_shared(packed: pa.Array, _buckets: pa.Array) -> list[np.ndarray]:
     order = np.argsort(entries["value"])
     qualifies = _has_twin(starts_run(entries["value"][order])) | entries["is_shared"][order]
     shared = entries[order[qualifies]]
-    return [shared["value"].view(np.int64), shared["member"], shared["size"]]
+
+    # Near copies agree in many bands. A group that is all here is named after its members, so
+    # that it counts once; one that is spread over buckets needs its value as a common name.
+    is_first = starts_run(shared["value"])
+    firsts, run = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+    is_spread = np.logical_or.reduceat(shared["is_shared"], firsts)[run]
+    by_members = np.add.reduceat(scramble(~shared["member"].view(np.uint64)), firsts)[run]
+    group = np.where(is_spread, shared["value"], by_members)
+    return [group.view(np.int64), shared["member"], shared["size"]]
 
 
 def _has_twin(is_first: np.ndarray) -> np.ndarray:
@@ -163,24 +191,31 @@ def _has_twin(is_first: np.ndarray) -> np.ndarray:
     return ~(is_first & np.append(is_first[1:], True))
 
 
-def _signatures(shingles: Ragged, bins: int) -> np.ndarray:
+def _signatures(lines: Ragged, search: LineSearch) -> np.ndarray:
     """One-permutation MinHash: the least hash in each bin, at one step per shingle.
 
     An empty bin borrows from the first filled one in an order of its own (Shrivastava, 2017).
     """
-    least = np.full((len(shingles.sizes), bins), _EMPTY_BIN)
-    cells = ((shingles.values >> 32) * np.uint64(bins) >> 32).view(np.int64)
-    cells += np.repeat(np.arange(0, least.size, bins), shingles.sizes)
-    np.minimum.at(least.ravel(), cells, shingles.values)
+    bins = search.bands * search.band_rows
+    least = np.full((len(lines.sizes), bins), _EMPTY_BIN)
+    starts = np.flatnonzero(starts_run(lines.offsets[:-1] // _SLICE_CHARS)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(least)]):
+        offsets = lines.offsets[start : end + 1]
+        some = Ragged(lines.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+        shingles = shingle_hashes(some, search.shingle_chars)
+        cells = ((shingles.values >> 32) * np.uint64(bins) >> 32).view(np.int64)
+        cells += np.repeat(np.arange(start, end) * bins, shingles.sizes)
+        np.minimum.at(least.ravel(), cells, shingles.values)
 
     draws = scramble(np.arange(bins * bins, dtype=np.uint64)).reshape(bins, bins)
-    signatures = least.copy()
-    line, empty = np.nonzero(least == _EMPTY_BIN)
-    for lenders in np.argsort(draws, axis=0):
-        borrowed = signatures[line, empty] = least[line, lenders[empty]]
+    signatures = least.flatten()
+    cells = np.flatnonzero(signatures == _EMPTY_BIN)
+    empty = cells % bins
+    for to_lender in np.argsort(draws, axis=0) - np.arange(bins):
+        borrowed = signatures[cells] = least.take(cells + to_lender[empty])
         unfilled = np.flatnonzero(borrowed == _EMPTY_BIN)
-        line, empty = line[unfilled], empty[unfilled]
-    return signatures
+        cells, empty = cells[unfilled], empty[unfilled]
+    return signatures.reshape(least.shape)
 
 
 def _characters(lines: pa.Array) -> Ragged:

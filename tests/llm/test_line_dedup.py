@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import random
+from itertools import groupby
 
+import pytest
+
+from orderloom.llm import line_dedup
 from orderloom.llm.line_dedup import LineSearch, remove_repeated_lines
+from orderloom.operators.joins import union_all
 from tests.llm.corpora import ascii_lower, documents, least_linked, prose, shingles_of, stored
-from tests.support import in_order, rows_of
+from tests.support import frame, in_order, rows_of, settings
 
 RESULT = "doc_id", "n_lines", "n_removed", "clean_text"
 
@@ -57,3 +62,33 @@ def test_blank_short_unnamed_and_repeated_rows(spark):
     ]
     cleaned = remove_repeated_lines(documents(spark, [case[:2] for case in cases]))
     assert rows_of(cleaned, *RESULT) == in_order((case[0], *case[2:]) for case in cases)
+
+
+def groups_of(spark, texts_by_task):
+    tasks = [frame(spark, "text string, member long", rows).coalesce(1) for rows in texts_by_task]
+    with settings(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        shared = rows_of(line_dedup._shared_bands(union_all(tasks), LineSearch()))
+    return [[row[1] for row in rows] for _, rows in groupby(shared, lambda row: row[0])]
+
+
+def test_lines_that_agree_in_many_bands_are_one_group(spark):
+    line = prose(0, 30)
+    assert groups_of(spark, [[(line, 0), (prose(1, 30), 1)], [(line.upper(), 2)]]) == [[0, 2]]
+
+
+def test_a_group_that_is_spread_over_buckets_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_BUCKET_ENTRIES", 1)
+    line = prose(0, 30)
+    groups = groups_of(spark, [[(line, 0), (line.title(), 1)], [(line.upper(), 2)]])
+    assert groups and all(members == [0, 1, 2] for members in groups)
+
+
+@pytest.mark.parametrize("words", [2, line_dedup._FILTER_WORDS], ids=["crowded", "roomy"])
+def test_the_bitmap_loses_no_member_and_drops_others(spark, monkeypatch, words):
+    monkeypatch.setattr(line_dedup, "_FILTER_WORDS", words)
+    members = [((task << 33) + row,) for task in range(3) for row in range(500)]
+    wanted = members[::63]
+    tables = [frame(spark, "member long", rows) for rows in (members, wanted * 2)]
+    passed = rows_of(line_dedup._possible_members(*tables))
+    assert set(wanted) <= set(passed) and len(passed) == len(set(passed)) < len(members) / 2
+    assert words == 2 or passed == wanted
