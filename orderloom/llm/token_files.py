@@ -13,14 +13,16 @@ successful attempts reach the manifest, so a lost executor leaves at most files
 from __future__ import annotations
 
 import math
+import string
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,6 +38,8 @@ from orderloom.llm.vocabulary import WordwiseEncoder, share_vocabulary
 _MANIFEST = "task long, file_no long, name string, n_tokens long, n_sequences long"
 _BATCH_TOKENS = 1 << 19
 _WORDS_PER_CALL = 1000
+# The byte-level splitter leaves such a word whole, and only respells its space.
+_PLAIN_WORD, _SPELLED_SPACE = r"\A ?[A-Za-z]+\z", "Ġ"
 
 
 @dataclass(frozen=True)
@@ -125,17 +129,33 @@ def _library_encoder(content: str) -> tuple[WordwiseEncoder, int]:
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    marks = "".join(set(string.punctuation).difference(*added))
+    encode_words = partial(_encode_words, tokenizer, any(map(str.isalpha, added)))
+    return WordwiseEncoder(encode_words, marks), max(tokenizer.get_vocab().values())
 
-    def encode_words(words: list[str]) -> Ragged:
-        ids, sizes = [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            sizes += np.bincount(encoding.word_ids, minlength=len(some)).tolist()
-        return Ragged(np.array(ids, np.int32), offsets_of(np.array(sizes, np.int64)))
 
-    return WordwiseEncoder(encode_words), max(tokenizer.get_vocab().values())
+def _encode_words(tokenizer: Tokenizer, has_added_words: bool, words: list[str]) -> Ragged:
+    """The ids of each word.
+
+    The tokenizer spends most of its time on splitting and on offsets. Plain words need neither and
+    go straight to its model, unless an added token could be inside them.
+    """
+    matches = pc.match_substring_regex(pa.array(words, pa.large_string()), _PLAIN_WORD)
+    is_plain = matches.to_numpy(zero_copy_only=False) & (not has_added_words)
+    ids, sizes, tokenize = [], [], tokenizer.model.tokenize
+    for word in compress(words, is_plain):
+        tokens = tokenize(word.replace(" ", _SPELLED_SPACE))
+        ids += [token.id for token in tokens]
+        sizes.append(len(tokens))
+    others = list(compress(words, ~is_plain))
+    for start in range(0, len(others), _WORDS_PER_CALL):
+        some = others[start : start + _WORDS_PER_CALL]
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids += encoding.ids
+        sizes += np.bincount(encoding.word_ids, minlength=len(some)).tolist()
+    plain_first = Ragged(np.array(ids, np.int32), offsets_of(np.array(sizes, np.int64)))
+    return plain_first.take(np.argsort(np.argsort(~is_plain, kind="stable")))
 
 
 class _Packer:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Callable
 from itertools import islice
 from pathlib import Path
@@ -15,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from orderloom import files
 from orderloom.errors import MissingInputError
-from orderloom.llm.arrays import Ragged, bytes_of, starts_run
+from orderloom.llm.arrays import Ragged, bytes_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # About 70 MB in each Python worker.
@@ -61,17 +62,19 @@ class WordwiseEncoder:
     """Encodes batches of texts by asking `encode_words` only about words it does not remember.
 
     No token of a byte-level vocabulary continues from another character into white space, so
-    texts cut at such places give the same tokens as whole ones.
+    texts cut at such places give the same tokens as whole ones. Nor does one continue from a letter
+    into punctuation, added tokens aside. Cutting before the ASCII `marks` too, which no added token
+    may contain, lets a word be remembered once whatever follows it.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Ragged]) -> None:
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], Ragged], marks: str = "") -> None:
+        self._encode_words, self._marks = encode_words, marks
         self._known: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
         text = bytes_of(texts)
-        borders = _word_borders(text)
+        borders = _word_borders(text, self._marks)
         words = Ragged(text.values, borders).to_binary().view(pa.large_string()).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         by_word = pa.array(self._packed_ids(distinct), pa.large_binary())
@@ -92,11 +95,20 @@ class WordwiseEncoder:
         return packed
 
 
-def _word_borders(text: Ragged) -> np.ndarray:
-    """The ends of the texts, and the spaces and line feeds that surely follow no white space."""
+def _word_borders(text: Ragged, marks: str) -> np.ndarray:
+    """Text ends, spaces and line feeds that surely follow no white space, marks after letters."""
     data = text.values
     gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     before = data[gaps - 1]
     may_be_wide_space = (before >= 0x80) & np.isin(data[gaps - 2], _WIDE_SPACE_MARKS)
-    borders = np.sort(np.append(gaps[(before > ord(" ")) & ~may_be_wide_space], text.offsets))
-    return borders[starts_run(borders)]
+    is_border = np.zeros(len(data) + 1, bool)
+    if marks:
+        is_border[1:-1] = _is_among(data[:-1], string.ascii_letters) & _is_among(data[1:], marks)
+    is_border[gaps[(before > ord(" ")) & ~may_be_wide_space]] = True
+    is_border[text.offsets] = True
+    return np.flatnonzero(is_border)
+
+
+def _is_among(data: np.ndarray, characters: str) -> np.ndarray:
+    flags = bytes(chr(byte) in characters for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(flags), bool)

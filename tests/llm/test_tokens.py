@@ -9,6 +9,7 @@ import random
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,28 @@ def test_other_kinds_of_vocabulary_are_refused(spark):
         bpe.encode(documents(spark, []), str(VOCABULARY.with_name("word_bpe_49k.json")))
 
 
+@pytest.mark.parametrize("added", [[], ["a.b", "e,"], ["ab"]], ids=["none", "marks", "letters"])
+def test_files_get_the_ids_of_whole_texts_whatever_tokens_are_added(added):
+    tokenizer = Tokenizer.from_file(str(VOCABULARY))
+    tokenizer.add_tokens(added)
+    parts = [*PARTS, *"ab.,'|<-Ġ"]
+    texts = ["".join(random.Random(seed).choices(parts, k=seed % 40)) for seed in range(3000)]
+    encode, _ = token_files._library_encoder(tokenizer.to_str())
+    for batch in (texts, [""], ["a"]):
+        found = encode(pa.array(batch)).to_lists().to_pylist()
+        assert found == [ids_of(tokenizer, text) for text in batch]
+
+
+def test_a_plain_word_is_merged_once_and_never_split(library, monkeypatch):
+    watched = Mock(wraps=library)
+    monkeypatch.setattr(token_files, "Tokenizer", Mock(from_str=lambda _: watched))
+    encode, _ = token_files._library_encoder.__wrapped__("")
+    text = " looms, looms. looms"
+    assert encode(pa.array([text])).values.tolist() == ids_of(library, text)
+    assert [call.args[0] for call in watched.encode.call_args_list] == [[",", "."]]
+    watched.model.tokenize.assert_called_once_with("Ġlooms")
+
+
 @pytest.mark.parametrize(
     "layout",
     [Layout(7, end_id=50256, pad_id=1), Layout(4096, end_id=70_000, file_tokens=1)],
