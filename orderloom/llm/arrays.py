@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,8 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# The hashes of this many values stay in the processor's cache.
+_SLICE_VALUES = 1 << 15
 
 
 class Ragged(NamedTuple):
@@ -37,6 +39,13 @@ class Ragged(NamedTuple):
         sizes = self.offsets[rows + 1] - starts
         return Ragged(self.values[ranges(starts, sizes)], offsets_of(sizes))
 
+    def slices(self) -> Iterator[tuple[int, Ragged]]:
+        """Runs of whole rows that fit the processor's cache, each after its first row's number."""
+        starts = np.flatnonzero(starts_run(self.offsets[:-1] // _SLICE_VALUES)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(self.offsets) - 1]):
+            offsets = self.offsets[start : end + 1]
+            yield start, Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def sums(self) -> np.ndarray:
         """The sum of each row of whole numbers or flags."""
         return np.diff(offsets_of(self.values)[self.offsets])
@@ -199,6 +208,30 @@ def ranks_of(values: np.ndarray) -> np.ndarray:
     return np.unique(values, return_inverse=True)[1]
 
 
+def representatives(numbers: Ragged) -> np.ndarray:
+    """For each whole number, the position of the one that stands for all its equals in its row.
+
+    This takes a hash table and no sort. Numbers that lose their slot to a different one try again
+    under another hash, so collisions cost time but never change which numbers count as equal.
+    """
+    hashes = numbers.values.astype(np.uint64, copy=False) * _ODD
+    return _slot_owners(hashes, numbers.rows, len(numbers.sizes))
+
+
+def _slot_owners(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    slot_bits = (2 * len(hashes)).bit_length()
+    slots = (hashes >> 64 - slot_bits).view(np.int64)
+    # Hashes are one to one, so equal ones in one slot are equal numbers of the same row.
+    slots += rows
+    owners = np.empty((1 << slot_bits) + n_rows, np.int64)
+    owners[slots] = np.arange(len(slots))
+    chosen = owners.take(slots)
+    lost = np.flatnonzero(hashes.take(chosen) != hashes)
+    if len(lost):
+        chosen[lost] = lost[_slot_owners(scramble(hashes[lost]), rows[lost], n_rows)]
+    return chosen
+
+
 def _shingles(
     symbols: Ragged, size: int, name_runs: Callable[[np.ndarray, int], np.ndarray]
 ) -> Ragged:
@@ -215,11 +248,18 @@ def _shingles(
 
 
 def _run_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
+    """A polynomial of each run, from those of its halves, which takes few products."""
     symbols = symbols.astype(np.uint64, copy=False)
-    hashes = symbols[: max(len(symbols) - size + 1, 0)].copy()
-    for shift in range(1, size):
-        hashes *= _ODD
-        hashes += symbols[shift : shift + len(hashes)]
+    hashes, covered = symbols, 1
+    for digit in f"{size:b}"[1:]:
+        halves, hashes = hashes, hashes[:-covered] * np.uint64(pow(int(_ODD), covered, 2**64))
+        hashes += halves[covered:]
+        covered *= 2
+        if digit == "1":
+            hashes = hashes[:-1]
+            hashes *= _ODD
+            hashes += symbols[covered:]
+            covered += 1
     return scramble(hashes)
 
 

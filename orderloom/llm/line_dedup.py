@@ -23,21 +23,20 @@ from orderloom.llm.arrays import (
     bytes_of,
     from_lists,
     offsets_of,
+    representatives,
     scramble,
     shingle_codes,
     shingle_hashes,
     starts_run,
 )
 from orderloom.llm.linking import verified_components
-from orderloom.llm.tasks import annotate, map_groups, map_pieces
+from orderloom.llm.tasks import annotate, map_bundles, map_groups
 from orderloom.operators.joins import lookup
 from orderloom.scratch import ScratchFolder, materialize
 
 _EMPTY_BIN = np.uint64(2**64 - 1)
 _ENTRY = np.dtype([("value", "u8"), ("member", "i8"), ("size", "i4"), ("is_shared", "?")])
 _BUCKET_ENTRIES = 100_000
-# The hashes of this much text stay in the processor's cache.
-_SLICE_CHARS = 1 << 15
 # At most this many pairs of longs are broadcast, however large the corpus.
 _FILTER_WORDS = 1 << 20
 
@@ -90,10 +89,11 @@ def remove_repeated_lines(docs: DataFrame, search: LineSearch = LineSearch()) ->
         groups = scratch.save(_shared_bands(texts, search))
         components = verified_components(
             groups,
-            _possible_members(texts, groups),
+            texts,
             partial(_char_shingles, search.shingle_chars),
             search.threshold,
             scratch,
+            narrow=_possible_members,
         )
         keepers = _kept_lines(distinct.select("member", "first"), components, scratch)
         marked, kept_lines = corpus.with_finding(docs, materialize(keepers))
@@ -110,17 +110,26 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _kept_lines(places: DataFrame, components: DataFrame, scratch: ScratchFolder) -> DataFrame:
-    """Per document, its first occurrences, except those that are not first in their component."""
+    """Per document, its first occurrences, except those that are not first in their component.
+
+    Each long stands for a run of 32 lines: the run's number, followed by one bit for each line.
+    """
     linked = scratch.save(
         lookup(_possible_members(places, components), components, "member", how="inner")
     )
     winners = linked.groupBy("component").agg(F.min("first").alias("winner"))
     losers = lookup(linked, winners, "component", how="inner").where("first <> winner")
+    run = F.shiftleft(F.shiftright("line_no", 5).cast("long"), 32).alias("run")
     return (
-        places.select("first.*", F.lit(None).alias("lost"))
-        .union(losers.select("first.*", "first.line_no"))
+        places.select("first.*")
+        .union(losers.select("first.*"))
+        # The lines of a document lie in different tasks, which have next to nothing to merge.
+        .repartition("doc_id", "version")
+        .groupBy("doc_id", "version", run)
+        # A loser comes twice, which clears its bit.
+        .agg(F.bit_xor(F.expr("shiftleft(1L, line_no & 31)")).alias("bits"))
         .groupBy("doc_id", "version")
-        .agg(F.array_except(F.collect_list("line_no"), F.collect_list("lost")).alias("kept_lines"))
+        .agg(F.collect_list(F.col("run") + F.col("bits")).alias("kept_lines"))
     )
 
 
@@ -144,37 +153,45 @@ def _shared_bands(texts: DataFrame, search: LineSearch) -> DataFrame:
     rows. There are as many buckets as it takes to keep each small.
     """
     buckets = math.ceil((texts.count() + 1) * search.bands / _BUCKET_ENTRIES)
-    packed = map_pieces(texts, partial(_pack_bands, search, buckets), "entries binary, bucket long")
+    entries = partial(_band_entries, search, buckets)
+    packed = map_bundles(texts, entries, _pack_entries, "entries binary, bucket long")
     shared = map_groups(packed, "bucket", _unpack_shared, "group long, member long, size int")
     return shared.distinct()
 
 
-def _pack_bands(search: LineSearch, buckets: int, texts: pa.Array, members: pa.Array) -> list:
-    """An entry for each line and band, in one row per bucket."""
+def _band_entries(search: LineSearch, buckets: int, texts: pa.Array, members: pa.Array) -> list:
+    """The bytes of an entry for each line and band, and its bucket."""
     signatures = _signatures(_characters(texts), search)
     values = np.arange(search.bands, dtype=np.uint64)
     for band_row in np.split(signatures, search.band_rows, axis=1):
         values = scramble(values + band_row)
-    order = np.argsort(values, axis=None)
-    values, line = values.ravel()[order], order // search.bands
-    member, is_first = members.to_numpy()[line], starts_run(values)
-    columns = values, member, bytes_of(texts).sizes[line], _has_twin(is_first)
-
-    # Lines that share a value here are known to qualify. Only the first of them has to meet the
-    # entries of other pieces, so a frequent value is spread over all buckets.
-    bucket = np.where(is_first, values, scramble(values + member.view(np.uint64))) % buckets
-    order = np.argsort(bucket)
-    entries = np.rec.fromarrays([column[order] for column in columns], _ENTRY)
+    values, member = values.ravel(), np.repeat(members.to_numpy(), search.bands)
+    is_shared, others = _twins(values)
+
+    # Lines that share a value here are known to qualify. Only one of them has to meet the entries
+    # of other pieces, so a frequent value is spread over all buckets.
+    route = values.copy()
+    route[others] = scramble(values[others] + member[others].view(np.uint64))
+    sizes = np.repeat(bytes_of(texts).sizes, search.bands)
+    entries = np.rec.fromarrays([values, member, sizes, is_shared], _ENTRY)
+    bucket = (route % buckets).astype(np.min_scalar_type(buckets))
+    return [np.frombuffer(entries, np.uint8).reshape(-1, _ENTRY.itemsize), bucket]
+
+
+def _pack_entries(entries: np.ndarray, bucket: np.ndarray) -> list:
+    """One row for the entries of each bucket."""
+    # A stable sort of narrow numbers is a radix sort.
+    order = np.argsort(bucket, kind="stable")
     firsts = np.flatnonzero(starts_run(bucket[order]))
-    packed = Ragged(entries.view(np.uint8), np.append(firsts, len(order)) * _ENTRY.itemsize)
-    return [packed.to_binary(), bucket[order[firsts]]]
+    offsets = np.append(firsts, len(order)) * _ENTRY.itemsize
+    return [Ragged(entries.take(order, axis=0).ravel(), offsets).to_binary(), bucket[order[firsts]]]
 
 
 def _unpack_shared(packed: pa.Array, _buckets: pa.Array) -> list[np.ndarray]:
     entries = bytes_of(packed).values.view(_ENTRY)
-    order = np.argsort(entries["value"])
-    qualifies = _has_twin(starts_run(entries["value"][order])) | entries["is_shared"][order]
-    shared = entries[order[qualifies]]
+    has_twin, _ = _twins(entries["value"])
+    shared = entries.compress(has_twin | entries["is_shared"])
+    shared = shared.take(np.argsort(shared["value"]))
 
     # Near copies agree in many bands. A group that is all here is named after its members, so
     # that it counts once; one that is spread over buckets needs its value as a common name.
@@ -186,9 +203,13 @@ def _unpack_shared(packed: pa.Array, _buckets: pa.Array) -> list[np.ndarray]:
     return [group.view(np.int64), shared["member"], shared["size"]]
 
 
-def _has_twin(is_first: np.ndarray) -> np.ndarray:
-    """Whether each sorted value equals a neighbour, given where runs of equal values start."""
-    return ~(is_first & np.append(is_first[1:], True))
+def _twins(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value occurs several times, and the positions of all but one of each kind."""
+    chosen = representatives(Ragged(values, np.array([0, len(values)])))
+    has_twin = chosen != np.arange(len(values))
+    others = np.flatnonzero(has_twin)
+    has_twin[chosen[others]] = True
+    return has_twin, others
 
 
 def _signatures(lines: Ragged, search: LineSearch) -> np.ndarray:
@@ -198,13 +219,10 @@ def _signatures(lines: Ragged, search: LineSearch) -> np.ndarray:
     """
     bins = search.bands * search.band_rows
     least = np.full((len(lines.sizes), bins), _EMPTY_BIN)
-    starts = np.flatnonzero(starts_run(lines.offsets[:-1] // _SLICE_CHARS)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(least)]):
-        offsets = lines.offsets[start : end + 1]
-        some = Ragged(lines.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+    for start, some in lines.slices():
         shingles = shingle_hashes(some, search.shingle_chars)
         cells = ((shingles.values >> 32) * np.uint64(bins) >> 32).view(np.int64)
-        cells += np.repeat(np.arange(start, end) * bins, shingles.sizes)
+        cells += np.repeat(np.arange(start, start + len(some.sizes)) * bins, shingles.sizes)
         np.minimum.at(least.ravel(), cells, shingles.values)
 
     draws = scramble(np.arange(bins * bins, dtype=np.uint64)).reshape(bins, bins)
@@ -235,7 +253,8 @@ def _rewrite(
     lines, offsets = split.flatten(), offsets_of(split.value_lengths().to_numpy())
     stays = Ragged(bytes_of(pc.ascii_trim_whitespace(lines)).sizes == 0, offsets)
     listed = from_lists(kept_lines)
-    stays.values[offsets[listed.rows] + listed.values] = True
+    run, bit = np.nonzero(listed.values[:, None] >> np.arange(32) & 1)
+    stays.values[(offsets[listed.rows] + 32 * (listed.values >> 32))[run] + bit] = True
     stays.values[is_exempt.to_numpy(zero_copy_only=False)[stays.rows]] = True
     n_kept = stays.sums()
     kept = Ragged(lines.filter(stays.values), offsets_of(n_kept)).to_lists()

@@ -9,6 +9,7 @@ those that are not yet connected and returns only links that join two components
 2. The groups that still span several components are compared in full, block against block, except
    that the blocks of a group's largest component need not meet each other. Groups around one
    component mostly hold the same members, and are then pooled so that those are compared once.
+   A tile whose members were all in one tile of the first step has no new link, and is left out.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import Ragged, offsets_of, ranks_of, starts_run
+from orderloom.llm.arrays import Ragged, offsets_of, ranks_of, representatives, starts_run
 from orderloom.llm.tasks import PIECE_BYTES, map_groups
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
@@ -42,15 +43,20 @@ def verified_components(
     threshold: float,
     scratch: ScratchFolder,
     block_members: int = BLOCK_MEMBERS,
+    narrow: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The `component`, named by one of its members, of each `member` that has a link.
 
     `groups` holds stored rows of `group`, `member` and the `size` of its text in bytes; `texts`
     has `member` and `text`. A link needs a Jaccard similarity of at least `threshold` between the
     whole sets of `shingles`. A block has about `block_members` members, or fewer long ones.
+
+    The texts that the groups need are copied first. Texts that are stored without repeats need no
+    copy if `narrow(texts, wanted)` cheaply drops most of those whose `member` is not in `wanted`.
     """
-    needed = texts.join(groups.select("member").distinct(), "member", "left_semi")
-    texts = scratch.save(needed.distinct())
+    if narrow is None:
+        needed = texts.join(groups.select("member").distinct(), "member", "left_semi")
+        texts = scratch.save(needed.distinct())
     share = F.greatest(F.col("size") / PIECE_BYTES, F.lit(1 / block_members))
     # As decimals, shares add up to the same blocks when a task is run again.
     share = F.least(share, F.lit(1.0)).cast("decimal(8,7)")
@@ -58,22 +64,24 @@ def verified_components(
     compare = partial(_compare_tiles, shingles, Fraction(str(threshold)).limit_denominator(10**6))
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        filled = lookup(tiles, texts, "member", how="inner")
+        filled = lookup(tiles, narrow(texts, tiles) if narrow else texts, "member", how="inner")
         filled = filled.select("text", "tile", "component")
         return scratch.save(map_groups(filled, "tile", compare, "a long, b long"))
 
-    first_links = links_in(_tiles_around_pivots(groups, scratch))
-    known = connected_components(first_links).toDF("member", "component")
-    placed = lookup(groups, known, "member")
-    placed = scratch.save(placed.withColumn("component", F.coalesce("component", "member")))
-    other_links = links_in(_tiles_across_components(_open_groups(placed, scratch)))
+    first_tiles = scratch.save(_tiles_around_pivots(groups, scratch))
+    known = connected_components(links_in(first_tiles)).toDF("member", "component")
+    placed = scratch.save(_placed(groups, first_tiles, known))
+    other_links = links_in(scratch.save(_tiles_across_components(_open_groups(placed, scratch))))
     if other_links.isEmpty():
         return known
     return connected_components(other_links.union(known)).toDF("member", "component")
 
 
 def _tiles_around_pivots(groups: DataFrame, scratch: ScratchFolder) -> DataFrame:
-    """Blocks of the members that have the same smallest neighbour, each with that neighbour."""
+    """Blocks of the members that have the same smallest neighbour, each with that neighbour.
+
+    Where one block holds them all, that neighbour is their `host`.
+    """
     smallest = groups.groupBy("group").agg(F.min("member").alias("pivot"))
     followers = scratch.save(
         lookup(groups, smallest, "group", how="inner")
@@ -82,15 +90,24 @@ def _tiles_around_pivots(groups: DataFrame, scratch: ScratchFolder) -> DataFrame
         .agg(F.min("pivot").alias("pivot"), F.max("share").alias("share"))
     )
     pivots = followers.groupBy("pivot").agg(_blocks_for(F.sum("share")).alias("blocks"))
+    host = F.when(F.col("blocks") == 1, F.col("pivot")).alias("host")
     dealt = lookup(followers, pivots, "pivot", how="inner").select(
-        "member", "pivot", _own_block(F.col("blocks")).alias("block")
+        "member", "pivot", _own_block(F.col("blocks")).alias("block"), host
     )
     hosts = pivots.select(F.col("pivot").alias("member"), "pivot", _each_block(F.col("blocks")))
-    return dealt.unionByName(hosts).select(
-        "member", F.xxhash64("pivot", "block").alias("tile"), F.col("member").alias("component")
+    tile = F.xxhash64("pivot", "block").alias("tile")
+    return dealt.unionByName(hosts, allowMissingColumns=True).select(
+        "member", tile, F.col("member").alias("component"), "host"
     )
 
 
+def _placed(groups: DataFrame, tiles: DataFrame, known: DataFrame) -> DataFrame:
+    """Add each member's `component` so far and its `host`. Members of one host shared a tile."""
+    hosted = tiles.where(F.isnotnull("host")).select("member", "host")
+    placed = lookup(groups, hosted.join(known, "member", "full"), "member")
+    return placed.withColumns({name: F.coalesce(name, "member") for name in ("component", "host")})
+
+
 def _open_groups(placed: DataFrame, scratch: ScratchFolder) -> DataFrame:
     """The members of groups with several components, pooled by their `main` one where cheaper."""
     parts = placed.groupBy("group", "component").agg(F.sum("share").alias("share"))
@@ -107,7 +124,7 @@ def _open_groups(placed: DataFrame, scratch: ScratchFolder) -> DataFrame:
     effort = F.col("outside") + F.lit(_SHIPPING).cast("decimal(3,2)")
     members = scratch.save(
         lookup(placed, groups.where("outside > 0"), "group", how="inner")
-        .groupBy("main", "member", "component", "share")
+        .groupBy("main", "member", "component", "host", "share")
         .agg(F.collect_list(plan).alias("plans"), F.sum(effort).alias("effort"))
     )
     in_main = (F.col("component") == F.col("main")).cast("int")
@@ -123,20 +140,24 @@ def _open_groups(placed: DataFrame, scratch: ScratchFolder) -> DataFrame:
         .select("main", F.array(plan).alias("pooled"))
     )
     chosen = F.inline(F.coalesce("pooled", "plans"))
-    return lookup(members, pools, "main").select("member", "component", "main", chosen)
+    return lookup(members, pools, "main").select("member", "component", "host", "main", chosen)
 
 
 def _tiles_across_components(members: DataFrame) -> DataFrame:
-    """Pairs of blocks in which any two members of a group from different components meet."""
+    """Pairs of blocks in which a group's members from different components meet, if not before."""
     in_main, others = F.col("component") == F.col("main"), F.col("other_blocks")
     own = F.when(in_main, others + _own_block(F.col("main_blocks"))).otherwise(_own_block(others))
     partners = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
     tile = F.xxhash64("group", F.least("own", "block"), F.greatest("own", "block"))
+    in_tile = Window.partitionBy("tile")
     return (
-        members.select("group", "member", "component", own.alias("own"), _each_block(partners))
+        members.select("*", own.alias("own"), _each_block(partners))
         # The members of one block meet in its tiles with the others.
         .where(F.col("own") != F.col("block"))
-        .select("member", tile.alias("tile"), "component")
+        .select("member", tile.alias("tile"), "component", "host")
+        .withColumn("is_new", F.min("host").over(in_tile) != F.max("host").over(in_tile))
+        .where("is_new")
+        .select("member", "tile", "component")
     )
 
 
@@ -189,24 +210,21 @@ def _compare_tiles(
 
 def _as_bitmaps(tile: np.ndarray, shingles: Ragged) -> tuple[np.ndarray, Ragged]:
     """The size of each row's set, and the set as bits for the distinct shingles of its tile."""
-    first_rows = np.flatnonzero(starts_run(tile))
-    seat = np.arange(len(tile)) - first_rows[tile]
-    seat_bits, tile_shift = int(seat.max()).bit_length(), 63 - len(first_rows).bit_length()
-    codes = shingles.values.astype(np.int64, copy=False)
-    if codes.max(initial=0) >> tile_shift - seat_bits:
-        codes = ranks_of(codes)
-
-    # One sort by tile, shingle and row drops repeats and numbers the shingles of every tile.
-    keys = np.repeat(tile << tile_shift | seat, shingles.sizes)
-    keys |= codes << seat_bits
-    keys.sort()
-    keys = keys[starts_run(keys)]
-    borders = np.searchsorted(keys, np.arange(len(first_rows) + 1) << tile_shift)
-    row = np.repeat(first_rows, np.diff(borders)) + (keys & (1 << seat_bits) - 1)
-    counted = offsets_of(starts_run(keys >> seat_bits))
-
-    offsets = offsets_of((np.diff(counted[borders])[tile] + 63) // 64)
-    flags = np.zeros(64 * offsets[-1], bool)
-    flags[(64 * offsets[:-1] - counted[borders][tile] - 1)[row] + counted[1:]] = True
-    bitmaps = Ragged(np.packbits(flags).view(np.uint64), offsets)
-    return np.bincount(row, minlength=len(tile)), bitmaps
+    borders = shingles.offsets[np.append(np.flatnonzero(starts_run(tile)), len(tile))]
+    words, widths = [], []
+    for first_tile, tiles in Ragged(shingles.values, borders).slices():
+        start, end = np.searchsorted(tile, [first_tile, first_tile + len(tiles.sizes)])
+        own_tile, counts = tile[start:end] - first_tile, np.diff(shingles.offsets[start : end + 1])
+        chosen = representatives(tiles)
+        counted = offsets_of(chosen == np.arange(len(chosen)))
+        before = counted[tiles.offsets]
+
+        widths.append((np.diff(before)[own_tile] + 63) // 64)
+        first_bits = 64 * offsets_of(widths[-1])
+        bits = np.repeat(first_bits[:-1] - before[own_tile], counts)
+        bits += counted.take(chosen)
+        flags = np.zeros(first_bits[-1], bool)
+        flags[bits] = True
+        words.append(np.packbits(flags).view(np.uint64))
+    bitmaps = Ragged(np.concatenate(words), offsets_of(np.concatenate(widths)))
+    return Ragged(np.bitwise_count(bitmaps.values), bitmaps.offsets).sums(), bitmaps

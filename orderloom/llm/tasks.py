@@ -25,6 +25,7 @@ from orderloom.scratch import session_path
 # The working arrays of a piece are some fifty times its size.
 PIECE_BYTES = 1 << 20
 _ROW_BYTES = 64
+_BUNDLE_BYTES = 8 << 20
 
 Compute = Callable[..., Sequence[Any]]
 
@@ -56,6 +57,25 @@ def map_pieces(rows: DataFrame, compute: Compute, schema: str) -> DataFrame:
     return _map(rows, pieces, compute, schema)
 
 
+def map_bundles(rows: DataFrame, compute: Compute, pack: Compute, schema: str) -> DataFrame:
+    """Like `map_pieces`, but `pack` makes the rows, from the arrays computed for several pieces."""
+    supply_library(rows.sparkSession)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for piece in pieces(batches):
+            held.append(compute(*piece.columns))
+            size += sum(array.nbytes for array in held[-1])
+            if size >= _BUNDLE_BYTES:
+                yield _batch(pack(*map(np.concatenate, zip(*held))), fields)
+                held, size = [], 0
+        if held:
+            yield _batch(pack(*map(np.concatenate, zip(*held))), fields)
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_groups(rows: DataFrame, key: str, compute: Compute, schema: str) -> DataFrame:
     """Like `map_pieces`, but the rows of one numeric `key`, which must be few, stay together.
 

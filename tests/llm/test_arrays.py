@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderloom.llm.arrays import shingle_hashes, shingle_ids, split_words
+from orderloom.llm.arrays import (
+    Ragged,
+    offsets_of,
+    representatives,
+    scramble,
+    shingle_hashes,
+    shingle_ids,
+    split_words,
+)
 from tests.llm.corpora import words_of
 
 BATCHES = st.lists(st.text("ab\0é😀 \n\xa0", max_size=40), min_size=1, max_size=6)
@@ -32,3 +41,23 @@ def test_shingles_have_equal_names_exactly_if_they_are_equal(texts, size):
     for named in (shingle_ids(words.ids(), size), shingle_hashes(words.hashes(), size)):
         assert named.sizes.tolist() == list(map(len, expected))
         assert len(set(zip(named.values, flat))) == len(set(named.values)) == len(set(flat))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 2**63), min_size=1, max_size=40), st.integers(1, 30))
+def test_a_shingle_hash_is_the_scrambled_polynomial_of_its_symbols(symbols, size):
+    padded = [symbol + 1 for symbol in symbols] + [0] * (size - len(symbols))
+    runs = [padded[start : start + size] for start in range(len(padded) - size + 1)]
+    sums = [sum(s * 0x9E3779B97F4A7C15**n for n, s in enumerate(run[::-1])) % 2**64 for run in runs]
+    hashes = shingle_hashes(Ragged(np.array(symbols, np.uint64), offsets_of([len(symbols)])), size)
+    assert hashes.values.tolist() == scramble(np.array(sums, np.uint64)).tolist()
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 20) | st.integers(0, 2**64 - 1), max_size=60), max_size=8))
+def test_numbers_share_a_representative_exactly_if_equal_and_in_one_row(rows):
+    keys = [(row, number) for row, numbers in enumerate(rows) for number in numbers]
+    values = np.array([number for _, number in keys], np.uint64)
+    chosen = representatives(Ragged(values, offsets_of([len(row) for row in rows]))).tolist()
+    assert [keys[position] for position in chosen] == keys
+    assert len(set(chosen)) == len(set(keys))

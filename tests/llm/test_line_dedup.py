@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from itertools import groupby
 
 import pytest
 
-from orderloom.llm import line_dedup
+from orderloom.llm import line_dedup, tasks
 from orderloom.llm.line_dedup import LineSearch, remove_repeated_lines
 from orderloom.operators.joins import union_all
 from tests.llm.corpora import ascii_lower, documents, least_linked, prose, shingles_of, stored
@@ -64,6 +65,24 @@ def test_blank_short_unnamed_and_repeated_rows(spark):
     assert rows_of(cleaned, *RESULT) == in_order((case[0], *case[2:]) for case in cases)
 
 
+def test_lines_are_kept_and_removed_at_every_position_of_a_long_document(spark):
+    lines = [prose(seed, 12) for seed in range(100)]
+    earlier = lines[::3] + [line.upper() for line in lines[1::3]]
+    rows = [(1, "\n".join(earlier)), (2, "\n".join(lines))]
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    expected = [(1, 67, 0, rows[0][1]), (2, 100, 67, "\n".join(lines[2::3]))]
+    assert rows_of(cleaned, *RESULT) == expected
+
+
+def test_the_entries_of_several_pieces_share_a_row_of_bounded_size(spark):
+    texts = spark.range(60_000, numPartitions=1).selectExpr("sha2(string(id), 256)", "id")
+    entries = partial(line_dedup._band_entries, LineSearch(), 1)
+    packed = tasks.map_bundles(texts, entries, line_dedup._pack_entries, "bytes binary, key long")
+    sizes = [size for (size,) in packed.selectExpr("length(bytes)").collect()]
+    assert sum(sizes) == 60_000 * LineSearch().bands * line_dedup._ENTRY.itemsize
+    assert len(sizes) == 3 and max(sizes) < 2 * tasks._BUNDLE_BYTES
+
+
 def groups_of(spark, texts_by_task):
     tasks = [frame(spark, "text string, member long", rows).coalesce(1) for rows in texts_by_task]
     with settings(spark, {"spark.sql.unionOutputPartitioning": "false"}):
