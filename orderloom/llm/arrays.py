@@ -223,9 +223,10 @@ def _slot_owners(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarra
     slots = (hashes >> 64 - slot_bits).view(np.int64)
     # Hashes are one to one, so equal ones in one slot are equal numbers of the same row.
     slots += rows
-    owners = np.empty((1 << slot_bits) + n_rows, np.int64)
-    owners[slots] = np.arange(len(slots))
-    chosen = owners.take(slots)
+    # Narrow positions keep the table in the processor's cache.
+    owners = np.empty((1 << slot_bits) + n_rows, np.min_scalar_type(len(slots)))
+    owners[slots] = np.arange(len(slots), dtype=owners.dtype)
+    chosen = owners.take(slots).astype(np.int64)
     lost = np.flatnonzero(hashes.take(chosen) != hashes)
     if len(lost):
         chosen[lost] = lost[_slot_owners(scramble(hashes[lost]), rows[lost], n_rows)]
@@ -265,14 +266,17 @@ def _run_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
 
 def _run_codes(symbols: np.ndarray, size: int) -> np.ndarray:
     """Pack runs into numbers. Longer runs than fit are packed from the ranks of shorter ones."""
-    codes, covered = symbols.astype(np.int64), 1
+    codes, covered = symbols, 1
     while covered < size:
         parts = ranks_of(codes) if covered > 1 else codes
         bits = int(parts.max(initial=1)).bit_length()
         reach = min(size, covered * (63 // bits))
         codes = np.zeros(max(len(symbols) - reach + 1, 0), np.int64)
-        for shift in (*range(0, reach - covered, covered), reach - covered):
-            codes <<= bits
-            codes |= parts[shift : shift + len(codes)]
+        for start in range(0, len(codes), _SLICE_VALUES):
+            packed = codes[start : start + _SLICE_VALUES]
+            some = parts[start : start + _SLICE_VALUES + reach].astype(np.int64, copy=False)
+            for shift in (*range(0, reach - covered, covered), reach - covered):
+                packed <<= bits
+                packed |= some[shift : shift + len(packed)]
         covered = reach
-    return codes
+    return codes.astype(np.int64, copy=False)

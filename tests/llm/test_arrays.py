@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from orderloom.llm import arrays
 from orderloom.llm.arrays import (
     Ragged,
     offsets_of,
     representatives,
     scramble,
+    shingle_codes,
     shingle_hashes,
     shingle_ids,
     split_words,
@@ -61,3 +66,25 @@ def test_numbers_share_a_representative_exactly_if_equal_and_in_one_row(rows):
     chosen = representatives(Ragged(values, offsets_of([len(row) for row in rows]))).tolist()
     assert [keys[position] for position in chosen] == keys
     assert len(set(chosen)) == len(set(keys))
+
+
+@pytest.mark.parametrize("size", [1, 5, 9])
+@pytest.mark.parametrize("alphabet", [(0, 97, 255), (0, 97, 0x10FFFF)], ids=["narrow", "wide"])
+def test_shingle_codes_are_exact_across_slices(size, alphabet):
+    offsets, expected = offsets_of([0, 1, 70_000, 4, 0, 5, 6, 300, 40_000, 2, 0]), []
+    symbols = Ragged(np.random.default_rng(0).choice(np.uint32(alphabet), offsets[-1]), offsets)
+    for row in filter(len, np.split(symbols.values, symbols.offsets)):
+        expected += [row[at : at + size].tobytes() for at in range(max(len(row) - size + 1, 1))]
+    codes = shingle_codes(symbols, size).values.tolist()
+    assert len(set(zip(codes, expected, strict=True))) == len(set(codes)) == len(set(expected))
+
+
+def test_packing_shingles_makes_no_wide_copy_of_the_whole_text():
+    symbols = np.full(1_000_000, ord("a"), np.uint32)
+    tracemalloc.start()
+    try:
+        codes = arrays._run_codes(symbols, 5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.2 * codes.nbytes
